@@ -1,0 +1,39 @@
+"""Small helpers over binary columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MAX_LENGTH = 2**31 - 1
+_DIGEST_BYTES = 32
+
+
+def byte_length(value: Column) -> Column:
+    """The number of bytes as a bigint, 0 for null."""
+    return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+
+
+def drop_leading(value: Column, count: Column | int) -> Column:
+    """All but the first ``count`` bytes."""
+    return F.substring(value, count + 1, _MAX_LENGTH)
+
+
+def drop_trailing(value: Column, count: int) -> Column:
+    """All but the last ``count`` bytes.
+
+    The slice is counted from the end, so ``value`` is not evaluated a second time for its length.
+    """
+    return F.substring(value, -_MAX_LENGTH, _MAX_LENGTH - count)
+
+
+def unsigned_number(value: Column) -> Column:
+    """Up to seven bytes as an unsigned big-endian number."""
+    return F.conv(F.hex(value), 16, 10).cast("long")
+
+
+def fingerprint(value: Column) -> Column:
+    """A stand-in of at most 32 bytes for comparing values; null for null.
+
+    Shorter values stand for themselves and so never equal the SHA-256 digest of a longer one.
+    """
+    is_short = F.octet_length(value) < _DIGEST_BYTES
+    return F.when(is_short, value).otherwise(F.unhex(F.sha2(value, 256)))

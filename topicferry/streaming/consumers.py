@@ -1,0 +1,130 @@
+"""Streams that clean up what the publishers wrote."""
+
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from topicferry import defaults, paths
+from topicferry.functions.binary import fingerprint
+from topicferry.operators.decoding import OTHER, read_mixed
+from topicferry.operators.lookup import fits_broadcast
+from topicferry.sinks.tables import WRITE_OPTIONS, Batch, BatchLog, empty_table
+from topicferry.sources.schemas import CatalogTable
+from topicferry.sources.topics import TopicSource
+from topicferry.streaming.runner import cached, start_stream
+
+_SPLIT_SCHEMA = (
+    "partition_no int, msg_offset bigint, msg_time timestamp_ntz, job_kind string, name string, "
+    "job string, msg_value binary"
+)
+_UNIQUE_SCHEMA = "topic string, msg_time timestamp_ntz, msg_value binary, fingerprint binary"
+_IDENTITY = ("topic", "msg_time", "fingerprint")
+
+
+def start_format_splitter(
+    spark: SparkSession,
+    source: TopicSource,
+    catalog: CatalogTable,
+    output_dir: str,
+    *,
+    input_topic: str = defaults.PUBLISH_OUTPUT_TOPIC,
+    progress_dir: str,
+    until_caught_up: bool = False,
+) -> StreamingQuery:
+    """Sort a topic that several publishers share into one folder of records per ``job_kind``.
+
+    Messages that no reader accepts go to the folder 'other' with their bytes. The catalog is read
+    for every batch, so schemas registered meanwhile are known.
+    """
+
+    def split(messages: DataFrame, batch: Batch) -> None:
+        unread_bytes = F.when(F.col("job_kind") == OTHER, F.col("msg_value"))
+        records = read_mixed(messages, catalog.versions(spark))
+        BatchLog(spark, output_dir).append(
+            records.withColumn("msg_value", unread_bytes), batch, partition_by=["job_kind"]
+        )
+
+    return start_stream(
+        source.subscribe(spark, input_topic).drop("topic", "msg_key"),
+        split,
+        name="FormatSplitterJob",
+        progress_dir=progress_dir,
+        until_caught_up=until_caught_up,
+    )
+
+
+def read_split_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What the format splitter has written."""
+    return BatchLog(spark, output_dir).read(_SPLIT_SCHEMA)
+
+
+def start_replay_filter(
+    spark: SparkSession,
+    source: TopicSource,
+    output_dir: str,
+    *,
+    input_topic: str | None = None,
+    progress_dir: str,
+    until_caught_up: bool = False,
+) -> StreamingQuery:
+    """Store each distinct topic, time and value once, in folders by day, however late a copy is.
+
+    The output is the job's memory. A copy has the time of its original, so a batch is compared with
+    the fingerprints stored for its own days only. That also makes a repeated batch harmless.
+    Spark's streaming ``dropDuplicates`` would keep state for all time, and send all copies of a
+    message to one task without combining them first.
+    """
+
+    def store_new(messages: DataFrame, _: Batch) -> None:
+        distinct = messages.distinct().withColumns(
+            {"fingerprint": fingerprint(F.col("msg_value")), "msg_day": F.to_date("msg_time")}
+        )
+        if _stored_days(spark, output_dir):
+            with cached(distinct):
+                _append_by_day(_without_stored(distinct, output_dir), output_dir)
+        else:
+            _append_by_day(distinct, output_dir)
+
+    return start_stream(
+        source.subscribe(spark, input_topic).select("topic", "msg_time", "msg_value"),
+        store_new,
+        name="ReplayFilterJob",
+        progress_dir=progress_dir,
+        until_caught_up=until_caught_up,
+    )
+
+
+def read_unique_messages(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What the replay filter has stored."""
+    return _read_days(spark, output_dir, _stored_days(spark, output_dir)).drop("fingerprint")
+
+
+def _stored_days(spark: SparkSession, output_dir: str) -> set[str]:
+    return set(paths.find(spark, output_dir, "msg_day=*"))
+
+
+def _read_days(spark: SparkSession, output_dir: str, days: set[str]) -> DataFrame:
+    if not days:
+        return empty_table(spark, _UNIQUE_SCHEMA)
+    return spark.read.schema(_UNIQUE_SCHEMA).parquet(*(f"{output_dir}/{day}" for day in days))
+
+
+def _without_stored(messages: DataFrame, output_dir: str) -> DataFrame:
+    spark = messages.sparkSession
+    days = messages.agg(F.collect_set(F.concat(F.lit("msg_day="), "msg_day"))).first()[0]
+    stored = _read_days(spark, output_dir, _stored_days(spark, output_dir) & set(days))
+    identity = F.struct(*_IDENTITY).alias("identity")
+    known, arrived = stored.select(identity), messages.select(identity)
+    if fits_broadcast(arrived):
+        # A small batch picks out its copies where they are stored, so whole days are not shuffled.
+        known = known.join(F.broadcast(arrived), "identity", "left_semi")
+    return messages.select("*", identity).join(known, "identity", "left_anti").drop("identity")
+
+
+def _append_by_day(messages: DataFrame, output_dir: str) -> None:
+    # With an attempt number of its own, the write cannot commit files that a killed one left.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer = messages.write.options(**WRITE_OPTIONS, **attempt)
+    writer.parquet(output_dir, mode="append", partitionBy="msg_day")
