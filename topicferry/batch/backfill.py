@@ -21,7 +21,7 @@ def backfill_prefixed(messages: DataFrame, output_dir: str) -> DataFrame:
     by_folder = messages.select(*_MESSAGE, F.col("msg_time").cast("date").alias("msg_day")).hint(
         "rebalance", *folders
     )
-    prefixed = encoding.encode(by_folder, formats.prefix_format()).drop("status")
+    prefixed = encoding.encode(by_folder, formats.PrefixFormat()).drop("status")
     return replace_table(prefixed, output_dir, folders)
 
 
@@ -32,7 +32,7 @@ def backfill_json(
 
     The lines have no room for positions, so the returned rows are derived from the input.
     """
-    records = encoding.encode(messages, formats.json_format(job_name)).select(*_MESSAGE)
+    records = encoding.encode(messages, formats.JsonFormat(job_name)).select(*_MESSAGE)
     lines = records.select("topic", F.col("msg_value").cast("string"))
     VersionedTable(messages.sparkSession, output_dir).replace(lines, ["topic"], "text")
     return records
@@ -40,7 +40,7 @@ def backfill_json(
 
 def backfill_avro(messages: DataFrame, output_dir: str) -> DataFrame:
     """Write bare Avro records, and the positions of null values, by ``status`` and ``topic``."""
-    encoded = encoding.encode(messages.select(*_MESSAGE), formats.avro_format())
+    encoded = encoding.encode(messages.select(*_MESSAGE), formats.AvroFormat())
     return replace_table(encoded, output_dir, ["status", "topic"])
 
 
@@ -61,8 +61,6 @@ def publish_column(
     rows: DataFrame, text_column: str, message_format: formats.MessageFormat, output_dir: str
 ) -> DataFrame:
     """Write any table's text column as ``msg_value``, by ``status``; the other columns stay."""
-    encoded = rows.withColumn("msg_value", message_format.encode(F.col(text_column)))
+    encoded = encoding.encode_column(rows, text_column, message_format)
     status = F.when(F.isnull("msg_value"), NULL_REFUSED).otherwise(PUBLISHED)
-    return replace_table(
-        encoded.drop(text_column).withColumn("status", status), output_dir, ["status"]
-    )
+    return replace_table(encoded.withColumn("status", status), output_dir, ["status"])

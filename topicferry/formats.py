@@ -1,14 +1,12 @@
 """The four forms in which a text is published."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from topicferry import defaults
-from topicferry.functions.avro import BARE_LAYOUT, RecordLayout, avro_record, framed_record
-from topicferry.functions.json_text import json_record
+from topicferry.functions.avro import BARE_LAYOUT, RecordLayout, avro_record
+from topicferry.functions.json_text import json_record, json_record_size
+from topicferry.functions.sql import Sql, literal
 from topicferry.functions.text import add_prefix
 
 MODIFY, JSON, AVRO, FRAMED = JOB_KINDS = ("modify", "json", "avro", "framed")
@@ -22,48 +20,69 @@ class WriterSchema:
     layout: RecordLayout
 
 
-@dataclass(frozen=True)
-class MessageFormat:
-    """How one kind of job turns a column of texts into a column of message bytes."""
+class MessageFormat(ABC):
+    """How one kind of job turns a text into a message."""
 
     kind: str
-    encode: Callable[[Column], Column]
-    accepts_null: bool
+    accepts_null = True
+
+    @abstractmethod
+    def encode(self, text: Sql) -> Sql:
+        """The message's bytes; null only for a null text that the format does not accept."""
 
+    def size(self, text: Sql) -> Sql:
+        """The number of those bytes, as a bigint."""
+        return f"bigint(octet_length({self.encode(text)}))"
 
-def prefix_format() -> MessageFormat:
+
+class PrefixFormat(MessageFormat):
     """The text behind the relay's fixed prefix."""
-    return MessageFormat(MODIFY, lambda text: add_prefix(text).cast("binary"), accepts_null=True)
 
+    kind = MODIFY
+
+    def encode(self, text: Sql) -> Sql:
+        return f"binary({add_prefix(text)})"
 
-def json_format(job_name: str = defaults.JSON_JOB_NAME) -> MessageFormat:
+
+@dataclass(frozen=True)
+class JsonFormat(MessageFormat):
     """A record of the text and the job's name, as JSON."""
 
-    def encode(text: Column) -> Column:
-        return json_record(text, F.lit(job_name)).cast("binary")
+    kind = JSON
+    job_name: str = defaults.JSON_JOB_NAME
+
+    def encode(self, text: Sql) -> Sql:
+        return f"binary({json_record(text, literal(self.job_name))})"
 
-    return MessageFormat(JSON, encode, accepts_null=True)
+    def size(self, text: Sql) -> Sql:
+        return json_record_size(text, literal(self.job_name))
 
 
-def avro_format() -> MessageFormat:
+class AvroFormat(MessageFormat):
     """A record in the fixed schema, as Avro bytes without any header."""
 
-    def encode(text: Column) -> Column:
-        return avro_record(text, F.lit(defaults.AVRO_JOB_NAME), BARE_LAYOUT.as_column())
+    kind = AVRO
+    accepts_null = False
 
-    return MessageFormat(AVRO, encode, accepts_null=False)
+    def encode(self, text: Sql) -> Sql:
+        return avro_record(text, literal(defaults.AVRO_JOB_NAME), BARE_LAYOUT.as_sql())
 
 
-def framed_format(schema: WriterSchema) -> MessageFormat:
+@dataclass(frozen=True)
+class FramedFormat(MessageFormat):
     """A record in a registered schema, as Avro bytes behind that schema's id."""
 
-    def encode(text: Column) -> Column:
-        job = F.lit(defaults.FRAMED_JOB_NAME)
-        return framed_record(text, job, schema.layout.as_column(), F.lit(schema.schema_id))
+    kind = FRAMED
+    schema: WriterSchema
+
+    @property
+    def accepts_null(self) -> bool:
+        return self.schema.layout.name_nullable
 
-    return MessageFormat(FRAMED, encode, accepts_null=schema.layout.null_tag is not None)
+    def encode(self, text: Sql) -> Sql:
+        return avro_record(text, literal(defaults.FRAMED_JOB_NAME), self.schema.layout.as_sql())
 
 
 def default_formats(schema: WriterSchema) -> list[MessageFormat]:
     """All four formats, with their default job names."""
-    return [prefix_format(), json_format(), avro_format(), framed_format(schema)]
+    return [PrefixFormat(), JsonFormat(), AvroFormat(), FramedFormat(schema)]

@@ -1 +1,7 @@
-"""Column expressions that decode, encode and parse message values inside the JVM."""
+"""Spark SQL expressions that decode, encode and parse message values inside the JVM.
+
+Every function takes SQL expressions, usually column names, and returns one for ``F.expr`` or
+``selectExpr``. As text, an expression reaches the JVM in one call. As ``Column`` objects, these
+would take hundreds, and a stream would pay for them in every batch. Values go in through
+``sql.literal``.
+"""

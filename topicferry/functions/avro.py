@@ -1,15 +1,13 @@
 """Avro's binary encoding of a record in which only Name and Job carry data.
 
-Built from Spark's own functions, so no Avro package is needed and the schema may change from row
-to row.
+Built from Spark's own functions, so no Avro package is needed and the schema may change from row to
+row. Varints use plain bit operations to keep the generated code short: the JVM does not compile a
+method of more than 8,000 bytes, and runs it several times slower.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from topicferry.functions.binary import unsigned_number
+from topicferry.functions.sql import Sql, literal
 
 # The schema of the JSON and bare Avro publishers, for consumers that read with an Avro library.
 RECORD_SCHEMA = """{
@@ -18,104 +16,110 @@ RECORD_SCHEMA = """{
   "fields": [{"name": "Name", "type": "string"}, {"name": "Job", "type": "string"}]
 }"""
 
-# A frame is this byte followed by the schema id in four big-endian bytes.
-FRAME_MARKER = b"\x00"
-FRAME_BYTES = 5
-
 # Five groups of seven bits hold the length of any value that Spark can represent.
-_MAX_VARINT_BYTES = 5
+_GROUPS = range(5)
 
 
 class RecordLayout(NamedTuple):
-    """All that a schema contributes to the bytes of a record.
+    """All that a schema contributes to the bytes of a message.
 
-    Every field besides Name and Job is written as null, which makes it a constant.
+    The frame, the union branches and the fields that are written as null are the same in every
+    message. What remains is two texts with constant bytes around them, or one if Name is null.
     """
 
-    name_first: bool = True
-    before: bytes = b""  # the null fields ahead of both texts
-    between: bytes = b""  # those between the texts
-    after: bytes = b""  # those behind both
-    name_tag: bytes = b""  # the union branch of a Name text; empty outside a union
-    job_tag: bytes = b""  # the same for Job
-    null_tag: bytes | None = None  # the union branch of a null Name; None if there is none
+    name_first: bool
+    lead: bytes
+    middle: bytes
+    trail: bytes
+    null_lead: bytes | None
+    null_trail: bytes | None
+
+    @property
+    def name_nullable(self) -> bool:
+        """Whether there is a form for a null Name."""
+        return self.null_lead is not None
 
-    def as_column(self) -> Column:
+    def as_sql(self) -> Sql:
         """The layout as a constant struct."""
-        name_first, *byte_parts = self._fields
-        return F.struct(
-            F.lit(self.name_first).alias(name_first),
-            *(F.lit(getattr(self, part)).cast("binary").alias(part) for part in byte_parts),
-        )
+        parts = (f"binary({literal(getattr(self, part))}) AS {part}" for part in self._fields[1:])
+        return f"struct({literal(self.name_first)} AS name_first, {', '.join(parts)})"
 
 
-# The layout of RECORD_SCHEMA.
-BARE_LAYOUT = RecordLayout()
+# The layout of RECORD_SCHEMA without a frame.
+BARE_LAYOUT = RecordLayout(True, b"", b"", b"", None, None)
 
 
-def avro_long(number: Column) -> Column:
-    """The zig-zag varint of a length or an index."""
+def avro_record(name: Sql, job: Sql, layout: Sql) -> Sql:
+    """A record's bytes in a ``RecordLayout`` struct; null if the layout refuses a null name."""
+    name_bytes, job_bytes = avro_string(name), avro_string(job)
+    return f"""CASE
+        WHEN {name} IS NULL THEN concat({layout}.null_lead, {job_bytes}, {layout}.null_trail)
+        WHEN {layout}.name_first
+            THEN concat({layout}.lead, {name_bytes}, {layout}.middle, {job_bytes}, {layout}.trail)
+        ELSE concat({layout}.lead, {job_bytes}, {layout}.middle, {name_bytes}, {layout}.trail) END"""
 
-    def varint(rest: Column, bytes_left: int) -> Column:
-        last = F.unhex(F.hex(rest))
-        if bytes_left == 1:
-            return last
-        continued = F.unhex(F.hex(rest % 128 + 128))
-        following = varint(F.shiftright(rest, 7), bytes_left - 1)
-        return F.when(rest < 128, last).otherwise(F.concat(continued, following))
 
-    return varint(number.cast("long") * 2, _MAX_VARINT_BYTES)
+def avro_string(text: Sql) -> Sql:
+    """A text's byte length and then its bytes; null for null."""
+    return f"concat({avro_long(f'octet_length({text})')}, binary({text}))"
 
 
-def avro_long_size(number: Column) -> Column:
-    """How many bytes ``avro_long`` gives for the number."""
-    size = F.when(number < 64, 1)
-    for count in range(2, _MAX_VARINT_BYTES):
-        size = size.when(number < 128**count // 2, count)
-    return size.otherwise(_MAX_VARINT_BYTES)
+def avro_long(number: Sql) -> Sql:
+    """The zig-zag varint of a length or an index.
 
+    The groups of the doubled number are spread over five bytes, lowest first. The unused bytes are
+    shifted out, and all others but the last get their continuation bit.
+    """
+    spread = " | ".join(
+        f"({_shift(f'bigint({number})', _spread_shift(group) + 1)} & {0x7F << _byte_shift(group)})"
+        for group in _GROUPS
+    )
+    fits = (f"WHEN {number} < {128 ** (group + 1) // 2} THEN {_byte_shift(group)}" for group in _GROUPS)
+    return f"unhex(hex(shiftright({spread} | {0x8080808080}, CASE {' '.join(fits)} END) ^ 128))"
 
-def varint_window(value: Column, start: Column) -> Column:
-    """The bytes that a varint at the 1-based ``start`` can span, as a number."""
-    window = F.substring(value, start, _MAX_VARINT_BYTES)
-    return unsigned_number(F.call_function("rpad", window, F.lit(_MAX_VARINT_BYTES)))
 
+def varint_window(value: Sql) -> Sql:
+    """The first five bytes as one number, for ``varint_size`` and ``varint_length``."""
+    return f"bigint(conv(hex(rpad({value}, {len(_GROUPS)})), 16, 10))"
 
-def parse_avro_long(window: Column) -> Column:
-    """The number that a ``varint_window`` starts with, taken to be non-negative."""
 
-    def varint(bytes_left: int) -> Column:
-        byte = F.shiftright(window, 8 * (bytes_left - 1)) % 256
-        if bytes_left == 1:
-            return byte
-        return F.when(byte < 128, byte).otherwise(byte - 128 + varint(bytes_left - 1) * 128)
+def varint_size(window: Sql) -> Sql:
+    """How many bytes the window's varint has; null if it does not end."""
+    ends = (f"WHEN {window} & {0x80 << _byte_shift(group)} = 0 THEN {group + 1}" for group in _GROUPS)
+    return f"CASE {' '.join(ends)} END"
 
-    return F.shiftright(varint(_MAX_VARINT_BYTES), 1)
 
+def varint_length(window: Sql, size: Sql) -> Sql:
+    """The length that the window's varint holds; null if it is negative or not the shortest form."""
+    gathered = " | ".join(
+        f"({_shift(window, -_spread_shift(group))} & {0x7F << 7 * group})" for group in _GROUPS
+    )
+    is_positive = f"{window} & {1 << _byte_shift(0)} = 0"
+    is_shortest = f"{size} = 1 OR shiftright({window}, 40 - 8 * {size}) & 127 > 0"
+    length = f"shiftright(({gathered}) & ~shiftleft(-1L, 7 * {size}), 1)"
+    return f"if({is_positive} AND ({is_shortest}), {length}, NULL)"
 
-def avro_string(text: Column) -> Column:
-    """A text's byte length and then its bytes; null for null."""
-    return F.concat(avro_long(F.octet_length(text)), text.cast("binary"))
 
+def frame(schema_id: Sql) -> Sql:
+    """What precedes a framed record: byte 00, then the schema id in four big-endian bytes."""
+    return f"unhex(lpad(hex({schema_id}), 10, '0'))"
 
-def avro_record(name: Column, job: Column, layout: Column) -> Column:
-    """The record's bytes in a ``RecordLayout`` struct; null if the layout refuses a null field."""
-    name_text = F.concat(layout["name_tag"], avro_string(name))
-    name_field = F.when(name.isNull(), layout["null_tag"]).otherwise(name_text)
-    job_field = F.concat(layout["job_tag"], avro_string(job))
-    before, between, after = layout["before"], layout["between"], layout["after"]
-    return F.when(
-        layout["name_first"], F.concat(before, name_field, between, job_field, after)
-    ).otherwise(F.concat(before, job_field, between, name_field, after))
 
+def frame_schema_id(value: Sql) -> Sql:
+    """The schema id that a message's frame names; null without a frame."""
+    has_frame = f"startswith({value}, X'00') AND octet_length({value}) >= 5"
+    return f"if({has_frame}, bigint(conv(hex(substr({value}, 2, 4)), 16, 10)), NULL)"
 
-def framed_record(name: Column, job: Column, layout: Column, schema_id: Column) -> Column:
-    """``avro_record`` behind the frame that tells a consumer its schema."""
-    id_bytes = F.unhex(F.lpad(F.hex(schema_id), 8, "0"))
-    return F.concat(F.lit(FRAME_MARKER), id_bytes, avro_record(name, job, layout))
 
+def _byte_shift(group: int) -> int:
+    """Where a group's byte lies in a window."""
+    return 8 * (_GROUPS[-1] - group)
 
-def frame_schema_id(value: Column) -> Column:
-    """The schema id that a message's frame names; null without a frame."""
-    has_frame = (F.octet_length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == FRAME_MARKER)
-    return F.when(has_frame, unsigned_number(F.substring(value, 2, FRAME_BYTES - 1)))
+
+def _spread_shift(group: int) -> int:
+    """How far a group moves from its place in the number to its byte in a window."""
+    return _byte_shift(group) - 7 * group
+
+
+def _shift(number: Sql, to_left: int) -> Sql:
+    return f"shiftleft({number}, {to_left})" if to_left > 0 else f"shiftright({number}, {-to_left})"

@@ -1,104 +1,87 @@
 """What an Avro schema text means for the framed publisher."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from topicferry.functions.avro import avro_long
+from topicferry.functions.avro import avro_long, frame
+from topicferry.functions.sql import Sql
 
 USABLE = "usable"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def record_fields(schema_text: Column) -> Column:
+def record_fields(schema_text: Sql) -> Sql:
     """The top-level fields of a record schema; null for any other text.
 
-    Each is a struct of ``name``, ``string_tag`` and ``null_tag``. A tag holds the bytes that
-    announce a value of that type: the branch index in a union, nothing outside one. It is null
-    where the field does not accept the type.
+    Each is a struct of ``name``, ``string_tag`` and ``null_tag``. A tag is the hex of what announces
+    a value of that type: the branch index in a union, nothing outside one. It is null where the
+    field does not accept the type.
     """
-    schema = F.from_json(schema_text, "type string, fields array<string>", _STRICT_JSON)
-    is_record = (schema["type"] == "record") & _is_single_json_value(schema_text)
-    declared = F.transform(F.when(is_record, schema["fields"]), _declaration)
-    return F.transform(
-        declared,
-        lambda field: F.struct(
-            field["name"].alias("name"),
-            _tag(field, "string").alias("string_tag"),
-            _tag(field, "null").alias("null_tag"),
-        ),
-    )
-
-
-def schema_verdict(fields: Column) -> Column:
+    is_record = f"{_member(schema_text, 'type')} = 'record' AND {_is_one_json_value(schema_text)}"
+    field_texts = f"if({is_record}, {_member(schema_text, 'fields', 'array<string>')}, NULL)"
+    union = _member("field", "type", "array<string>")
+    type_name = f"if(startswith(branch, '{{'), {_member('branch', 'type')}, branch)"
+    declarations = f"""transform({field_texts}, field -> named_struct(
+        'name', {_member("field", "name")},
+        'is_union', {union} IS NOT NULL,
+        'types', transform(
+            coalesce({union}, array({_member("field", "type")})), branch -> {type_name})))"""
+    return f"""transform({declarations}, field -> named_struct(
+        'name', field.name,
+        'string_tag', {_tag("field", "string")},
+        'null_tag', {_tag("field", "null")}))"""
+
+
+def schema_verdict(fields: Sql) -> Sql:
     """'usable' if records of only Name and Job fit the ``record_fields``, else the obstacle."""
     name_at, job_at = _place(fields, "Name"), _place(fields, "Job")
-    string_tags = fields["string_tag"]
-    others = F.filter(fields, lambda _, at: ~at.isin(name_at, job_at))
-    return (
-        F.when(fields.isNull(), "not_record")
-        .when(F.least(name_at, job_at) < 0, "missing_field")
-        .when(F.get(string_tags, name_at).isNull(), "not_string")
-        .when(F.get(string_tags, job_at).isNull(), "not_string")
-        .when(F.exists(others["null_tag"], lambda tag: tag.isNull()), "required_extra")
-        .otherwise(USABLE)
-    )
-
-
-def record_layout(fields: Column) -> Column:
-    """The ``RecordLayout`` struct for the ``record_fields`` of a usable schema."""
+    others = f"filter({fields}, (field, place) -> place NOT IN ({name_at}, {job_at}))"
+    return f"""CASE
+        WHEN {fields} IS NULL THEN 'not_record'
+        WHEN {name_at} < 0 OR {job_at} < 0 THEN 'missing_field'
+        WHEN get({fields}, {name_at}).string_tag IS NULL THEN 'not_string'
+        WHEN get({fields}, {job_at}).string_tag IS NULL THEN 'not_string'
+        WHEN exists({others}, field -> field.null_tag IS NULL) THEN 'required_extra'
+        ELSE '{USABLE}' END"""
+
+
+def framed_layout(fields: Sql, schema_id: Sql) -> Sql:
+    """The ``RecordLayout`` struct of framed messages, for the fields of a usable schema."""
     name_at, job_at = _place(fields, "Name"), _place(fields, "Job")
-    first, second = F.least(name_at, job_at), F.greatest(name_at, job_at)
 
-    def nulls_between(low: Column | int, high: Column) -> Column:
-        tags = F.filter(fields["null_tag"], lambda _, at: (at > low) & (at < high))
-        return F.aggregate(tags, F.lit(b""), lambda joined, tag: F.concat(joined, tag))
+    def around(*text_places: Sql) -> list[Sql]:
+        """Spell a message in hex with a blank for each text, and cut it at the blanks."""
+        template = f"""concat_ws('', hex({frame(schema_id)}), transform({fields}, (field, place) ->
+            if(place IN ({", ".join(text_places)}), field.string_tag || ' ', field.null_tag)))"""
+        return [f"unhex(split_part({template}, ' ', {n + 1}))" for n in range(len(text_places) + 1)]
+
+    lead, middle, trail = around(name_at, job_at)
+    null_lead, null_trail = around(job_at)
+    name_nullable = f"get({fields}, {name_at}).null_tag IS NOT NULL"
+    return f"""struct(
+        {name_at} < {job_at} AS name_first, {lead} AS lead, {middle} AS middle, {trail} AS trail,
+        if({name_nullable}, {null_lead}, NULL) AS null_lead,
+        if({name_nullable}, {null_trail}, NULL) AS null_trail)"""
 
-    return F.struct(
-        (name_at < job_at).alias("name_first"),
-        nulls_between(-1, first).alias("before"),
-        nulls_between(first, second).alias("between"),
-        nulls_between(second, F.size(fields)).alias("after"),
-        F.get(fields, name_at)["string_tag"].alias("name_tag"),
-        F.get(fields, job_at)["string_tag"].alias("job_tag"),
-        F.get(fields, name_at)["null_tag"].alias("null_tag"),
-    )
 
+def _member(json_object: Sql, name: str, data_type: str = "string") -> Sql:
+    """A member of a JSON object. Read as a string, a nested object gives its JSON text."""
+    return f"from_json({json_object}, '{name} {data_type}', {_STRICT_JSON}).{name}"
 
-def _is_single_json_value(text: Column) -> Column:
+
+def _is_one_json_value(text: Sql) -> Sql:
     """Spark's JSON parser ignores what follows a value, so read the text as an item of a list.
 
     The next item is the text's own hash, which the text cannot have supplied.
     """
-    marker = F.xxhash64(text).cast("string")
-    as_list = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    return F.get(F.from_json(as_list, "array<string>", _STRICT_JSON), 1) == marker
-
-
-def _declaration(field_json: Column) -> Column:
-    """A field's name, whether its type is a union, and the names of the types it accepts."""
-    plain = F.from_json(field_json, "name string, type string")
-    union = F.from_json(field_json, "type array<string>")["type"]
-    branches = F.coalesce(union, F.array(plain["type"]))
-    return F.struct(
-        plain["name"].alias("name"),
-        union.isNotNull().alias("is_union"),
-        F.transform(branches, _type_name).alias("types"),
-    )
-
-
-def _type_name(branch: Column) -> Column:
-    """``string`` for both spellings of that type, ``"string"`` and ``{"type": "string"}``."""
-    from_object = F.from_json(branch, "type string")["type"]
-    return F.when(branch.startswith("{"), from_object).otherwise(branch)
+    marker = f"string(xxhash64({text}))"
+    items = f"from_json(concat('[', {text}, ',', {marker}, ']'), 'array<string>', {_STRICT_JSON})"
+    return f"get({items}, 1) = {marker}"
 
 
-def _tag(declaration: Column, type_name: str) -> Column:
-    branch = F.array_position(declaration["types"], type_name) - 1
-    tag = F.when(declaration["is_union"], avro_long(branch)).otherwise(F.lit(b""))
-    return F.when(branch >= 0, tag)
+def _tag(declaration: Sql, type_name: str) -> Sql:
+    branch = f"(array_position({declaration}.types, '{type_name}') - 1)"
+    return f"if({branch} >= 0, if({declaration}.is_union, hex({avro_long(branch)}), ''), NULL)"
 
 
-def _place(fields: Column, name: str) -> Column:
+def _place(fields: Sql, name: str) -> Sql:
     """The 0-based place of a field, -1 if it is missing."""
-    return (F.array_position(fields["name"], name) - 1).cast("int")
+    return f"int(array_position({fields}.name, '{name}') - 1)"

@@ -4,66 +4,72 @@ Consumers depend on the exact text, which is how Avro prints a generic record. I
 Spark's ``to_json`` in the blanks and in two more ranges of characters that are escaped.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from topicferry.functions.binary import drop_leading, drop_trailing
+from topicferry.functions.sql import Sql
 
 # Code points written as \uXXXX although JSON does not ask for it, and the bytes that their UTF-8
 # forms start with.
 _EXTRA_RANGES = ((0x007F, 0x009F), (0x2000, 0x20FF))
-_EXTRA_LEAD_BYTES = (b"\x7f", b"\xc2", b"\xe2")
+_EXTRA_LEAD_BYTES = ("7F", "C2", "E2")
 
-_EXTRA_CLASS = "".join(rf"\u{low:04X}-\u{high:04X}" for low, high in _EXTRA_RANGES)
+_EXTRA_CLASS = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in _EXTRA_RANGES)
 _BEFORE_NAME = '{"Name": '
 _BEFORE_JOB = ', "Job": '
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_END = "}"
+_MAX_LENGTH = 2**31 - 1
 
 
-def json_record(name: Column, job: Column) -> Column:
+def json_record(name: Sql, job: Sql) -> Sql:
     """The JSON text of a record; a null name is written as ``null``."""
-    return F.concat(
-        F.lit(_BEFORE_NAME), json_string(name), F.lit(_BEFORE_JOB), json_string(job), F.lit("}")
-    )
+    name, job = json_string(name), json_string(job)
+    return f"concat('{_BEFORE_NAME}', {name}, '{_BEFORE_JOB}', {job}, '{_END}')"
 
 
-def json_string(text: Column) -> Column:
-    """A text in quotes and with its escapes, or ``null``.
+def json_record_size(name: Sql, job: Sql) -> Sql:
+    """The byte length of ``json_record``, without the cost of writing the extra escapes."""
 
-    A search for three byte values lets most texts skip the regular expression.
-    """
-    in_brackets = F.to_json(F.array(text))
-    utf8 = text.cast("binary")
-    may_need_more = reduce(or_, (F.contains(utf8, F.lit(lead)) for lead in _EXTRA_LEAD_BYTES))
-    escaped = F.when(may_need_more, _escape_extra_ranges(in_brackets)).otherwise(in_brackets)
-    return drop_leading(drop_trailing(escaped.cast("binary"), 1), 1).cast("string")
+    def size(text: Sql) -> Sql:
+        extra = f"if({_may_hold_extra(text)}, regexp_replace({text}, r'[^{_EXTRA_CLASS}]+', ''), '')"
+        growth = f"6L * length({extra}) - octet_length({extra})"
+        return f"octet_length(to_json(array({text}))) - 2 + {growth}"
+
+    return f"({size(name)} + {size(job)} + {len(_BEFORE_NAME + _BEFORE_JOB + _END)})"
 
 
-def needs_escape(text: Column) -> Column:
+def json_string(text: Sql) -> Sql:
+    """A text in quotes and with its escapes, or ``null``."""
+    as_list = f"to_json(array({text}))"
+    escaped = f"if({_may_hold_extra(text)}, {_escape_extra_ranges(as_list)}, {as_list})"
+    return _without_brackets(escaped)
+
+
+def needs_escape(text: Sql) -> Sql:
     """Whether ``json_string`` rewrites any character of the text."""
-    return text.rlike(rf'["\\\x00-\x1F{_EXTRA_CLASS}]')
+    return rf"""regexp_like({text}, r'["\\\x00-\x1F{_EXTRA_CLASS}]')"""
 
 
-def parse_json_record(text: Column) -> Column:
+def parse_json_record(text: Sql) -> Sql:
     """The members Name and Job of a text that starts like a record, else null.
 
     The parse is lenient. Compare ``json_record`` of the result with the text to make it strict.
     """
-    candidate = F.when(text.startswith(_BEFORE_NAME), text)
-    return F.from_json(candidate, "Name string, Job string", _ANY_LENGTH)
+    candidate = f"if(startswith({text}, '{_BEFORE_NAME}'), {text}, NULL)"
+    any_length = f"map('maxStringLen', '{_MAX_LENGTH}')"
+    return f"from_json({candidate}, 'Name string, Job string', {any_length})"
+
+
+def _may_hold_extra(text: Sql) -> Sql:
+    """A search for three byte values, which lets most texts skip the regular expression."""
+    return " OR ".join(f"contains(binary({text}), X'{lead}')" for lead in _EXTRA_LEAD_BYTES)
 
 
-def _escape_extra_ranges(text: Column) -> Column:
+def _escape_extra_ranges(text: Sql) -> Sql:
     """Cut the text into single characters to escape and the runs between them, then rejoin it."""
+    is_extra = " OR ".join(f"ascii(piece) BETWEEN {low} AND {high}" for low, high in _EXTRA_RANGES)
+    return rf"""concat_ws('', transform(
+        regexp_extract_all({text}, r'[^{_EXTRA_CLASS}]+|[{_EXTRA_CLASS}]', 0),
+        piece -> if({is_extra}, concat(r'\u', lpad(hex(ascii(piece)), 4, '0')), piece)))"""
 
-    def escape(piece: Column) -> Column:
-        code = F.ascii(piece)
-        is_extra = reduce(or_, (code.between(low, high) for low, high in _EXTRA_RANGES))
-        spelled = F.concat(F.lit("\\u"), F.lpad(F.hex(code), 4, "0"))
-        return F.when(is_extra, spelled).otherwise(piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{_EXTRA_CLASS}]+|[{_EXTRA_CLASS}]"), 0)
-    return F.concat_ws("", F.transform(pieces, escape))
+def _without_brackets(text: Sql) -> Sql:
+    """Drop the last byte by counting from the end, which needs no length, and then the first."""
+    return f"string(substr(substr(binary({text}), -{_MAX_LENGTH}, {_MAX_LENGTH - 1}), 2))"

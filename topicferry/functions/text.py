@@ -1,23 +1,35 @@
-"""Message bytes as text."""
+"""Message values as bytes and as text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from topicferry.functions.sql import Sql
 
 # What the relay puts before every text, and how it spells a missing one.
 PREFIX = "modified value:"
 NULL_TEXT = "null"
 
 
-def decode_utf8(value: Column) -> Column:
+def decode_utf8(value: Sql) -> Sql:
     """Read bytes as UTF-8, turning each maximal ill-formed subpart into U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    return f"make_valid_utf8(string({value}))"
 
 
-def is_ill_formed(value: Column) -> Column:
+def is_ill_formed(value: Sql) -> Sql:
     """Whether decoding has to repair the bytes; false for null."""
-    return F.is_valid_utf8(value.cast("string")).eqNullSafe(False)
+    return f"(is_valid_utf8(string({value})) IS FALSE)"
 
 
-def add_prefix(text: Column) -> Column:
+def add_prefix(text: Sql) -> Sql:
     """The relayed form of a text; never null."""
-    return F.concat(F.lit(PREFIX), F.coalesce(text, F.lit(NULL_TEXT)))
+    return f"concat('{PREFIX}', coalesce({text}, '{NULL_TEXT}'))"
+
+
+def byte_length(value: Sql) -> Sql:
+    """The number of bytes as a bigint, 0 for null."""
+    return f"coalesce(octet_length({value}), 0L)"
+
+
+def fingerprint(value: Sql) -> Sql:
+    """A stand-in of at most 32 bytes for comparing values; null for null.
+
+    Shorter values stand for themselves and so never equal the SHA-256 digest of a longer one.
+    """
+    return f"if(octet_length({value}) < 32, {value}, unhex(sha2({value}, 256)))"

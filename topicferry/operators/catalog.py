@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicferry.formats import WriterSchema
 from topicferry.functions.avro import RecordLayout, frame_schema_id
-from topicferry.functions.avro_schema import USABLE, record_fields, record_layout, schema_verdict
+from topicferry.functions.avro_schema import USABLE, framed_layout, record_fields, schema_verdict
 from topicferry.operators.latest import latest_per_key
 
 
@@ -20,11 +20,11 @@ def latest_versions(catalog: DataFrame) -> DataFrame:
 
 def with_layouts(schemas: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``schema_text`` and, where it is usable, its ``layout``."""
-    fields = F.col("fields")
+    layout = f"if(verdict = '{USABLE}', {framed_layout('fields', 'schema_id')}, NULL)"
     return (
-        schemas.withColumn("fields", record_fields(F.col("schema_text")))
-        .withColumn("verdict", schema_verdict(fields))
-        .withColumn("layout", F.when(F.col("verdict") == USABLE, record_layout(fields)))
+        schemas.withColumn("fields", F.expr(record_fields("schema_text")))
+        .withColumn("verdict", F.expr(schema_verdict("fields")))
+        .withColumn("layout", F.expr(layout))
         .drop("fields")
     )
 
@@ -53,7 +53,7 @@ def check_versions(catalog: DataFrame) -> DataFrame:
         "subject",
         "version",
         "verdict",
-        F.when(F.col("verdict") == USABLE, F.isnotnull("layout.null_tag")).alias("name_nullable"),
+        F.when(F.col("verdict") == USABLE, F.isnotnull("layout.null_lead")).alias("name_nullable"),
         "is_latest",
     )
 
@@ -64,7 +64,7 @@ def schema_usage(messages: DataFrame, catalog: DataFrame, subject: str) -> DataF
     Rows repeated at one position count once. ``subjects`` is how many subjects have the id, and
     ``is_latest`` whether it is the one that the given subject publishes with now.
     """
-    schema_id = frame_schema_id(F.col("msg_value")).alias("schema_id")
+    schema_id = F.expr(frame_schema_id("msg_value")).alias("schema_id")
     usage = (
         messages.select("topic", "partition_no", "msg_offset", "msg_time", schema_id)
         .distinct()

@@ -1,19 +1,16 @@
 """From published bytes back to records.
 
-Every reader parses leniently, encodes what it found again and accepts the message only if that
-gives the very same bytes. One comparison thus rules out cut-off and trailing bytes, padded lengths,
-foreign spacing and filled extra fields, and the readers cannot drift away from the publishers.
-No message makes a reader fail.
+A reader accepts a message only if it is, byte for byte, what a publisher writes for some Name and
+Job. No message makes a reader fail.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry.formats import AVRO, FRAMED, JSON, WriterSchema
 from topicferry.functions import avro
-from topicferry.functions.binary import drop_leading
 from topicferry.functions.json_text import json_record, parse_json_record
-from topicferry.functions.text import is_ill_formed
+from topicferry.functions.sql import Sql, identifier
 from topicferry.operators.catalog import layouts_by_id
 from topicferry.operators.encoding import NULL_REFUSED
 from topicferry.operators.lookup import lookup_join
@@ -21,33 +18,33 @@ from topicferry.operators.lookup import lookup_join
 OK = "ok"
 DAMAGED = "damaged"
 OTHER = "other"
+UNCHANGED = "unchanged"
+REWRITTEN = "rewritten"
+
+_OK_OR_DAMAGED = f"if(record IS NULL, '{DAMAGED}', '{OK}') AS status"
 
 
 def read_json(messages: DataFrame) -> DataFrame:
     """Add ``status`` ('ok' or 'damaged'), ``name`` and ``job`` to JSON messages."""
-    parsed = _with_json_record(messages, F.col("msg_value"), "record")
-    return _unpack(parsed, messages.columns, F.col("record"), status=_ok_or(DAMAGED))
+    return _unpack(_with_json_record(messages, "record"), messages.columns, _OK_OR_DAMAGED)
 
 
 def read_avro(messages: DataFrame) -> DataFrame:
     """Add ``status`` ('ok' or 'damaged'), ``name`` and ``job`` to bare Avro messages."""
-    parsed = _with_avro_record(messages, F.col("msg_value"), avro.BARE_LAYOUT.as_column(), "record")
-    return _unpack(parsed, messages.columns, F.col("record"), status=_ok_or(DAMAGED))
+    parsed = _with_avro_record(messages, "msg_value", avro.BARE_LAYOUT.as_sql(), "record")
+    return _unpack(parsed, messages.columns, _OK_OR_DAMAGED)
 
 
 def read_framed(messages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``schema_id``, ``status``, ``name`` and ``job``, reading each message with its schema.
-
-    The status is 'no_frame', 'unknown_schema', 'unusable_schema', 'bad_body' or 'ok'.
-    """
-    status = (
-        F.when(F.isnull("schema_id"), "no_frame")
-        .when(F.isnull("verdict"), "unknown_schema")
-        .when(F.isnull("layout"), "unusable_schema")
-        .otherwise(_ok_or("bad_body"))
-    )
+    """Add ``schema_id``, ``status``, ``name`` and ``job``, reading each message with its schema."""
+    status = f"""CASE
+        WHEN schema_id IS NULL THEN 'no_frame'
+        WHEN verdict IS NULL THEN 'unknown_schema'
+        WHEN layout IS NULL THEN 'unusable_schema'
+        WHEN record IS NULL THEN 'bad_body'
+        ELSE '{OK}' END AS status"""
     parsed = _with_framed_record(messages, catalog, "record")
-    return _unpack(parsed, [*messages.columns, "schema_id"], F.col("record"), status=status)
+    return _unpack(parsed, [*messages.columns, "schema_id"], status)
 
 
 def read_mixed(messages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -56,14 +53,16 @@ def read_mixed(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     The kind is the first of 'framed', 'json' and 'avro' whose reader accepts the whole message, or
     'other'. The first byte cannot tell: a bare record with an empty Name starts like a frame.
     """
-    value = F.col("msg_value")
-    parsed = _with_framed_record(messages, catalog, FRAMED)
-    parsed = _with_json_record(parsed, value, JSON)
-    unclaimed = F.when(F.isnull(FRAMED) & F.isnull(JSON), value)
-    parsed = _with_avro_record(parsed, unclaimed, avro.BARE_LAYOUT.as_column(), AVRO)
-    kinds = (FRAMED, JSON, AVRO)
-    job_kind = F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in kinds), F.lit(OTHER))
-    return _unpack(parsed, messages.columns, F.coalesce(*kinds), job_kind=job_kind)
+    parsed = _with_json_record(_with_framed_record(messages, catalog, "as_framed"), "as_json")
+    unclaimed = "if(as_framed IS NULL AND as_json IS NULL, msg_value, NULL)"
+    parsed = _with_avro_record(parsed, unclaimed, avro.BARE_LAYOUT.as_sql(), "as_avro")
+    job_kind = f"""CASE
+        WHEN as_framed IS NOT NULL THEN '{FRAMED}'
+        WHEN as_json IS NOT NULL THEN '{JSON}'
+        WHEN as_avro IS NOT NULL THEN '{AVRO}'
+        ELSE '{OTHER}' END AS job_kind"""
+    parsed = parsed.withColumn("record", F.expr("coalesce(as_framed, as_json, as_avro)"))
+    return _unpack(parsed, messages.columns, job_kind)
 
 
 def reframe(messages: DataFrame, catalog: DataFrame, target: WriterSchema) -> DataFrame:
@@ -72,107 +71,85 @@ def reframe(messages: DataFrame, catalog: DataFrame, target: WriterSchema) -> Da
     Adds ``status``: 'unchanged' or 'rewritten', or else 'unreadable' or 'null_refused' for a
     message that cannot be migrated and keeps its bytes.
     """
-    name, job = F.col("name"), F.col("job")
-    status = (
-        F.when(F.col("status") != OK, "unreadable")
-        .when(name.isNull() & F.lit(target.layout.null_tag is None), NULL_REFUSED)
-        .when(F.col("schema_id") == target.schema_id, "unchanged")
-        .otherwise("rewritten")
-    )
-    rewritten = avro.framed_record(name, job, target.layout.as_column(), F.lit(target.schema_id))
-    value = F.when(F.col("status") == "rewritten", rewritten).otherwise(F.col("msg_value"))
+    status = f"""CASE
+        WHEN status <> '{OK}' THEN 'unreadable'
+        WHEN name IS NULL AND NOT {target.layout.name_nullable} THEN '{NULL_REFUSED}'
+        WHEN schema_id = {target.schema_id} THEN '{UNCHANGED}'
+        ELSE '{REWRITTEN}' END"""
+    rewritten = avro.avro_record("name", "job", target.layout.as_sql())
     return (
         read_framed(messages, catalog)
-        .withColumn("status", status)
-        .withColumn("msg_value", value)
+        .withColumn("status", F.expr(status))
+        .withColumn("msg_value", F.expr(f"if(status = '{REWRITTEN}', {rewritten}, msg_value)"))
         .select(*messages.columns, "status")
     )
 
 
-def _with_json_record(rows: DataFrame, value: Column, into: str) -> DataFrame:
-    """Add the record that a JSON message holds, or null."""
-    text, name, job = value.cast("string"), F.col("members.Name"), F.col("members.Job")
-    is_exact = job.isNotNull() & (json_record(name, job) == text)
+def _with_json_record(rows: DataFrame, into: str) -> DataFrame:
+    """Add the record that a JSON message holds, or null.
+
+    Writing the parsed members again and comparing rules out other spacing, escapes, members and
+    types, trailing bytes and ill-formed text in one step.
+    """
+    text = "string(msg_value)"
+    is_exact = f"members.Job IS NOT NULL AND {json_record('members.Name', 'members.Job')} = {text}"
     return (
-        rows.withColumn("members", parse_json_record(text))
-        .withColumn(into, _record_if(is_exact, name, job))
+        rows.withColumn("members", F.expr(parse_json_record(text)))
+        .withColumn(into, F.expr(f"if({is_exact}, {_record('members.Name', 'members.Job')}, NULL)"))
         .drop("members")
     )
 
 
 def _with_framed_record(rows: DataFrame, catalog: DataFrame, into: str) -> DataFrame:
     """Add the frame's schema id, that schema's verdict and layout, and the record or null."""
-    value, layout = F.col("msg_value"), F.col("layout")
-    identified = rows.withColumn("schema_id", avro.frame_schema_id(value))
+    identified = rows.withColumn("schema_id", F.expr(avro.frame_schema_id("msg_value")))
     joined = lookup_join(identified, layouts_by_id(catalog), ["schema_id"], "left")
-    body = F.when(layout.isNotNull(), drop_leading(value, avro.FRAME_BYTES))
-    return _with_avro_record(joined, body, layout, into)
+    return _with_avro_record(joined, "msg_value", "layout", into)
 
 
-def _with_avro_record(rows: DataFrame, body: Column, layout: Column, into: str) -> DataFrame:
+def _with_avro_record(rows: DataFrame, value: Sql, layout: Sql, into: str) -> DataFrame:
     """Add the record that Avro bytes in the given layout hold, or null."""
-    name_first = layout["name_first"]
-    parsed = rows.withColumns({"body": body, "cursor": F.lit(1)})
-    parsed = _take_field(parsed, layout, layout["before"], name_first, "first")
-    parsed = _take_field(parsed, layout, layout["between"], ~name_first, "second")
-    first, second = F.col("first"), F.col("second")
-    parsed = parsed.withColumns(
-        {
-            "name_text": F.when(name_first, first).otherwise(second),
-            "job_text": F.when(name_first, second).otherwise(first),
-        }
-    )
-    name, job = F.col("name_text"), F.col("job_text")
-    is_exact = (
-        (F.col("body") == avro.avro_record(name, job, layout))
-        & ~is_ill_formed(name)
-        & ~is_ill_formed(job)
-    )
-    return parsed.select(*rows.columns, _record_if(is_exact, name, job).alias(into))
-
-
-def _take_field(
-    rows: DataFrame, layout: Column, skipped: Column, is_name: Column, into: str
-) -> DataFrame:
-    """Pass the ``skipped`` bytes at the cursor, read Name or Job and move the cursor behind it."""
-    body, cursor, length = F.col("body"), F.col("cursor"), F.col("length")
-    null_tag = layout["null_tag"]
-    is_null = is_name & F.substring(body, cursor, F.length(null_tag)).eqNullSafe(null_tag)
-    is_null = null_tag.isNotNull() & is_null
-    tag = F.when(is_null, null_tag).when(is_name, layout["name_tag"]).otherwise(layout["job_tag"])
-    behind_tag = cursor + F.length(tag)
-    # No text is longer than its message; holding a damaged length to that prevents an overflow.
-    claimed = F.least(avro.parse_avro_long(F.col("window")), F.length(body)).cast("int")
-    text_start = cursor + avro.avro_long_size(length)
+    has_lead = f"startswith({value}, {layout}.lead)"
+    has_null_lead = f"startswith({value}, {layout}.null_lead)"
+    lead = f"CASE WHEN {has_lead} THEN {layout}.lead WHEN {has_null_lead} THEN {layout}.null_lead END"
+    parsed = _take_string(rows, f"substr({value}, length({lead}) + 1)", "first")
+
+    has_middle = f"{has_lead} AND startswith(after_first, {layout}.middle)"
+    remainder = f"if({has_middle}, substr(after_first, length({layout}.middle) + 1), NULL)"
+    parsed = _take_string(parsed, remainder, "second")
+
+    in_order = f"if({layout}.name_first, {_record('first', 'second')}, {_record('second', 'first')})"
+    record = f"""CASE
+        WHEN NOT is_valid_utf8(first) OR NOT is_valid_utf8(second) THEN NULL
+        WHEN after_second = {layout}.trail THEN {in_order}
+        WHEN {has_null_lead} AND after_first = {layout}.null_trail
+            THEN {_record("string(NULL)", "first")} END"""
+    return parsed.selectExpr(*map(identifier, rows.columns), f"{record} AS {into}")
+
+
+def _take_string(rows: DataFrame, value: Sql, into: str) -> DataFrame:
+    """Split bytes into the Avro string at their start and ``after_<into>``; both null if damaged."""
+    end = f"if(size + length <= length(unread), int(size + length), NULL)"
     return (
-        rows.withColumn("cursor", cursor + F.length(skipped))
-        .withColumns(
-            {"window": F.when(~is_null, avro.varint_window(body, behind_tag)), "cursor": behind_tag}
-        )
-        .withColumn("length", F.when(F.isnotnull("window"), claimed))
-        .withColumns(
-            {
-                into: F.substring(body, text_start, length).cast("string"),
-                "cursor": F.coalesce(text_start + length, cursor),
-            }
-        )
+        rows.withColumn("unread", F.expr(value))
+        .withColumn("window", F.expr(avro.varint_window("unread")))
+        .withColumn("size", F.expr(avro.varint_size("window")))
+        .withColumn("length", F.expr(avro.varint_length("window", "size")))
+        .withColumn("end", F.expr(end))
+        .withColumn(into, F.expr("string(substr(unread, size + 1, end - size))"))
+        .withColumn(f"after_{into}", F.expr("substr(unread, end + 1)"))
     )
 
 
-def _record_if(condition: Column, name: Column, job: Column) -> Column:
-    return F.when(condition, F.struct(name.alias("name"), job.alias("job")))
-
-
-def _ok_or(failure: str) -> Column:
-    return F.when(F.isnotnull("record"), OK).otherwise(failure)
+def _record(name: Sql, job: Sql) -> Sql:
+    return f"struct({name} AS name, {job} AS job)"
 
 
-def _unpack(rows: DataFrame, keep: list[str], record: Column, **outcome: Column) -> DataFrame:
-    """Select the kept columns, the outcome and the record's fields.
+def _unpack(rows: DataFrame, keep: list[str], outcome: Sql) -> DataFrame:
+    """Select the kept columns, the outcome and the fields of ``record``.
 
     They pass through a generator of one row. Spark moves no filter below a generator, so a later
     ``where`` on the outcome does not get a copy of the whole parser.
     """
-    fields = {**outcome, "name": record["name"], "job": record["job"]}
-    result = F.struct(*(column.alias(name) for name, column in fields.items()))
-    return rows.withColumn("result", result).select(*keep, F.inline(F.array("result")))
+    result = f"inline(array(struct({outcome}, record.name AS name, record.job AS job)))"
+    return rows.selectExpr(*map(identifier, keep), result)

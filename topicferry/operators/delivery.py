@@ -7,8 +7,8 @@ at one position of a topic count once.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicferry.formats import prefix_format
-from topicferry.functions.binary import fingerprint
+from topicferry.formats import PrefixFormat
+from topicferry.functions.text import fingerprint
 from topicferry.operators.encoding import encode
 from topicferry.operators.numbering import offset_chunk
 
@@ -92,7 +92,7 @@ def estimate_copy_share(messages: DataFrame) -> DataFrame:
 def _both_sides(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """What the relay should have delivered and what it did, told apart by ``is_input``."""
     columns = ("partition_no", "msg_offset", "msg_time", "msg_value")
-    expected = encode(inputs, prefix_format()).select(*columns, F.lit(True).alias("is_input"))
+    expected = encode(inputs, PrefixFormat()).select(*columns, F.lit(True).alias("is_input"))
     return expected.unionByName(outputs.select(*columns, F.lit(False).alias("is_input")))
 
 
@@ -113,7 +113,7 @@ def _unique_matches(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     }
     return (
         _both_sides(inputs, outputs)
-        .groupBy("msg_time", fingerprint(F.col("msg_value")))
+        .groupBy("msg_time", F.expr(fingerprint("msg_value")))
         .agg(*(column.alias(name) for name, column in positions.items()))
         .select(*positions)
         .dropna()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from topicferry import defaults
 from topicferry.formats import MessageFormat
-from topicferry.functions.avro import framed_record
+from topicferry.functions.avro import avro_record
+from topicferry.functions.sql import identifier, literal
 from topicferry.functions.text import decode_utf8, is_ill_formed
 from topicferry.operators.catalog import latest_versions, with_layouts
 from topicferry.operators.lookup import lookup_join
@@ -22,15 +23,13 @@ NULL_REFUSED = "null_refused"
 
 def with_text(messages: DataFrame) -> DataFrame:
     """Add ``text``, the decoded ``msg_value``."""
-    return messages.withColumn("text", decode_utf8(F.col("msg_value")))
+    return messages.withColumn("text", F.expr(decode_utf8("msg_value")))
 
 
 def decode_values(messages: DataFrame) -> DataFrame:
     """Reduce messages to position and text, and say whether the text was ``repaired``."""
-    raw = F.col("msg_value")
-    return messages.select(
-        *POSITION, decode_utf8(raw).alias("value"), is_ill_formed(raw).alias("repaired")
-    )
+    text, repaired = decode_utf8("msg_value"), is_ill_formed("msg_value")
+    return messages.selectExpr(*POSITION, f"{text} AS value", f"{repaired} AS repaired")
 
 
 def build_records(messages: DataFrame, job_name: str) -> DataFrame:
@@ -54,7 +53,7 @@ def encode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     A message that the format refuses gets status 'null_refused' and no bytes.
     """
     status = F.when(is_accepted(message_format), PUBLISHED).otherwise(NULL_REFUSED)
-    encoded = {"status": status, "msg_value": message_format.encode(F.col("text"))}
+    encoded = {"status": status, "msg_value": F.expr(message_format.encode("text"))}
     return with_text(messages).withColumns(encoded).drop("text")
 
 
@@ -74,6 +73,13 @@ def encode_or_fail(messages: DataFrame, message_format: MessageFormat) -> DataFr
     return encode(messages.withColumn("msg_value", checked), message_format)
 
 
+def encode_column(rows: DataFrame, text_column: str, message_format: MessageFormat) -> DataFrame:
+    """Replace any table's text column by ``msg_value``, which is null for a refused text."""
+    others = [identifier(name) for name in rows.columns if name != text_column]
+    value = message_format.encode(identifier(text_column))
+    return rows.selectExpr(*others, f"{value} AS msg_value")
+
+
 def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Frame each message with the latest schema of the subject ``<topic>-value``.
 
@@ -83,17 +89,15 @@ def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame
     """
     schemas = with_layouts(latest_versions(catalog)).select("subject", "schema_id", "layout")
     addressed = messages.withColumn("subject", F.concat("topic", F.lit("-value")))
-    raw, layout, schema_id = F.col("msg_value"), F.col("layout"), F.col("schema_id")
-    status = (
-        F.when(schema_id.isNull(), "no_subject")
-        .when(layout.isNull(), "unusable_schema")
-        .when(raw.isNull() & layout["null_tag"].isNull(), NULL_REFUSED)
-        .otherwise(PUBLISHED)
-    )
-    framed = framed_record(F.col("text"), F.lit(defaults.FRAMED_JOB_NAME), layout, schema_id)
+    status = f"""CASE
+        WHEN schema_id IS NULL THEN 'no_subject'
+        WHEN layout IS NULL THEN 'unusable_schema'
+        WHEN msg_value IS NULL AND layout.null_lead IS NULL THEN '{NULL_REFUSED}'
+        ELSE '{PUBLISHED}' END"""
+    framed = avro_record("text", literal(defaults.FRAMED_JOB_NAME), "layout")
     return (
         with_text(lookup_join(addressed, schemas, ["subject"], "left"))
-        .withColumn("status", status)
-        .withColumn("msg_value", F.when(F.col("status") == PUBLISHED, framed).otherwise(raw))
+        .withColumn("status", F.expr(status))
+        .withColumn("msg_value", F.expr(f"if(status = '{PUBLISHED}', {framed}, msg_value)"))
         .select(*messages.columns, "schema_id", "status")
     )

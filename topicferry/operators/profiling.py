@@ -32,9 +32,9 @@ def input_quality(messages: DataFrame) -> DataFrame:
         F.count("*").alias("messages"),
         F.count_if(value.isNull()).alias("null_values"),
         F.count_if(F.octet_length(value) == 0).alias("empty_values"),
-        F.count_if(is_ill_formed(value)).alias("repaired_values"),
+        F.count_if(F.expr(is_ill_formed("msg_value"))).alias("repaired_values"),
         # Repairs neither add nor remove a character to escape, so the search can skip them.
-        F.count_if(needs_escape(value.cast("string"))).alias("escaped_values"),
+        F.count_if(F.expr(needs_escape("string(msg_value)"))).alias("escaped_values"),
         F.count("msg_key").alias("dropped_keys"),
         F.count_if(F.size("headers.key") > 0).alias("dropped_headers"),
     )

@@ -4,7 +4,7 @@ Jobs reach the messages as rows of a join, so the messages are read once however
 are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry import defaults, formats
@@ -50,18 +50,18 @@ def route_to_jobs(
     'framed'. One row per job and message, with ``out_topic``, ``status`` and the published
     ``msg_value``, which is null for 'null_refused'.
     """
-    kind, text = F.col("job_kind"), F.col("text")
-    fixed_formats = [formats.prefix_format(), formats.avro_format()]
+    fixed_formats = [formats.PrefixFormat(), formats.AvroFormat()]
     if schema is not None:
-        fixed_formats.append(formats.framed_format(schema))
-    value = F.when(kind == formats.JSON, json_record(text, F.col("job_name")).cast("binary"))
-    for message_format in fixed_formats:
-        value = value.when(kind == message_format.kind, message_format.encode(text))
+        fixed_formats.append(formats.FramedFormat(schema))
+    values = {form.kind: form.encode("text") for form in fixed_formats}
+    values[formats.JSON] = f"binary({json_record('text', 'job_name')})"
+    cases = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in values.items())
 
     readers = jobs.withColumnsRenamed({"input_topic": "topic", "output_topic": "out_topic"})
     return (
         with_text(lookup_join(messages, readers, ["topic"]))
-        .select("job_id", *POSITION, "msg_time", "out_topic", value.alias("msg_value"))
+        .withColumn("msg_value", F.expr(f"CASE job_kind {cases} END"))
+        .select("job_id", *POSITION, "msg_time", "out_topic", "msg_value")
         .withColumn("status", F.when(F.isnull("msg_value"), NULL_REFUSED).otherwise(PUBLISHED))
     )
 
@@ -99,18 +99,13 @@ def carry_along_routes(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
     A message passes all steps of a route within one task; no intermediate topic is read back.
     """
-
-    def rewrite(text: Column, step: Column) -> Column:
-        is_relay = step["job_kind"] == formats.MODIFY
-        return F.when(is_relay, add_prefix(text)).otherwise(json_record(text, step["job_name"]))
-
     labelled = routes.withColumns(
         {
             "route": F.array_join(F.col("steps.job_id").cast("array<string>"), ">"),
             "hops": F.size("steps"),
         }
     )
-    value = F.aggregate("steps", F.col("text"), rewrite).cast("binary")
+    value = F.expr(f"""binary(aggregate(steps, text, (carried, step) -> if(step.job_kind = '{formats.MODIFY}', {add_prefix("carried")}, {json_record("carried", "step.job_name")})))""")
     return with_text(lookup_join(messages, labelled, ["topic"])).select(
         *POSITION, "msg_time", "route", "hops", "out_topic", value.alias("msg_value")
     )

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicferry.formats import MessageFormat
-from topicferry.functions.binary import byte_length
+from topicferry.functions.sql import Sql
+from topicferry.functions.text import byte_length
 from topicferry.operators.encoding import POSITION, with_text
 
-QUANTILES = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}
+PERCENTILES = (50, 95, 99)
 
 # One input byte grows most as the escape \u0000. A length or the word null adds a little more.
 _MAX_GROWTH = 6
@@ -19,30 +20,37 @@ _MAX_SLACK_BYTES = 8
 def size_totals(messages: DataFrame, formats: Sequence[MessageFormat]) -> DataFrame:
     """Per topic and format: the published messages, their bytes in and out, and the largest."""
     return (
-        _sizes(messages, formats, ["topic"])
+        _size_counts(messages, formats)
         .groupBy("topic", "job_kind")
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("messages").alias("messages"),
             F.sum("input_bytes").alias("input_bytes"),
-            F.sum("output_bytes").alias("output_bytes"),
+            F.sum(F.col("messages") * F.col("output_bytes")).alias("output_bytes"),
             F.max("output_bytes").alias("max_bytes"),
         )
     )
 
 
-def size_quantiles(messages: DataFrame, formats: Sequence[MessageFormat]) -> DataFrame:
-    """Per topic and format: the published messages and the median and tail of their sizes."""
-    quantiles = F.percentile_approx("output_bytes", list(QUANTILES.values()), 2000)
+def size_percentiles(messages: DataFrame, formats: Sequence[MessageFormat]) -> DataFrame:
+    """Per topic and format: the published messages and the exact median and tail of their sizes.
+
+    The running count passes over distinct sizes, not messages: n different sizes take at least
+    n(n-1)/2 bytes of messages, so even 100 TB have fewer than 15 million.
+    """
+    group = Window.partitionBy("topic", "job_kind")
+    at_or_below = F.sum("messages").over(group.orderBy("output_bytes"))
+    percent = F.floor(100 * at_or_below / F.sum("messages").over(group))
+    percentiles = (
+        F.expr(f"min(output_bytes) FILTER (WHERE percent >= {level}) AS p{level}_bytes")
+        for level in PERCENTILES
+    )
     return (
-        _sizes(messages, formats, ["topic"])
+        _size_counts(messages, formats)
+        .groupBy("topic", "job_kind", "output_bytes")
+        .agg(F.sum("messages").alias("messages"))
+        .withColumn("percent", percent)
         .groupBy("topic", "job_kind")
-        .agg(F.count("*").alias("messages"), quantiles.alias("quantiles"))
-        .select(
-            "topic",
-            "job_kind",
-            "messages",
-            *(F.col("quantiles")[at].alias(name) for at, name in enumerate(QUANTILES)),
-        )
+        .agg(F.sum("messages").alias("messages"), *percentiles)
     )
 
 
@@ -53,26 +61,43 @@ def oversize_messages(
 
     Messages that would stay within the limit even at the worst growth are not encoded.
     """
-    envelope = F.array_max(F.array(*(_size(form, F.lit("")) for form in formats)))
-    worst_case = byte_length(F.col("msg_value")) * _MAX_GROWTH + envelope + _MAX_SLACK_BYTES
-    candidates = messages.where(worst_case > limit_bytes)
-    return _sizes(candidates, formats, POSITION).where(F.col("output_bytes") > limit_bytes)
+    envelopes = ", ".join(_size(form, "''") for form in formats)
+    grown = f"{byte_length('msg_value')} * {_MAX_GROWTH} + {_MAX_SLACK_BYTES}"
+    candidates = messages.where(F.expr(f"{grown} + array_max(array({envelopes}))") > limit_bytes)
+    sizes = _one_row_per_format(_with_sizes(candidates, formats, POSITION), formats)
+    return sizes.where(F.col("output_bytes") > limit_bytes).select(
+        *POSITION, "job_kind", "input_bytes", "output_bytes"
+    )
+
 
+def _size_counts(messages: DataFrame, formats: Sequence[MessageFormat]) -> DataFrame:
+    """Count the messages of equal sizes before the rows are multiplied by the formats."""
+    counts = (
+        _with_sizes(messages, formats, ["topic"])
+        .groupBy("topic", *(form.kind for form in formats))
+        .agg(F.count("*").alias("messages"), F.sum("input_bytes").alias("input_bytes"))
+    )
+    return _one_row_per_format(counts, formats)
 
-def _sizes(messages: DataFrame, formats: Sequence[MessageFormat], keep: Sequence[str]) -> DataFrame:
-    """One row per message and format that publishes it."""
-    side_by_side = with_text(messages).select(
+
+def _with_sizes(
+    messages: DataFrame, formats: Sequence[MessageFormat], keep: Sequence[str]
+) -> DataFrame:
+    """The size of each message, and its published size in a column named for each format."""
+    return with_text(messages).selectExpr(
         *keep,
-        byte_length(F.col("msg_value")).alias("input_bytes"),
-        *(_size(form, F.col("text")).alias(form.kind) for form in formats),
+        f"{byte_length('msg_value')} AS input_bytes",
+        *(f"{_size(form, 'text')} AS {form.kind}" for form in formats),
     )
+
+
+def _one_row_per_format(sizes: DataFrame, formats: Sequence[MessageFormat]) -> DataFrame:
+    """Turn the formats' columns into ``job_kind`` and ``output_bytes``; refusals give no row."""
     kinds = [form.kind for form in formats]
-    return (
-        side_by_side.unpivot([*keep, "input_bytes"], kinds, "job_kind", "output_bytes")
-        .where(F.isnotnull("output_bytes"))
-        .select(*keep, "job_kind", "input_bytes", "output_bytes")
-    )
+    pairs = ", ".join(f"'{kind}', {kind}" for kind in kinds)
+    stacked = sizes.selectExpr("*", f"stack({len(kinds)}, {pairs}) AS (job_kind, output_bytes)")
+    return stacked.drop(*kinds).where(F.isnotnull("output_bytes"))
 
 
-def _size(message_format: MessageFormat, text: Column) -> Column:
-    return F.octet_length(message_format.encode(text)).cast("long")
+def _size(message_format: MessageFormat, text: Sql) -> Sql:
+    return f"bigint(octet_length({message_format.encode(text)}))"

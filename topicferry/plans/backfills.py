@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicferry import defaults
 from topicferry.batch import backfill, deployment
-from topicferry.formats import avro_format
+from topicferry.formats import AvroFormat
 from topicferry.operators import encoding
 from topicferry.operators.encoding import POSITION, PUBLISHED
 from topicferry.paths import scratch_dir
@@ -60,7 +60,7 @@ def publish_documents_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole text of every document as a bare Avro record."""
     documents = read_table(spark, data_dir, "documents")
     output_dir = scratch_dir(spark, "documents")
-    written = backfill.publish_column(documents, "text", avro_format(), output_dir)
+    written = backfill.publish_column(documents, "text", AvroFormat(), output_dir)
     return written.where(F.col("status") == PUBLISHED).select("doc_id", value_hex())
 
 

@@ -38,7 +38,7 @@ def encoded_size_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the published sizes, per topic and job."""
     messages = read_table(spark, data_dir, "topic_messages")
-    return sizing.size_quantiles(messages, _formats(spark, data_dir))
+    return sizing.size_percentiles(messages, _formats(spark, data_dir))
 
 
 def oversize_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic",
         F.hex("msg_key").alias("key_hex"),
         "msg_time",
-        decode_utf8(F.col("msg_value")).alias("value"),
+        F.expr(decode_utf8("msg_value")).alias("value"),
     )
 
 

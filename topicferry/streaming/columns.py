@@ -1,11 +1,11 @@
 """Publishing a text column of any growing table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults
-from topicferry.formats import json_format
+from topicferry.formats import JsonFormat
+from topicferry.operators.encoding import encode_column
 from topicferry.sinks.tables import BatchLog
 from topicferry.streaming.runner import start_stream
 
@@ -23,9 +23,8 @@ def start_column_publisher(
 
     The other columns stay, so that a message can be traced to its row.
     """
-    messages = rows.withColumn("msg_value", json_format(job_name).encode(F.col(text_column)))
     return start_stream(
-        messages.drop(text_column),
+        encode_column(rows, text_column, JsonFormat(job_name)),
         BatchLog(rows.sparkSession, output_dir).append,
         name=job_name,
         progress_dir=progress_dir,

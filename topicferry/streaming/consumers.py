@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults, paths
-from topicferry.functions.binary import fingerprint
+from topicferry.functions.text import fingerprint
 from topicferry.operators.decoding import OTHER, read_mixed
 from topicferry.operators.lookup import fits_broadcast
 from topicferry.sinks.tables import WRITE_OPTIONS, Batch, BatchLog, empty_table
@@ -79,7 +79,7 @@ def start_replay_filter(
 
     def store_new(messages: DataFrame, _: Batch) -> None:
         distinct = messages.distinct().withColumns(
-            {"fingerprint": fingerprint(F.col("msg_value")), "msg_day": F.to_date("msg_time")}
+            {"fingerprint": F.expr(fingerprint("msg_value")), "msg_day": F.to_date("msg_time")}
         )
         if _stored_days(spark, output_dir):
             with cached(distinct):

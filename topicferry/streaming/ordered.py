@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults
-from topicferry.formats import prefix_format
+from topicferry.formats import PrefixFormat
 from topicferry.operators.encoding import encode
 from topicferry.operators.numbering import offset_chunk, place_in_chunk, rows_before_chunk
 from topicferry.sinks.tables import Batch, BatchLog
@@ -52,7 +52,7 @@ def start_ordered_relay(
         index = indexes.table_of(batch).read(_INDEX_SCHEMA)
         position = F.col("start") + place_in_chunk(["partition_no"], "msg_offset")
         entries = (
-            encode(chunked, prefix_format())
+            encode(chunked, PrefixFormat())
             .join(index, ["partition_no", "chunk"])
             .withColumn("out_position", position)
             .sortWithinPartitions("partition_no", "chunk", "msg_offset")

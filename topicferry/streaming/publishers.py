@@ -58,7 +58,7 @@ def start_prefix_relay(
         else:
             BatchLog(spark, print_dir).append(texts, batch)
 
-    outputs = {output_topic: formats.prefix_format()}
+    outputs = {output_topic: formats.PrefixFormat()}
     return _start(
         spark,
         job_name,
@@ -85,7 +85,7 @@ def start_json_publisher(
     until_caught_up: bool = False,
 ) -> StreamingQuery:
     """Publish every text as the JSON record ``{"Name": text, "Job": job_name}``."""
-    outputs = {output_topic: formats.json_format(job_name)}
+    outputs = {output_topic: formats.JsonFormat(job_name)}
     return _start(
         spark,
         job_name,
@@ -111,7 +111,7 @@ def start_avro_publisher(
     until_caught_up: bool = False,
 ) -> StreamingQuery:
     """Publish every text as a bare Avro record of the two strings Name and Job."""
-    outputs = {output_topic: formats.avro_format()}
+    outputs = {output_topic: formats.AvroFormat()}
     return _start(
         spark,
         defaults.AVRO_JOB_NAME,
@@ -147,7 +147,7 @@ def start_framed_publisher(
     """
 
     def latest_outputs() -> dict[str, formats.MessageFormat]:
-        return {output_topic: formats.framed_format(catalog.latest(spark, subject))}
+        return {output_topic: formats.FramedFormat(catalog.latest(spark, subject))}
 
     outputs_at_start = None if follow_latest else latest_outputs()
     return _start(
@@ -181,10 +181,10 @@ def start_all_formats_publisher(
 
     The outputs are the topics ``<output_topic>-json``, ``-avro`` and ``-framed``.
     """
-    framed = formats.framed_format(catalog.latest(spark, subject))
+    framed = formats.FramedFormat(catalog.latest(spark, subject))
     outputs = {
         f"{output_topic}-{message_format.kind}": message_format
-        for message_format in (formats.json_format(), formats.avro_format(), framed)
+        for message_format in (formats.JsonFormat(), formats.AvroFormat(), framed)
     }
     return _start(
         spark,
