@@ -37,3 +37,10 @@ SELECT in_partition, out_partition, count(*) AS matched,
     count(*) FILTER (steps_back) AS out_of_order
 FROM matches GROUP BY ALL
 """
+
+# What the estimate of the replay share approximates.
+DISTINCT_MESSAGES_PER_DAY = """
+SELECT topic, msg_time::DATE AS msg_day, count(*) AS rows_read,
+    count(DISTINCT (msg_time, msg_value)) AS messages
+FROM published_messages GROUP BY ALL
+"""

@@ -1,8 +1,8 @@
-"""The exact results of ``monitoring`` as DuckDB SQL."""
+"""The results of ``monitoring`` as DuckDB SQL."""
 
 from topicferry.plans import common_sql as sql
 
-MESSAGE_SIZES = f"""
+_MESSAGE_SIZES = f"""
 WITH {sql.TEXTS}, {sql.WRITER}, {sql.KINDS}
 SELECT topic, partition_no, msg_offset, job_kind,
     coalesce(octet_length(msg_value), 0) AS input_bytes,
@@ -42,10 +42,16 @@ FROM (
 ENCODED_SIZE_BY_FORMAT = f"""
 SELECT topic, job_kind, count(*) AS messages, sum(input_bytes)::BIGINT AS input_bytes,
     sum(output_bytes)::BIGINT AS output_bytes, max(output_bytes) AS max_bytes
-FROM ({MESSAGE_SIZES}) GROUP BY topic, job_kind
+FROM ({_MESSAGE_SIZES}) GROUP BY topic, job_kind
 """
 
-OVERSIZE_OUTPUTS = f"SELECT * FROM ({MESSAGE_SIZES}) WHERE output_bytes > 1048576"
+ENCODED_SIZE_QUANTILES = f"""
+SELECT topic, job_kind, count(*) AS messages, quantile_disc(output_bytes, 0.5) AS p50_bytes,
+    quantile_disc(output_bytes, 0.95) AS p95_bytes, quantile_disc(output_bytes, 0.99) AS p99_bytes
+FROM ({_MESSAGE_SIZES}) GROUP BY topic, job_kind
+"""
+
+OVERSIZE_OUTPUTS = f"SELECT * FROM ({_MESSAGE_SIZES}) WHERE output_bytes > 1048576"
 
 LATEST_VALUE_PER_KEY = f"""
 WITH {sql.TEXTS}

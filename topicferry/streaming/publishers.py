@@ -149,14 +149,14 @@ def start_framed_publisher(
     def latest_outputs() -> dict[str, formats.MessageFormat]:
         return {output_topic: formats.FramedFormat(catalog.latest(spark, subject))}
 
-    outputs_at_start = None if follow_latest else latest_outputs()
+    outputs_at_start = latest_outputs()
     return _start(
         spark,
         defaults.FRAMED_JOB_NAME,
         source or KafkaSource(broker),
         input_topic,
         sink or KafkaSink(broker),
-        lambda: outputs_at_start or latest_outputs(),
+        latest_outputs if follow_latest else lambda: outputs_at_start,
         set_aside_dir=set_aside_dir,
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,

@@ -36,12 +36,13 @@ def start_stream(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries in turn. If one fails, stop the others and raise its error."""
+    """Wait for all queries to end. As soon as one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
