@@ -281,7 +281,7 @@ def test_four_jobs_share_an_output_topic_from_the_command_line(site):
         )
     )
 
-    assert Counter(site.values()) == Counter(
+    assert Counter(site.values("out")) == Counter(
         [
             model.prefixed("a"),
             model.json_record("a", "given"),
