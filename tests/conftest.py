@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from topicferry.operators.lookup import BROADCAST_LIMIT_SETTING
+from topicferry import settings
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +30,9 @@ def data_dir():
 def any_join(request, spark):
     """Runs a test once as it is, and once with every lookup table too large to broadcast."""
     if request.param == "shuffle":
-        spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
+        spark.conf.set(settings.BROADCAST_LIMIT, "0")
     yield request.param
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    spark.conf.unset(settings.BROADCAST_LIMIT)
 
 
 @pytest.fixture

@@ -18,11 +18,9 @@ def backfill_prefixed(messages: DataFrame, output_dir: str) -> DataFrame:
     files of a useful size, and Spark splits the large folders over as many tasks as they need.
     """
     folders = ("topic", "msg_day")
-    by_folder = messages.select(*_MESSAGE, F.col("msg_time").cast("date").alias("msg_day")).hint(
-        "rebalance", *folders
-    )
-    prefixed = encoding.encode(by_folder, formats.PrefixFormat()).drop("status")
-    return replace_table(prefixed, output_dir, folders)
+    dated = messages.select(*_MESSAGE, F.to_date("msg_time").alias("msg_day"))
+    prefixed = encoding.encode(dated.hint("rebalance", *folders), formats.PrefixFormat())
+    return replace_table(prefixed.drop("status"), output_dir, folders)
 
 
 def backfill_json(
@@ -50,6 +48,15 @@ def backfill_framed(messages: DataFrame, catalog: DataFrame, output_dir: str) ->
     return replace_table(encoded, output_dir, ["status", "topic"])
 
 
+def retry_framed(earlier: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
+    """Frame what an ``earlier`` framed backfill set aside, with the schemas that are latest now.
+
+    The folder of published messages is not read, so none is published twice. What is refused again
+    is set aside again, and can be given to a later retry.
+    """
+    return backfill_framed(earlier.where(F.col("status") != PUBLISHED), catalog, output_dir)
+
+
 def land_records(
     messages: DataFrame, output_dir: str, job_name: str = defaults.JSON_JOB_NAME
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Start the relay or one of the publishers from the command line."""
+"""Start the relay and the publishers from the command line."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,22 +25,40 @@ _JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job until it ends or is interrupted."""
-    arguments = vars(_parser().parse_args(argv))
-    spark = SparkSession.builder.appName(f"topicferry {arguments['kind']}").getOrCreate()
-    await_all(_start(spark, arguments))
+    """Run the named jobs until they end, one of them fails, or the program is interrupted."""
+    arguments = _parser().parse_args(argv)
+    spark = SparkSession.builder.appName(" ".join(["topicferry", *arguments.kinds])).getOrCreate()
+    await_all(*_start_all(spark, arguments).values())
 
 
-def launch(spark: SparkSession, argv: Sequence[str]) -> StreamingQuery:
-    """Start the job that a command line describes in an existing session."""
-    return _start(spark, vars(_parser().parse_args(argv)))
+def launch(spark: SparkSession, argv: Sequence[str]) -> dict[str, StreamingQuery]:
+    """Start the jobs that a command line names in an existing session; return them by kind."""
+    return _start_all(spark, _parser().parse_args(argv))
 
 
-def _start(spark: SparkSession, arguments: dict) -> StreamingQuery:
-    start = _JOBS[arguments["kind"]]
-    accepted = inspect.signature(start).parameters
-    given = {name: value for name, value in arguments.items() if value is not None}
-    return start(spark, **{name: value for name, value in given.items() if name in accepted})
+def _start_all(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, StreamingQuery]:
+    """If a job cannot start, those before it are stopped again."""
+    running = {}
+    with ExitStack() as on_failure:
+        for kind in dict.fromkeys(arguments.kinds):
+            running[kind] = _start(spark, kind, arguments)
+            on_failure.callback(running[kind].stop)
+        on_failure.pop_all()
+    return running
+
+
+def _start(spark: SparkSession, kind: str, arguments: argparse.Namespace) -> StreamingQuery:
+    accepted = inspect.signature(_JOBS[kind]).parameters
+    given = {name: value for name, value in vars(arguments).items() if value is not None}
+    if "progress_dir" in given:
+        given["progress_dir"] += f"/{kind}"
+    return _JOBS[kind](spark, **{name: given[name] for name in given if name in accepted})
+
+
+def _job_kind(name: str) -> str:
+    if name not in _JOBS:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(_JOBS)}")
+    return name
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,12 +68,19 @@ def _parser() -> argparse.ArgumentParser:
         epilog="Every option has a default. A job ignores the options that it has no use for.",
     )
     add = parser.add_argument
-    add("kind", nargs="?", choices=_JOBS, default=formats.JSON, help="the job (default: json)")
+    add(
+        "kinds",
+        nargs="*",
+        type=_job_kind,
+        default=[formats.JSON],
+        metavar="JOB",
+        help=f"one or more of {', '.join(_JOBS)} (default: {formats.JSON})",
+    )
     add("--input-topic", "--inputTopic")
     add("--output-topic", "--outputTopic")
     add("--broker", help="Kafka's bootstrap servers")
     add("--job-name", "--jobName", help="modify: a label; json: the value of the field Job")
-    add("--progress-dir", help="where the job saves its progress; a new folder starts afresh")
+    add("--progress-dir", help="where the jobs save their progress; a new folder starts afresh")
     add("--until-caught-up", action="store_true", help="end after the messages that exist now")
     add("--print-dir", help="modify: log the unchanged texts here instead of printing them")
     add("--set-aside-dir", help="Avro jobs: note refused null values here instead of failing")

@@ -4,10 +4,10 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from topicferry import defaults
-from topicferry.functions.avro import BARE_LAYOUT, RecordLayout, avro_record
+from topicferry.functions.avro import BARE_LAYOUT, RecordLayout, avro_record, avro_record_size
 from topicferry.functions.json_text import json_record, json_record_size
 from topicferry.functions.sql import Sql, literal
-from topicferry.functions.text import add_prefix
+from topicferry.functions.text import add_prefix, prefixed_size
 
 MODIFY, JSON, AVRO, FRAMED = JOB_KINDS = ("modify", "json", "avro", "framed")
 
@@ -30,9 +30,9 @@ class MessageFormat(ABC):
     def encode(self, text: Sql) -> Sql:
         """The message's bytes; null only for a null text that the format does not accept."""
 
+    @abstractmethod
     def size(self, text: Sql) -> Sql:
-        """The number of those bytes, as a bigint."""
-        return f"bigint(octet_length({self.encode(text)}))"
+        """The number of those bytes as a bigint, found without building them."""
 
 
 class PrefixFormat(MessageFormat):
@@ -43,6 +43,9 @@ class PrefixFormat(MessageFormat):
     def encode(self, text: Sql) -> Sql:
         return f"binary({add_prefix(text)})"
 
+    def size(self, text: Sql) -> Sql:
+        return prefixed_size(text)
+
 
 @dataclass(frozen=True)
 class JsonFormat(MessageFormat):
@@ -67,6 +70,9 @@ class AvroFormat(MessageFormat):
     def encode(self, text: Sql) -> Sql:
         return avro_record(text, literal(defaults.AVRO_JOB_NAME), BARE_LAYOUT.as_sql())
 
+    def size(self, text: Sql) -> Sql:
+        return avro_record_size(text, literal(defaults.AVRO_JOB_NAME), BARE_LAYOUT.as_sql())
+
 
 @dataclass(frozen=True)
 class FramedFormat(MessageFormat):
@@ -82,6 +88,10 @@ class FramedFormat(MessageFormat):
     def encode(self, text: Sql) -> Sql:
         return avro_record(text, literal(defaults.FRAMED_JOB_NAME), self.schema.layout.as_sql())
 
+    def size(self, text: Sql) -> Sql:
+        job = literal(defaults.FRAMED_JOB_NAME)
+        return avro_record_size(text, job, self.schema.layout.as_sql())
+
 
 def default_formats(schema: WriterSchema) -> list[MessageFormat]:
     """All four formats, with their default job names."""

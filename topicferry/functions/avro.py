@@ -18,6 +18,7 @@ RECORD_SCHEMA = """{
 
 # Five groups of seven bits hold the length of any value that Spark can represent.
 _GROUPS = range(5)
+_CONTINUATION_BITS = 0x80_80_80_80_80
 
 
 class RecordLayout(NamedTuple):
@@ -52,11 +53,22 @@ BARE_LAYOUT = RecordLayout(True, b"", b"", b"", None, None)
 def avro_record(name: Sql, job: Sql, layout: Sql) -> Sql:
     """A record's bytes in a ``RecordLayout`` struct; null if the layout refuses a null name."""
     name_bytes, job_bytes = avro_string(name), avro_string(job)
+
+    def in_order(first: Sql, second: Sql) -> Sql:
+        return f"concat({layout}.lead, {first}, {layout}.middle, {second}, {layout}.trail)"
+
     return f"""CASE
         WHEN {name} IS NULL THEN concat({layout}.null_lead, {job_bytes}, {layout}.null_trail)
-        WHEN {layout}.name_first
-            THEN concat({layout}.lead, {name_bytes}, {layout}.middle, {job_bytes}, {layout}.trail)
-        ELSE concat({layout}.lead, {job_bytes}, {layout}.middle, {name_bytes}, {layout}.trail) END"""
+        WHEN {layout}.name_first THEN {in_order(name_bytes, job_bytes)}
+        ELSE {in_order(job_bytes, name_bytes)} END"""
+
+
+def avro_record_size(name: Sql, job: Sql, layout: Sql) -> Sql:
+    """The byte length of ``avro_record`` as a bigint, without building the record."""
+    length = f"bigint(octet_length({name}))"
+    with_empty_name = f"octet_length({avro_record(literal(''), job, layout)})"
+    with_null_name = f"octet_length({avro_record('string(NULL)', job, layout)})"
+    return f"coalesce({with_empty_name} + {_last_group(length)} + {length}, {with_null_name})"
 
 
 def avro_string(text: Sql) -> Sql:
@@ -74,8 +86,8 @@ def avro_long(number: Sql) -> Sql:
         f"({_shift(f'bigint({number})', _spread_shift(group) + 1)} & {0x7F << _byte_shift(group)})"
         for group in _GROUPS
     )
-    fits = (f"WHEN {number} < {128 ** (group + 1) // 2} THEN {_byte_shift(group)}" for group in _GROUPS)
-    return f"unhex(hex(shiftright({spread} | {0x8080808080}, CASE {' '.join(fits)} END) ^ 128))"
+    unused_bits = f"{_byte_shift(0)} - shiftleft({_last_group(number)}, 3)"
+    return f"unhex(hex(shiftright({spread} | {_CONTINUATION_BITS}, {unused_bits}) ^ {0x80}))"
 
 
 def varint_window(value: Sql) -> Sql:
@@ -85,12 +97,14 @@ def varint_window(value: Sql) -> Sql:
 
 def varint_size(window: Sql) -> Sql:
     """How many bytes the window's varint has; null if it does not end."""
-    ends = (f"WHEN {window} & {0x80 << _byte_shift(group)} = 0 THEN {group + 1}" for group in _GROUPS)
+    ends = (
+        f"WHEN {window} & {0x80 << _byte_shift(group)} = 0 THEN {group + 1}" for group in _GROUPS
+    )
     return f"CASE {' '.join(ends)} END"
 
 
 def varint_length(window: Sql, size: Sql) -> Sql:
-    """The length that the window's varint holds; null if it is negative or not the shortest form."""
+    """The length in the window's varint; null if it is negative or not in its shortest form."""
     gathered = " | ".join(
         f"({_shift(window, -_spread_shift(group))} & {0x7F << 7 * group})" for group in _GROUPS
     )
@@ -111,6 +125,12 @@ def frame_schema_id(value: Sql) -> Sql:
     return f"if({has_frame}, bigint(conv(hex(substr({value}, 2, 4)), 16, 10)), NULL)"
 
 
+def _last_group(number: Sql) -> Sql:
+    """The highest group that a number's zig-zag varint needs, from 0."""
+    fits = (f"WHEN {number} < {128 ** (group + 1) // 2} THEN {group}" for group in _GROUPS)
+    return f"CASE {' '.join(fits)} END"
+
+
 def _byte_shift(group: int) -> int:
     """Where a group's byte lies in a window."""
     return 8 * (_GROUPS[-1] - group)

@@ -11,9 +11,9 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 def record_fields(schema_text: Sql) -> Sql:
     """The top-level fields of a record schema; null for any other text.
 
-    Each is a struct of ``name``, ``string_tag`` and ``null_tag``. A tag is the hex of what announces
-    a value of that type: the branch index in a union, nothing outside one. It is null where the
-    field does not accept the type.
+    Each is a struct of ``name``, ``string_tag`` and ``null_tag``. A tag is the hex of what
+    announces a value of that type: the branch index in a union, nothing outside one. It is null
+    where the field does not accept the type.
     """
     is_record = f"{_member(schema_text, 'type')} = 'record' AND {_is_one_json_value(schema_text)}"
     field_texts = f"if({is_record}, {_member(schema_text, 'fields', 'array<string>')}, NULL)"
@@ -47,19 +47,22 @@ def framed_layout(fields: Sql, schema_id: Sql) -> Sql:
     """The ``RecordLayout`` struct of framed messages, for the fields of a usable schema."""
     name_at, job_at = _place(fields, "Name"), _place(fields, "Job")
 
-    def around(*text_places: Sql) -> list[Sql]:
-        """Spell a message in hex with a blank for each text, and cut it at the blanks."""
-        template = f"""concat_ws('', hex({frame(schema_id)}), transform({fields}, (field, place) ->
-            if(place IN ({", ".join(text_places)}), field.string_tag || ' ', field.null_tag)))"""
-        return [f"unhex(split_part({template}, ' ', {n + 1}))" for n in range(len(text_places) + 1)]
+    first_at, second_at = f"least({name_at}, {job_at})", f"greatest({name_at}, {job_at})"
+    start, end = "(-1)", f"size({fields})"
+
+    def gap(after: Sql, before: Sql) -> Sql:
+        """The null fields between two places, and the tag of the text at the later one."""
+        nulls = f"slice({fields}.null_tag, {after} + 2, {before} - {after} - 1)"
+        return f"unhex(concat_ws('', {nulls}, get({fields}, {before}).string_tag))"
 
-    lead, middle, trail = around(name_at, job_at)
-    null_lead, null_trail = around(job_at)
     name_nullable = f"get({fields}, {name_at}).null_tag IS NOT NULL"
     return f"""struct(
-        {name_at} < {job_at} AS name_first, {lead} AS lead, {middle} AS middle, {trail} AS trail,
-        if({name_nullable}, {null_lead}, NULL) AS null_lead,
-        if({name_nullable}, {null_trail}, NULL) AS null_trail)"""
+        {name_at} < {job_at} AS name_first,
+        {frame(schema_id)} || {gap(start, first_at)} AS lead,
+        {gap(first_at, second_at)} AS middle,
+        {gap(second_at, end)} AS trail,
+        if({name_nullable}, {frame(schema_id)} || {gap(start, job_at)}, NULL) AS null_lead,
+        if({name_nullable}, {gap(job_at, end)}, NULL) AS null_trail)"""
 
 
 def _member(json_object: Sql, name: str, data_type: str = "string") -> Sql:

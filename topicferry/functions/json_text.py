@@ -1,17 +1,37 @@
 """The JSON form of a record: ``{"Name": "...", "Job": "..."}``.
 
 Consumers depend on the exact text, which is how Avro prints a generic record. It differs from
-Spark's ``to_json`` in the blanks and in two more ranges of characters that are escaped.
+Spark's ``to_json`` in the blanks and in some more characters that are escaped.
 """
 
-from topicferry.functions.sql import Sql
+from typing import NamedTuple
 
-# Code points written as \uXXXX although JSON does not ask for it, and the bytes that their UTF-8
-# forms start with.
-_EXTRA_RANGES = ((0x007F, 0x009F), (0x2000, 0x20FF))
-_EXTRA_LEAD_BYTES = ("7F", "C2", "E2")
+from topicferry.functions.sql import Sql, literal
+
+
+class _CodeRange(NamedTuple):
+    """Code points whose UTF-8 forms have the same length and the same first byte."""
+
+    low: int
+    high: int
+
+    @property
+    def pattern(self) -> str:
+        return rf"\x{{{self.low:X}}}-\x{{{self.high:X}}}"
+
+    @property
+    def escape_growth(self) -> int:
+        return len(r"\uXXXX") - len(chr(self.low).encode())
+
+    def may_occur_in(self, text: Sql) -> Sql:
+        """A search for one byte, which lets most texts skip the regular expression."""
+        return f"contains(binary({text}), {literal(chr(self.low).encode()[:1])})"
+
+
+# The code points that are written as escapes although JSON does not ask for it.
+_EXTRA_RANGES = (_CodeRange(0x7F, 0x7F), _CodeRange(0x80, 0x9F), _CodeRange(0x2000, 0x20FF))
+_EXTRA_CLASS = "".join(codes.pattern for codes in _EXTRA_RANGES)
 
-_EXTRA_CLASS = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in _EXTRA_RANGES)
 _BEFORE_NAME = '{"Name": '
 _BEFORE_JOB = ', "Job": '
 _END = "}"
@@ -20,26 +40,35 @@ _MAX_LENGTH = 2**31 - 1
 
 def json_record(name: Sql, job: Sql) -> Sql:
     """The JSON text of a record; a null name is written as ``null``."""
-    name, job = json_string(name), json_string(job)
-    return f"concat('{_BEFORE_NAME}', {name}, '{_BEFORE_JOB}', {job}, '{_END}')"
+    return json_record_with_ending(name, json_ending(job))
 
 
-def json_record_size(name: Sql, job: Sql) -> Sql:
-    """The byte length of ``json_record``, without the cost of writing the extra escapes."""
+def json_ending(job: Sql) -> Sql:
+    """All that follows the name in a job's records. Compute it per job, not per message."""
+    return f"concat('{_BEFORE_JOB}', {json_string(job)}, '{_END}')"
 
-    def size(text: Sql) -> Sql:
-        extra = f"if({_may_hold_extra(text)}, regexp_replace({text}, r'[^{_EXTRA_CLASS}]+', ''), '')"
-        growth = f"6L * length({extra}) - octet_length({extra})"
-        return f"octet_length(to_json(array({text}))) - 2 + {growth}"
 
-    return f"({size(name)} + {size(job)} + {len(_BEFORE_NAME + _BEFORE_JOB + _END)})"
+def json_record_with_ending(name: Sql, ending: Sql) -> Sql:
+    """``json_record`` for a job whose ``json_ending`` is at hand."""
+    return f"concat('{_BEFORE_NAME}', {json_string(name)}, {ending})"
+
+
+def json_record_size(name: Sql, job: Sql) -> Sql:
+    """The byte length of ``json_record`` as a bigint. Extra escapes are counted, not written."""
+    growth = " + ".join(
+        f"if({codes.may_occur_in(name)}, "
+        f"{codes.escape_growth}L * regexp_count({name}, r'[{codes.pattern}]'), 0)"
+        for codes in _EXTRA_RANGES
+    )
+    quoted = f"octet_length({_as_list(name)}) - {len('[]')}"
+    return f"({growth} + {len(_BEFORE_NAME)} + {quoted} + octet_length({json_ending(job)}))"
 
 
 def json_string(text: Sql) -> Sql:
     """A text in quotes and with its escapes, or ``null``."""
-    as_list = f"to_json(array({text}))"
-    escaped = f"if({_may_hold_extra(text)}, {_escape_extra_ranges(as_list)}, {as_list})"
-    return _without_brackets(escaped)
+    may_hold_extra = " OR ".join(codes.may_occur_in(text) for codes in _EXTRA_RANGES)
+    as_list = _as_list(text)
+    return _without_brackets(f"if({may_hold_extra}, {_escape_extra(as_list)}, {as_list})")
 
 
 def needs_escape(text: Sql) -> Sql:
@@ -57,17 +86,19 @@ def parse_json_record(text: Sql) -> Sql:
     return f"from_json({candidate}, 'Name string, Job string', {any_length})"
 
 
-def _may_hold_extra(text: Sql) -> Sql:
-    """A search for three byte values, which lets most texts skip the regular expression."""
-    return " OR ".join(f"contains(binary({text}), X'{lead}')" for lead in _EXTRA_LEAD_BYTES)
+def _as_list(text: Sql) -> Sql:
+    """The text with JSON's own escapes, in brackets because ``to_json`` takes no bare string."""
+    return f"to_json(array({text}))"
+
 
+def _escape_extra(json: Sql) -> Sql:
+    """Start a new line at each character to escape, then respell the start of every line.
 
-def _escape_extra_ranges(text: Sql) -> Sql:
-    """Cut the text into single characters to escape and the runs between them, then rejoin it."""
-    is_extra = " OR ".join(f"ascii(piece) BETWEEN {low} AND {high}" for low, high in _EXTRA_RANGES)
-    return rf"""concat_ws('', transform(
-        regexp_extract_all({text}, r'[^{_EXTRA_CLASS}]+|[{_EXTRA_CLASS}]', 0),
-        piece -> if({is_extra}, concat(r'\u', lpad(hex(ascii(piece)), 4, '0')), piece)))"""
+    The JSON text has no line breaks of its own.
+    """
+    lines = rf"split(regexp_replace({json}, r'[{_EXTRA_CLASS}]', '\n$0'), '\n')"
+    respelled = r"concat(r'\u', lpad(hex(ascii(line)), 4, '0'), substr(line, 2))"
+    return f"concat_ws('', transform({lines}, (line, n) -> if(n = 0, line, {respelled})))"
 
 
 def _without_brackets(text: Sql) -> Sql:

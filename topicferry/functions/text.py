@@ -22,6 +22,11 @@ def add_prefix(text: Sql) -> Sql:
     return f"concat('{PREFIX}', coalesce({text}, '{NULL_TEXT}'))"
 
 
+def prefixed_size(text: Sql) -> Sql:
+    """The byte length of ``add_prefix`` as a bigint."""
+    return f"({len(PREFIX)}L + coalesce(octet_length({text}), {len(NULL_TEXT)}))"
+
+
 def byte_length(value: Sql) -> Sql:
     """The number of bytes as a bigint, 0 for null."""
     return f"coalesce(octet_length({value}), 0L)"

@@ -37,7 +37,7 @@ def layouts_by_id(catalog: DataFrame) -> DataFrame:
 def latest_writer_schema(catalog: DataFrame, subject: str) -> WriterSchema:
     """Fetch a subject's highest version for publishing. An older one never takes its place."""
     newest = catalog.where(F.col("subject") == subject).orderBy(F.desc("version")).limit(1)
-    found = with_layouts(newest).first()
+    found = next(iter(with_layouts(newest).collect()), None)
     if found is None:
         raise SchemaRefused(f"Subject {subject!r} has no schema.")
     if found.verdict != USABLE:

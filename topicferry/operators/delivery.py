@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from topicferry.formats import PrefixFormat
 from topicferry.functions.text import fingerprint
 from topicferry.operators.encoding import encode
-from topicferry.operators.numbering import offset_chunk
+from topicferry.operators.lookup import lookup_join
+from topicferry.operators.numbering import offset_chunk, with_place
+from topicferry.paths import checkpointed
+
+_IDENTITY = ("msg_time", "msg_value")
+_MESSAGE = ("partition_no", "msg_offset", *_IDENTITY)
 
 # Sketches of 2^15 registers have a standard error of 0.6%.
 _SKETCH_SIZE_BITS = 15
@@ -28,13 +33,27 @@ def reconcile(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     return (
         _both_sides(inputs, outputs)
         .distinct()
-        .groupBy("msg_time", "msg_value")
+        .groupBy(*_IDENTITY)
         .agg(F.count_if(is_input).alias("sent"), F.count_if(~is_input).alias("delivered"))
         .where(sent != delivered)
         .withColumn("status", status)
     )
 
 
+def undelivered(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The relayed messages that the output lacks, with the positions of their inputs.
+
+    The output cannot tell equal inputs apart. Those that come first by partition and offset are
+    taken to be the delivered ones.
+    """
+    lost = reconcile(inputs, outputs).where(F.col("status") == "lost")
+    shortfalls = checkpointed(lost.select(*_IDENTITY, "delivered"))
+    suspects = checkpointed(lookup_join(_expected(inputs), shortfalls, _IDENTITY).distinct())
+    chunk = F.struct("partition_no", offset_chunk(F.col("msg_offset")))
+    ranked = with_place(suspects.withColumn("chunk", chunk), _IDENTITY, "msg_offset")
+    return ranked.where(F.col("place") >= F.col("delivered")).select(*_MESSAGE)
+
+
 def check_order(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per input and output partition: how often the prefix relay broke the input's order.
 
@@ -89,11 +108,14 @@ def estimate_copy_share(messages: DataFrame) -> DataFrame:
     )
 
 
+def _expected(inputs: DataFrame) -> DataFrame:
+    return encode(inputs, PrefixFormat()).select(*_MESSAGE)
+
+
 def _both_sides(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """What the relay should have delivered and what it did, told apart by ``is_input``."""
-    columns = ("partition_no", "msg_offset", "msg_time", "msg_value")
-    expected = encode(inputs, PrefixFormat()).select(*columns, F.lit(True).alias("is_input"))
-    return expected.unionByName(outputs.select(*columns, F.lit(False).alias("is_input")))
+    expected = _expected(inputs).withColumn("is_input", F.lit(True))
+    return expected.unionByName(outputs.select(*_MESSAGE, F.lit(False).alias("is_input")))
 
 
 def _unique_matches(inputs: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -42,21 +42,21 @@ def build_records(messages: DataFrame, job_name: str) -> DataFrame:
     )
 
 
-def is_accepted(message_format: MessageFormat) -> Column:
-    """Whether the format can publish a message."""
-    return F.lit(True) if message_format.accepts_null else F.col("msg_value").isNotNull()
-
-
 def encode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Replace ``msg_value`` by the published bytes, and add ``status``.
 
     A message that the format refuses gets status 'null_refused' and no bytes.
     """
-    status = F.when(is_accepted(message_format), PUBLISHED).otherwise(NULL_REFUSED)
+    status = F.when(_is_accepted(message_format), PUBLISHED).otherwise(NULL_REFUSED)
     encoded = {"status": status, "msg_value": F.expr(message_format.encode("text"))}
     return with_text(messages).withColumns(encoded).drop("text")
 
 
+def encode_accepted(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Like ``encode``, but without the refused messages."""
+    return encode(messages.where(_is_accepted(message_format)), message_format)
+
+
 def encode_or_fail(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Like ``encode``, but a refused message fails the job with its position.
 
@@ -67,7 +67,7 @@ def encode_or_fail(messages: DataFrame, message_format: MessageFormat) -> DataFr
         "partition %d, offset %d.",
         *POSITION,
     )
-    checked = F.when(is_accepted(message_format), F.col("msg_value")).otherwise(
+    checked = F.when(_is_accepted(message_format), F.col("msg_value")).otherwise(
         F.raise_error(complaint)
     )
     return encode(messages.withColumn("msg_value", checked), message_format)
@@ -101,3 +101,7 @@ def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame
         .withColumn("msg_value", F.expr(f"if(status = '{PUBLISHED}', {framed}, msg_value)"))
         .select(*messages.columns, "schema_id", "status")
     )
+
+
+def _is_accepted(message_format: MessageFormat) -> Column:
+    return F.lit(True) if message_format.accepts_null else F.col("msg_value").isNotNull()

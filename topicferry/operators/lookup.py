@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A session setting for the largest lookup table that is sent to every executor.
-BROADCAST_LIMIT_SETTING = "spark.topicferry.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+from topicferry import settings
+from topicferry.paths import checkpointed
 
 _ROW_OVERHEAD_BYTES = 48
-_SALTS = 64
+
+# A hot key is cut finer than one task's share, since several of its pieces can meet in one task.
+_PIECES_PER_TASK = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough for every executor to hold."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}L"
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return size <= settings.broadcast_limit(table.sparkSession)
 
 
 def lookup_join(
@@ -27,15 +28,37 @@ def lookup_join(
     how: str = "inner",
     spread_by: str = "msg_offset",
 ) -> DataFrame:
-    """Inner or left join that never sends all rows of a key to one task.
+    """Inner or left join that never sends all rows of a hot key to one task.
 
-    A lookup table that ``fits_broadcast`` is broadcast, and the rows stay where they are. A larger
-    one is joined on a salted key, with the salt taken from the many-valued column ``spread_by`` so
-    that a retried task makes the same choice. The lookup table is evaluated twice; checkpoint it
-    first if it is costly.
+    A lookup table that ``fits_broadcast`` is broadcast, and the rows stay where they are. With a
+    larger one, the hot keys are salted, and only their lookup rows are copied. The salt comes from
+    the many-valued column ``spread_by``, so a retried task makes the same choice. The lookup table
+    is evaluated twice; checkpoint it first if it is costly.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    hot_keys = F.broadcast(_hot_keys(rows.select(key_hash)))
+    pieces = F.coalesce("pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_pieces = side.select("*", key_hash).join(hot_keys, "key_hash", "left")
+        return with_pieces.withColumn("salt", salt).drop("key_hash", "pieces")
+
+    spread = salted(rows, F.pmod(F.hash(spread_by), pieces))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+    """The keys with more rows than one piece takes, and the number of ``pieces`` for each.
+
+    However large the input is, there are at most ``_PIECES_PER_TASK`` of them per task.
+    """
+    tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpointed(key_hashes.groupBy("key_hash").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    piece_rows = total // (tasks * _PIECES_PER_TASK) + 1
+    pieces = F.ceil(F.col("count") / piece_rows).alias("pieces")
+    return counts.where(F.col("count") > piece_rows).select("key_hash", pieces)

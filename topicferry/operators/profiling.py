@@ -1,15 +1,25 @@
-"""What waits in the input topics. All reports aggregate in each task before they shuffle."""
+"""What waits in the input topics. No report gathers a topic or a partition in one task."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicferry.functions.json_text import needs_escape
 from topicferry.functions.text import is_ill_formed
 from topicferry.operators.lookup import lookup_join
+from topicferry.operators.numbering import offset_chunk
 from topicferry.paths import checkpointed
 
 PARTITION = ("topic", "partition_no")
 
+_LATENESS_LIMITS = {
+    "late": timedelta(0),
+    "over_a_minute": timedelta(minutes=1),
+    "over_an_hour": timedelta(hours=1),
+    "over_a_day": timedelta(days=1),
+}
+
 
 def partition_positions(messages: DataFrame) -> DataFrame:
     """Per partition: where a fresh job starts, where a caught-up one continues, and the gaps."""
@@ -58,3 +68,35 @@ def blocking_nulls(messages: DataFrame) -> DataFrame:
         .groupBy(*PARTITION, "blocking_offset")
         .agg((F.count("*") - blocked).alias("passed"), blocked.alias("blocked"))
     )
+
+
+def lateness(messages: DataFrame) -> DataFrame:
+    """Per topic: how many messages are older than one before them in their partition, and how much.
+
+    The jobs pass message times on, so these are the messages that a consumer with a watermark
+    would risk. The newest time so far is found within chunks of offsets and across their maxima.
+    """
+    chunk = (*PARTITION, "chunk")
+    times = messages.select(
+        *PARTITION, "msg_offset", "msg_time", offset_chunk(F.col("msg_offset")).alias("chunk")
+    )
+    across_chunks = Window.partitionBy(*PARTITION).orderBy("chunk")
+    earlier_chunks = across_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        times.groupBy(*chunk)
+        .agg(F.max("msg_time").alias("newest"))
+        .select(*chunk, F.max("newest").over(earlier_chunks).alias("newest_before"))
+    )
+    in_chunk = Window.partitionBy(*chunk).orderBy("msg_offset")
+    newest = F.max("msg_time").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    delay = F.col("delay")
+    return (
+        times.join(carried_over, list(chunk))
+        .withColumn("delay", F.greatest("newest_before", newest) - F.col("msg_time"))
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(delay > limit).alias(name) for name, limit in _LATENESS_LIMITS.items()),
+            F.max(delay).cast("bigint").alias("max_delay_seconds"),
+        )
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry import defaults, formats
-from topicferry.functions.json_text import json_record
+from topicferry.functions.json_text import json_ending, json_record_with_ending
 from topicferry.functions.text import add_prefix
 from topicferry.operators.encoding import NULL_REFUSED, POSITION, PUBLISHED, with_text
 from topicferry.operators.lookup import lookup_join
 from topicferry.paths import checkpointed
 
+_JSON_ENDING = f"if(job_kind = '{formats.JSON}', {json_ending('job_name')}, NULL) AS ending"
+
 _ROUTES_SQL = """
 WITH RECURSIVE routes(topic, out_topic, steps) MAX RECURSION LEVEL {levels} AS (
     SELECT input_topic, output_topic, array(step) FROM {{jobs}}
@@ -54,10 +56,12 @@ def route_to_jobs(
     if schema is not None:
         fixed_formats.append(formats.FramedFormat(schema))
     values = {form.kind: form.encode("text") for form in fixed_formats}
-    values[formats.JSON] = f"binary({json_record('text', 'job_name')})"
+    values[formats.JSON] = f"binary({json_record_with_ending('text', 'ending')})"
     cases = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in values.items())
 
-    readers = jobs.withColumnsRenamed({"input_topic": "topic", "output_topic": "out_topic"})
+    readers = jobs.selectExpr(
+        "job_id", "job_kind", "input_topic AS topic", "output_topic AS out_topic", _JSON_ENDING
+    )
     return (
         with_text(lookup_join(messages, readers, ["topic"]))
         .withColumn("msg_value", F.expr(f"CASE job_kind {cases} END"))
@@ -86,11 +90,10 @@ def find_routes(jobs: DataFrame) -> DataFrame:
 
     No job may be on a cycle.
     """
-    links = jobs.select(
-        "input_topic", "output_topic", F.struct("job_id", "job_kind", "job_name").alias("step")
-    )
+    step = f"struct(job_id, {_JSON_ENDING}) AS step"
+    links = checkpointed(jobs.selectExpr("input_topic", "output_topic", step))
     # Without cycles a route passes no job twice, so this many levels always suffice.
-    statement = _ROUTES_SQL.format(levels=jobs.count() + 1)
+    statement = _ROUTES_SQL.format(levels=links.count() + 1)
     return checkpointed(jobs.sparkSession.sql(statement, jobs=links))
 
 
@@ -99,13 +102,16 @@ def carry_along_routes(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
     A message passes all steps of a route within one task; no intermediate topic is read back.
     """
-    labelled = routes.withColumns(
-        {
-            "route": F.array_join(F.col("steps.job_id").cast("array<string>"), ">"),
-            "hops": F.size("steps"),
-        }
+    labelled = routes.select(
+        "topic",
+        "out_topic",
+        F.array_join(F.col("steps.job_id").cast("array<string>"), ">").alias("route"),
+        F.size("steps").alias("hops"),
+        F.col("steps.ending").alias("endings"),
     )
-    value = F.expr(f"""binary(aggregate(steps, text, (carried, step) -> if(step.job_kind = '{formats.MODIFY}', {add_prefix("carried")}, {json_record("carried", "step.job_name")})))""")
+    wrapped = json_record_with_ending("carried", "ending")
+    step = f"(carried, ending) -> if(ending IS NULL, {add_prefix('carried')}, {wrapped})"
+    value = F.expr(f"binary(aggregate(endings, text, {step}))")
     return with_text(lookup_join(messages, labelled, ["topic"])).select(
         *POSITION, "msg_time", "route", "hops", "out_topic", value.alias("msg_value")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicferry.formats import MessageFormat
-from topicferry.functions.sql import Sql
 from topicferry.functions.text import byte_length
 from topicferry.operators.encoding import POSITION, with_text
 
@@ -61,7 +60,7 @@ def oversize_messages(
 
     Messages that would stay within the limit even at the worst growth are not encoded.
     """
-    envelopes = ", ".join(_size(form, "''") for form in formats)
+    envelopes = ", ".join(form.size("''") for form in formats)
     grown = f"{byte_length('msg_value')} * {_MAX_GROWTH} + {_MAX_SLACK_BYTES}"
     candidates = messages.where(F.expr(f"{grown} + array_max(array({envelopes}))") > limit_bytes)
     sizes = _one_row_per_format(_with_sizes(candidates, formats, POSITION), formats)
@@ -87,7 +86,7 @@ def _with_sizes(
     return with_text(messages).selectExpr(
         *keep,
         f"{byte_length('msg_value')} AS input_bytes",
-        *(f"{_size(form, 'text')} AS {form.kind}" for form in formats),
+        *(f"{form.size('text')} AS {form.kind}" for form in formats),
     )
 
 
@@ -97,7 +96,3 @@ def _one_row_per_format(sizes: DataFrame, formats: Sequence[MessageFormat]) -> D
     pairs = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     stacked = sizes.selectExpr("*", f"stack({len(kinds)}, {pairs}) AS (job_kind, output_bytes)")
     return stacked.drop(*kinds).where(F.isnotnull("output_bytes"))
-
-
-def _size(message_format: MessageFormat, text: Sql) -> Sql:
-    return f"bigint(octet_length({message_format.encode(text)}))"

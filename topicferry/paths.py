@@ -26,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that lasts as long as the Spark application."""
     folder = f"{shared_dir(spark)}/topicferry-scratch/{label}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -53,7 +53,7 @@ def glob_literal(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to that folder."""
-    file_system, path = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    file_system, path = hadoop_path(spark, f"{glob_literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
     return ["/".join(match.split("/")[-depth:]) for match in matches]
@@ -61,11 +61,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the path names a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.isFile(path)
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location; PySpark has no API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 """Ready-made runs of every job on a folder of tables.
 
-Each is a function of ``(spark, data_dir)`` that runs its job to the end and returns the result.
-Jobs that write do so in a new scratch folder under ``spark.checkpoint.dir``, and the result is read
-back from there. Bytes are shown as upper-case hex.
+Each is a function of ``(spark, data_dir)`` that runs its job to the end and returns the result,
+with bytes shown as upper-case hex. Those that write also take a ``work_dir`` for their outputs and
+progress. Given the same one again, a stream continues and a batch job replaces its output. Without
+one, they use a new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 """

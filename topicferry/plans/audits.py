@@ -1,10 +1,13 @@
-"""Runs that check a finished relay against its promises."""
+"""Runs that check a finished relay against its promises, and make up for its losses."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicferry import defaults
+from topicferry.batch.repair import resend_lost
 from topicferry.operators import delivery
-from topicferry.plans.common import value_hex
+from topicferry.paths import scratch_dir
+from topicferry.plans.common import topic_listing, value_hex, value_text
+from topicferry.sinks.topics import FolderSink
 from topicferry.sources.tables import read_table, read_topic
 
 
@@ -14,6 +17,14 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.select("msg_time", value_hex(), "sent", "delivered", "status")
 
 
+def resend_lost_messages(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
+    """Relay again just those messages of 'transactions' that never reached 'fraud'."""
+    work = work_dir or scratch_dir(spark, "resend")
+    topics = FolderSink(f"{work}/topics")
+    resend_lost(*_relay_topics(spark, data_dir), topics, repair_id="resend")
+    return topic_listing(topics.read(spark, defaults.RELAY_OUTPUT_TOPIC), value_text())
+
+
 def delivery_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a partition of 'fraud' breaks the order of a partition of 'transactions'."""
     return delivery.check_order(*_relay_topics(spark, data_dir))

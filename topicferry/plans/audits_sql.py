@@ -23,6 +23,16 @@ FULL JOIN (SELECT msg_time, value_hex, count(*) AS outs FROM outputs GROUP BY AL
 WHERE ins IS DISTINCT FROM outs
 """
 
+RESEND_LOST_MESSAGES = f"""
+WITH {_RELAY_TOPICS}
+SELECT partition_no, msg_offset, msg_time, 'fraud' AS out_topic, decode(unhex(value_hex)) AS value
+FROM inputs
+LEFT JOIN (SELECT msg_time, value_hex, count(*) AS delivered FROM outputs GROUP BY ALL)
+    USING (msg_time, value_hex)
+QUALIFY coalesce(delivered, 0) < row_number() OVER (
+    PARTITION BY msg_time, value_hex ORDER BY partition_no, msg_offset)
+"""
+
 DELIVERY_ORDER_CHECK = f"""
 WITH {_RELAY_TOPICS},
 matches AS (

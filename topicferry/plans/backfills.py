@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry import defaults
-from topicferry.batch import backfill, deployment
+from topicferry.batch import backfill, deployment, registration
 from topicferry.formats import AvroFormat
 from topicferry.operators import encoding
 from topicferry.operators.encoding import POSITION, PUBLISHED
@@ -18,70 +18,91 @@ def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.decode_values(read_table(spark, data_dir, "topic_messages"))
 
 
-def build_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_records(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Land 'stream-in' as a table of Name and Job, marking the records that lack a Name."""
+    work = work_dir or scratch_dir(spark, "records")
     messages = read_topic(spark, data_dir, "topic_messages", defaults.PUBLISH_INPUT_TOPIC)
-    records = backfill.land_records(messages, scratch_dir(spark, "records"))
+    records = backfill.land_records(messages, work)
     return records.drop("topic").withColumnsRenamed({"Name": "name", "Job": "job"})
 
 
-def backfill_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_prefixed(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Prefix the messages of all topics and store them by topic and day."""
+    work = work_dir or scratch_dir(spark, "prefixed")
     messages = read_table(spark, data_dir, "topic_messages")
-    written = backfill.backfill_prefixed(messages, scratch_dir(spark, "prefixed"))
+    written = backfill.backfill_prefixed(messages, work)
     return written.select(*POSITION, "msg_day", value_text())
 
 
-def backfill_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_json(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Export the messages of all topics as files with one JSON record per line."""
+    work = work_dir or scratch_dir(spark, "json-lines")
     messages = read_table(spark, data_dir, "topic_messages")
-    written = backfill.backfill_json(messages, scratch_dir(spark, "json-lines"))
+    written = backfill.backfill_json(messages, work)
     return written.select(*POSITION, value_text())
 
 
-def backfill_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Encode the messages of all topics as bare Avro, and account for the null values."""
+    work = work_dir or scratch_dir(spark, "avro")
     messages = read_table(spark, data_dir, "topic_messages")
-    written = backfill.backfill_avro(messages, scratch_dir(spark, "avro"))
+    written = backfill.backfill_avro(messages, work)
     return written.select(*POSITION, "status", value_hex())
 
 
-def backfill_framed_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_framed_by_topic(
+    spark: SparkSession, data_dir: str, *, work_dir: str = ""
+) -> DataFrame:
     """Frame every topic with its own subject's schema, and say why a message was left out."""
+    work = work_dir or scratch_dir(spark, "framed")
     written = backfill.backfill_framed(
         read_table(spark, data_dir, "topic_messages"),
         read_table(spark, data_dir, "schema_versions"),
-        scratch_dir(spark, "framed"),
+        work,
     )
     return written.select(*POSITION, "schema_id", "status", value_hex(PUBLISHED))
 
 
-def publish_documents_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_set_aside_frames(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
+    """Frame all topics, register the requested schemas, and try again what was set aside."""
+    work = work_dir or scratch_dir(spark, "retry")
+    messages = read_table(spark, data_dir, "topic_messages")
+    catalog = read_table(spark, data_dir, "schema_versions")
+    requests = read_table(spark, data_dir, "schema_requests")
+    first_pass = backfill.backfill_framed(messages, catalog, f"{work}/first-pass")
+    mended = registration.register_schemas(requests, f"{work}/catalog", f"{work}/refused", catalog)
+    retried = backfill.retry_framed(first_pass, mended, f"{work}/second-pass")
+    return retried.select(*POSITION, "schema_id", "status", value_hex(PUBLISHED))
+
+
+def publish_documents_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish the whole text of every document as a bare Avro record."""
+    work = work_dir or scratch_dir(spark, "documents")
     documents = read_table(spark, data_dir, "documents")
-    output_dir = scratch_dir(spark, "documents")
-    written = backfill.publish_column(documents, "text", AvroFormat(), output_dir)
+    written = backfill.publish_column(documents, "text", AvroFormat(), work)
     return written.where(F.col("status") == PUBLISHED).select("doc_id", value_hex())
 
 
-def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_configured_jobs(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """What each job of job_configs publishes for the messages of its input topic."""
+    work = work_dir or scratch_dir(spark, "jobs")
     written = deployment.run_jobs(
         read_table(spark, data_dir, "topic_messages"),
         read_table(spark, data_dir, "job_configs"),
         read_table(spark, data_dir, "schema_versions"),
-        scratch_dir(spark, "jobs"),
+        work,
     )
     return written.where(F.col("status") == PUBLISHED).select(
         "job_id", "partition_no", "msg_offset", "out_topic", value_hex()
     )
 
 
-def relay_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_cascade(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """What becomes of every message along each chain of text jobs in job_configs."""
+    work = work_dir or scratch_dir(spark, "cascade")
     written = deployment.run_cascade(
         read_table(spark, data_dir, "topic_messages"),
         read_table(spark, data_dir, "job_configs"),
-        scratch_dir(spark, "cascade"),
+        work,
     )
     return written.select(*POSITION, "route", "hops", "out_topic", value_text())

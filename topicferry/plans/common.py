@@ -1,13 +1,16 @@
 """What the ready-made runs share."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from topicferry.sources.schemas import CatalogTable
 from topicferry.sources.tables import table_path
 from topicferry.sources.topics import TableSource
+from topicferry.streaming.runner import await_all
 
 
 def table_source(data_dir: str, table: str = "topic_messages") -> TableSource:
@@ -20,6 +23,11 @@ def catalog_table(data_dir: str) -> CatalogTable:
     return CatalogTable(table_path(data_dir, "schema_versions"))
 
 
+def catch_up(work: str, start: Callable[..., StreamingQuery], *arguments, **named) -> None:
+    """Run a stream until it has handled all that is there, with its progress below ``work``."""
+    await_all(start(*arguments, **named, progress_dir=f"{work}/progress", until_caught_up=True))
+
+
 def value_text() -> Column:
     """A published text message, as the column ``value``."""
     return F.col("msg_value").cast("string").alias("value")
@@ -33,6 +41,12 @@ def value_hex(*shown_statuses: str) -> Column:
     return spelled.alias("value_hex")
 
 
+def topic_listing(published: DataFrame, value: Column) -> DataFrame:
+    """The messages of an output topic's folder, with the position and time of their sources."""
+    out_topic = F.col("topic").alias("out_topic")
+    return published.select("partition_no", "msg_offset", "msg_time", out_topic, value)
+
+
 def union_labelled(parts: dict[str, DataFrame], label: str) -> DataFrame:
     """All rows of the parts, with each part's name in the column ``label``."""
     labelled = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())

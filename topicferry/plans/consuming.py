@@ -4,75 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry.batch import consume
-from topicferry.operators.decoding import OK
+from topicferry.operators.decoding import OK, REWRITTEN, UNCHANGED
 from topicferry.paths import scratch_dir
-from topicferry.plans.common import catalog_table, table_source, value_hex
+from topicferry.plans.common import catalog_table, catch_up, table_source, value_hex
 from topicferry.sources.tables import read_table, read_topic
 from topicferry.streaming import consumers
-from topicferry.streaming.runner import await_all
 
 
-def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_json_records(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Name and Job of every message in 'export-json' that is exactly what the publisher writes."""
+    work = work_dir or scratch_dir(spark, "json-records")
     dump = read_topic(spark, data_dir, "published_messages", "export-json")
-    return _with_validity(consume.consume_json(dump, scratch_dir(spark, "json-records")))
+    return _with_validity(consume.consume_json(dump, work))
 
 
-def read_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_avro_records(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Name and Job of every message in 'export-avro' that is exactly one bare record."""
+    work = work_dir or scratch_dir(spark, "avro-records")
     dump = read_topic(spark, data_dir, "published_messages", "export-avro")
-    return _with_validity(consume.consume_avro(dump, scratch_dir(spark, "avro-records")))
+    return _with_validity(consume.consume_avro(dump, work))
 
 
-def read_framed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_framed_records(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Name and Job of the messages in 'export-framed', each read with the schema it names."""
+    work = work_dir or scratch_dir(spark, "framed-records")
     records = consume.consume_framed(
         read_topic(spark, data_dir, "published_messages", "export-framed"),
         read_table(spark, data_dir, "schema_versions"),
-        scratch_dir(spark, "framed-records"),
+        work,
     )
     return records.select("partition_no", "msg_offset", "schema_id", "status", "name", "job")
 
 
-def reframe_to_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def reframe_to_latest_schema(
+    spark: SparkSession, data_dir: str, *, work_dir: str = ""
+) -> DataFrame:
     """The messages of 'export-framed', migrated to the latest schema of 'stream-out-value'."""
+    work = work_dir or scratch_dir(spark, "reframed")
     migrated = consume.migrate_frames(
         read_topic(spark, data_dir, "published_messages", "export-framed"),
         read_table(spark, data_dir, "schema_versions"),
-        scratch_dir(spark, "reframed"),
-    )
-    return migrated.select(
-        "partition_no", "msg_offset", "status", value_hex("unchanged", "rewritten")
+        work,
     )
+    return migrated.select("partition_no", "msg_offset", "status", value_hex(UNCHANGED, REWRITTEN))
 
 
-def split_mixed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_mixed_topic(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Format, Name and Job of every message in 'stream-out', which all publishers share."""
-    work = scratch_dir(spark, "split")
-    job = consumers.start_format_splitter(
-        spark,
-        table_source(data_dir, "published_messages"),
-        catalog_table(data_dir),
-        f"{work}/records",
-        progress_dir=f"{work}/progress",
-        until_caught_up=True,
-    )
-    await_all(job)
+    work = work_dir or scratch_dir(spark, "split")
+    source, catalog = table_source(data_dir, "published_messages"), catalog_table(data_dir)
+    catch_up(work, consumers.start_format_splitter, spark, source, catalog, f"{work}/records")
     records = consumers.read_split_records(spark, f"{work}/records")
     return records.select("partition_no", "msg_offset", "job_kind", "name", "job")
 
 
-def drop_replayed_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_replayed_outputs(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """All published messages without the copies that at-least-once delivery left."""
-    work = scratch_dir(spark, "unique")
-    job = consumers.start_replay_filter(
-        spark,
-        table_source(data_dir, "published_messages"),
-        f"{work}/messages",
-        progress_dir=f"{work}/progress",
-        until_caught_up=True,
-    )
-    await_all(job)
+    work = work_dir or scratch_dir(spark, "unique")
+    source = table_source(data_dir, "published_messages")
+    catch_up(work, consumers.start_replay_filter, spark, source, f"{work}/messages")
     unique = consumers.read_unique_messages(spark, f"{work}/messages")
     return unique.select("topic", "msg_time", value_hex())
 

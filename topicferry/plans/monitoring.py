@@ -8,10 +8,9 @@ from topicferry.formats import MessageFormat, default_formats
 from topicferry.functions.text import decode_utf8
 from topicferry.operators import profiling, sizing
 from topicferry.paths import scratch_dir
-from topicferry.plans.common import catalog_table, table_source
+from topicferry.plans.common import catalog_table, catch_up, table_source
 from topicferry.sources.tables import read_table
 from topicferry.streaming import views
-from topicferry.streaming.runner import await_all
 
 
 def partition_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +28,11 @@ def avro_blocking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.blocking_nulls(read_table(spark, data_dir, "topic_messages"))
 
 
+def late_messages_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each topic's messages lag in time, and so what a watermark would cost a consumer."""
+    return profiling.lateness(read_table(spark, data_dir, "topic_messages"))
+
+
 def encoded_size_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each of the four jobs would publish for each topic."""
     messages = read_table(spark, data_dir, "topic_messages")
@@ -47,17 +51,10 @@ def oversize_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.oversize_messages(messages, _formats(spark, data_dir), defaults.MAX_MESSAGE_BYTES)
 
 
-def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_value_per_key(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """The current text of every key in every topic."""
-    work = scratch_dir(spark, "latest")
-    job = views.start_latest_values(
-        spark,
-        table_source(data_dir),
-        f"{work}/table",
-        progress_dir=f"{work}/progress",
-        until_caught_up=True,
-    )
-    await_all(job)
+    work = work_dir or scratch_dir(spark, "latest")
+    catch_up(work, views.start_latest_values, spark, table_source(data_dir), f"{work}/table")
     return views.read_latest_values(spark, f"{work}/table").select(
         "topic",
         F.hex("msg_key").alias("key_hex"),
@@ -66,17 +63,10 @@ def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def relay_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_volume_by_hour(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """The messages and bytes that the prefix relay reads and writes in each hour."""
-    work = scratch_dir(spark, "volume")
-    job = views.start_hourly_volume(
-        spark,
-        table_source(data_dir),
-        f"{work}/table",
-        progress_dir=f"{work}/progress",
-        until_caught_up=True,
-    )
-    await_all(job)
+    work = work_dir or scratch_dir(spark, "volume")
+    catch_up(work, views.start_hourly_volume, spark, table_source(data_dir), f"{work}/table")
     return views.read_hourly_volume(spark, f"{work}/table")
 
 

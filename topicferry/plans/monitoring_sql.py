@@ -39,6 +39,18 @@ FROM (
 ) GROUP BY ALL
 """
 
+LATE_MESSAGES_BY_TOPIC = """
+SELECT topic, count(*) AS messages, count(*) FILTER (msg_time < newest) AS late,
+    count(*) FILTER (msg_time + INTERVAL 1 MINUTE < newest) AS over_a_minute,
+    count(*) FILTER (msg_time + INTERVAL 1 HOUR < newest) AS over_an_hour,
+    count(*) FILTER (msg_time + INTERVAL 1 DAY < newest) AS over_a_day,
+    max(epoch_us(newest) - epoch_us(msg_time)) // 1000000 AS max_delay_seconds
+FROM (
+    SELECT *, max(msg_time) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) AS newest
+    FROM topic_messages
+) GROUP BY topic
+"""
+
 ENCODED_SIZE_BY_FORMAT = f"""
 SELECT topic, job_kind, count(*) AS messages, sum(input_bytes)::BIGINT AS input_bytes,
     sum(output_bytes)::BIGINT AS output_bytes, max(output_bytes) AS max_bytes

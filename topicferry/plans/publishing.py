@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,9 @@ from topicferry import cli, defaults, formats
 from topicferry.paths import scratch_dir
 from topicferry.plans.common import (
     catalog_table,
+    catch_up,
     table_source,
+    topic_listing,
     union_labelled,
     value_hex,
     value_text,
@@ -24,61 +26,61 @@ from topicferry.streaming.columns import start_column_publisher
 from topicferry.streaming.runner import await_all
 
 
-def modify_and_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def modify_and_relay(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Relay 'transactions' to 'fraud' behind the prefix, and log the unchanged texts."""
-    work = scratch_dir(spark, "relay")
-    topics = _run(
+    work = work_dir or scratch_dir(spark, "relay")
+    topics = _publish(
         spark,
+        work,
         publishers.start_prefix_relay,
         table_source(data_dir),
-        work,
         print_dir=f"{work}/printed",
     )
-    return _listing(topics.read(spark, defaults.RELAY_OUTPUT_TOPIC), value_text())
+    return topic_listing(topics.read(spark, defaults.RELAY_OUTPUT_TOPIC), value_text())
 
 
-def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_json(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish 'stream-in' to 'stream-out' as JSON records."""
-    work = scratch_dir(spark, "json")
-    topics = _run(spark, publishers.start_json_publisher, table_source(data_dir), work)
-    return _listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_text())
+    work = work_dir or scratch_dir(spark, "json")
+    topics = _publish(spark, work, publishers.start_json_publisher, table_source(data_dir))
+    return topic_listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_text())
 
 
-def publish_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish 'stream-in' to 'stream-out' as bare Avro records, setting null values aside."""
-    work = scratch_dir(spark, "avro")
-    topics = _run(
+    work = work_dir or scratch_dir(spark, "avro")
+    topics = _publish(
         spark,
+        work,
         publishers.start_avro_publisher,
         table_source(data_dir),
-        work,
         set_aside_dir=f"{work}/set-aside",
     )
-    return _listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_hex())
+    return topic_listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_hex())
 
 
-def publish_framed_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_framed_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish 'stream-in' to 'stream-out' in the latest schema of 'stream-out-value'."""
-    work = scratch_dir(spark, "framed")
-    topics = _run(
+    work = work_dir or scratch_dir(spark, "framed")
+    topics = _publish(
         spark,
+        work,
         publishers.start_framed_publisher,
         table_source(data_dir),
-        work,
         catalog=catalog_table(data_dir),
         set_aside_dir=f"{work}/set-aside",
     )
-    return _listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_hex())
+    return topic_listing(topics.read(spark, defaults.PUBLISH_OUTPUT_TOPIC), value_hex())
 
 
-def publish_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_all_formats(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish 'stream-in' as JSON, bare Avro and framed Avro from a single read."""
-    work = scratch_dir(spark, "all-formats")
-    topics = _run(
+    work = work_dir or scratch_dir(spark, "all-formats")
+    topics = _publish(
         spark,
+        work,
         publishers.start_all_formats_publisher,
         table_source(data_dir),
-        work,
         catalog=catalog_table(data_dir),
         set_aside_dir=f"{work}/set-aside",
     )
@@ -90,14 +92,15 @@ def publish_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("job_kind", "partition_no", "msg_offset", value_hex())
 
 
-def launch_with_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start all four jobs by their command lines, side by side, from 'staff-updates' to 'staff-out'.
+def launch_with_arguments(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
+    """Start all four jobs from a command line, side by side, from 'staff-updates' to 'staff-out'.
 
     The job name shows only in the JSON records, and the subject stays the default one.
     """
-    work = scratch_dir(spark, "launch")
+    work = work_dir or scratch_dir(spark, "launch")
     output_topic = "staff-out"
-    arguments = [
+    command_line = [
+        *formats.JOB_KINDS,
         "--input-topic=staff-updates",
         f"--output-topic={output_topic}",
         '--job-name=night "run"',
@@ -106,12 +109,10 @@ def launch_with_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
         f"--output-dir={work}/topics",
         f"--print-dir={work}/printed",
         f"--set-aside-dir={work}/set-aside",
+        f"--progress-dir={work}/progress",
         "--until-caught-up",
     ]
-    jobs = {
-        kind: cli.launch(spark, [kind, *arguments, f"--progress-dir={work}/progress/{kind}"])
-        for kind in formats.JOB_KINDS
-    }
+    jobs = cli.launch(spark, command_line)
     await_all(*jobs.values())
     kind_of_run = F.coalesce(*(F.when(F.col("run") == job.id, kind) for kind, job in jobs.items()))
     published = FolderSink(f"{work}/topics").read(spark, output_topic)
@@ -124,56 +125,43 @@ def launch_with_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def relay_then_publish_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_then_publish_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Relay 'transactions' to 'fraud', and let the Avro publisher read on from there."""
-    work = scratch_dir(spark, "chain")
-    relayed = _run(
+    work = work_dir or scratch_dir(spark, "chain")
+    relayed = _publish(
         spark,
+        f"{work}/relay",
         publishers.start_prefix_relay,
         table_source(data_dir),
-        f"{work}/relay",
         print_dir=f"{work}/printed",
     )
-    published = _run(
+    published = _publish(
         spark,
+        f"{work}/avro",
         publishers.start_avro_publisher,
         FolderSource(relayed.location),
-        f"{work}/avro",
         input_topic=defaults.RELAY_OUTPUT_TOPIC,
     )
     return published.read(spark, defaults.PUBLISH_OUTPUT_TOPIC).select("msg_time", value_hex())
 
 
-def publish_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_events_json(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish the column ``props`` of the table events as JSON records."""
-    work = scratch_dir(spark, "events")
+    work = work_dir or scratch_dir(spark, "events")
     events = stream_files(spark, table_path(data_dir, "events"), TABLE_SCHEMAS["events"])
-    await_all(
-        start_column_publisher(
-            events, "props", f"{work}/out", progress_dir=f"{work}/progress", until_caught_up=True
-        )
-    )
-    published = BatchLog(spark, f"{work}/out").read("event_id bigint, msg_value binary")
+    catch_up(work, start_column_publisher, events, "props", f"{work}/messages")
+    published = BatchLog(spark, f"{work}/messages").read("event_id bigint, msg_value binary")
     return published.select("event_id", value_text())
 
 
-def _run(
+def _publish(
     spark: SparkSession,
+    work: str,
     start: Callable[..., StreamingQuery],
     source: TopicSource,
-    work: str,
     **arguments,
 ) -> FolderSink:
-    """Run a job until it has caught up, with its output topics and progress below ``work``."""
+    """Let a publisher catch up, and return its output topics below ``work``."""
     sink = FolderSink(f"{work}/topics")
-    progress_dir = f"{work}/progress"
-    job = start(
-        spark, source=source, sink=sink, progress_dir=progress_dir, until_caught_up=True, **arguments
-    )
-    await_all(job)
+    catch_up(work, start, spark, source=source, sink=sink, **arguments)
     return sink
-
-
-def _listing(published: DataFrame, value: Column) -> DataFrame:
-    out_topic = F.col("topic").alias("out_topic")
-    return published.select("partition_no", "msg_offset", "msg_time", out_topic, value)

@@ -19,9 +19,9 @@ def check_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.check_versions(read_table(spark, data_dir, "schema_versions"))
 
 
-def register_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_schemas(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """The catalog after all logged registration calls."""
-    work = scratch_dir(spark, "catalog")
+    work = work_dir or scratch_dir(spark, "catalog")
     return registration.register_schemas(
         read_table(spark, data_dir, "schema_requests"),
         f"{work}/catalog",

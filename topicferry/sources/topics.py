@@ -15,6 +15,9 @@ STREAM_COLUMNS = ("topic", "partition_no", "msg_offset", "msg_time", "msg_value"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _MIN_BATCH_BYTES = 16 * 2**30
 
+# By default Spark skips a file that is a week older than the newest, such as a restored one.
+_ANY_FILE_AGE = "36500d"
+
 
 class TopicSource(Protocol):
     """Something that delivers messages."""
@@ -102,4 +105,5 @@ def _file_reader(spark: SparkSession, schema: str, max_batch_bytes: int | None):
     if max_batch_bytes is None:
         cores = spark.sparkContext.defaultParallelism
         max_batch_bytes = max(_MIN_BATCH_BYTES, cores * _BATCH_BYTES_PER_CORE)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)

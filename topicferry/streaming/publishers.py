@@ -222,16 +222,13 @@ def _start(
         with cached(messages) if is_shared else nullcontext():
             if tap is not None:
                 tap(messages, batch)
-            for topic, form in outputs.items():
-                if sets_aside:
-                    encoded = encoding.encode(messages.where(encoding.is_accepted(form)), form)
-                else:
-                    encoded = encoding.encode_or_fail(messages, form)
-                sink.send(encoded, topic, batch)
             if sets_aside:
-                nulls = messages.where(F.isnull("msg_value")).drop("msg_value")
-                refusals = nulls.withColumn("job_kind", F.explode(F.lit(refusing)))
-                BatchLog(spark, set_aside_dir).append(refusals, batch)
+                # First, because a restart may bring a schema that refuses nothing while the sink
+                # already holds the batch without its null values.
+                BatchLog(spark, set_aside_dir).append(_refusals(messages, refusing), batch)
+            encode = encoding.encode_accepted if sets_aside else encoding.encode_or_fail
+            for topic, form in outputs.items():
+                sink.send(encode(messages, form), topic, batch)
 
     if progress_dir is None:
         routes = [f"{form.kind} to {topic}" for topic, form in current_outputs().items()]
@@ -244,3 +241,9 @@ def _start(
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
     )
+
+
+def _refusals(messages: DataFrame, job_kinds: list[str]) -> DataFrame:
+    """The position of every null value, once for each kind of job that refuses it."""
+    nulls = messages.where(F.isnull("msg_value")).drop("msg_value")
+    return nulls.withColumn("job_kind", F.explode(F.lit(job_kinds)))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from topicferry import paths
+from topicferry import paths, settings
 from topicferry.sinks.tables import Batch
 
 
@@ -30,7 +30,10 @@ def start_stream(
         .outputMode(output_mode)
         .option("checkpointLocation", progress_dir)
     )
-    query = (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+    if until_caught_up:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(processingTime=settings.batch_interval(rows.sparkSession)).start()
     run_id.set_result(query.id)
     return query
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults
-from topicferry.functions.text import add_prefix, byte_length, decode_utf8
+from topicferry.functions.text import byte_length, decode_utf8, prefixed_size
 from topicferry.sinks.keyed import KeyedTable
 from topicferry.sources.tables import PUBLISHED_SCHEMA
 from topicferry.sources.topics import TopicSource
@@ -60,14 +60,13 @@ def start_hourly_volume(
 
     The running totals are Spark's streaming state; each batch stores the hours that it changed.
     """
-    relayed = add_prefix(decode_utf8("msg_value"))
     hours = (
         source.subscribe(spark, input_topic)
         .groupBy(F.window("msg_time", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
             F.sum(F.expr(byte_length("msg_value"))).alias("input_bytes"),
-            F.sum(F.expr(byte_length(relayed))).alias("output_bytes"),
+            F.sum(F.expr(prefixed_size(decode_utf8("msg_value")))).alias("output_bytes"),
         )
     )
     table = _hourly_volume_table(spark, table_dir)
