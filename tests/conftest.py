@@ -3,7 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import add_file, version
 from topicferry import settings
+from topicferry.sources.tables import TABLE_SCHEMAS, table_path
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,16 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    """Tables without rows, except for the one schema that the framed jobs need to start."""
+    folder = str(tmp_path_factory.mktemp("empty tables"))
+    for name, schema in TABLE_SCHEMAS.items():
+        rows = [version(1, 7)] if name == "schema_versions" else []
+        add_file(table_path(folder, name), rows, schema)
+    return folder
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def any_join(request, spark):
     """Runs a test once as it is, and once with every lookup table too large to broadcast."""

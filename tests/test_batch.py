@@ -87,13 +87,35 @@ def test_framed_backfill_uses_each_topics_own_schema(spark, tmp_path, any_join):
         value = model.framed_record(model.decode(message.msg_value), schema_id, SCHEMAS[schema_id])
         return schema_id, "published" if value else "null_refused", value
 
-    written = backfill.backfill_framed(table(spark, inputs), catalog(spark, versions), str(tmp_path))
+    schemas = catalog(spark, versions)
+    written = backfill.backfill_framed(table(spark, inputs), schemas, str(tmp_path))
 
     assert rows_of(written, "topic", "msg_offset", "schema_id", "status", "msg_value") == Counter(
         (message.topic, message.msg_offset, *expected(message)) for message in inputs
     )
 
 
+def test_a_retry_frames_only_what_was_set_aside(spark, tmp_path):
+    topics = ["fine", "bad", "new", "never"]
+    inputs = table(spark, [m for topic in topics for m in messages([b"\xff", None], topic=topic)])
+    before = [version(1, 7, subject="fine-value"), version(1, 8, UNUSABLE_FIELDS, "bad-value")]
+    added = [version(2, 70_000, subject="fine-value"), version(2, 7, subject="bad-value")]
+    after = catalog(spark, [*before, *added, version(1, 7, subject="new-value")])
+    first_pass = backfill.backfill_framed(inputs, catalog(spark, before), f"{tmp_path}/first")
+
+    retried = backfill.retry_framed(first_pass, after, f"{tmp_path}/second")
+
+    repaired = model.framed_record(model.decode(b"\xff"), 7)
+    assert rows_of(retried, "topic", "status", "msg_value") == Counter(
+        [
+            ("fine", "published", model.framed_record(None, 70_000, SCHEMAS[70_000])),
+            *((topic, "published", repaired) for topic in ("bad", "new")),
+            *((topic, "null_refused", None) for topic in ("bad", "new")),
+            *(("never", "no_subject", value) for value in (b"\xff", None)),
+        ]
+    )
+
+
 def test_records_are_landed_as_name_then_job(spark, tmp_path):
     backfill.land_records(table(spark, messages([b"", None])), str(tmp_path), "nightly")
 

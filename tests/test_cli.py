@@ -1,8 +1,13 @@
+"""The two programs."""
+
 import subprocess
 import sys
 from pathlib import Path
 
+from tests import model
 from tests.samples import add_file, by_offset, messages
+from topicferry.plans import cli as plans_cli
+from topicferry.sinks.tables import VersionedTable
 from topicferry.sinks.topics import FolderSink
 
 
@@ -22,3 +27,18 @@ def test_relay_runs_as_a_program_and_prints_every_text_in_full(spark, tmp_path):
     assert all(f"{text}\n" in done.stdout + done.stderr for text in [*texts, "null"])
     relayed = by_offset(FolderSink(f"{tmp_path}/topics").read(spark, "fraud"), "msg_value")
     assert relayed == [b"modified value:" + value for value in [*values, b"null"]]
+
+
+def test_runs_continue_or_replace_what_their_work_folder_holds(spark, tmp_path):
+    for offset, value in enumerate([b"a", b"b"]):
+        add_file(tmp_path / "tables/topic_messages.parquet", messages([value], offset))
+        for name in ("publish_avro", "backfill_avro", "partition_positions"):
+            plans_cli.main([name, f"--data-dir={tmp_path}/tables", f"--work-dir={tmp_path}/{name}"])
+
+    streamed = FolderSink(f"{tmp_path}/publish_avro/topics").read(spark, "stream-out")
+    backfilled = VersionedTable(spark, f"{tmp_path}/backfill_avro").read()
+    report = VersionedTable(spark, f"{tmp_path}/partition_positions").read()
+    records = list(map(model.avro_record, "ab"))
+    assert by_offset(streamed, "batch", "msg_value") == list(enumerate(records))
+    assert by_offset(backfilled, "msg_value") == records
+    assert report.collect() == [("stream-in", 0, 0, 2, 2, 0)]

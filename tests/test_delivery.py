@@ -7,7 +7,9 @@ import pytest
 
 from tests import model
 from tests.samples import ODD_VALUES, SOME_TIME, Message, messages, rows_of, table
+from topicferry.batch.repair import resend_lost
 from topicferry.operators import delivery
+from topicferry.sinks.topics import FolderSink
 
 
 def relayed(message):
@@ -54,6 +56,34 @@ def test_reconciliation_lists_exactly_the_unequal_counts(spark, faulty_relay):
     assert rows_of(found) == Counter((*k, sent[k], delivered[k], status(k)) for k in unequal)
 
 
+def test_the_last_of_equal_inputs_count_as_undelivered(spark, faulty_relay, any_join):
+    inputs, outputs = faulty_relay
+    equal = [Message("in", n % 2, n * 9000, msg_value=b"heartbeat") for n in range(60)]
+    inputs, outputs = inputs + equal, outputs + messages([relayed(equal[0])] * 41, 2**40)
+    unclaimed = Counter((message.msg_time, message.msg_value) for message in outputs)
+    expected = Counter()
+    for message in sorted(inputs, key=lambda m: (m.partition_no, m.msg_offset)):
+        identity = (message.msg_time, relayed(message))
+        unclaimed[identity] -= 1
+        if unclaimed[identity] < 0:
+            expected[(message.partition_no, message.msg_offset, *identity)] += 1
+
+    dumps = (dumped_with_repeats(spark, topic) for topic in (inputs, outputs))
+    assert rows_of(delivery.undelivered(*dumps)) == expected
+
+
+def test_resending_mends_every_loss_and_changes_nothing_else(spark, tmp_path, faulty_relay):
+    inputs, outputs = (table(spark, topic) for topic in faulty_relay)
+    topics = FolderSink(str(tmp_path))
+    for _ in range(2):
+        resend_lost(inputs, outputs, topics, "repair-1")
+
+    mended = outputs.unionByName(topics.read(spark, "fraud"), allowMissingColumns=True)
+
+    other_faults = delivery.reconcile(inputs, outputs).where("status <> 'lost'")
+    assert rows_of(delivery.reconcile(inputs, mended)) == rows_of(other_faults)
+
+
 def test_order_check_equals_a_walk_through_each_partition(spark, faulty_relay):
     inputs, outputs = faulty_relay
     sources = defaultdict(list)

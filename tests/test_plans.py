@@ -1,54 +1,20 @@
 """Every ready-made run against its SQL, on the test tables and on tables without messages."""
 
-import inspect
+from importlib import import_module
 
 import pytest
 
 from tests.comparison import assert_matches_sql, run_sql
-from tests.samples import add_file, version
-from topicferry.plans import (
-    audits,
-    audits_sql,
-    backfills,
-    backfills_sql,
-    consuming,
-    consuming_sql,
-    monitoring,
-    monitoring_sql,
-    publishing,
-    publishing_sql,
-    schemas,
-    schemas_sql,
-)
-from topicferry.sources.tables import TABLE_SCHEMAS, table_path
+from topicferry.plans import audits, audits_sql
+from topicferry.plans.cli import PLANS
 
-MODULES = {
-    audits: audits_sql,
-    backfills: backfills_sql,
-    consuming: consuming_sql,
-    monitoring: monitoring_sql,
-    publishing: publishing_sql,
-    schemas: schemas_sql,
-}
 EXACT_PLANS = [
-    pytest.param(plan, getattr(statements, name.upper()), id=name)
-    for module, statements in MODULES.items()
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__
-    and not name.startswith("_")
-    and plan is not audits.replay_share_estimate
+    pytest.param(plan, getattr(import_module(f"{plan.__module__}_sql"), name.upper()), id=name)
+    for name, plan in PLANS.items()
+    if plan is not audits.replay_share_estimate
 ]
 
 
-@pytest.fixture(scope="module")
-def empty_data_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty tables"))
-    for name, schema in TABLE_SCHEMAS.items():
-        rows = [version(1, 7)] if name == "schema_versions" else []
-        add_file(table_path(folder, name), rows, schema)
-    return folder
-
-
 @pytest.mark.parametrize(("plan", "statement"), EXACT_PLANS)
 def test_plan_matches_its_sql(spark, data_dir, plan, statement):
     assert_matches_sql(plan(spark, data_dir), data_dir, statement)

@@ -1,5 +1,6 @@
 """The relay and the publishers as streams between folders."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -58,6 +59,15 @@ class Site:
     def run(self, job, **arguments):
         await_all(self.start(job, **arguments))
 
+    def options(self):
+        return [
+            f"--input-table={self.inbox.location}",
+            f"--catalog={self.catalog.location}",
+            f"--output-dir={self.topics.location}",
+            f"--print-dir={self.print_dir}",
+            f"--progress-dir={self.folder}/progress",
+        ]
+
     def values(self, topic="stream-out"):
         return by_offset(self.topics.read(self.spark, topic), "msg_value")
 
@@ -82,6 +92,17 @@ class SinkWithOutage:
         self.sink.send(rows, topic, batch)
 
 
+class SinkWithLostAnswer:
+    """Delivers every batch and then fails all the same."""
+
+    def __init__(self, sink):
+        self.sink, self.location = sink, sink.location
+
+    def send(self, rows, topic, batch):
+        self.sink.send(rows, topic, batch)
+        raise ConnectionError("made-up outage")
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     yield Site(spark, tmp_path)
@@ -156,6 +177,19 @@ def test_a_backlog_is_cut_into_batches(site):
     assert len(rows_of(site.topics.read(site.spark, "stream-out"), "batch")) == 3
 
 
+def test_a_file_is_read_however_old_it_is(site):
+    site.deliver([b"a"])
+    site.run(publishers.start_json_publisher)
+    known = set((site.folder / "inbox").iterdir())
+    site.deliver([b"b"], 1)
+    (restored,) = set((site.folder / "inbox").iterdir()) - known
+    os.utime(restored, (10**9, 10**9))
+
+    site.run(publishers.start_json_publisher)
+
+    assert site.values() == list(map(model.json_record, "ab"))
+
+
 def test_avro_publisher_stops_at_a_null_value_unless_it_may_set_it_aside(site):
     site.deliver(ODD_VALUES)
     with pytest.raises(StreamingQueryException, match="topic stream-in, partition 0, offset 2"):
@@ -200,6 +234,21 @@ def test_framed_publisher_takes_a_new_schema_at_its_next_start(site):
     assert site.set_aside() == [(1, "framed")]
 
 
+def test_a_null_value_is_accounted_for_when_a_failure_and_a_new_schema_coincide(site):
+    arguments = {"catalog": site.catalog, "set_aside_dir": site.set_aside_dir}
+    site.register(version(1, 7))
+    site.deliver([b"a", None])
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        failing = SinkWithLostAnswer(site.topics)
+        site.run(publishers.start_framed_publisher, sink=failing, **arguments)
+
+    site.register(version(2, 70_000))
+    site.run(publishers.start_framed_publisher, **arguments)
+
+    assert site.values() == [model.framed_record("a", 7)]
+    assert site.set_aside() == [(1, "framed")]
+
+
 @pytest.mark.parametrize(("follow_latest", "second_id"), [(False, 7), (True, 300)])
 def test_a_running_framed_publisher_follows_its_subject_on_request(site, follow_latest, second_id):
     site.register(version(1, 7))
@@ -265,32 +314,44 @@ def test_one_failing_job_ends_the_wait_for_all(site):
     assert not healthy.isActive
 
 
-def test_four_jobs_share_an_output_topic_from_the_command_line(site):
+def test_four_jobs_run_without_end_from_one_command_line(site):
     site.register(version(1, 7), version(1, 300, subject="out-value"))
-    site.deliver([b"a"], topic="in")
-    options = ["--inputTopic", "in", "--output-topic", "out", "--jobName", "given"]
-    options += ["--input-table", site.inbox.location, "--output-dir", site.topics.location]
-    options += ["--catalog", site.catalog.location, "--print-dir", site.print_dir]
-    options += ["--until-caught-up"]
-    kinds = [["modify"], [], ["avro"], ["framed"]]
-
-    await_all(
-        *(
-            cli.launch(site.spark, [*kind, *options, f"--progress-dir={site.folder}/progress/{n}"])
-            for n, kind in enumerate(kinds)
-        )
-    )
+    site.deliver([])
+    arguments = ["--inputTopic", "in", "--output-topic", "out", "--jobName", "given"]
+
+    jobs = cli.launch(site.spark, ["modify", "json", "avro", "framed", *arguments, *site.options()])
+    for offset, value in enumerate([b"a", b"b"]):
+        site.deliver([value], offset, topic="in")
+        for job in jobs.values():
+            catch_up(job)
 
+    assert all(job.isActive for job in jobs.values())
     assert Counter(site.values("out")) == Counter(
-        [
-            model.prefixed("a"),
-            model.json_record("a", "given"),
-            model.avro_record("a"),
-            model.framed_record("a", 7),
-        ]
+        value
+        for text in "ab"
+        for value in (
+            model.prefixed(text),
+            model.json_record(text, "given"),
+            model.avro_record(text),
+            model.framed_record(text, 7),
+        )
     )
 
 
+def test_the_json_publisher_is_the_default_job(site):
+    site.deliver([b"a"])
+    await_all(*cli.launch(site.spark, ["--until-caught-up", *site.options()]).values())
+    assert site.values() == [model.json_record("a")]
+
+
+def test_no_job_of_a_command_line_runs_on_if_one_cannot_start(site):
+    site.register(version(1, 8, UNUSABLE_FIELDS))
+    site.deliver([])
+    with pytest.raises(SchemaRefused):
+        cli.launch(site.spark, ["json", "framed", *site.options()])
+    assert site.spark.streams.active == []
+
+
 def test_a_column_publisher_continues_with_new_files_only(spark, tmp_path):
     schema = "id int, value double, body string"
     for rows in ([(1, 0.5, "a"), (1, 0.5, "a")], [(2, None, None)]):
