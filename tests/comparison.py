@@ -20,7 +20,8 @@ def run_sql(data_dir, statement):
 def assert_matches_sql(frame, data_dir, statement):
     """Names, types and rows must agree; the order of the rows need not."""
     found, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert _rows(found) == _rows(expected)
 
 

@@ -33,7 +33,7 @@ def test_runs_continue_or_replace_what_their_work_folder_holds(spark, tmp_path):
     for offset, value in enumerate([b"a", b"b"]):
         add_file(tmp_path / "tables/topic_messages.parquet", messages([value], offset))
         for name in ("publish_avro", "backfill_avro", "partition_positions"):
-            plans_cli.main([name, f"--data-dir={tmp_path}/tables", f"--work-dir={tmp_path}/{name}"])
+            plans_cli.main([name, f"--data-dir={tmp_path}/tables", f"--work-dir={tmp_path}"])
 
     streamed = FolderSink(f"{tmp_path}/publish_avro/topics").read(spark, "stream-out")
     backfilled = VersionedTable(spark, f"{tmp_path}/backfill_avro").read()

@@ -87,7 +87,7 @@ def test_every_job_publishes_as_it_would_alone(spark, tmp_path, any_join):
     )
 
 
-def test_an_unusable_schema_stops_only_the_framed_jobs(spark, tmp_path):
+def test_an_unusable_schema_stops_only_the_framed_jobs(spark, tmp_path, caplog):
     written = deployment.run_jobs(
         table(spark, messages([b"a"])),
         configs(spark, [(1, "framed", None, None, None), (2, "avro", None, None, None)]),
@@ -95,6 +95,7 @@ def test_an_unusable_schema_stops_only_the_framed_jobs(spark, tmp_path):
         str(tmp_path),
     )
     assert refused_ids(spark, tmp_path) == [1]
+    assert f"{tmp_path}/refused_jobs" in caplog.text
     assert rows_of(written, "job_id") == Counter([(2,)])
 
 
@@ -120,6 +121,7 @@ def test_cascade_keeps_a_long_chain_between_two_cycles(spark, tmp_path):
 
 
 def test_cascade_leaves_avro_jobs_out_of_its_cycles(spark, tmp_path):
-    jobs = configs(spark, [(1, "json", None, None, None), (2, "avro", "stream-out", "stream-in", "")])
+    forth, back = (1, "json", None, None, None), (2, "avro", "stream-out", "stream-in", "")
+    jobs = configs(spark, [forth, back])
     carried = deployment.run_cascade(table(spark, messages([b"a"])), jobs, str(tmp_path))
     assert rows_of(carried, "route", "msg_value") == Counter([("1", model.json_record("a"))])

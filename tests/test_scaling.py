@@ -37,7 +37,7 @@ def all_formats(spark, data_dir):
 
 def test_publishing_is_one_scan_without_shuffle_or_python(topic, all_formats):
     for message_format in all_formats:
-        plan = plan_of(encoding.encode_accepted(topic, message_format).select("msg_value"))
+        plan = plan_of(encoding.encode(topic, message_format).select("msg_value"))
 
         assert not re.search("Exchange|Python|Pandas|Arrow", plan)
         assert "EqualTo(topic,stream-in)" in plan

@@ -26,9 +26,12 @@ def test_a_table_keeps_its_content_until_a_new_one_is_complete(spark, tmp_path):
         stored.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure'))"))
     add_file(tmp_path / "revision=9", [(99,)], NUMBERS)
     assert stored.read().count() == 3
+    assert stored.superseded() == []
 
     stored.replace(spark.range(5))
     assert stored.read().count() == 5
+    assert {*stored.superseded(), stored.current()} == set(map(str, tmp_path.iterdir()))
+    assert stored.current() not in stored.superseded()
 
 
 def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
@@ -74,6 +77,7 @@ def test_a_keyed_table_equals_a_dictionary_across_merges(spark, tmp_path):
 
     steps_read = {file.split("/")[-3] for file in stored.read().inputFiles()}
     assert steps_read == {"step=8", "step=16", "step=17", "step=18"}
+    assert stored.superseded() == [f"{tmp_path}/step={n}" for n in range(1, 16) if n != 8]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicferry import defaults, formats
 from topicferry.operators import encoding
-from topicferry.operators.encoding import NULL_REFUSED, POSITION, PUBLISHED
+from topicferry.operators.encoding import POSITION, PUBLISHED
 from topicferry.sinks.tables import VersionedTable, replace_table
 
 _MESSAGE = (*POSITION, "msg_time", "msg_value")
@@ -20,7 +20,7 @@ def backfill_prefixed(messages: DataFrame, output_dir: str) -> DataFrame:
     folders = ("topic", "msg_day")
     dated = messages.select(*_MESSAGE, F.to_date("msg_time").alias("msg_day"))
     prefixed = encoding.encode(dated.hint("rebalance", *folders), formats.PrefixFormat())
-    return replace_table(prefixed.drop("status"), output_dir, folders)
+    return replace_table(prefixed, output_dir, folders)
 
 
 def backfill_json(
@@ -39,7 +39,7 @@ def backfill_json(
 def backfill_avro(messages: DataFrame, output_dir: str) -> DataFrame:
     """Write bare Avro records, and the positions of null values, by ``status`` and ``topic``."""
     encoded = encoding.encode(messages.select(*_MESSAGE), formats.AvroFormat())
-    return replace_table(encoded, output_dir, ["status", "topic"])
+    return replace_table(encoding.with_status(encoded), output_dir, ["status", "topic"])
 
 
 def backfill_framed(messages: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
@@ -69,5 +69,4 @@ def publish_column(
 ) -> DataFrame:
     """Write any table's text column as ``msg_value``, by ``status``; the other columns stay."""
     encoded = encoding.encode_column(rows, text_column, message_format)
-    status = F.when(F.isnull("msg_value"), NULL_REFUSED).otherwise(PUBLISHED)
-    return replace_table(encoded.withColumn("status", status), output_dir, ["status"])
+    return replace_table(encoding.with_status(encoded), output_dir, ["status"])

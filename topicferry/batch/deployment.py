@@ -4,6 +4,8 @@ Both jobs write two tables below ``output_dir``: first ``refused_jobs``, with a
 and then ``messages``, in folders by ``out_topic``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from topicferry.operators.catalog import SchemaRefused, latest_writer_schema
 from topicferry.paths import checkpointed
 from topicferry.sinks.tables import VersionedTable, replace_table
 
+_log = logging.getLogger(__name__)
+
 
 def run_jobs(
     messages: DataFrame,
@@ -56,5 +60,8 @@ def run_cascade(messages: DataFrame, configs: DataFrame, output_dir: str) -> Dat
 def _report_refused(jobs: DataFrame, output_dir: str) -> DataFrame:
     """Write the jobs that have a ``reason`` to be refused, and return the others."""
     report = VersionedTable(jobs.sparkSession, f"{output_dir}/refused_jobs")
-    report.replace(jobs.where(F.isnotnull("reason")))
+    refused = jobs.where(F.isnotnull("reason"))
+    report.replace(refused)
+    if not refused.isEmpty():
+        _log.warning("Some jobs are refused. The table %s says why.", report.current())
     return jobs.where(F.isnull("reason")).drop("reason")

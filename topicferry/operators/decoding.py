@@ -108,28 +108,32 @@ def _with_framed_record(rows: DataFrame, catalog: DataFrame, into: str) -> DataF
 
 
 def _with_avro_record(rows: DataFrame, value: Sql, layout: Sql, into: str) -> DataFrame:
-    """Add the record that Avro bytes in the given layout hold, or null."""
+    """Add the record that Avro bytes in the given layout hold, or null.
+
+    A message is either lead, text, middle, text and trail, or null_lead, text and null_trail. The
+    two leads are equal or differ in a union branch, so the first text's place is never in doubt.
+    """
     has_lead = f"startswith({value}, {layout}.lead)"
     has_null_lead = f"startswith({value}, {layout}.null_lead)"
-    lead = f"CASE WHEN {has_lead} THEN {layout}.lead WHEN {has_null_lead} THEN {layout}.null_lead END"
+    lead = f"if({has_lead}, {layout}.lead, if({has_null_lead}, {layout}.null_lead, NULL))"
     parsed = _take_string(rows, f"substr({value}, length({lead}) + 1)", "first")
 
     has_middle = f"{has_lead} AND startswith(after_first, {layout}.middle)"
     remainder = f"if({has_middle}, substr(after_first, length({layout}.middle) + 1), NULL)"
     parsed = _take_string(parsed, remainder, "second")
 
-    in_order = f"if({layout}.name_first, {_record('first', 'second')}, {_record('second', 'first')})"
     record = f"""CASE
         WHEN NOT is_valid_utf8(first) OR NOT is_valid_utf8(second) THEN NULL
-        WHEN after_second = {layout}.trail THEN {in_order}
+        WHEN after_second = {layout}.trail
+            THEN if({layout}.name_first, {_record("first", "second")}, {_record("second", "first")})
         WHEN {has_null_lead} AND after_first = {layout}.null_trail
             THEN {_record("string(NULL)", "first")} END"""
     return parsed.selectExpr(*map(identifier, rows.columns), f"{record} AS {into}")
 
 
 def _take_string(rows: DataFrame, value: Sql, into: str) -> DataFrame:
-    """Split bytes into the Avro string at their start and ``after_<into>``; both null if damaged."""
-    end = f"if(size + length <= length(unread), int(size + length), NULL)"
+    """Split bytes into their first Avro string and ``after_<into>``; both null if damaged."""
+    end = "if(size + length <= length(unread), int(size + length), NULL)"
     return (
         rows.withColumn("unread", F.expr(value))
         .withColumn("window", F.expr(avro.varint_window("unread")))

@@ -4,7 +4,7 @@ Except for the choice of a schema per topic, these are plain projections. They w
 streams alike and keep the order of the rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry import defaults
@@ -43,41 +43,33 @@ def build_records(messages: DataFrame, job_name: str) -> DataFrame:
 
 
 def encode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Replace ``msg_value`` by the published bytes, and add ``status``.
+    """Replace the raw ``msg_value`` by the published bytes, which are null if it is refused."""
+    return encode_column(with_text(messages).drop("msg_value"), "text", message_format)
 
-    A message that the format refuses gets status 'null_refused' and no bytes.
-    """
-    status = F.when(_is_accepted(message_format), PUBLISHED).otherwise(NULL_REFUSED)
-    encoded = {"status": status, "msg_value": F.expr(message_format.encode("text"))}
-    return with_text(messages).withColumns(encoded).drop("text")
+
+def encode_column(rows: DataFrame, text_column: str, message_format: MessageFormat) -> DataFrame:
+    """Replace any table's text column by ``msg_value``, which is null for a refused text."""
+    others = [identifier(name) for name in rows.columns if name != text_column]
+    value = message_format.encode(identifier(text_column))
+    return rows.selectExpr(*others, f"{value} AS msg_value")
 
 
-def encode_accepted(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Like ``encode``, but without the refused messages."""
-    return encode(messages.where(_is_accepted(message_format)), message_format)
+def with_status(encoded: DataFrame) -> DataFrame:
+    """Add ``status``: 'published', or 'null_refused' for a message that was given no bytes."""
+    status = F.when(F.isnull("msg_value"), NULL_REFUSED).otherwise(PUBLISHED)
+    return encoded.withColumn("status", status)
 
 
-def encode_or_fail(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Like ``encode``, but a refused message fails the job with its position.
+def fail_if_refused(encoded: DataFrame, job_kind: str) -> DataFrame:
+    """Make a message that was given no bytes fail the job, with its position.
 
     Publishing it as null is no option: consumers take a null message for a deletion.
     """
     complaint = F.format_string(
-        f"The {message_format.kind} format refuses the null value in topic %s, "
-        "partition %d, offset %d.",
+        f"The {job_kind} format refuses the null value in topic %s, partition %d, offset %d.",
         *POSITION,
     )
-    checked = F.when(_is_accepted(message_format), F.col("msg_value")).otherwise(
-        F.raise_error(complaint)
-    )
-    return encode(messages.withColumn("msg_value", checked), message_format)
-
-
-def encode_column(rows: DataFrame, text_column: str, message_format: MessageFormat) -> DataFrame:
-    """Replace any table's text column by ``msg_value``, which is null for a refused text."""
-    others = [identifier(name) for name in rows.columns if name != text_column]
-    value = message_format.encode(identifier(text_column))
-    return rows.selectExpr(*others, f"{value} AS msg_value")
+    return encoded.withColumn("msg_value", F.coalesce("msg_value", F.raise_error(complaint)))
 
 
 def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -101,7 +93,3 @@ def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame
         .withColumn("msg_value", F.expr(f"if(status = '{PUBLISHED}', {framed}, msg_value)"))
         .select(*messages.columns, "schema_id", "status")
     )
-
-
-def _is_accepted(message_format: MessageFormat) -> Column:
-    return F.lit(True) if message_format.accepts_null else F.col("msg_value").isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicferry import defaults, formats
 from topicferry.functions.json_text import json_ending, json_record_with_ending
 from topicferry.functions.text import add_prefix
-from topicferry.operators.encoding import NULL_REFUSED, POSITION, PUBLISHED, with_text
+from topicferry.operators.encoding import POSITION, with_status, with_text
 from topicferry.operators.lookup import lookup_join
 from topicferry.paths import checkpointed
 
@@ -62,18 +62,18 @@ def route_to_jobs(
     readers = jobs.selectExpr(
         "job_id", "job_kind", "input_topic AS topic", "output_topic AS out_topic", _JSON_ENDING
     )
-    return (
+    return with_status(
         with_text(lookup_join(messages, readers, ["topic"]))
         .withColumn("msg_value", F.expr(f"CASE job_kind {cases} END"))
         .select("job_id", *POSITION, "msg_time", "out_topic", "msg_value")
-        .withColumn("status", F.when(F.isnull("msg_value"), NULL_REFUSED).otherwise(PUBLISHED))
     )
 
 
 def with_on_cycle(jobs: DataFrame) -> DataFrame:
     """Add ``on_cycle``: whether a job's output finds its way back to the job's own input.
 
-    Each pass doubles the length of the known ways between topics, until no new way turns up.
+    Each pass doubles the length of the known ways between topics, until no new way turns up. The
+    work depends on the jobs alone, not on their messages.
     """
     ways = checkpointed(jobs.select("input_topic", "output_topic").toDF("start", "end").distinct())
     known, found = 0, ways.count()
@@ -88,7 +88,8 @@ def with_on_cycle(jobs: DataFrame) -> DataFrame:
 def find_routes(jobs: DataFrame) -> DataFrame:
     """Every chain of one or more jobs: its first ``topic``, its ``out_topic`` and its ``steps``.
 
-    No job may be on a cycle.
+    A step has the ``job_id`` and, for a JSON job, the ``ending`` of that job's records. No job may
+    be on a cycle.
     """
     step = f"struct(job_id, {_JSON_ENDING}) AS step"
     links = checkpointed(jobs.selectExpr("input_topic", "output_topic", step))

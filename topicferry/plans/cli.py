@@ -18,14 +18,14 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Leave a job's outputs, or the table of a report, in the work folder."""
+    """Leave a job's outputs, or the table of a report, in a work folder of the run's name."""
     arguments = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"topicferry {arguments.name}").getOrCreate()
-    plan = PLANS[arguments.name]
+    plan, work_dir = PLANS[arguments.name], f"{arguments.work_dir}/{arguments.name}"
     if "work_dir" in inspect.signature(plan).parameters:
-        plan(spark, arguments.data_dir, work_dir=arguments.work_dir)
+        plan(spark, arguments.data_dir, work_dir=work_dir)
     else:
-        VersionedTable(spark, arguments.work_dir).replace(plan(spark, arguments.data_dir))
+        VersionedTable(spark, work_dir).replace(plan(spark, arguments.data_dir))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,5 +35,5 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(plan)
         add = commands.add_parser(name, help=purpose, description=purpose).add_argument
         add("--data-dir", required=True, help="the folder of Parquet tables to read")
-        add("--work-dir", required=True, help="the folder for outputs and progress")
+        add("--work-dir", required=True, help=f"outputs and progress go to WORK_DIR/{name}")
     return parser

@@ -45,7 +45,8 @@ WITH frames AS (
 )
 SELECT frame_id AS schema_id, count(*) AS messages, min(msg_time) AS first_time,
     max(msg_time) AS last_time,
-    (SELECT count(DISTINCT subject) FROM schema_versions v WHERE v.schema_id = frame_id) AS subjects,
+    (SELECT count(DISTINCT subject) FROM schema_versions v WHERE v.schema_id = frame_id)
+        AS subjects,
     frame_id IS NOT DISTINCT FROM (
         SELECT arg_max(v.schema_id, version) FROM schema_versions v
         WHERE subject = 'stream-out-value'

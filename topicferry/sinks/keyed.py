@@ -1,7 +1,7 @@
 """A stored table with one current row per key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from topicferry.sinks.tables import VersionedTable, empty_table, folder_number
 _STEPS_PER_MERGE = 8
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """Keeps, for each ``key``, the row that is highest in ``order``. It has one writer at a time.
 
@@ -27,14 +27,17 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     order: Sequence[str]
+    # Spares a running writer a listing of all steps for every batch.
+    _last_written: int = field(default=0, init=False, repr=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows of new keys and replace the rows that these outrank."""
-        step = self._last_step() + 1
+        step = (self._last_written or self._last_step()) + 1
         absorbed = set(_steps_in_force(step - 1)) - set(_steps_in_force(step))
         if absorbed:
             rows = rows.unionByName(self._read_steps(sorted(absorbed)))
         self._table_of(step).replace(latest_per_key(rows, self.key, self.order))
+        self._last_written = step
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -44,9 +47,18 @@ class KeyedTable:
         rows = self._read_steps(steps)
         return rows if len(steps) == 1 else latest_per_key(rows, self.key, self.order)
 
+    def superseded(self) -> list[str]:
+        """The folders of absorbed steps, which may be removed once their readers have finished."""
+        last = self._last_step()
+        absorbed = {step for step in self._steps() if step < last} - set(_steps_in_force(last))
+        return [self._table_of(step).location for step in sorted(absorbed)]
+
+    def _steps(self) -> list[int]:
+        return list(map(folder_number, paths.find(self.spark, self.location, "step=*")))
+
     def _last_step(self) -> int:
         """The highest complete step. Only the very last folder can be unfinished."""
-        last = max(map(folder_number, paths.find(self.spark, self.location, "step=*")), default=0)
+        last = max(self._steps(), default=0)
         return last - 1 if last and self._table_of(last).current() is None else last
 
     def _table_of(self, step: int) -> VersionedTable:

@@ -37,7 +37,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """An output that every write replaces as a whole: ``location/revision=N``."""
+    """An output that every write replaces as a whole: ``location/revision=N``.
+
+    It has one writer at a time.
+    """
 
     spark: SparkSession
     location: str
@@ -46,17 +49,19 @@ class VersionedTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
         """Make the rows the table's content."""
-        taken = paths.find(self.spark, self.location, "revision=*")
-        revision = max(map(folder_number, taken), default=0) + 1
+        revision = max(self._revisions(), default=0) + 1
         writer = rows.write.format(file_format).options(**WRITE_OPTIONS)
-        writer.save(f"{self.location}/revision={revision}", partitionBy=list(partition_by) or None)
+        writer.save(self._folder(revision), partitionBy=list(partition_by) or None)
 
     def current(self) -> str | None:
         """The folder with the table's content; None before the first complete write."""
-        markers = paths.find(self.spark, self.location, f"revision=*/{_MARKER}")
-        if not markers:
-            return None
-        return f"{self.location}/revision={max(map(folder_number, markers))}"
+        revision = self._current_revision()
+        return self._folder(revision) if revision else None
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier writes, which may be removed once their readers have finished."""
+        current = self._current_revision()
+        return [self._folder(number) for number in self._revisions() if number < current]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The content of a Parquet table. Without a schema, Spark infers one."""
@@ -65,6 +70,15 @@ class VersionedTable:
             raise FileNotFoundError(f"No complete table in {self.location}.")
         return self.spark.read.load(folder, format="parquet", schema=schema)
 
+    def _current_revision(self) -> int:
+        return max(self._revisions(f"revision=*/{_MARKER}"), default=0)
+
+    def _revisions(self, pattern: str = "revision=*") -> list[int]:
+        return sorted(map(folder_number, paths.find(self.spark, self.location, pattern)))
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.location}/revision={revision}"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -113,9 +127,8 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the given columns."""
-    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select(
-        "row.*"
-    )
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(0).select(row).select("row.*")
 
 
 def folder_number(relative_path: str) -> int:

@@ -77,7 +77,10 @@ class TableSource:
 
 @dataclass(frozen=True)
 class FolderSource:
-    """The topic folders that a ``FolderSink`` writes. A topic need not exist yet."""
+    """The topic folders that a ``FolderSink`` writes. A topic need not exist yet.
+
+    As with a broker, a writer that is killed while it commits can make messages arrive twice.
+    """
 
     location: str
     max_batch_bytes: int | None = None

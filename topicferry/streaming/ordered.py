@@ -46,7 +46,8 @@ def start_ordered_relay(
         chunks = _chunk_summaries(chunked)
         if batch.number > 0:
             previous = indexes.table_of(Batch(batch.run_id, batch.number - 1))
-            chunks = chunks.unionByName(_log_ends(previous.read(_INDEX_SCHEMA)), True)
+            ends = _log_ends(previous.read(_INDEX_SCHEMA))
+            chunks = chunks.unionByName(ends, allowMissingColumns=True)
         indexes.append(_with_starts(chunks), batch)
 
         index = indexes.table_of(batch).read(_INDEX_SCHEMA)
@@ -70,7 +71,7 @@ def start_ordered_relay(
 
 
 def read_ordered_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The entries of all logs. A job without saved progress begins new logs, with its own ``run``."""
+    """The entries of all logs. A job without saved progress begins new ones, as a new ``run``."""
     return _messages_log(spark, log_dir).read(_LOG_SCHEMA)
 
 

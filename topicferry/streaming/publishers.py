@@ -51,12 +51,11 @@ def start_prefix_relay(
     They are printed to the executors' logs or, with their positions, to ``print_dir``.
     """
 
-    def print_batch(messages: DataFrame, batch: Batch) -> None:
-        texts = encoding.with_text(messages).select(*encoding.POSITION, "text")
+    def print_batch(texts: DataFrame, batch: Batch) -> None:
         if print_dir is None:
             print_texts(texts, "text")
         else:
-            BatchLog(spark, print_dir).append(texts, batch)
+            BatchLog(spark, print_dir).append(texts.drop("msg_time"), batch)
 
     outputs = {output_topic: formats.PrefixFormat()}
     return _start(
@@ -212,30 +211,29 @@ def _start(
     progress_dir: str | None,
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Show each batch to ``tap``, then send it to every output topic in that topic's format."""
+    """Show each batch of texts to ``tap``, then send it to every output topic in its format."""
 
-    def publish(messages: DataFrame, batch: Batch) -> None:
+    def publish(texts: DataFrame, batch: Batch) -> None:
         outputs = current_outputs()
         refusing = [form.kind for form in outputs.values() if not form.accepts_null]
         sets_aside = set_aside_dir is not None and bool(refusing)
         is_shared = tap is not None or sets_aside or len(outputs) > 1
-        with cached(messages) if is_shared else nullcontext():
+        with cached(texts) if is_shared else nullcontext():
             if tap is not None:
-                tap(messages, batch)
+                tap(texts, batch)
             if sets_aside:
                 # First, because a restart may bring a schema that refuses nothing while the sink
                 # already holds the batch without its null values.
-                BatchLog(spark, set_aside_dir).append(_refusals(messages, refusing), batch)
-            encode = encoding.encode_accepted if sets_aside else encoding.encode_or_fail
+                BatchLog(spark, set_aside_dir).append(_refusals(texts, refusing), batch)
             for topic, form in outputs.items():
-                sink.send(encode(messages, form), topic, batch)
+                sink.send(_encoded(texts, form, skip_refused=sets_aside), topic, batch)
 
     if progress_dir is None:
         routes = [f"{form.kind} to {topic}" for topic, form in current_outputs().items()]
         identity = (job_name, source.location, input_topic, sink.location, *routes)
         progress_dir = default_progress_dir(spark, "publisher", *identity)
     return start_stream(
-        source.subscribe(spark, input_topic).drop("msg_key"),
+        encoding.with_text(source.subscribe(spark, input_topic)).drop("msg_key", "msg_value"),
         publish,
         name=job_name,
         progress_dir=progress_dir,
@@ -243,7 +241,13 @@ def _start(
     )
 
 
-def _refusals(messages: DataFrame, job_kinds: list[str]) -> DataFrame:
-    """The position of every null value, once for each kind of job that refuses it."""
-    nulls = messages.where(F.isnull("msg_value")).drop("msg_value")
+def _encoded(texts: DataFrame, form: formats.MessageFormat, skip_refused: bool) -> DataFrame:
+    if skip_refused and not form.accepts_null:
+        texts = texts.where(F.isnotnull("text"))
+    return encoding.fail_if_refused(encoding.encode_column(texts, "text", form), form.kind)
+
+
+def _refusals(texts: DataFrame, job_kinds: list[str]) -> DataFrame:
+    """The position of every null text, once for each kind of job that refuses it."""
+    nulls = texts.where(F.isnull("text")).drop("text")
     return nulls.withColumn("job_kind", F.explode(F.lit(job_kinds)))

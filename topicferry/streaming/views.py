@@ -32,7 +32,7 @@ def start_latest_values(
     Messages without a key are skipped. A null value removes its key; it stays in the table as a
     marker, so that an older message arriving late cannot bring the key back.
     """
-    table = _latest_values_table(spark, table_dir)
+    table = latest_values_table(spark, table_dir)
     return start_stream(
         source.subscribe(spark, input_topic).where(F.isnotnull("msg_key")),
         lambda messages, _: table.upsert(messages),
@@ -44,7 +44,18 @@ def start_latest_values(
 
 def read_latest_values(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest message of every key that is not removed."""
-    return _latest_values_table(spark, table_dir).read().where(F.isnotnull("msg_value"))
+    return latest_values_table(spark, table_dir).read().where(F.isnotnull("msg_value"))
+
+
+def latest_values_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored latest messages, including the markers of removed keys."""
+    return KeyedTable(
+        spark,
+        table_dir,
+        schema=f"{PUBLISHED_SCHEMA}, msg_key binary",
+        key=("topic", "msg_key"),
+        order=("msg_time", "partition_no", "msg_offset"),
+    )
 
 
 def start_hourly_volume(
@@ -69,7 +80,7 @@ def start_hourly_volume(
             F.sum(F.expr(prefixed_size(decode_utf8("msg_value")))).alias("output_bytes"),
         )
     )
-    table = _hourly_volume_table(spark, table_dir)
+    table = hourly_volume_table(spark, table_dir)
     with _state_partitions(spark, _HOURLY_STATE_PARTITIONS):
         return start_stream(
             hours,
@@ -83,21 +94,11 @@ def start_hourly_volume(
 
 def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
     """The totals of every hour that has messages."""
-    return _hourly_volume_table(spark, table_dir).read()
-
-
-def _latest_values_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    return KeyedTable(
-        spark,
-        table_dir,
-        schema=f"{PUBLISHED_SCHEMA}, msg_key binary",
-        key=("topic", "msg_key"),
-        order=("msg_time", "partition_no", "msg_offset"),
-    )
+    return hourly_volume_table(spark, table_dir).read()
 
 
-def _hourly_volume_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """Totals only grow, so the row with the most messages is an hour's newest."""
+def hourly_volume_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored totals. They only grow, so an hour's newest row has the most messages."""
     return KeyedTable(
         spark,
         table_dir,
