@@ -19,18 +19,22 @@ class _CodeRange(NamedTuple):
     def pattern(self) -> str:
         return rf"\x{{{self.low:X}}}-\x{{{self.high:X}}}"
 
-    @property
-    def escape_growth(self) -> int:
-        return len(r"\uXXXX") - len(chr(self.low).encode())
-
     def may_occur_in(self, text: Sql) -> Sql:
         """A search for one byte, which lets most texts skip the regular expression."""
         return f"contains(binary({text}), {literal(chr(self.low).encode()[:1])})"
 
+    def growth_of(self, text: Sql) -> Sql:
+        """How many bytes a text gains when these code points are escaped."""
+        occurrences = f"regexp_count({text}, {_any_of(self.pattern)})"
+        gain = _ESCAPE_BYTES - len(chr(self.low).encode())
+        return f"if({self.may_occur_in(text)}, {gain}L * {occurrences}, 0)"
+
 
 # The code points that are written as escapes although JSON does not ask for it.
 _EXTRA_RANGES = (_CodeRange(0x7F, 0x7F), _CodeRange(0x80, 0x9F), _CodeRange(0x2000, 0x20FF))
 _EXTRA_CLASS = "".join(codes.pattern for codes in _EXTRA_RANGES)
+_ESCAPE_START = r"\u"
+_ESCAPE_BYTES = 6
 
 _BEFORE_NAME = '{"Name": '
 _BEFORE_JOB = ', "Job": '
@@ -55,11 +59,7 @@ def json_record_with_ending(name: Sql, ending: Sql) -> Sql:
 
 def json_record_size(name: Sql, job: Sql) -> Sql:
     """The byte length of ``json_record`` as a bigint. Extra escapes are counted, not written."""
-    growth = " + ".join(
-        f"if({codes.may_occur_in(name)}, "
-        f"{codes.escape_growth}L * regexp_count({name}, r'[{codes.pattern}]'), 0)"
-        for codes in _EXTRA_RANGES
-    )
+    growth = " + ".join(codes.growth_of(name) for codes in _EXTRA_RANGES)
     quoted = f"octet_length({_as_list(name)}) - {len('[]')}"
     return f"({growth} + {len(_BEFORE_NAME)} + {quoted} + octet_length({json_ending(job)}))"
 
@@ -73,7 +73,8 @@ def json_string(text: Sql) -> Sql:
 
 def needs_escape(text: Sql) -> Sql:
     """Whether ``json_string`` rewrites any character of the text."""
-    return rf"""regexp_like({text}, r'["\\\x00-\x1F{_EXTRA_CLASS}]')"""
+    escaped = _any_of(rf'"\\\x00-\x1F{_EXTRA_CLASS}')
+    return f"regexp_like({text}, {escaped})"
 
 
 def parse_json_record(text: Sql) -> Sql:
@@ -86,6 +87,10 @@ def parse_json_record(text: Sql) -> Sql:
     return f"from_json({candidate}, 'Name string, Job string', {any_length})"
 
 
+def _any_of(characters: str) -> Sql:
+    return literal(f"[{characters}]")
+
+
 def _as_list(text: Sql) -> Sql:
     """The text with JSON's own escapes, in brackets because ``to_json`` takes no bare string."""
     return f"to_json(array({text}))"
@@ -96,8 +101,10 @@ def _escape_extra(json: Sql) -> Sql:
 
     The JSON text has no line breaks of its own.
     """
-    lines = rf"split(regexp_replace({json}, r'[{_EXTRA_CLASS}]', '\n$0'), '\n')"
-    respelled = r"concat(r'\u', lpad(hex(ascii(line)), 4, '0'), substr(line, 2))"
+    line_break, after_line_break = literal("\n"), literal("\n$0")
+    marked = f"regexp_replace({json}, {_any_of(_EXTRA_CLASS)}, {after_line_break})"
+    lines = f"split({marked}, {line_break})"
+    respelled = f"concat({literal(_ESCAPE_START)}, lpad(hex(ascii(line)), 4, '0'), substr(line, 2))"
     return f"concat_ws('', transform({lines}, (line, n) -> if(n = 0, line, {respelled})))"
 
 
