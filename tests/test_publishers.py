@@ -19,7 +19,7 @@ from tests.samples import (
     rows_of,
     version,
 )
-from topicferry import cli, paths
+from topicferry import cli, paths, settings
 from topicferry.operators.catalog import SchemaRefused
 from topicferry.sinks.tables import BatchLog
 from topicferry.sinks.topics import FolderSink
@@ -177,6 +177,16 @@ def test_a_backlog_is_cut_into_batches(site):
     assert len(rows_of(site.topics.read(site.spark, "stream-out"), "batch")) == 3
 
 
+def test_a_running_job_takes_its_pace_from_the_session(site):
+    site.deliver([])
+    site.spark.conf.set(settings.BATCH_INTERVAL, "5 minutes")
+    try:
+        query = site.start(publishers.start_json_publisher, until_caught_up=False)
+    finally:
+        site.spark.conf.unset(settings.BATCH_INTERVAL)
+    assert query._jsq.streamingQuery().trigger().intervalMs() == 300_000
+
+
 def test_a_file_is_read_however_old_it_is(site):
     site.deliver([b"a"])
     site.run(publishers.start_json_publisher)

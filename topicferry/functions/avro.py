@@ -1,12 +1,12 @@
 """Avro's binary encoding of a record in which only Name and Job carry data.
 
 Built from Spark's own functions, so no Avro package is needed and the schema may change from row to
-row. Varints use plain bit operations to keep the generated code short: the JVM does not compile a
-method of more than 8,000 bytes, and runs it several times slower.
+row.
 """
 
 from typing import NamedTuple
 
+from topicferry.functions import varint
 from topicferry.functions.sql import Sql, literal
 
 # The schema of the JSON and bare Avro publishers, for consumers that read with an Avro library.
@@ -25,7 +25,10 @@ class RecordLayout(NamedTuple):
     """All that a schema contributes to the bytes of a message.
 
     The frame, the union branches and the fields that are written as null are the same in every
-    message. What remains is two texts with constant bytes around them, or one if Name is null.
+    message. What remains is two texts with constant bytes around them, or one if Name is null::
+
+        lead, Name or Job, middle, the other one, trail
+        null_lead, Job, null_trail
     """
 
     name_first: bool
@@ -66,52 +69,15 @@ def avro_record(name: Sql, job: Sql, layout: Sql) -> Sql:
 def avro_record_size(name: Sql, job: Sql, layout: Sql) -> Sql:
     """The byte length of ``avro_record`` as a bigint, without building the record."""
     length = f"bigint(octet_length({name}))"
+    beyond_empty = f"{varint.encoded_size(length)} - 1 + {length}"
     with_empty_name = f"octet_length({avro_record(literal(''), job, layout)})"
     with_null_name = f"octet_length({avro_record('string(NULL)', job, layout)})"
-    return f"coalesce({with_empty_name} + {_last_group(length)} + {length}, {with_null_name})"
+    return f"coalesce({with_empty_name} + {beyond_empty}, {with_null_name})"
 
 
 def avro_string(text: Sql) -> Sql:
     """A text's byte length and then its bytes; null for null."""
-    return f"concat({avro_long(f'octet_length({text})')}, binary({text}))"
-
-
-def avro_long(number: Sql) -> Sql:
-    """The zig-zag varint of a length or an index.
-
-    The groups of the doubled number are spread over five bytes, lowest first. The unused bytes are
-    shifted out, and all others but the last get their continuation bit.
-    """
-    spread = " | ".join(
-        f"({_shift(f'bigint({number})', _spread_shift(group) + 1)} & {0x7F << _byte_shift(group)})"
-        for group in _GROUPS
-    )
-    unused_bits = f"{_byte_shift(0)} - shiftleft({_last_group(number)}, 3)"
-    return f"unhex(hex(shiftright({spread} | {_CONTINUATION_BITS}, {unused_bits}) ^ {0x80}))"
-
-
-def varint_window(value: Sql) -> Sql:
-    """The first five bytes as one number, for ``varint_size`` and ``varint_length``."""
-    return f"bigint(conv(hex(rpad({value}, {len(_GROUPS)})), 16, 10))"
-
-
-def varint_size(window: Sql) -> Sql:
-    """How many bytes the window's varint has; null if it does not end."""
-    ends = (
-        f"WHEN {window} & {0x80 << _byte_shift(group)} = 0 THEN {group + 1}" for group in _GROUPS
-    )
-    return f"CASE {' '.join(ends)} END"
-
-
-def varint_length(window: Sql, size: Sql) -> Sql:
-    """The length in the window's varint; null if it is negative or not in its shortest form."""
-    gathered = " | ".join(
-        f"({_shift(window, -_spread_shift(group))} & {0x7F << 7 * group})" for group in _GROUPS
-    )
-    is_positive = f"{window} & {1 << _byte_shift(0)} = 0"
-    is_shortest = f"{size} = 1 OR shiftright({window}, 40 - 8 * {size}) & 127 > 0"
-    length = f"shiftright(({gathered}) & ~shiftleft(-1L, 7 * {size}), 1)"
-    return f"if({is_positive} AND ({is_shortest}), {length}, NULL)"
+    return f"concat({varint.encode(f'octet_length({text})')}, binary({text}))"
 
 
 def frame(schema_id: Sql) -> Sql:
@@ -123,23 +89,3 @@ def frame_schema_id(value: Sql) -> Sql:
     """The schema id that a message's frame names; null without a frame."""
     has_frame = f"startswith({value}, X'00') AND octet_length({value}) >= 5"
     return f"if({has_frame}, bigint(conv(hex(substr({value}, 2, 4)), 16, 10)), NULL)"
-
-
-def _last_group(number: Sql) -> Sql:
-    """The highest group that a number's zig-zag varint needs, from 0."""
-    fits = (f"WHEN {number} < {128 ** (group + 1) // 2} THEN {group}" for group in _GROUPS)
-    return f"CASE {' '.join(fits)} END"
-
-
-def _byte_shift(group: int) -> int:
-    """Where a group's byte lies in a window."""
-    return 8 * (_GROUPS[-1] - group)
-
-
-def _spread_shift(group: int) -> int:
-    """How far a group moves from its place in the number to its byte in a window."""
-    return _byte_shift(group) - 7 * group
-
-
-def _shift(number: Sql, to_left: int) -> Sql:
-    return f"shiftleft({number}, {to_left})" if to_left > 0 else f"shiftright({number}, {-to_left})"

@@ -1,6 +1,7 @@
 """What an Avro schema text means for the framed publisher."""
 
-from topicferry.functions.avro import avro_long, frame
+from topicferry.functions import varint
+from topicferry.functions.avro import frame
 from topicferry.functions.sql import Sql
 
 USABLE = "usable"
@@ -46,7 +47,6 @@ def schema_verdict(fields: Sql) -> Sql:
 def framed_layout(fields: Sql, schema_id: Sql) -> Sql:
     """The ``RecordLayout`` struct of framed messages, for the fields of a usable schema."""
     name_at, job_at = _place(fields, "Name"), _place(fields, "Job")
-
     first_at, second_at = f"least({name_at}, {job_at})", f"greatest({name_at}, {job_at})"
     start, end = "(-1)", f"size({fields})"
 
@@ -82,7 +82,7 @@ def _is_one_json_value(text: Sql) -> Sql:
 
 def _tag(declaration: Sql, type_name: str) -> Sql:
     branch = f"(array_position({declaration}.types, '{type_name}') - 1)"
-    return f"if({branch} >= 0, if({declaration}.is_union, hex({avro_long(branch)}), ''), NULL)"
+    return f"if({branch} >= 0, if({declaration}.is_union, hex({varint.encode(branch)}), ''), NULL)"
 
 
 def _place(fields: Sql, name: str) -> Sql:

@@ -1,11 +1,12 @@
 """Questions to the schema catalog, a table of subject, version, schema_id and schema_text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry.formats import WriterSchema
 from topicferry.functions.avro import RecordLayout, frame_schema_id
 from topicferry.functions.avro_schema import USABLE, framed_layout, record_fields, schema_verdict
+from topicferry.functions.sql import literal
 from topicferry.operators.latest import latest_per_key
 
 
@@ -36,15 +37,24 @@ def layouts_by_id(catalog: DataFrame) -> DataFrame:
 
 def latest_writer_schema(catalog: DataFrame, subject: str) -> WriterSchema:
     """Fetch a subject's highest version for publishing. An older one never takes its place."""
-    newest = catalog.where(F.col("subject") == subject).orderBy(F.desc("version")).limit(1)
-    found = next(iter(with_layouts(newest).collect()), None)
-    if found is None:
+    newest = catalog.where(F.col("subject") == subject).orderBy(F.desc("version")).first()
+    if newest is None:
         raise SchemaRefused(f"Subject {subject!r} has no schema.")
-    if found.verdict != USABLE:
+    spark = catalog.sparkSession
+    return writer_schema(spark, subject, newest.version, newest.schema_id, newest.schema_text)
+
+
+def writer_schema(
+    spark: SparkSession, subject: str, version: int, schema_id: int, schema_text: str
+) -> WriterSchema:
+    """Prepare one version for publishing, or raise ``SchemaRefused`` with the reason."""
+    row = spark.sql(f"VALUES ({literal(schema_id)}, {literal(schema_text)})")
+    judged = with_layouts(row.toDF("schema_id", "schema_text")).first()
+    if judged.verdict != USABLE:
         raise SchemaRefused(
-            f"Version {found.version} of subject {subject!r} is unusable: {found.verdict}."
+            f"Version {version} of subject {subject!r} is unusable: {judged.verdict}."
         )
-    return WriterSchema(found.schema_id, RecordLayout(**found.layout.asDict()))
+    return WriterSchema(schema_id, RecordLayout(**judged.layout.asDict()))
 
 
 def check_versions(catalog: DataFrame) -> DataFrame:

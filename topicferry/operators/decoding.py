@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry.formats import AVRO, FRAMED, JSON, WriterSchema
-from topicferry.functions import avro
+from topicferry.functions import avro, varint
 from topicferry.functions.json_text import json_record, parse_json_record
 from topicferry.functions.sql import Sql, identifier
 from topicferry.operators.catalog import layouts_by_id
@@ -136,9 +136,9 @@ def _take_string(rows: DataFrame, value: Sql, into: str) -> DataFrame:
     end = "if(size + length <= length(unread), int(size + length), NULL)"
     return (
         rows.withColumn("unread", F.expr(value))
-        .withColumn("window", F.expr(avro.varint_window("unread")))
-        .withColumn("size", F.expr(avro.varint_size("window")))
-        .withColumn("length", F.expr(avro.varint_length("window", "size")))
+        .withColumn("window", F.expr(varint.window_of("unread")))
+        .withColumn("size", F.expr(varint.size_in("window")))
+        .withColumn("length", F.expr(varint.number_in("window", "size")))
         .withColumn("end", F.expr(end))
         .withColumn(into, F.expr("string(substr(unread, size + 1, end - size))"))
         .withColumn(f"after_{into}", F.expr("substr(unread, end + 1)"))

@@ -9,10 +9,9 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicferry.formats import WriterSchema
-from topicferry.operators.catalog import SchemaRefused, latest_writer_schema
+from topicferry.operators.catalog import SchemaRefused, latest_writer_schema, writer_schema
 from topicferry.sinks.tables import VersionedTable
 from topicferry.sources.tables import CATALOG_SCHEMA
 
@@ -55,10 +54,4 @@ class RegistryService:
             if error.code == HTTPStatus.NOT_FOUND:
                 raise SchemaRefused(f"Subject {subject!r} has no schema.") from error
             raise
-        catalog = spark.range(1, numPartitions=1).select(
-            F.lit(subject).alias("subject"),
-            F.lit(answer["version"]).alias("version"),
-            F.lit(answer["id"]).alias("schema_id"),
-            F.lit(answer["schema"]).alias("schema_text"),
-        )
-        return latest_writer_schema(catalog, subject)
+        return writer_schema(spark, subject, answer["version"], answer["id"], answer["schema"])

@@ -12,6 +12,15 @@ from topicferry.sources.tables import MESSAGE_SCHEMA
 
 STREAM_COLUMNS = ("topic", "partition_no", "msg_offset", "msg_time", "msg_value", "msg_key")
 
+_KAFKA_COLUMNS = {
+    "partition": "partition_no",
+    "offset": "msg_offset",
+    "timestamp": "msg_time",
+    "value": "msg_value",
+    "key": "msg_key",
+    "timestampType": "time_type",
+}
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _MIN_BATCH_BYTES = 16 * 2**30
 
@@ -49,16 +58,8 @@ class KafkaSource:
             "maxOffsetsPerTrigger": str(self.max_batch_messages),
             **self.options,
         }
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         records = spark.readStream.format(self.connector).options(**options).load()
-        return records.select(
-            "topic",
-            F.col("partition").alias("partition_no"),
-            F.col("offset").alias("msg_offset"),
-            F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch).alias("msg_time"),
-            F.col("value").alias("msg_value"),
-            F.col("key").alias("msg_key"),
-        )
+        return from_kafka_records(records).select(*STREAM_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,16 @@ class FolderSource:
         return reader.parquet(folders, recursiveFileLookup=True).select(*STREAM_COLUMNS)
 
 
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Give the rows of Spark's Kafka connector the columns of a message table, with times in UTC.
+
+    Applied to ``spark.read.format("kafka")``, this feeds the batch jobs and reports from a broker.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch)
+    return records.withColumn("timestamp", in_utc).withColumnsRenamed(_KAFKA_COLUMNS)
+
+
 def stream_files(
     spark: SparkSession, location: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
