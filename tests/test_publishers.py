@@ -130,6 +130,16 @@ def test_relay_prefixes_and_prints_its_own_topic_only(site):
     assert [row.msg_offset for row in stored.collect()] == list(range(len(ODD_VALUES)))
 
 
+def test_a_stream_reads_neither_keys_nor_headers_and_does_not_shuffle(site):
+    site.deliver([b"a"])
+    query = site.start(publishers.start_json_publisher)
+    await_all(query)
+
+    plan = query._jsq.explainInternal(False)
+    assert "EqualTo(topic,stream-in)" in plan
+    assert not any(word in plan for word in ("msg_key", "headers", "Exchange"))
+
+
 def test_relay_loses_nothing_when_it_fails_between_its_outputs(site):
     def relay(**arguments):
         site.run(publishers.start_prefix_relay, print_dir=site.print_dir, **arguments)

@@ -7,11 +7,14 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import model
-from tests.samples import ODD_VALUES, SOME_TIME, Message, add_file, messages, rows_of
+from tests.samples import ODD_VALUES, SOME_TIME, Message, add_file, messages, rows_of, version
+from topicferry.sources.schemas import CatalogTable
+from topicferry.sources.tables import CATALOG_SCHEMA
 from topicferry.sources.topics import TableSource
-from topicferry.streaming import consumers, ordered, views
+from topicferry.streaming import ordered, replays, splitter, views
 from topicferry.streaming.runner import await_all
 
 
@@ -84,17 +87,51 @@ def test_ordered_relay_fails_rather_than_append_out_of_order(spark, tmp_path):
 
 
 def test_replay_filter_stores_each_message_once(spark, tmp_path, any_join):
-    output_dir = feed(spark, consumers.start_replay_filter, tmp_path, PORTIONS)
+    output_dir = feed(spark, replays.start_replay_filter, tmp_path, PORTIONS)
 
     distinct = {(message.topic, message.msg_time, message.msg_value) for message in MESSAGES}
-    assert rows_of(consumers.read_unique_messages(spark, output_dir)) == Counter(distinct)
+    assert rows_of(replays.read_unique_messages(spark, output_dir)) == Counter(distinct)
+
+
+def test_replay_filter_tells_messages_of_equal_hash_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    on_a_new_day = messages([b"a"], msg_time=SOME_TIME + timedelta(days=3))
+    portions = [messages([b"a", None]), on_a_new_day, messages([b"a", b"b", b"", None])]
+
+    output_dir = feed(spark, replays.start_replay_filter, tmp_path, portions)
+
+    stored = replays.read_unique_messages(spark, output_dir)
+    assert rows_of(stored, "msg_value") == {(b"a",): 2, (b"b",): 1, (b"",): 1, (None,): 1}
 
 
 def test_replay_filter_ignores_the_files_of_a_killed_write(spark, tmp_path):
     leftover = tmp_path / "out/_temporary/0/task_1_0001_m_000000/msg_day=2025-03-09"
     add_file(leftover, [Message()])
-    output_dir = feed(spark, consumers.start_replay_filter, tmp_path, [[Message()]])
-    assert consumers.read_unique_messages(spark, output_dir).count() == 1
+    output_dir = feed(spark, replays.start_replay_filter, tmp_path, [[Message()]])
+    assert replays.read_unique_messages(spark, output_dir).count() == 1
+
+
+def test_splitter_continues_and_learns_of_schemas_registered_meanwhile(spark, tmp_path):
+    catalog = CatalogTable(f"{tmp_path}/catalog")
+    framed = model.framed_record("f", 300, {"Job": "string", "Name": "string"})
+    dump = messages([framed, model.avro_record(""), framed, None], topic="stream-out")
+    portions = [dump[:2], dump[2:]]
+
+    def start(spark, source, output_dir, **arguments):
+        return splitter.start_format_splitter(spark, source, catalog, output_dir, **arguments)
+
+    for registered, portion in zip([version(1, 7), version(2, 300)], portions, strict=True):
+        add_file(catalog.location, [registered], CATALOG_SCHEMA)
+        add_file(tmp_path / "inbox", portion)
+        run(spark, start, tmp_path)
+
+    records = splitter.read_split_records(spark, f"{tmp_path}/out")
+    assert sorted(records.select("msg_offset", "job_kind", "name", "msg_value").collect()) == [
+        (0, "other", None, framed),
+        (1, "avro", "", None),
+        (2, "framed", "f", None),
+        (3, "other", None, None),
+    ]
 
 
 @pytest.mark.parametrize("portions", [PORTIONS, PORTIONS[::-1]], ids=["forward", "backward"])

@@ -8,7 +8,7 @@ from topicferry.operators.decoding import OK, REWRITTEN, UNCHANGED
 from topicferry.paths import scratch_dir
 from topicferry.plans.common import catalog_table, catch_up, table_source, value_hex
 from topicferry.sources.tables import read_table, read_topic
-from topicferry.streaming import consumers
+from topicferry.streaming import replays, splitter
 
 
 def read_json_records(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
@@ -53,8 +53,8 @@ def split_mixed_topic(spark: SparkSession, data_dir: str, *, work_dir: str = "")
     """Format, Name and Job of every message in 'stream-out', which all publishers share."""
     work = work_dir or scratch_dir(spark, "split")
     source, catalog = table_source(data_dir, "published_messages"), catalog_table(data_dir)
-    catch_up(work, consumers.start_format_splitter, spark, source, catalog, f"{work}/records")
-    records = consumers.read_split_records(spark, f"{work}/records")
+    catch_up(work, splitter.start_format_splitter, spark, source, catalog, f"{work}/records")
+    records = splitter.read_split_records(spark, f"{work}/records")
     return records.select("partition_no", "msg_offset", "job_kind", "name", "job")
 
 
@@ -62,8 +62,8 @@ def drop_replayed_outputs(spark: SparkSession, data_dir: str, *, work_dir: str =
     """All published messages without the copies that at-least-once delivery left."""
     work = work_dir or scratch_dir(spark, "unique")
     source = table_source(data_dir, "published_messages")
-    catch_up(work, consumers.start_replay_filter, spark, source, f"{work}/messages")
-    unique = consumers.read_unique_messages(spark, f"{work}/messages")
+    catch_up(work, replays.start_replay_filter, spark, source, f"{work}/messages")
+    unique = replays.read_unique_messages(spark, f"{work}/messages")
     return unique.select("topic", "msg_time", value_hex())
 
 
