@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults, formats
+from topicferry.functions.text import decode_utf8
 from topicferry.operators import encoding
 from topicferry.sinks.console import print_texts
 from topicferry.sinks.tables import Batch, BatchLog
@@ -30,6 +31,7 @@ SET_ASIDE_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, msg_time timestamp_ntz, job_kind string"
 )
 
+_PASSED_ON = ("partition_no", "msg_offset", "msg_time")
 _DEFAULT_CATALOG = RegistryService(defaults.REGISTRY_URL)
 
 
@@ -213,12 +215,12 @@ def _start(
 ) -> StreamingQuery:
     """Show each batch of texts to ``tap``, then send it to every output topic in its format."""
 
-    def publish(texts: DataFrame, batch: Batch) -> None:
-        outputs = current_outputs()
+    def publish(packed: DataFrame, batch: Batch) -> None:
+        texts, outputs = _unpacked(packed, input_topic), current_outputs()
         refusing = [form.kind for form in outputs.values() if not form.accepts_null]
         sets_aside = set_aside_dir is not None and bool(refusing)
         is_shared = tap is not None or sets_aside or len(outputs) > 1
-        with cached(texts) if is_shared else nullcontext():
+        with cached(packed) if is_shared else nullcontext():
             if tap is not None:
                 tap(texts, batch)
             if sets_aside:
@@ -233,7 +235,7 @@ def _start(
         identity = (job_name, source.location, input_topic, sink.location, *routes)
         progress_dir = default_progress_dir(spark, "publisher", *identity)
     return start_stream(
-        encoding.with_text(source.subscribe(spark, input_topic)).drop("msg_key", "msg_value"),
+        _packed(source.subscribe(spark, input_topic)),
         publish,
         name=job_name,
         progress_dir=progress_dir,
@@ -241,6 +243,15 @@ def _start(
     )
 
 
+def _packed(messages: DataFrame) -> DataFrame:
+    """A topic's decoded messages without any string column, which is slow to cache."""
+    return messages.selectExpr(*_PASSED_ON, f"binary({decode_utf8('msg_value')}) AS text")
+
+
+def _unpacked(packed: DataFrame, topic: str) -> DataFrame:
+    return packed.select(F.lit(topic).alias("topic"), *_PASSED_ON, F.col("text").cast("string"))
+
+
 def _encoded(texts: DataFrame, form: formats.MessageFormat, skip_refused: bool) -> DataFrame:
     if skip_refused and not form.accepts_null:
         texts = texts.where(F.isnotnull("text"))
