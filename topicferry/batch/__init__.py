@@ -1,5 +1,6 @@
 """Jobs over stored messages.
 
-Each writes a ``VersionedTable`` and returns what it wrote, so a repeated run replaces its output as
-a whole. What a job sets aside is part of the same write, in a ``status`` folder of its own.
+Those with an output folder write a ``VersionedTable`` and return what they wrote, so a repeated run
+replaces the output as a whole. Messages that a job sets aside are part of the same write, in a
+``status`` folder of their own.
 """

@@ -1,7 +1,6 @@
 """The results of ``backfills`` as DuckDB SQL."""
 
 from topicferry.plans import common_sql as sql
-from topicferry.plans.schemas_sql import REGISTER_SCHEMAS
 
 _JOBS = """
 jobs AS (
@@ -53,13 +52,6 @@ SELECT topic, partition_no, msg_offset, schema_id,
 FROM texts LEFT JOIN schemas ON subject = topic || '-value' AND is_latest
 """
 
-RETRY_SET_ASIDE_FRAMES = f"""
-WITH mended AS ({REGISTER_SCHEMAS}),
-set_aside AS (SELECT * FROM ({BACKFILL_FRAMED_BY_TOPIC}) WHERE status <> 'published')
-SELECT * FROM (WITH schema_versions AS (FROM mended) FROM ({BACKFILL_FRAMED_BY_TOPIC}))
-SEMI JOIN set_aside USING (topic, partition_no, msg_offset)
-"""
-
 PUBLISH_DOCUMENTS_AVRO = f"""
 SELECT doc_id, {sql.avro_record("text")} AS value_hex FROM documents WHERE text IS NOT NULL
 """
