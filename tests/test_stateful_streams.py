@@ -93,6 +93,13 @@ def test_replay_filter_stores_each_message_once(spark, tmp_path, any_join):
     assert rows_of(replays.read_unique_messages(spark, output_dir)) == Counter(distinct)
 
 
+def test_replay_filter_passes_on_a_batch_without_any_copy(spark, tmp_path):
+    portions = [messages([b"a"]), messages([b"b"], 1)]
+    output_dir = feed(spark, replays.start_replay_filter, tmp_path, portions)
+    stored = replays.read_unique_messages(spark, output_dir)
+    assert rows_of(stored, "msg_value") == {(b"a",): 1, (b"b",): 1}
+
+
 def test_replay_filter_tells_messages_of_equal_hash_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
     on_a_new_day = messages([b"a"], msg_time=SOME_TIME + timedelta(days=3))

@@ -74,7 +74,8 @@ def _stored_lookalikes(messages: DataFrame, output_dir: str) -> DataFrame:
     """The stored messages that share their hash with one in the batch.
 
     A copy has the time of its original, so only the batch's own days are searched. Of those, the
-    hashes are read first, and then the values of just the files in which a hash was found.
+    hashes are read first, and then the values of just the files in which a hash was found. Only the
+    names of days and files are collected, and Spark's own listing holds those anyway.
     """
     spark, arrived = messages.sparkSession, _with_day_and_hash(messages)
     days = arrived.agg(F.collect_set(F.concat(F.lit("msg_day="), "msg_day"))).first()[0]
