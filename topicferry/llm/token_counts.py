@@ -26,7 +26,11 @@ from topicferry.llm.tasks import each_row, ship_package, whole_text, with_text_f
 _BYTE_LEVEL_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
+
+# Their vocabularies spell the unprintable bytes, in order, with the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 _LONGEST_KEPT = 48
 _SAMPLE_TASKS = 4
@@ -108,8 +112,6 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -133,7 +135,7 @@ class _Encoder:
     def length(self, pre_token: str) -> int:
         """The number of tokens in one pre-token."""
         if self._plain_byte_level:
-            return len(self._tokenizer.encode(pre_token, add_special_tokens=False))
+            pre_token = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
         return len(self._tokenizer.model.tokenize(pre_token))
 
     def _cut_byte_level(self, text: str) -> list[str]:
