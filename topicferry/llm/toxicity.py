@@ -21,10 +21,14 @@ from topicferry.llm.training import flat_lists, labelled_sample
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
-_LEAST_EXCESS = 0.3
-_EM_ROUNDS = 60
-_SPARSITY = 0.5
-_CLEAN_PRIOR = 0.5
+
+# A suspect term closes this share of the gap between the usual rate of toxic texts and certainty,
+# with at least this log-likelihood ratio.
+_LEAST_EXCESS, _LEAST_EVIDENCE = 0.3, 5.0
+
+# The prior, in texts: what a term forfeits of its blame, and the clean ones it is taken to be in.
+_SPARSITY, _CLEAN_PRIOR = 0.05, 0.3
+_EM_ROUNDS = 30
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,8 @@ def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) ->
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     rate = (toxic + share) / (F.col("texts") + 1)
     evidence = toxic * F.log(rate / share) + clean * F.log((1 - rate) / (1 - share))
-    suspects = counts.where((toxic > 1) & (rate >= share + _LEAST_EXCESS * (1 - share)))
+    stands_out = (rate >= share + _LEAST_EXCESS * (1 - share)) & (evidence >= _LEAST_EVIDENCE)
+    suspects = counts.where((toxic > 1) & stands_out)
     return [row.term for row in suspects.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
