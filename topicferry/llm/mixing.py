@@ -198,7 +198,9 @@ def _draw_shard_counts(
     The draw is multinomial, conditioned on every source meeting its quota over all shards: a source
     has a ticket for each block that it owes, and a permutation deals the tickets to the shards.
     """
-    owed = quotas.withColumn("tickets", F.expr(f"(quota + {block_length - 1}) div {block_length}"))
+    of_whole_epochs = f"quota div source_size * {_blocks_for('source_size', block_length)}"
+    of_last_epoch = _blocks_for("quota % source_size", block_length)
+    owed = quotas.withColumn("tickets", F.expr(f"{of_whole_epochs} + {of_last_epoch}"))
     last_in_row = f"least(first_in_row + {_TICKETS_PER_ROW}, tickets) - 1"
     tickets = (
         owed.selectExpr(
@@ -220,7 +222,7 @@ def _fill_slots(counts: DataFrame, block_length: int, seed: int) -> DataFrame:
 
     A source's short last block stays last in each epoch. So the tokens before any slot are known.
     """
-    blocks = f"((source_size + {block_length - 1}) div {block_length})"
+    blocks = _blocks_for("source_size", block_length)
     draws = (
         counts.selectExpr("*", "sum(count) over (partition by pool order by shard) as drawn")
         .repartition(_shuffle_partitions(counts), "shard")
@@ -254,6 +256,10 @@ def _cut_into_blocks(sizes: DataFrame, block_length: int, seed: int) -> DataFram
     )
 
 
+def _blocks_for(tokens: str, block_length: int) -> str:
+    return f"(({tokens} + {block_length - 1}) div {block_length})"
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     """Named before a step that multiplies rows, so that Spark does not merge its small inputs."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
