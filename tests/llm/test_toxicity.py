@@ -97,6 +97,15 @@ def test_disguised_insults_score_like_plain_ones_in_texts_of_any_length(spark, m
     assert max(scores[3:]) < 0.05
 
 
+def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
+    chance = random.Random(9)
+    texts = [f"{prose(chance)} idiot" for _ in range(20)] + ["zebra quartz idiot"] * 300
+    texts += [prose(chance) for _ in range(600)] + ["zebra crossing", "quartz clock"]
+    labels = table(spark, [(n, int(n < 320)) for n in range(len(texts))], LABELS)
+    chances = fit_toxicity(documents(spark, texts), labels).chances
+    assert {term[:4] for term, chance in chances.items() if chance > 0.02} == {"idio"}
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = odd_documents(spark)
     rows = assert_only_adds(score_toxicity(docs, model), "toxicity", "toxic_terms")

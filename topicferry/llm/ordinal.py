@@ -4,15 +4,12 @@ One weight vector gives each example a latent score. The chance that its grade l
 lowest is ``sigmoid(score - threshold[k])``, and the thresholds rise with k.
 """
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-_REMEMBERED_STEPS = 12
-_MAX_STEPS = 80
-_TOLERANCE = 1e-4
+from topicferry.llm.lbfgs import minimize
 
 
 class Examples(NamedTuple):
@@ -34,7 +31,7 @@ def fit_cumulative_logit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the ``n_ranks`` - 1 thresholds of the highest penalised likelihood."""
     start = np.zeros(n_features + n_ranks - 1)
-    best = _minimize(lambda point: penalised_loss(point, blocks, n_features, penalty), start)
+    best = minimize(lambda point: penalised_loss(point, blocks, n_features, penalty), start)
     return best[:n_features], _thresholds(best[n_features:])
 
 
@@ -67,38 +64,3 @@ def penalised_loss(
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([spacing[:1], np.exp(spacing[1:])]))
-
-
-def _minimize(objective: Callable, point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
-    loss, gradient = objective(point)
-    history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_MAX_STEPS):
-        step = -_curvature_scaled(gradient, history)
-        while True:
-            with np.errstate(all="ignore"):
-                new_loss, new_gradient = objective(point + step)
-            if new_loss <= loss + 1e-4 * gradient @ step and np.isfinite(new_gradient).all():
-                break
-            step /= 2
-        change, gain = new_gradient - gradient, loss - new_loss
-        if step @ change > 0:
-            history.append((step, change))
-        point, loss, gradient = point + step, new_loss, new_gradient
-        if gain <= _TOLERANCE * loss:
-            break
-    return point
-
-
-def _curvature_scaled(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1.0)
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
-    return direction

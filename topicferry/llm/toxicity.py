@@ -5,6 +5,7 @@ which are words and beginnings of words. Each term has its own chance of making
 few insults mark a text however long it is, and harmless words never outweigh them.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,19 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry.llm.deobfuscation import Restorer, learn_spelling, remembered, segments
+from topicferry.llm.lbfgs import minimize
 from topicferry.llm.tasks import count_in_tasks, with_text_fields
 from topicferry.llm.training import flat_lists, labelled_sample
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 
-# A suspect term closes this share of the gap between the usual rate of toxic texts and certainty,
-# with at least this log-likelihood ratio.
-_LEAST_EXCESS, _LEAST_EVIDENCE = 0.3, 5.0
+# A suspect term closes this share of the gap between the usual rate of toxic texts and certainty.
+# Its evidence is worth at least that of being in this many toxic texts and no other.
+_LEAST_EXCESS, _LEAST_TEXTS = 0.3, 2.3
 
-# The prior, in texts: what a term forfeits of its blame, and the clean ones it is taken to be in.
-_SPARSITY, _CLEAN_PRIOR = 0.05, 0.3
-_EM_ROUNDS = 30
+_RIDGE = 0.2
+_FAINTEST = 1e-3
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,9 @@ def fit_toxicity(
 
     numbered = with_text_fields(examples, "terms array<int>", number_terms, "text")
     table = numbered.select("id", "label", "terms").toArrow().sort_by("id")
-    chances, leak = _fit_noisy_or(table["label"].to_numpy(), *flat_lists(table["terms"]))
-    kept = {term: chance for term, chance in zip(suspects, chances.tolist()) if chance > 0}
+    sizes, terms = flat_lists(table["terms"])
+    chances, leak = _fit_noisy_or(table["label"].to_numpy(), sizes, terms, len(suspects))
+    kept = {term: chance for term, chance in zip(suspects, chances.tolist()) if chance > _FAINTEST}
     return ToxicityModel(spelling, kept, leak)
 
 
@@ -112,26 +114,32 @@ def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) ->
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     rate = (toxic + share) / (F.col("texts") + 1)
     evidence = toxic * F.log(rate / share) + clean * F.log((1 - rate) / (1 - share))
-    stands_out = (rate >= share + _LEAST_EXCESS * (1 - share)) & (evidence >= _LEAST_EVIDENCE)
-    suspects = counts.where((toxic > 1) & stands_out)
+    stands_out = rate >= share + _LEAST_EXCESS * (1 - share)
+    suspects = counts.where(stands_out & (evidence >= -math.log(share) * _LEAST_TEXTS))
     return [row.term for row in suspects.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
-def _fit_noisy_or(labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray) -> tuple:
-    """Expectation-maximisation: share the blame for each toxic text among its terms, and repeat.
+def _fit_noisy_or(labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, n_terms: int) -> tuple:
+    """The terms' chances and the leak of the highest likelihood.
 
-    Every term forfeits a little of its blame, so those that explain nothing end at exactly 0.
+    A chance is ``1 - exp(-rate)``, so the rates of a text's terms add up. Each rate is the square of
+    a free parameter. Every clean text costs its terms their whole rate, which takes to 0 any word
+    that only accompanies insults, however many copies of a toxic text there are. A ridge shares the
+    rest among insults that come together.
     """
     text_of = np.repeat(np.arange(len(labels)), sizes)
-    texts_with = np.bincount(terms) + _CLEAN_PRIOR
-    chances, leak = np.bincount(terms, labels[text_of]) / (2 * texts_with), 0.01
-    for _ in range(_EM_ROUNDS):
-        harmless = np.exp(np.bincount(text_of, np.log1p(-chances)[terms], len(labels)))
-        blame = labels / (1 - (1 - leak) * harmless)
-        blamed = chances * np.bincount(terms, blame[text_of])
-        chances = np.maximum(blamed - _SPARSITY, 0) / texts_with
-        leak = (leak * blame.sum() + 0.1) / (len(labels) + 10)
-    return chances, float(leak)
+
+    def objective(roots: np.ndarray) -> tuple[float, np.ndarray]:
+        rates = roots**2
+        totals = np.bincount(text_of, rates[terms], len(labels)) + rates[-1] + _FAINTEST
+        toxic = -np.expm1(-totals)
+        loss = np.where(labels, -np.log(toxic), totals).sum() + _RIDGE * rates @ rates
+        by_total = 1 - labels / toxic
+        by_rate = np.append(np.bincount(terms, by_total[text_of], n_terms), by_total.sum())
+        return loss, 2 * roots * (by_rate + 2 * _RIDGE * rates)
+
+    rates = minimize(objective, np.full(n_terms + 1, 0.3)) ** 2
+    return -np.expm1(-rates[:-1]), float(-np.expm1(-rates[-1] - _FAINTEST))
 
 
 def _terms(restored: str) -> set[str]:
