@@ -5,12 +5,13 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents, odd_rows, sql_rows
 from tests.samples import rows_of, table
 from topicferry.llm import runs, runs_sql
 from topicferry.llm.frames import word_count
-from topicferry.llm.packing import optimal_boundaries, pack_batches, summarize_batches
+from topicferry.llm.packing import fill_batches, optimal_boundaries, pack_batches, summarize_batches
 
 
 def padded_tokens(histogram, boundaries):
@@ -72,6 +73,20 @@ def test_odd_rows_and_an_empty_table(spark):
     assert pack_batches(documents(spark, []), word_count()).collect() == []
 
 
+def test_filled_batches_hold_the_padded_tokens_of_rows_that_share_an_id(spark):
+    rows = [(1, [1, 2, 3, 4, 5]), (1, [6, 7]), (1, [8, 9]), (1, [8, 9]), (None, [3]), (2, None)]
+    docs = table(spark, rows, "doc_id bigint, input array<int>")
+
+    batches = fill_batches(docs, "input", 0, max_length=4, buckets=2, token_budget=4).collect()
+
+    assert [len(batch.ids) for batch in sorted(batches)] == [2, 2, 1, 1]
+    assert Counter((n, *row) for batch in batches for n, row in zip(*batch[1:])) == Counter(
+        [(1, 1, 2, 3, 4), (1, 5, 0), (1, 6, 7), (1, 8, 9), (1, 8, 9), (None, 3, 0)]
+    )
+    planned = rows_of(pack_batches(docs, F.array_size("input")), "doc_id", "copy", "piece")
+    assert set(planned.values()) == {1}
+
+
 def test_a_budget_below_the_longest_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="budget"):
         pack_batches(documents(spark, ["a"]), word_count(), token_budget=100)

@@ -12,14 +12,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import stored, with_running_total
+from topicferry.llm.frames import document_key, stored, with_running_total
+
+MAX_LENGTH = 2048
 
 
 def pack_batches(
     docs: DataFrame,
     length: Column | str,
     *,
-    max_length: int = 2048,
+    max_length: int = MAX_LENGTH,
     buckets: int = 16,
     token_budget: int = 65_536,
     seed: int = 0,
@@ -29,13 +31,14 @@ def pack_batches(
 
     The result has one row per sequence: the id, ``copy``, ``piece``, ``start`` (its first token in
     the document), ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, all from
-    0. A batch's sequences times their padded length never exceed ``token_budget``, and only the
-    last batch of a bucket has free slots. Sequences are shuffled by ``seed``, alike in every run.
+    0, and the whole document's ``doc_tokens``. A batch's sequences times their padded length never
+    exceed ``token_budget``, and only the last batch of a bucket has free slots. Sequences are
+    shuffled by ``seed``, alike in every run.
 
     A document longer than ``max_length`` is cut into pieces, never truncated; that also bounds the
     histogram. One with a null, zero or negative length gets a row of 0 tokens without a bucket or
-    batch. Repeated rows are all packed and told apart by ``copy``; a null id is an id like any
-    other. Other columns are ignored, and an empty table gives an empty one.
+    batch. Rows that share an id are all packed and told apart by ``copy``; a null id is an id like
+    any other. Other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("Packing needs a bucket, and a budget that holds the longest sequence.")
@@ -57,7 +60,7 @@ def pack_batches(
 
     n_tokens = F.col("n_tokens")
     bucket = F.size(F.filter(F.lit([0, *boundaries]), lambda boundary: boundary < n_tokens)) - 1
-    key = ["id", "length", "copy", "piece"]
+    key = ["id", "copy", "piece"]
     placed = with_running_total(pieces.withColumn("bucket", bucket), "bucket", key, F.lit(1), seed)
     return placed.withColumn("capacity", of_bucket(capacities)).select(
         F.col("id").alias(id_col),
@@ -66,7 +69,35 @@ def pack_batches(
         F.coalesce(of_bucket(boundaries), F.lit(0)).alias("padded_length"),
         (of_bucket(first_batches) + F.expr("before div capacity")).alias("batch_id"),
         F.expr("before % capacity").alias("slot"),
+        F.col("length").alias("doc_tokens"),
+    )
+
+
+def fill_batches(
+    docs: DataFrame, tokens: Column | str, padding, *, id_col: str = "doc_id", **limits
+) -> DataFrame:
+    """The batches themselves: ``batch_id``, the ``ids`` by slot, and their padded ``sequences``.
+
+    ``tokens`` is a document's array of tokens, and ``limits`` are those of ``pack_batches``.
+    Documents without tokens are in no batch.
+    """
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    rows = docs.select(F.col(id_col).alias("id"), tokens.alias("tokens"))
+    rows = stored(rows.select(document_key("id", "tokens").alias("key"), "tokens"), "tokens")
+    plan = pack_batches(rows, F.array_size("tokens"), id_col="key", **limits)
+
+    step = limits.get("max_length", MAX_LENGTH)
+    pieces = (
+        rows.where(F.array_size("tokens") > 0)
+        .dropDuplicates(["key"])
+        .selectExpr("*", f"explode(sequence(0, size(tokens) - 1, {step})) as start")
+        .selectExpr("key", "start", f"slice(tokens, start + 1, {step}) as tokens")
     )
+    missing = (F.col("padded_length") - F.col("n_tokens")).cast("int")
+    padded = F.concat("tokens", F.array_repeat(F.lit(padding), missing)).alias("padded")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "key.id", padded)))
+    batches = plan.join(pieces.hint("merge"), ["key", "start"]).groupBy("batch_id")
+    return batches.agg(slots["id"].alias("ids"), slots["padded"].alias("sequences"))
 
 
 def summarize_batches(packed: DataFrame) -> DataFrame:
@@ -118,7 +149,8 @@ def _cut_into_pieces(docs: DataFrame, id_col: str, length: Column, max_length: i
     return (
         rows.groupBy("id", "length")
         .agg(F.count("*").alias("copies"))
-        .selectExpr("id", "length", "explode(sequence(0, copies - 1)) as copy")
+        .selectExpr("*", "sum(copies) over (partition by id order by length desc) as so_far")
+        .selectExpr("id", "length", "explode(sequence(so_far - copies, so_far - 1)) as copy")
         .selectExpr("*", f"explode(sequence(0, {last_piece})) as piece")
         .selectExpr("*", f"piece * {max_length} as start")
         .selectExpr("*", f"least(length - start, {max_length}) as n_tokens")
