@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
@@ -18,7 +19,7 @@ from tests.llm.corpus import (
 )
 from tests.samples import rows_of, table
 from topicferry.llm import runs
-from topicferry.llm.components import connected_components
+from topicferry.llm.components import _merge_into_stars, connected_components
 from topicferry.llm.hamming import VantageTree, close_pairs
 from topicferry.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 
@@ -105,6 +106,12 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark, many_tasks)
     assert rows_of(found) == Counter(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_links_of_one_node_meet_across_the_border_of_two_portions():
+    batches = [pa.record_batch([[9], [root]], ["node", "root"]) for root in (1, 2)]
+    stars = pa.Table.from_batches(_merge_into_stars(iter(batches), portion=1))
+    assert {"node": 2, "root": 1} in stars.to_pylist()
+
+
 def test_one_of_each_group_of_copies_and_near_copies_stays(spark, any_join):
     chance = random.Random(2)
     original, others = prose(chance, 600), [prose(chance) for _ in range(20)]

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from topicferry.llm.frames import stored
 from topicferry.llm.tasks import in_portions, ship_package
 
-_LINKS_AT_ONCE = 2**19
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with ``root``, the smallest node of its component. Roots have no row.
@@ -44,10 +42,15 @@ def _are_final(stars: DataFrame) -> bool:
     return disputed.where("disputed").count() == 0
 
 
-def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_into_stars(
+    batches: Iterator[pa.RecordBatch], portion: int = 2**19
+) -> Iterator[pa.RecordBatch]:
     arrays = (np.column_stack([batch[0].to_numpy(), batch[1].to_numpy()]) for batch in batches)
-    for links in in_portions(arrays, _LINKS_AT_ONCE):
-        nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    last_link = np.empty(0, np.int64)
+    for links in in_portions(arrays, portion):
+        # Portions overlap by a link, or two links of one node might stay apart in every round.
+        nodes, ends = np.unique(np.append(last_link, links), return_inverse=True)
+        last_link = links[-1]
         roots = nodes[_smallest_reachable(len(nodes), ends.reshape(-1, 2))]
         yield pa.record_batch([nodes[nodes != roots], roots[nodes != roots]], ["node", "root"])
 
