@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -89,3 +90,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert paths.shared_dir(session("local[8]"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         paths.shared_dir(session("yarn"))
+
+
+def test_checkpoints_lie_in_a_shared_folder_that_ends_with_the_application(spark):
+    kept = paths.checkpointed(spark.range(0, 3, 1, 1))
+    (file,) = kept.inputFiles()
+    file_system, folder = paths.hadoop_path(spark, urlparse(file).path.partition("/rows/")[0])
+    assert kept.count() == 3 and urlparse(paths.shared_dir(spark)).path in file
+    assert file_system.cancelDeleteOnExit(folder) and file_system.deleteOnExit(folder)

@@ -1,13 +1,17 @@
 """Paths on whatever file system the Spark session reaches."""
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"[^\w.\-\x80-\U0010FFFF]")
+_NOT_IN_A_PATH = "\0"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,12 +36,27 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new shared folder that lasts for one step."""
+    folder = scratch_dir(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them where the loss of an executor cannot change them."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute the rows once and keep them where the loss of an executor cannot change them.
+
+    Unlike Spark's own checkpoints, this Parquet table is removed when the application ends, is read
+    column by column, and tells the optimizer its true size.
+    """
+    folder = f"{scratch_dir(rows.sparkSession, 'checkpoint')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def topic_dir(root: str, topic: str) -> str:
@@ -55,8 +74,37 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to that folder."""
     file_system, path = hadoop_path(spark, f"{glob_literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
-    return ["/".join(match.split("/")[-depth:]) for match in matches]
+    # Joined in the JVM, the names take one call however many they are.
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    if not found:
+        return []
+    joined = spark._jvm.scala.Predef.genericWrapArray(found).mkString(_NOT_IN_A_PATH)
+    return ["/".join(match.split("/")[-depth:]) for match in joined.split(_NOT_IN_A_PATH)]
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below a path."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def create_json(spark: SparkSession, location: str, value) -> None:
+    """Let a small JSON file appear all at once, unless it is there already."""
+    file_system, path = hadoop_path(spark, location)
+    if file_system.exists(path):
+        return
+    _, draft = hadoop_path(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(json.dumps(value).encode())
+    if not file_system.rename(draft, path) and not file_system.exists(path):
+        raise OSError(f"Could not create {location}.")
+
+
+def read_json(spark: SparkSession, location: str):
+    """The content of a small JSON file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
