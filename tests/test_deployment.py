@@ -125,3 +125,10 @@ def test_cascade_leaves_avro_jobs_out_of_its_cycles(spark, tmp_path):
     jobs = configs(spark, [forth, back])
     carried = deployment.run_cascade(table(spark, messages([b"a"])), jobs, str(tmp_path))
     assert rows_of(carried, "route", "msg_value") == Counter([("1", model.json_record("a"))])
+
+
+def test_a_cascade_with_absurdly_many_routes_is_refused_before_it_writes(spark, tmp_path):
+    doubling = [(n, "modify", f"t{n // 2}", f"t{n // 2 + 1}", "") for n in range(60)]
+    with pytest.raises(ValueError, match="routes"):
+        deployment.run_cascade(table(spark, []), configs(spark, doubling), str(tmp_path))
+    assert list(tmp_path.iterdir()) == []

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from topicferry import defaults, formats
 from topicferry.operators import routing
 from topicferry.operators.catalog import SchemaRefused, latest_writer_schema
-from topicferry.paths import checkpointed
 from topicferry.sinks.tables import VersionedTable, replace_table
 
 _log = logging.getLogger(__name__)
@@ -50,10 +49,11 @@ def run_cascade(messages: DataFrame, configs: DataFrame, output_dir: str) -> Dat
     the ids of the jobs it has passed.
     """
     text_jobs = configs.where(F.col("job_kind").isin(formats.MODIFY, formats.JSON))
-    jobs = routing.with_on_cycle(routing.with_default_arguments(text_jobs))
-    reason = F.when(F.col("on_cycle"), "The job's output leads back to its input.")
-    accepted = _report_refused(checkpointed(jobs.withColumn("reason", reason)), output_dir)
-    carried = routing.carry_along_routes(messages, routing.find_routes(accepted))
+    jobs = routing.with_default_arguments(text_jobs)
+    looping, routes = routing.plan_cascade(jobs)
+    reason = F.when(F.col("job_id").isin(looping), "The job's output leads back to its input.")
+    _report_refused(jobs.withColumn("reason", reason), output_dir)
+    carried = routing.carry_along_routes(messages, routes)
     return replace_table(carried, f"{output_dir}/messages", ["out_topic"])
 
 

@@ -16,10 +16,6 @@ RECORD_SCHEMA = """{
   "fields": [{"name": "Name", "type": "string"}, {"name": "Job", "type": "string"}]
 }"""
 
-# Five groups of seven bits hold the length of any value that Spark can represent.
-_GROUPS = range(5)
-_CONTINUATION_BITS = 0x80_80_80_80_80
-
 
 class RecordLayout(NamedTuple):
     """All that a schema contributes to the bytes of a message.

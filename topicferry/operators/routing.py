@@ -4,7 +4,11 @@ Jobs reach the messages as rows of a join, so the messages are read once however
 are.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicferry import defaults, formats
@@ -12,19 +16,21 @@ from topicferry.functions.json_text import json_ending, json_record_with_ending
 from topicferry.functions.text import add_prefix
 from topicferry.operators.encoding import POSITION, with_status, with_text
 from topicferry.operators.lookup import lookup_join
-from topicferry.paths import checkpointed
 
 _JSON_ENDING = f"if(job_kind = '{formats.JSON}', {json_ending('job_name')}, NULL) AS ending"
 
-_ROUTES_SQL = """
-WITH RECURSIVE routes(topic, out_topic, steps) MAX RECURSION LEVEL {levels} AS (
-    SELECT input_topic, output_topic, array(step) FROM {{jobs}}
-    UNION ALL
-    SELECT routes.topic, jobs.output_topic, concat(routes.steps, array(jobs.step))
-    FROM routes JOIN {{jobs}} AS jobs ON jobs.input_topic = routes.out_topic
+# A cascade is planned in memory. Each route copies a whole topic, so no real one comes near this.
+MAX_ROUTES = 50_000
+
+_ROUTE = pa.schema(
+    {
+        "topic": pa.string(),
+        "out_topic": pa.string(),
+        "route": pa.string(),
+        "hops": pa.int32(),
+        "endings": pa.list_(pa.string()),
+    }
 )
-SELECT * FROM routes LIMIT ALL
-"""
 
 
 def with_default_arguments(configs: DataFrame) -> DataFrame:
@@ -69,33 +75,34 @@ def route_to_jobs(
     )
 
 
-def with_on_cycle(jobs: DataFrame) -> DataFrame:
-    """Add ``on_cycle``: whether a job's output finds its way back to the job's own input.
-
-    Each pass doubles the length of the known ways between topics, until no new way turns up. The
-    work depends on the jobs alone, not on their messages.
-    """
-    ways = checkpointed(jobs.select("input_topic", "output_topic").toDF("start", "end").distinct())
-    known, found = 0, ways.count()
-    while found > known:
-        longer = ways.toDF("start", "via").join(ways.toDF("via", "end"), "via").drop("via")
-        ways = checkpointed(ways.unionByName(longer).distinct())
-        known, found = found, ways.count()
-    ways_back = ways.toDF("output_topic", "input_topic").withColumn("on_cycle", F.lit(True))
-    return jobs.join(ways_back, ["input_topic", "output_topic"], "left").fillna({"on_cycle": False})
-
-
-def find_routes(jobs: DataFrame) -> DataFrame:
-    """Every chain of one or more jobs: its first ``topic``, its ``out_topic`` and its ``steps``.
+def plan_cascade(jobs: DataFrame) -> tuple[list[int], DataFrame]:
+    """The ids of the jobs whose output leads back to their input, and the routes of the others.
 
-    A step has the ``job_id`` and, for a JSON job, the ``ending`` of that job's records. No job may
-    be on a cycle.
+    A route is a chain of one or more jobs from a ``topic`` to an ``out_topic``. It has their ids in
+    ``route``, their number in ``hops``, and in ``endings`` how each JSON job ends its records.
     """
-    step = f"struct(job_id, {_JSON_ENDING}) AS step"
-    links = checkpointed(jobs.selectExpr("input_topic", "output_topic", step))
-    # Without cycles a route passes no job twice, so this many levels always suffice.
-    statement = _ROUTES_SQL.format(levels=links.count() + 1)
-    return checkpointed(jobs.sparkSession.sql(statement, jobs=links))
+    steps = jobs.selectExpr("job_id", "input_topic", "output_topic", _JSON_ENDING)
+    steps = _bounded(steps.take(MAX_ROUTES + 1))
+    readers = defaultdict(list)
+    for job in steps:
+        readers[job.input_topic].append(job)
+    looping = {job.job_id for job in steps if _leads_to(job.output_topic, job.input_topic, readers)}
+
+    chains = [(job,) for job in steps if job.job_id not in looping]
+    for chain in chains:
+        onward = (job for job in readers[chain[-1].output_topic] if job.job_id not in looping)
+        _bounded(chains).extend((*chain, job) for job in onward)
+    routes = [
+        {
+            "topic": chain[0].input_topic,
+            "out_topic": chain[-1].output_topic,
+            "route": ">".join(str(job.job_id) for job in chain),
+            "hops": len(chain),
+            "endings": [job.ending for job in chain],
+        }
+        for chain in chains
+    ]
+    return sorted(looping), jobs.sparkSession.createDataFrame(pa.Table.from_pylist(routes, _ROUTE))
 
 
 def carry_along_routes(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -103,16 +110,23 @@ def carry_along_routes(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
     A message passes all steps of a route within one task; no intermediate topic is read back.
     """
-    labelled = routes.select(
-        "topic",
-        "out_topic",
-        F.array_join(F.col("steps.job_id").cast("array<string>"), ">").alias("route"),
-        F.size("steps").alias("hops"),
-        F.col("steps.ending").alias("endings"),
-    )
     wrapped = json_record_with_ending("carried", "ending")
     step = f"(carried, ending) -> if(ending IS NULL, {add_prefix('carried')}, {wrapped})"
     value = F.expr(f"binary(aggregate(endings, text, {step}))")
-    return with_text(lookup_join(messages, labelled, ["topic"])).select(
+    return with_text(lookup_join(messages, routes, ["topic"])).select(
         *POSITION, "msg_time", "route", "hops", "out_topic", value.alias("msg_value")
     )
+
+
+def _leads_to(start: str, goal: str, readers: Mapping[str, list[Row]]) -> bool:
+    reached, newest = set(), {start}
+    while newest and goal not in newest:
+        reached |= newest
+        newest = {job.output_topic for topic in newest for job in readers[topic]} - reached
+    return bool(newest)
+
+
+def _bounded(routes: list) -> list:
+    if len(routes) > MAX_ROUTES:
+        raise ValueError(f"The jobs form more than {MAX_ROUTES} routes.")
+    return routes
