@@ -3,12 +3,18 @@
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 from tests import model
 from tests.samples import add_file, by_offset, messages
+from topicferry import cli
 from topicferry.plans import cli as plans_cli
 from topicferry.sinks.tables import VersionedTable
-from topicferry.sinks.topics import FolderSink
+from topicferry.sinks.topics import FolderSink, KafkaSink
+from topicferry.sources.topics import FolderSource, KafkaSource, TableSource
+from topicferry.streaming import publishers
 
 
 def test_relay_runs_as_a_program_and_prints_every_text_in_full(spark, tmp_path):
@@ -17,7 +23,7 @@ def test_relay_runs_as_a_program_and_prints_every_text_in_full(spark, tmp_path):
     add_file(tmp_path / "inbox", messages([*values, None], topic="transactions"))
     command = [sys.executable, "-m", "topicferry", "modify", "--until-caught-up"]
     command += [f"--input-table={tmp_path}/inbox", f"--output-dir={tmp_path}/topics"]
-    command += [f"--progress-dir={tmp_path}/progress"]
+    command += [f"--progress-dir={tmp_path}/progress", "--print-to-console"]
 
     done = subprocess.run(
         command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
@@ -42,3 +48,22 @@ def test_runs_continue_or_replace_what_their_work_folder_holds(spark, tmp_path):
     assert by_offset(streamed, "batch", "msg_value") == list(enumerate(records))
     assert by_offset(backfilled, "msg_value") == records
     assert report.collect() == [("stream-in", 0, 0, 2, 2, 0)]
+
+
+@pytest.mark.parametrize(
+    ("options", "source"),
+    [
+        (
+            ["--max-batch-messages=7", "--source-option=kafka.security.protocol=SSL"],
+            KafkaSource("broker:9092", 7, {"kafka.security.protocol": "SSL"}),
+        ),
+        (["--input-table=table", "--max-batch-bytes=9"], TableSource("table", 9)),
+        (["--input-dir=topics", "--max-batches=2"], FolderSource("topics", 2)),
+    ],
+)
+def test_connector_options_and_batch_sizes_reach_the_job(monkeypatch, options, source):
+    monkeypatch.setattr(publishers, "_start", start := Mock())
+    cli.launch(None, ["json", "--sink-option", "kafka.client.id=a=b", *options])
+    _, _, given_source, _, given_sink, _ = start.call_args.args
+    assert given_source == source
+    assert given_sink == KafkaSink("broker:9092", {"kafka.client.id": "a=b"})

@@ -28,7 +28,7 @@ from topicferry.sources.tables import CATALOG_SCHEMA
 from topicferry.sources.topics import FolderSource, TableSource, stream_files
 from topicferry.streaming import publishers
 from topicferry.streaming.columns import start_column_publisher
-from topicferry.streaming.runner import await_all
+from topicferry.streaming.runner import await_all, own_session
 
 
 class Site:
@@ -177,6 +177,28 @@ def test_default_progress_belongs_to_one_job_and_outlives_it(site, monkeypatch):
     assert sorted(site.values()) == [model.json_record("a", "one"), model.json_record("a", "two")]
 
 
+def test_a_renamed_relay_continues_and_logs_beside_its_progress(site, monkeypatch):
+    monkeypatch.setattr(paths, "shared_dir", lambda _: f"{site.folder}/shared")
+    site.deliver(ODD_VALUES, topic="transactions")
+    for job_name in ("one", "two"):
+        site.run(publishers.start_prefix_relay, job_name=job_name, progress_dir=None)
+
+    (site.print_dir,) = map(str, site.folder.glob("shared/topicferry-progress/*/printed"))
+    assert site.values("fraud") == list(map(model.prefixed, ODD_TEXTS))
+    assert site.printed() == ODD_TEXTS
+
+
+def test_framed_jobs_with_different_subjects_keep_their_progress_apart(site, monkeypatch):
+    monkeypatch.setattr(paths, "shared_dir", lambda _: f"{site.folder}/shared")
+    site.register(version(1, 7, subject="one"), version(1, 300, subject="two"))
+    site.deliver([b"a"])
+    for subject in ("one", "two", "one"):
+        arguments = {"catalog": site.catalog, "subject": subject, "progress_dir": None}
+        site.run(publishers.start_framed_publisher, **arguments)
+    expected = [model.framed_record("a", schema_id, SCHEMAS[schema_id]) for schema_id in (7, 300)]
+    assert sorted(site.values()) == expected
+
+
 def test_a_backlog_is_cut_into_batches(site):
     for offset in range(0, len(ODD_VALUES), 7):
         site.deliver(ODD_VALUES[offset : offset + 7], offset)
@@ -187,14 +209,15 @@ def test_a_backlog_is_cut_into_batches(site):
     assert len(rows_of(site.topics.read(site.spark, "stream-out"), "batch")) == 3
 
 
-def test_a_running_job_takes_its_pace_from_the_session(site):
-    site.deliver([])
-    site.spark.conf.set(settings.BATCH_INTERVAL, "5 minutes")
-    try:
-        query = site.start(publishers.start_json_publisher, until_caught_up=False)
-    finally:
+@pytest.mark.parametrize(("setting", "milliseconds"), [("5 minutes", 300_000), (None, 60_000)])
+def test_a_running_job_takes_its_pace_from_the_session(spark, tmp_path, setting, milliseconds):
+    site = Site(own_session(spark, {settings.BATCH_INTERVAL: setting or ""}), tmp_path)
+    if setting is None:
         site.spark.conf.unset(settings.BATCH_INTERVAL)
-    assert query._jsq.streamingQuery().trigger().intervalMs() == 300_000
+    site.deliver([])
+    query = site.start(publishers.start_json_publisher, until_caught_up=False)
+    query.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == milliseconds
 
 
 def test_a_file_is_read_however_old_it_is(site):

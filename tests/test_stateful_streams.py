@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import model
-from tests.samples import ODD_VALUES, SOME_TIME, Message, add_file, messages, rows_of, version
+from tests.samples import (
+    ODD_VALUES,
+    SOME_TIME,
+    Message,
+    add_file,
+    messages,
+    rows_of,
+    table,
+    version,
+)
+from topicferry.sinks.keyed import KeyedTable
+from topicferry.sinks.tables import BatchLog
 from topicferry.sources.schemas import CatalogTable
 from topicferry.sources.tables import CATALOG_SCHEMA
-from topicferry.sources.topics import TableSource
-from topicferry.streaming import ordered, replays, splitter, views
+from topicferry.sources.topics import DeliverySource, FolderSource, TableSource
+from topicferry.streaming import archive, ordered, replays, splitter, views
 from topicferry.streaming.runner import await_all
 
 
@@ -43,32 +55,32 @@ def relayed_value(message):
     return model.prefixed(model.decode(message.msg_value))
 
 
-def run(spark, start, folder, progress="progress"):
+def run(spark, start, folder, progress="progress", source=TableSource, **arguments):
     job = start(
         spark,
-        TableSource(f"{folder}/inbox"),
+        source(f"{folder}/inbox"),
         f"{folder}/out",
         progress_dir=f"{folder}/{progress}",
         until_caught_up=True,
+        **arguments,
     )
     await_all(job)
+    return job
 
 
-def feed(spark, start, folder, portions):
+def feed(spark, start, folder, portions, **arguments):
     """Run the job on each portion; then repeat the last batch, as after a crash at its very end."""
     for portion in portions:
         add_file(folder / "inbox", portion)
-        run(spark, start, folder)
+        run(spark, start, folder, **arguments)
     for record in (folder / "progress/commits").glob(f"*{len(portions) - 1}*"):
         record.unlink()
-    run(spark, start, folder)
+    run(spark, start, folder, **arguments)
     return f"{folder}/out"
 
 
-def test_ordered_logs_continue_without_gaps(spark, tmp_path, many_tasks):
-    log_dir = feed(spark, ordered.start_ordered_relay, tmp_path, [p[::-1] for p in PORTIONS])
-
-    log = ordered.read_ordered_log(spark, log_dir)
+def assert_logs_are_exact(spark, tmp_path):
+    log = ordered.read_ordered_log(spark, f"{tmp_path}/out")
     assert rows_of(log, "partition_no", "out_position", "msg_offset", "msg_value") == Counter(
         (partition, position, message.msg_offset, relayed_value(message))
         for partition in range(3)
@@ -79,14 +91,53 @@ def test_ordered_logs_continue_without_gaps(spark, tmp_path, many_tasks):
         assert positions == sorted(positions)
 
 
+def test_ordered_logs_continue_without_gaps(spark, tmp_path, many_tasks):
+    backwards = [portion[::-1] for portion in PORTIONS]
+    feed(spark, ordered.start_ordered_relay, tmp_path, backwards, source=DeliverySource)
+    assert_logs_are_exact(spark, tmp_path)
+
+
+def test_unordered_files_are_relayed_in_small_batches_across_a_crash(spark, tmp_path, monkeypatch):
+    for file in range(4):
+        add_file(tmp_path / "inbox", MESSAGES[file::4][::-1])
+    append = BatchLog.append
+
+    def failing_at_the_third(log, rows, batch, **options):
+        if batch.number == 2:
+            raise OSError("made-up outage")
+        return append(log, rows, batch, **options)
+
+    def relay(limit):
+        start = ordered.start_ordered_relay
+        run(spark, start, tmp_path, source=DeliverySource, max_batch_messages=limit)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(BatchLog, "append", failing_at_the_third)
+        relay(70)
+    so_far = ordered.read_ordered_log(spark, f"{tmp_path}/out").groupBy("partition_no")
+    assert {row[1] for row in so_far.agg(F.count("*") - F.max("out_position")).collect()} == {1}
+    relay(1000)
+
+    assert_logs_are_exact(spark, tmp_path)
+    batches = rows_of(ordered.read_ordered_log(spark, f"{tmp_path}/out"), "batch")
+    assert len(batches) == 4 and max(batches.values()) < 90
+
+
+@pytest.mark.parametrize("source", [TableSource, FolderSource])
+def test_ordered_relay_refuses_a_source_without_order_before_it_writes(spark, tmp_path, source):
+    with pytest.raises(ValueError, match="offset order"):
+        run(spark, ordered.start_ordered_relay, tmp_path, source=source)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_ordered_relay_fails_rather_than_append_out_of_order(spark, tmp_path):
     portions = [messages([b"x"], offset, topic="transactions") for offset in (5, 4)]
     with pytest.raises(StreamingQueryException, match="offset 4 out of order"):
-        feed(spark, ordered.start_ordered_relay, tmp_path, portions)
+        feed(spark, ordered.start_ordered_relay, tmp_path, portions, source=DeliverySource)
     assert ordered.read_ordered_log(spark, f"{tmp_path}/out").count() == 1
 
 
-def test_replay_filter_stores_each_message_once(spark, tmp_path, any_join):
+def test_replay_filter_stores_each_message_once(spark, tmp_path):
     output_dir = feed(spark, replays.start_replay_filter, tmp_path, PORTIONS)
 
     distinct = {(message.topic, message.msg_time, message.msg_value) for message in MESSAGES}
@@ -118,6 +169,62 @@ def test_replay_filter_ignores_the_files_of_a_killed_write(spark, tmp_path):
     assert replays.read_unique_messages(spark, output_dir).count() == 1
 
 
+def test_replay_filter_neither_reads_its_output_nor_gathers_a_hot_message(spark, tmp_path):
+    feed(spark, replays.start_replay_filter, tmp_path, [messages([b"hot", b"other"])])
+    written = {file: file.read_bytes() for file in (tmp_path / "out").rglob("*.parquet")}
+    for file in written:
+        file.write_bytes(b"made unreadable for the test")
+
+    add_file(tmp_path / "inbox", messages([b"hot"] * 30_000 + [b"new"]))
+    job = run(spark, replays.start_replay_filter, tmp_path)
+
+    for file, content in written.items():
+        file.write_bytes(content)
+    stored = replays.read_unique_messages(spark, f"{tmp_path}/out")
+    assert rows_of(stored, "msg_value") == {(b"hot",): 1, (b"other",): 1, (b"new",): 1}
+    last_step = job.recentProgress[0].stateOperators[0]
+    assert last_step.customMetrics["numDroppedDuplicateRows"] <= 4096
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_replay_filter_shows_no_half_batch_and_no_copy_after_losing_its_progress(spark, tmp_path):
+    add_file(tmp_path / "inbox", [Message()])
+    for progress in ("first", "second"):
+        job = run(spark, replays.start_replay_filter, tmp_path, progress)
+        add_file(tmp_path / f"out/run={job.id}/batch=1/revision=1", messages([b"broken off"]))
+        assert replays.read_unique_messages(spark, f"{tmp_path}/out").count() == 1
+
+
+def test_archive_keeps_the_first_message_of_each_position_whole(spark, tmp_path):
+    headers = [{"key": "h", "value": b""}, {"key": "h", "value": None}, None]
+    earlier = [m._replace(msg_value=b"archived first", headers=headers) for m in MESSAGES[:40]]
+    dense = messages([b"x"] * 200, -70, topic="Other", time_type=1)
+    for _ in range(2):
+        archive.import_messages(table(spark, earlier * 2), f"{tmp_path}/out", "earlier")
+
+    feed(spark, archive.start_archiver, tmp_path, [dense[::3] + PORTIONS[3], MESSAGES + dense * 2])
+    run(spark, archive.start_archiver, tmp_path, progress="fresh")
+
+    stored = archive.read_archive(spark, f"{tmp_path}/out").collect()
+    found = sorted(Message(**row.asDict(recursive=True)) for row in stored)
+    assert found == sorted(earlier + MESSAGES[40:] + dense)
+
+
+def test_archive_finishes_a_broken_off_batch_and_feeds_other_jobs(spark, tmp_path, monkeypatch):
+    add_file(tmp_path / "inbox", MESSAGES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(KeyedTable, "upsert", Mock(side_effect=OSError("made-up outage")))
+        run(spark, archive.start_archiver, tmp_path)
+    run(spark, archive.start_archiver, tmp_path, progress="fresh")
+    archive.archive_log(spark, f"{tmp_path}/out").compact()
+
+    source = FolderSource(f"{tmp_path}/out")
+    run(spark, views.start_hourly_volume, tmp_path / "next", source=lambda _: source)
+
+    hours = views.read_hourly_volume(spark, f"{tmp_path}/next/out").collect()
+    assert sum(hour.messages for hour in hours) == len(RELAYED)
+
+
 def test_splitter_continues_and_learns_of_schemas_registered_meanwhile(spark, tmp_path):
     catalog = CatalogTable(f"{tmp_path}/catalog")
     framed = model.framed_record("f", 300, {"Job": "string", "Name": "string"})

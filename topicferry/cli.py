@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import formats
-from topicferry.sinks.topics import FolderSink
+from topicferry.sinks.topics import FolderSink, KafkaSink
 from topicferry.sources.schemas import CatalogTable, RegistryService
-from topicferry.sources.topics import FolderSource, TableSource
+from topicferry.sources.topics import FolderSource, KafkaSource, TableSource, TopicSource
 from topicferry.streaming import publishers
 from topicferry.streaming.runner import await_all
 
@@ -52,9 +52,27 @@ def _start(spark: SparkSession, kind: str, arguments: argparse.Namespace) -> Str
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     if "progress_dir" in given:
         given["progress_dir"] += f"/{kind}"
+    broker = given.get("broker", accepted["broker"].default)
+    given["source"] = _source(arguments, broker)
+    given.setdefault("sink", KafkaSink(broker, dict(arguments.sink_option)))
     return _JOBS[kind](spark, **{name: given[name] for name in given if name in accepted})
 
 
+def _source(arguments: argparse.Namespace, broker: str) -> TopicSource:
+    if arguments.input_table:
+        return TableSource(arguments.input_table, arguments.max_batch_bytes)
+    if arguments.input_dir:
+        return FolderSource(arguments.input_dir, arguments.max_batches)
+    return KafkaSource(broker, arguments.max_batch_messages, dict(arguments.source_option))
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _job_kind(name: str) -> str:
     if name not in _JOBS:
         raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(_JOBS)}")
@@ -82,13 +100,24 @@ def _parser() -> argparse.ArgumentParser:
     add("--job-name", "--jobName", help="modify: a label; json: the value of the field Job")
     add("--progress-dir", help="where the jobs save their progress; a new folder starts afresh")
     add("--until-caught-up", action="store_true", help="end after the messages that exist now")
-    add("--print-dir", help="modify: log the unchanged texts here instead of printing them")
+    add("--print-dir", help="modify: log the unchanged texts here, not beside the progress")
+    add("--print-to-console", action="store_true", help="modify: print them on the executors")
     add("--set-aside-dir", help="Avro jobs: note refused null values here instead of failing")
 
+    kafka = parser.add_argument_group("Spark's Kafka connector").add_argument
+    repeatable = {"action": "append", "type": _option, "default": [], "metavar": "NAME=VALUE"}
+    kafka("--source-option", help="for reading, such as kafka.security.protocol=SSL", **repeatable)
+    kafka("--sink-option", help="for writing", **repeatable)
+
+    size = parser.add_argument_group("the most that one batch reads").add_argument
+    size("--max-batch-messages", type=int, default=KafkaSource.max_batch_messages, help="of Kafka")
+    size("--max-batch-bytes", type=int, help="of an --input-table")
+    size("--max-batches", type=int, default=FolderSource.max_batches, help="of an --input-dir")
+
     folders = parser.add_argument_group("files instead of a broker")
     source = folders.add_mutually_exclusive_group().add_argument
-    source("--input-table", dest="source", type=TableSource, help="a Parquet table of messages")
-    source("--input-dir", dest="source", type=FolderSource, help="another job's --output-dir")
+    source("--input-table", help="a Parquet table of messages")
+    source("--input-dir", help="another job's --output-dir, or an archive")
     folders.add_argument("--output-dir", dest="sink", type=FolderSink, help="one folder per topic")
 
     schemas = parser.add_argument_group("the schema of framed messages")

@@ -11,6 +11,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(64 * 2**20)))
 
 
-def batch_interval(spark: SparkSession) -> str:
+def batch_interval(spark: SparkSession, to_broker: bool) -> str:
     """How often a running stream starts a batch. A longer time gives fewer and larger files."""
-    return spark.conf.get(BATCH_INTERVAL, "0 seconds")
+    return spark.conf.get(BATCH_INTERVAL, "1 second" if to_broker else "1 minute")

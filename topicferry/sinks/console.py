@@ -1,5 +1,9 @@
 """Printing as an output."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +11,16 @@ from topicferry.functions.text import NULL_TEXT
 
 
 def print_texts(rows: DataFrame, column: str) -> None:
-    """Print every text in full on the executor that holds it.
+    """Print every text in full on the executor that holds it, with one write per Arrow batch.
 
     Spark's own console sink would gather the batch in one process and show only its first rows.
     """
 
-    def print_partition(partition):
-        for (text,) in partition:
-            print(text, flush=True)
+    def print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = pa.ListArray.from_arrays([0, batch.num_rows], batch[0].cast(pa.string()))
+            print(pc.binary_join(lines, "\n")[0].as_py(), flush=True)
+        yield from ()
 
-    rows.select(F.coalesce(column, F.lit(NULL_TEXT))).foreachPartition(print_partition)
+    texts = rows.select(F.coalesce(column, F.lit(NULL_TEXT)).alias("text"))
+    texts.mapInArrow(print_batches, "text string").write.format("noop").mode("append").save()

@@ -39,12 +39,14 @@ class KeyedTable:
         self._table_of(step).replace(latest_per_key(rows, self.key, self.order))
         self._last_written = step
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of just the keys that occur in ``only``."""
         steps = _steps_in_force(self._last_step())
         if not steps:
             return empty_table(self.spark, self.schema)
         rows = self._read_steps(steps)
+        if only is not None:
+            rows = rows.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
         return rows if len(steps) == 1 else latest_per_key(rows, self.key, self.order)
 
     def superseded(self) -> list[str]:

@@ -6,7 +6,7 @@ mistyped path destroys nothing.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ WRITE_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Batch:
     """Identifies a micro-batch. A job keeps its ``run_id`` as long as it keeps its progress."""
 
@@ -90,24 +90,38 @@ class BatchLog:
     spark: SparkSession
     location: str
 
-    def append(self, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()) -> None:
-        """Add a batch, unless an earlier attempt has already completed it."""
+    def append(self, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()) -> bool:
+        """Add a batch and return True, unless an earlier attempt has already completed it."""
         table = self.table_of(batch)
-        if table.current() is None:
+        is_new = table.current() is None
+        if is_new:
             table.replace(rows, partition_by)
+        return is_new
 
     def table_of(self, batch: Batch) -> VersionedTable:
         """The part of the log that holds one batch."""
         folder = f"{self.location}/run={batch.run_id}/batch={batch.number}"
         return VersionedTable(self.spark, folder)
 
+    def begun(self, run_id: str = "*") -> list[Batch]:
+        """The batches that have a folder, whether or not their write has ended."""
+        return list(map(_batch_of, paths.find(self.spark, self.location, f"run={run_id}/batch=*")))
+
+    def complete(self, among: Mapping[str, range] | None = None) -> dict[Batch, str]:
+        """The folder of each complete batch. Given some runs' batches, no others are looked into."""
+        if among is None:
+            markers = paths.find(self.spark, self.location, f"run=*/batch=*/revision=*/{_MARKER}")
+            folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+            return {_batch_of(folder): f"{self.location}/{folder}" for folder in folders}
+        wanted = (batch for run in among for batch in self.begun(run) if batch.number in among[run])
+        return {batch: folder for batch in wanted if (folder := self.table_of(batch).current())}
+
     def read(self, schema: str) -> DataFrame:
         """The rows of all complete batches, each with its ``run`` and ``batch``."""
         schema = f"{schema}, run string, batch bigint"
-        markers = paths.find(self.spark, self.location, f"run=*/batch=*/revision=*/{_MARKER}")
-        if not markers:
+        folders = self.complete().values()
+        if not folders:
             return empty_table(self.spark, schema)
-        folders = [f"{self.location}/{marker.removesuffix(_MARKER)}" for marker in markers]
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*folders).drop("revision")
 
@@ -134,3 +148,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def folder_number(relative_path: str) -> int:
     """The N of a path that starts with a folder ``name=N``."""
     return int(re.match(r"\w+=(\d+)", relative_path).group(1))
+
+
+def _batch_of(relative_path: str) -> Batch:
+    run, _, rest = relative_path.partition("/")
+    return Batch(run.removeprefix("run="), folder_number(rest))

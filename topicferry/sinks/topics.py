@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry import paths
-from topicferry.sinks.tables import Batch, BatchLog
+from topicferry.sinks.log import MessageLog
+from topicferry.sinks.tables import Batch
 from topicferry.sources.tables import PUBLISHED_SCHEMA
 
 
@@ -58,11 +59,21 @@ class FolderSink:
         rows = messages.select(
             F.lit(topic).alias("topic"), "partition_no", "msg_offset", "msg_time", "msg_value"
         )
-        self._log(messages.sparkSession, topic).append(rows, batch)
+        self.log(messages.sparkSession, topic).append(rows, batch)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """All that a topic holds, with the ``run`` and ``batch`` that sent each message."""
-        return self._log(spark, topic).read(PUBLISHED_SCHEMA)
-
-    def _log(self, spark: SparkSession, topic: str) -> BatchLog:
-        return BatchLog(spark, paths.topic_dir(self.location, topic))
+        return self.log(spark, topic).read(PUBLISHED_SCHEMA)
+
+    def log(self, spark: SparkSession, topic: str) -> MessageLog:
+        """The batches of one topic."""
+        return MessageLog(spark, paths.topic_dir(self.location, topic))
+
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Merge the batches of every topic into few files. Returns what may now be removed."""
+        superseded = []
+        for folder in paths.find(spark, self.location, "topic=*"):
+            log = MessageLog(spark, f"{self.location}/{folder}")
+            log.compact()
+            superseded += log.superseded()
+        return superseded

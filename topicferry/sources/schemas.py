@@ -19,6 +19,8 @@ from topicferry.sources.tables import CATALOG_SCHEMA
 class SchemaCatalog(Protocol):
     """Something that the framed publisher can ask for its schema."""
 
+    location: str
+
     def latest(self, spark: SparkSession, subject: str) -> WriterSchema:
         """The subject's highest version right now; raises ``SchemaRefused`` if it is of no use."""
 
@@ -40,13 +42,14 @@ class CatalogTable:
 
 @dataclass(frozen=True)
 class RegistryService:
-    """A schema registry with the usual REST interface."""
+    """The schema registry at the URL ``location``, with the usual REST interface."""
 
-    url: str
+    location: str
     timeout_seconds: float = 30
 
     def latest(self, spark: SparkSession, subject: str) -> WriterSchema:
-        address = f"{self.url.rstrip('/')}/subjects/{quote(subject, safe='')}/versions/latest"
+        service = self.location.rstrip("/")
+        address = f"{service}/subjects/{quote(subject, safe='')}/versions/latest"
         try:
             with urlopen(address, timeout=self.timeout_seconds) as response:
                 answer = json.load(response)

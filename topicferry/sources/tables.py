@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 PUBLISHED_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, msg_time timestamp_ntz, msg_value binary"
 )
-MESSAGE_SCHEMA = (
-    f"{PUBLISHED_SCHEMA}, msg_key binary, time_type int, "
-    "headers array<struct<key: string, value: binary>>"
-)
+HEADERS_TYPE = "array<struct<key: string, value: binary>>"
+MESSAGE_SCHEMA = f"{PUBLISHED_SCHEMA}, msg_key binary, time_type int, headers {HEADERS_TYPE}"
 CATALOG_SCHEMA = "subject string, version int, schema_id bigint, schema_text string"
 
 TABLE_SCHEMAS = {

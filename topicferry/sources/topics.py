@@ -1,16 +1,24 @@
 """Topics as streams. Without saved progress, every source starts at its earliest message."""
 
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry import paths
-from topicferry.sources.tables import MESSAGE_SCHEMA
+from topicferry.sinks.log import ALL_TOPICS, COMMIT_SCHEMA, COMMITS, MessageLog
+from topicferry.sinks.tables import empty_table
+from topicferry.sources.tables import HEADERS_TYPE, MESSAGE_SCHEMA
 
-STREAM_COLUMNS = ("topic", "partition_no", "msg_offset", "msg_time", "msg_value", "msg_key")
+STREAM_COLUMNS = (
+    *("topic", "partition_no", "msg_offset", "msg_time", "msg_value"),
+    *("msg_key", "time_type", "headers"),
+)
 
 _KAFKA_COLUMNS = {
     "partition": "partition_no",
@@ -28,8 +36,8 @@ _MIN_BATCH_BYTES = 16 * 2**30
 _ANY_FILE_AGE = "36500d"
 
 
-class TopicSource(Protocol):
-    """Something that delivers messages."""
+class MessageStream(Protocol):
+    """Something that Spark can read as a stream of messages."""
 
     location: str
 
@@ -42,7 +50,8 @@ class KafkaSource:
     """The Kafka cluster at ``location``, read through Spark's Kafka connector.
 
     ``options`` go to the connector, for instance for authentication. Each partition is read by one
-    task, which keeps its order; ``minPartitions`` trades that order for more tasks.
+    task, which keeps its order; ``minPartitions`` trades that order for more tasks. Headers are null
+    without ``includeHeaders``.
     """
 
     location: str
@@ -71,26 +80,72 @@ class TableSource:
 
     def subscribe(self, spark: SparkSession, topic: str | None) -> DataFrame:
         messages = stream_files(spark, self.location, MESSAGE_SCHEMA, self.max_batch_bytes)
-        if topic is not None:
-            messages = messages.where(F.col("topic") == topic)
-        return messages.select(*STREAM_COLUMNS)
+        return _of_topic(messages, topic)
 
 
 @dataclass(frozen=True)
-class FolderSource:
-    """The topic folders that a ``FolderSink`` writes. A topic need not exist yet.
+class DeliverySource:
+    """A Parquet table that grows by whole deliveries, each continuing its partitions' offsets.
 
-    As with a broker, a writer that is killed while it commits can make messages arrive twice.
+    The files of a delivery appear at once, for instance by a rename of their folder, and may hold
+    its messages in any order. Unlike a ``TableSource``, this never parts them into several batches,
+    so each partition arrives in the order of its offsets.
     """
 
     location: str
-    max_batch_bytes: int | None = None
 
     def subscribe(self, spark: SparkSession, topic: str | None) -> DataFrame:
-        root = paths.glob_literal(self.location)
-        folders = f"{root}/topic=*" if topic is None else f"{paths.topic_dir(root, topic)}/run=*"
-        reader = _file_reader(spark, MESSAGE_SCHEMA, self.max_batch_bytes)
-        return reader.parquet(folders, recursiveFileLookup=True).select(*STREAM_COLUMNS)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
+        return _of_topic(reader.parquet(_as_folder_or_pattern(spark, self.location)), topic)
+
+
+@dataclass(frozen=True)
+class FolderSource:
+    """The topics that a ``FolderSink`` or the archiver writes. A topic need not exist yet.
+
+    What streams is the writers' commit records, at most ``max_batches`` at a time; the messages
+    are fetched for each batch of them. So a broken-off write is never read, every message arrives
+    once, also across merges, and waiting for news lists no data file.
+    """
+
+    location: str
+    max_batches: int = 32
+
+    def commits(self, spark: SparkSession, topic: str | None) -> DataFrame:
+        """A stream of the commit records of one topic, or of all topics for None."""
+        own_log = "topic=*" if topic is None else paths.topic_dir("", topic).lstrip("/")
+        pattern = f"{paths.glob_literal(self.location)}/{{{own_log},{ALL_TOPICS}}}/{COMMITS}"
+        reader = spark.readStream.schema(COMMIT_SCHEMA)
+        reader = reader.options(maxFilesPerTrigger=self.max_batches, maxFileAge=_ANY_FILE_AGE)
+        return reader.json(pattern, mode="FAILFAST", recursiveFileLookup=True)
+
+    def fetch(
+        self, commits: DataFrame, topic: str | None, progress_dir: str, number: int
+    ) -> DataFrame:
+        """The ``STREAM_COLUMNS`` of the messages that the reader's batch ``number`` adds.
+
+        Each batch saves how far it reads every run, and reads on from where the one before ended.
+        So it does not matter in which order records come, or that merging makes some redundant.
+        """
+        spark, saved = commits.sparkSession, f"{progress_dir}/read-up-to"
+        starts = paths.read_json(spark, f"{saved}/{number - 1}.json") if number else {}
+        ends = {log: dict(runs) for log, runs in starts.items()}
+        for log, run, batch in commits.collect():
+            runs = ends.setdefault(log, {})
+            runs[run] = max(runs.get(run, 0), batch + 1)
+        paths.create_json(spark, f"{saved}/{number}.json", ends)
+
+        parts = []
+        for log, runs in paths.read_json(spark, f"{saved}/{number}.json").items():
+            ranges = {run: range(starts.get(log, {}).get(run, 0), end) for run, end in runs.items()}
+            if new := {run: numbers for run, numbers in ranges.items() if numbers}:
+                parts.append(MessageLog(spark, f"{self.location}/{log}").read(batches=new))
+        if not parts:
+            return empty_table(spark, MESSAGE_SCHEMA)
+        return _of_topic(reduce(DataFrame.unionByName, parts), topic)
+
+
+TopicSource = MessageStream | FolderSource
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -100,6 +155,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch)
+    if "headers" not in records.columns:
+        records = records.withColumn("headers", F.lit(None).cast(HEADERS_TYPE))
     return records.withColumn("timestamp", in_utc).withColumnsRenamed(_KAFKA_COLUMNS)
 
 
@@ -107,13 +164,34 @@ def stream_files(
     spark: SparkSession, location: str, schema: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or a growing folder of them, as a stream."""
-    if paths.is_file(spark, location):
-        # A file stream takes a folder or a pattern, so name the file by a pattern of one choice.
-        folder, separator, name = paths.glob_literal(location).rpartition("/")
-        location = f"{folder}{separator}{{{name}}}"
+    location = _as_folder_or_pattern(spark, location)
     return _file_reader(spark, schema, max_batch_bytes).parquet(location)
 
 
+def stream_given_files(spark: SparkSession, uris: Sequence[str], topic: str | None) -> DataFrame:
+    """Read the folders of some message files, as ``DataFrame.inputFiles`` names them, as a stream."""
+    folders = sorted({unquote(uri).rpartition("/")[0] for uri in uris})
+    root = os.path.commonprefix(folders).rpartition("/")[0]
+    choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+    pattern = f"{paths.glob_literal(root)}/{{{choices}}}"
+    reader = _file_reader(spark, MESSAGE_SCHEMA, None)
+    return _of_topic(reader.parquet(pattern, recursiveFileLookup=True), topic)
+
+
+def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
+    if topic is not None:
+        messages = messages.where(F.col("topic") == topic)
+    return messages.select(*STREAM_COLUMNS)
+
+
+def _as_folder_or_pattern(spark: SparkSession, location: str) -> str:
+    """A file stream takes a folder or a pattern, so name a file by a pattern of one choice."""
+    if not paths.is_file(spark, location):
+        return location
+    folder, separator, name = paths.glob_literal(location).rpartition("/")
+    return f"{folder}{separator}{{{name}}}"
+
+
 def _file_reader(spark: SparkSession, schema: str, max_batch_bytes: int | None):
     """A reader that cuts a backlog into batches which fill the cluster and fit into its cache."""
     if max_batch_bytes is None:

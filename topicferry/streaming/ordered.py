@@ -1,22 +1,32 @@
 """A prefix relay whose output is one gapless log per source partition."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicferry import defaults
+from topicferry import defaults, paths
 from topicferry.formats import PrefixFormat
 from topicferry.operators.encoding import encode
+from topicferry.operators.lookup import lookup_join
 from topicferry.operators.numbering import offset_chunk, place_in_chunk, rows_before_chunk
-from topicferry.sinks.tables import Batch, BatchLog
-from topicferry.sources.topics import TopicSource
+from topicferry.sinks.tables import WRITE_OPTIONS, Batch, BatchLog, folder_number
+from topicferry.sources.topics import DeliverySource, KafkaSource
 from topicferry.streaming.runner import start_stream
 
+_MESSAGE = ("partition_no", "msg_offset", "msg_time", "msg_value")
 _LOG_SCHEMA = (
     "partition_no int, out_position bigint, msg_offset bigint, msg_time timestamp_ntz, "
     "msg_value binary"
 )
-_INDEX_SCHEMA = "partition_no int, chunk bigint, start bigint, size bigint, last_offset bigint"
+_INDEX_SCHEMA = (
+    "partition_no int, chunk bigint, start bigint, size bigint, last_offset bigint, "
+    "batch_limit bigint"
+)
+
+# Batch 2,000,000,003 of a log is the portion 3 of its delivery 2.
+_PORTIONS_PER_DELIVERY = 10**9
 
 # The chunk that stands for everything earlier batches appended; it sorts before all others.
 _EARLIER_BATCHES = -(2**63)
@@ -24,21 +34,30 @@ _EARLIER_BATCHES = -(2**63)
 
 def start_ordered_relay(
     spark: SparkSession,
-    source: TopicSource,
+    source: KafkaSource | DeliverySource,
     log_dir: str,
     *,
     input_topic: str = defaults.RELAY_INPUT_TOPIC,
+    max_batch_messages: int = 200_000_000,
     progress_dir: str,
     until_caught_up: bool = False,
 ) -> StreamingQuery:
     """Append the prefixed texts to their partition's log, numbered by ``out_position`` from 0.
 
-    Within a batch, messages may come in any order. Across batches the source has to deliver each
-    partition in offset order, as a broker does; the job fails if it does not.
+    A source that cuts its input without regard to offsets is refused. Within a delivery, messages
+    may come in any order. One that lies before the end of its log stops the job, and nothing of
+    its delivery is written.
 
-    A partition is numbered by many tasks at once. A small index says at which position each chunk
-    of offsets starts, and tells the next batch where each log ends.
+    A small index says at which position each chunk of offsets starts, and tells the next delivery
+    where each log ends. With it, many tasks number one partition at once, and a delivery of any
+    size is appended in ascending offset ranges of about ``max_batch_messages``. Each range is
+    committed on its own, so the logs are gapless at any time.
     """
+    if not isinstance(source, (KafkaSource, DeliverySource)):
+        raise ValueError(
+            f"A {type(source).__name__} does not deliver partitions in offset order. "
+            "Use a KafkaSource or a DeliverySource."
+        )
     log, indexes = _messages_log(spark, log_dir), BatchLog(spark, f"{log_dir}/index")
 
     def append(messages: DataFrame, batch: Batch) -> None:
@@ -48,21 +67,16 @@ def start_ordered_relay(
             previous = indexes.table_of(Batch(batch.run_id, batch.number - 1))
             ends = _log_ends(previous.read(_INDEX_SCHEMA))
             chunks = chunks.unionByName(ends, allowMissingColumns=True)
-        indexes.append(_with_starts(chunks), batch)
+        limit = F.lit(max_batch_messages).cast("bigint")
+        indexes.append(_with_starts(chunks).withColumn("batch_limit", limit), batch)
 
         index = indexes.table_of(batch).read(_INDEX_SCHEMA)
-        position = F.col("start") + place_in_chunk(["partition_no"], "msg_offset")
-        entries = (
-            encode(chunked, PrefixFormat())
-            .join(index, ["partition_no", "chunk"])
-            .withColumn("out_position", position)
-            .sortWithinPartitions("partition_no", "chunk", "msg_offset")
-            .select("partition_no", "out_position", "msg_offset", "msg_time", "msg_value")
-        )
-        log.append(entries, batch, partition_by=["partition_no"])
+        for number, portion in _portions(chunked, index):
+            part = Batch(batch.run_id, batch.number * _PORTIONS_PER_DELIVERY + number)
+            log.append(_entries(portion, index), part, partition_by=["partition_no"])
 
     return start_stream(
-        source.subscribe(spark, input_topic).drop("topic", "msg_key"),
+        source.subscribe(spark, input_topic).select(*_MESSAGE),
         append,
         name="OrderedRelayJob",
         progress_dir=progress_dir,
@@ -79,6 +93,48 @@ def _messages_log(spark: SparkSession, log_dir: str) -> BatchLog:
     return BatchLog(spark, f"{log_dir}/messages")
 
 
+def _entries(chunked: DataFrame, index: DataFrame) -> DataFrame:
+    position = F.col("start") + place_in_chunk(["partition_no"], "msg_offset")
+    return (
+        encode(chunked, PrefixFormat())
+        .join(index, ["partition_no", "chunk"])
+        .withColumn("out_position", position)
+        .sortWithinPartitions("partition_no", "chunk", "msg_offset")
+        .select("partition_no", "out_position", "msg_offset", "msg_time", "msg_value")
+    )
+
+
+def _portions(chunked: DataFrame, index: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a delivery between chunks, such that all partitions advance by the same share.
+
+    The cut follows from the stored index alone, so a restart makes the same one. A large delivery
+    is sorted into a folder per portion by one pass without a shuffle.
+    """
+    chunks = index.where(F.col("chunk") != _EARLIER_BATCHES)
+    count = chunks.agg(F.ceil(F.sum("size") / F.max("batch_limit"))).first()[0] or 1
+    if count == 1:
+        yield 0, chunked
+        return
+
+    in_partition = Window.partitionBy("partition_no")
+    share = (F.col("start") - F.min("start").over(in_partition)) / F.sum("size").over(in_partition)
+    cuts = (
+        chunks.withColumn("portion", F.floor(share * count))
+        .groupBy("partition_no", "portion")
+        .agg(F.min("chunk").alias("chunk"))
+        .groupBy("partition_no")
+        .agg(F.collect_list(F.struct("portion", "chunk")).alias("cuts"))
+    )
+    portion = F.array_max(F.filter("cuts", lambda cut: cut.chunk <= F.col("chunk"))["portion"])
+    cut = lookup_join(chunked, cuts, ["partition_no"]).withColumn("portion", portion).drop("cuts")
+    spark = chunked.sparkSession
+    with paths.passing_dir(spark, "portions") as folder:
+        cut.write.options(**WRITE_OPTIONS).parquet(f"{folder}/rows", partitionBy="portion")
+        for name in sorted(paths.find(spark, f"{folder}/rows", "portion=*"), key=folder_number):
+            rows = spark.read.schema(chunked.schema).parquet(f"{folder}/rows/{name}")
+            yield folder_number(name), rows
+
+
 def _chunk_summaries(chunked: DataFrame) -> DataFrame:
     return chunked.groupBy("partition_no", "chunk").agg(
         F.count("*").alias("size"),

@@ -3,13 +3,13 @@
 They read from ``source`` and write to ``sink``; both default to the Kafka cluster at ``broker``.
 Delivery is at least once, and nothing is shuffled, so each partition keeps its order. Without a
 ``progress_dir``, a job keeps its progress under ``spark.checkpoint.dir`` in a folder that follows
-from its arguments.
+from its source, its sink and the arguments that change the published bytes.
 
 The Avro jobs stop with an error at a null value that their schema refuses. Given a
 ``set_aside_dir``, they note its position there instead and go on.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from topicferry.sinks.tables import Batch, BatchLog
 from topicferry.sinks.topics import KafkaSink, TopicSink
 from topicferry.sources.schemas import RegistryService, SchemaCatalog
 from topicferry.sources.topics import KafkaSource, TopicSource
-from topicferry.streaming.runner import cached, default_progress_dir, start_stream
+from topicferry.streaming.runner import cached, default_progress_dir, start_subscriber
 
 PRINTED_SCHEMA = "topic string, partition_no int, msg_offset bigint, text string"
 SET_ASIDE_SCHEMA = (
@@ -43,6 +43,7 @@ def start_prefix_relay(
     broker: str = defaults.RELAY_BROKER,
     job_name: str = defaults.RELAY_JOB_NAME,
     print_dir: str | None = None,
+    print_to_console: bool = False,
     source: TopicSource | None = None,
     sink: TopicSink | None = None,
     progress_dir: str | None = None,
@@ -50,14 +51,16 @@ def start_prefix_relay(
 ) -> StreamingQuery:
     """Relay every text behind a fixed prefix, and print the unchanged texts.
 
-    They are printed to the executors' logs or, with their positions, to ``print_dir``.
+    They are logged with their positions in ``print_dir``, by default the folder ``printed`` of the
+    job's progress. ``print_to_console`` sends them to the executors' consoles instead, which is
+    slower. The job's name is only a label.
     """
 
-    def print_batch(texts: DataFrame, batch: Batch) -> None:
-        if print_dir is None:
+    def print_batch(texts: DataFrame, batch: Batch, own_dir: str) -> None:
+        if print_to_console:
             print_texts(texts, "text")
         else:
-            BatchLog(spark, print_dir).append(texts.drop("msg_time"), batch)
+            BatchLog(spark, print_dir or f"{own_dir}/printed").append(texts.drop("msg_time"), batch)
 
     outputs = {output_topic: formats.PrefixFormat()}
     return _start(
@@ -94,6 +97,7 @@ def start_json_publisher(
         input_topic,
         sink or KafkaSink(broker),
         lambda: outputs,
+        variant=[job_name],
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
     )
@@ -158,6 +162,7 @@ def start_framed_publisher(
         input_topic,
         sink or KafkaSink(broker),
         latest_outputs if follow_latest else lambda: outputs_at_start,
+        variant=[subject, catalog.location],
         set_aside_dir=set_aside_dir,
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
@@ -194,6 +199,7 @@ def start_all_formats_publisher(
         input_topic,
         sink or KafkaSink(broker),
         lambda: outputs,
+        variant=[subject, catalog.location],
         set_aside_dir=set_aside_dir,
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
@@ -208,12 +214,16 @@ def _start(
     sink: TopicSink,
     current_outputs: Callable[[], Mapping[str, formats.MessageFormat]],
     *,
-    tap: Callable[[DataFrame, Batch], None] | None = None,
+    variant: Sequence[str] = (),
+    tap: Callable[[DataFrame, Batch, str], None] | None = None,
     set_aside_dir: str | None = None,
     progress_dir: str | None,
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Show each batch of texts to ``tap``, then send it to every output topic in its format."""
+    """Show each batch of texts to ``tap``, then send it to every output topic in its format.
+
+    ``variant`` holds the arguments that change a format's bytes.
+    """
 
     def publish(packed: DataFrame, batch: Batch) -> None:
         texts, outputs = _unpacked(packed, input_topic), current_outputs()
@@ -222,7 +232,7 @@ def _start(
         is_shared = tap is not None or sets_aside or len(outputs) > 1
         with cached(packed) if is_shared else nullcontext():
             if tap is not None:
-                tap(texts, batch)
+                tap(texts, batch, progress_dir)
             if sets_aside:
                 # First, because a restart may bring a schema that refuses nothing while the sink
                 # already holds the batch without its null values.
@@ -232,11 +242,15 @@ def _start(
 
     if progress_dir is None:
         routes = [f"{form.kind} to {topic}" for topic, form in current_outputs().items()]
-        identity = (job_name, source.location, input_topic, sink.location, *routes)
+        identity = (source.location, input_topic, sink.location, *routes, *variant)
         progress_dir = default_progress_dir(spark, "publisher", *identity)
-    return start_stream(
-        _packed(source.subscribe(spark, input_topic)),
+    return start_subscriber(
+        spark,
+        source,
+        input_topic,
         publish,
+        prepare=_packed,
+        to_broker=isinstance(sink, KafkaSink),
         name=job_name,
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,

@@ -1,19 +1,27 @@
 """Removing the copies that at-least-once delivery leaves in output topics."""
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicferry import paths
-from topicferry.operators.lookup import fits_broadcast
-from topicferry.sinks.tables import WRITE_OPTIONS, Batch, empty_table
-from topicferry.sources.topics import TopicSource
-from topicferry.streaming.runner import cached, start_stream
+from topicferry.functions.text import fingerprint
+from topicferry.sinks.tables import Batch, BatchLog
+from topicferry.sources.topics import FolderSource, TopicSource, stream_given_files
+from topicferry.streaming.runner import await_all, own_session, start_stream, start_subscriber
+
+_UNIQUE_SCHEMA = "topic string, msg_time timestamp_ntz, msg_value binary"
+_MESSAGE = ("topic", "msg_time", "msg_value")
+_IDENTITY = ["topic", "msg_time", "digest"]
+_SALTS = 4096
 
-_UNIQUE_SCHEMA = "topic string, msg_time timestamp_ntz, msg_value binary, msg_hash bigint"
-_IDENTITY = ("topic", "msg_time", "msg_value")
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_replay_filter(
@@ -25,24 +33,29 @@ def start_replay_filter(
     progress_dir: str,
     until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Store each distinct topic, time and value once, in folders by day, however late a copy is.
+    """Add each distinct topic, time and value once to a ``BatchLog``, however late a copy is.
 
-    The output is the job's memory, which also makes a repeated batch harmless. Spark's streaming
-    ``dropDuplicates`` would keep state for all time, and send all copies of a message to one task
-    without combining them first.
+    What was seen is kept in Spark's state store on disk, as topic, time and a digest of the whole
+    value. A batch therefore costs its own size and never reads the output. Copies are first thinned
+    out under a salt, so that at most 4,096 of one message ever meet in a task.
     """
-
-    def store_new(messages: DataFrame, _: Batch) -> None:
-        if not _stored_days(spark, output_dir):
-            _append_by_day(messages.distinct(), output_dir)
-            return
-        with cached(messages):
-            new = _distinct_except(messages, _stored_lookalikes(messages, output_dir))
-            _append_by_day(new, output_dir)
-
-    return start_stream(
-        source.subscribe(spark, input_topic).select(*_IDENTITY),
-        store_new,
+    session = own_session(spark, _STATE_ON_DISK)
+    if not isinstance(source, FolderSource):
+        messages = source.subscribe(session, input_topic)
+        return _start_filter(messages, output_dir, progress_dir, until_caught_up)
+
+    # State needs the messages themselves as a stream, so each batch's files are handed to a second
+    # one. A merged file may hold other batches too, which is harmless: seen messages are dropped.
+    def filter_files(fetched: DataFrame, _: Batch) -> None:
+        if files := fetched.inputFiles():
+            messages = stream_given_files(session, files, input_topic)
+            await_all(_start_filter(messages, output_dir, f"{progress_dir}/filter", True))
+
+    return start_subscriber(
+        spark,
+        source,
+        input_topic,
+        filter_files,
         name="ReplayFilterJob",
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
@@ -50,59 +63,34 @@ def start_replay_filter(
 
 
 def read_unique_messages(spark: SparkSession, output_dir: str) -> DataFrame:
-    """What the replay filter has stored."""
-    return _read_days(spark, output_dir, _stored_days(spark, output_dir)).select(*_IDENTITY)
-
-
-def _stored_days(spark: SparkSession, output_dir: str) -> set[str]:
-    return set(paths.find(spark, output_dir, "msg_day=*"))
+    """What the replay filter has stored, each message once also if a run lost its progress."""
+    log = BatchLog(spark, output_dir)
+    messages = log.read(_UNIQUE_SCHEMA).select(*_MESSAGE)
+    return messages.distinct() if len({batch.run_id for batch in log.begun()}) > 1 else messages
 
 
-def _read_days(spark: SparkSession, output_dir: str, days: set[str]) -> DataFrame:
-    if not days:
-        return empty_table(spark, _UNIQUE_SCHEMA)
-    return spark.read.schema(_UNIQUE_SCHEMA).parquet(*(f"{output_dir}/{day}" for day in days))
-
-
-def _with_day_and_hash(messages: DataFrame) -> DataFrame:
-    return messages.withColumns(
-        {"msg_day": F.to_date("msg_time"), "msg_hash": F.xxhash64(*_IDENTITY)}
+def _start_filter(
+    messages: DataFrame, output_dir: str, progress_dir: str, until_caught_up: bool
+) -> StreamingQuery:
+    log = BatchLog(messages.sparkSession, output_dir)
+
+    def store(new: DataFrame, batch: Batch) -> None:
+        if not log.append(new, batch):
+            # The batch is a repeated one, but Spark saves its state only if it is computed.
+            new.write.format("noop").mode("append").save()
+
+    digest = F.expr(fingerprint("msg_value")).alias("digest")
+    salt = F.pmod(F.hash("partition_no", "msg_offset"), F.lit(_SALTS)).alias("salt")
+    first_seen = (
+        messages.select(*_MESSAGE, digest, salt)
+        .dropDuplicates([*_IDENTITY, "salt"])
+        .dropDuplicates(_IDENTITY)
+        .select(*_MESSAGE)
+    )
+    return start_stream(
+        first_seen,
+        store,
+        name="ReplayFilterJob",
+        progress_dir=progress_dir,
+        until_caught_up=until_caught_up,
     )
-
-
-def _stored_lookalikes(messages: DataFrame, output_dir: str) -> DataFrame:
-    """The stored messages that share their hash with one in the batch.
-
-    A copy has the time of its original, so only the batch's own days are searched. Of those, the
-    hashes are read first, and then the values of just the files in which a hash was found. Only the
-    names of days and files are collected, and Spark's own listing holds those anyway.
-    """
-    spark, arrived = messages.sparkSession, _with_day_and_hash(messages)
-    days = arrived.agg(F.collect_set(F.concat(F.lit("msg_day="), "msg_day"))).first()[0]
-    days = _stored_days(spark, output_dir).intersection(days)
-    if not days:
-        return messages.limit(0)
-
-    hashes = arrived.select("msg_hash")
-    hashes = F.broadcast(hashes) if fits_broadcast(hashes) else hashes.distinct()
-    stored = _read_days(spark, output_dir, days).select("*", "_metadata.file_name")
-    lookalikes = stored.join(hashes, "msg_hash", "left_semi")
-    files = lookalikes.agg(F.collect_set("file_name")).first()[0]
-    return lookalikes.where(F.col("file_name").isin(files)).select(*_IDENTITY)
-
-
-def _distinct_except(messages: DataFrame, known: DataFrame) -> DataFrame:
-    """Like ``subtract``, but copies are combined before the join, which then reuses that shuffle.
-
-    Inside a struct, null values are equal to each other.
-    """
-    message = F.struct(*_IDENTITY).alias("message")
-    distinct = messages.select(message).distinct()
-    return distinct.join(known.select(message), "message", "left_anti").select("message.*")
-
-
-def _append_by_day(messages: DataFrame, output_dir: str) -> None:
-    # With an attempt number of its own, the write cannot commit files that a killed one left.
-    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    writer = _with_day_and_hash(messages).write.options(**WRITE_OPTIONS, **attempt)
-    writer.parquet(output_dir, mode="append", partitionBy="msg_day")

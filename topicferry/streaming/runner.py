@@ -1,7 +1,7 @@
 """Starting and awaiting streams."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import paths, settings
 from topicferry.sinks.tables import Batch
+from topicferry.sources.topics import FolderSource, TopicSource
 
 
 def start_stream(
@@ -19,7 +20,7 @@ def start_stream(
     name: str,
     progress_dir: str,
     until_caught_up: bool,
-    output_mode: str = "append",
+    to_broker: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` for every micro-batch, and for the same batch again after a failure."""
     run_id: Future[str] = Future()
@@ -27,17 +28,50 @@ def start_stream(
         rows.writeStream.foreachBatch(lambda part, n: handle(part, Batch(run_id.result(), n)))
         # Spark refuses two running queries of one name, but jobs may share theirs.
         .queryName(f"{name} [{_short_hash(progress_dir)}]")
-        .outputMode(output_mode)
         .option("checkpointLocation", progress_dir)
     )
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()
     else:
-        query = writer.trigger(processingTime=settings.batch_interval(rows.sparkSession)).start()
+        interval = settings.batch_interval(rows.sparkSession, to_broker)
+        query = writer.trigger(processingTime=interval).start()
     run_id.set_result(query.id)
     return query
 
 
+def start_subscriber(
+    spark: SparkSession,
+    source: TopicSource,
+    topic: str | None,
+    handle: Callable[[DataFrame, Batch], None],
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    progress_dir: str,
+    **stream_options,
+) -> StreamingQuery:
+    """``start_stream`` for the messages of one topic, or of all topics for None.
+
+    ``prepare`` maps and filters them row by row. Unlike what ``handle`` does, that reaches the scan.
+    """
+    if not isinstance(source, FolderSource):
+        messages = prepare(source.subscribe(spark, topic))
+        return start_stream(messages, handle, progress_dir=progress_dir, **stream_options)
+
+    def fetch(commits: DataFrame, batch: Batch) -> None:
+        handle(prepare(source.fetch(commits, topic, progress_dir, batch.number)), batch)
+
+    commits = source.commits(spark, topic)
+    return start_stream(commits, fetch, progress_dir=progress_dir, **stream_options)
+
+
+def own_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the same settings but for some, which no other job gets to see."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(changes)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for all queries to end. As soon as one fails, stop the others and raise its error."""
     running = list(queries)

@@ -9,7 +9,7 @@ from topicferry.operators.decoding import OTHER, read_mixed
 from topicferry.sinks.tables import Batch, BatchLog
 from topicferry.sources.schemas import CatalogTable
 from topicferry.sources.topics import TopicSource
-from topicferry.streaming.runner import start_stream
+from topicferry.streaming.runner import start_subscriber
 
 _SPLIT_SCHEMA = (
     "partition_no int, msg_offset bigint, msg_time timestamp_ntz, job_kind string, name string, "
@@ -40,9 +40,12 @@ def start_format_splitter(
             records.withColumn("msg_value", unread_bytes), batch, partition_by=["job_kind"]
         )
 
-    return start_stream(
-        source.subscribe(spark, input_topic).drop("topic", "msg_key"),
+    return start_subscriber(
+        spark,
+        source,
+        input_topic,
         split,
+        prepare=lambda rows: rows.select("partition_no", "msg_offset", "msg_time", "msg_value"),
         name="FormatSplitterJob",
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,

@@ -1,21 +1,19 @@
 """Stored tables that streams keep up to date."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry import defaults
 from topicferry.functions.text import byte_length, decode_utf8, prefixed_size
+from topicferry.operators.latest import latest_per_key
 from topicferry.sinks.keyed import KeyedTable
+from topicferry.sinks.tables import Batch
 from topicferry.sources.tables import PUBLISHED_SCHEMA
 from topicferry.sources.topics import TopicSource
-from topicferry.streaming.runner import start_stream
+from topicferry.streaming.runner import start_subscriber
 
-# The state is one small row per hour, which does not need one store per shuffle partition.
-_HOURLY_STATE_PARTITIONS = 4
+_TOTALS = ("messages", "input_bytes", "output_bytes")
 
 
 def start_latest_values(
@@ -33,9 +31,12 @@ def start_latest_values(
     marker, so that an older message arriving late cannot bring the key back.
     """
     table = latest_values_table(spark, table_dir)
-    return start_stream(
-        source.subscribe(spark, input_topic).where(F.isnotnull("msg_key")),
+    return start_subscriber(
+        spark,
+        source,
+        input_topic,
         lambda messages, _: table.upsert(messages),
+        prepare=lambda rows: rows.where(F.isnotnull("msg_key")).drop("time_type", "headers"),
         name="LatestValuesJob",
         progress_dir=progress_dir,
         until_caught_up=until_caught_up,
@@ -69,52 +70,52 @@ def start_hourly_volume(
 ) -> StreamingQuery:
     """Count per hour of message time the messages and bytes that the prefix relay reads and writes.
 
-    The running totals are Spark's streaming state; each batch stores the hours that it changed.
+    Each batch stores the new totals of the hours that it touches, under its own number. A repeated
+    batch finds that number and adds nothing.
     """
-    hours = (
-        source.subscribe(spark, input_topic)
-        .groupBy(F.window("msg_time", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.expr(byte_length("msg_value"))).alias("input_bytes"),
-            F.sum(F.expr(prefixed_size(decode_utf8("msg_value")))).alias("output_bytes"),
-        )
-    )
     table = hourly_volume_table(spark, table_dir)
-    with _state_partitions(spark, _HOURLY_STATE_PARTITIONS):
-        return start_stream(
-            hours,
-            lambda changed, _: table.upsert(changed),
-            name="HourlyVolumeJob",
-            progress_dir=progress_dir,
-            until_caught_up=until_caught_up,
-            output_mode="update",
+
+    def add(sizes: DataFrame, batch: Batch) -> None:
+        arrived = sizes.withColumns({"run": F.lit(batch.run_id), "is_new": F.lit(True)})
+        earlier = table.read().where(F.col("run") == batch.run_id)
+        is_due = F.max("is_new") & F.coalesce(F.max("batch") < batch.number, F.lit(True))
+        totals = (
+            arrived.unionByName(earlier, allowMissingColumns=True)
+            .groupBy("run", "hour_start")
+            .agg(*(F.sum(name).alias(name) for name in _TOTALS), is_due.alias("is_due"))
         )
+        number = F.lit(batch.number).cast("bigint")
+        table.upsert(totals.where("is_due").drop("is_due").withColumn("batch", number))
+
+    return start_subscriber(
+        spark,
+        source,
+        input_topic,
+        add,
+        prepare=_sizes,
+        name="HourlyVolumeJob",
+        progress_dir=progress_dir,
+        until_caught_up=until_caught_up,
+    )
 
 
 def read_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The totals of every hour that has messages."""
-    return hourly_volume_table(spark, table_dir).read()
+    """The totals of every hour that has messages, from the run that has seen most of them."""
+    totals = hourly_volume_table(spark, table_dir).read().select("hour_start", *_TOTALS)
+    return latest_per_key(totals, ["hour_start"], ["messages"])
 
 
 def hourly_volume_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """The stored totals. They only grow, so an hour's newest row has the most messages."""
-    return KeyedTable(
-        spark,
-        table_dir,
-        schema="hour_start timestamp_ntz, messages bigint, input_bytes bigint, output_bytes bigint",
-        key=("hour_start",),
-        order=("messages",),
+    """The stored totals. A job without saved progress counts from zero again, as a new ``run``."""
+    totals = ", ".join(f"{name} bigint" for name in _TOTALS)
+    schema = f"run string, hour_start timestamp_ntz, {totals}, batch bigint"
+    return KeyedTable(spark, table_dir, schema, key=("run", "hour_start"), order=("batch",))
+
+
+def _sizes(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        F.window("msg_time", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).alias("messages"),
+        F.expr(byte_length("msg_value")).alias("input_bytes"),
+        F.expr(prefixed_size(decode_utf8("msg_value"))).alias("output_bytes"),
     )
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream takes the number of its state stores from the session at the moment it starts."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
