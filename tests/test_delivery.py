@@ -7,9 +7,11 @@ import pytest
 
 from tests import model
 from tests.samples import ODD_VALUES, SOME_TIME, Message, messages, rows_of, table
+from topicferry.batch.consume import consume_json
 from topicferry.batch.repair import resend_lost
 from topicferry.operators import delivery
-from topicferry.sinks.topics import FolderSink
+from topicferry.sinks.tables import Batch
+from topicferry.sinks.topics import FolderSink, KafkaSink
 
 
 def relayed(message):
@@ -75,8 +77,7 @@ def test_the_last_of_equal_inputs_count_as_undelivered(spark, faulty_relay, any_
 def test_resending_mends_every_loss_and_changes_nothing_else(spark, tmp_path, faulty_relay):
     inputs, outputs = (table(spark, topic) for topic in faulty_relay)
     topics = FolderSink(str(tmp_path))
-    for _ in range(2):
-        resend_lost(inputs, outputs, topics, "repair-1")
+    assert [resend_lost(inputs, outputs, topics).isEmpty() for _ in range(2)] == [False, True]
 
     mended = outputs.unionByName(topics.read(spark, "fraud"), allowMissingColumns=True)
 
@@ -84,6 +85,37 @@ def test_resending_mends_every_loss_and_changes_nothing_else(spark, tmp_path, fa
     assert rows_of(delivery.reconcile(inputs, mended)) == rows_of(other_faults)
 
 
+def test_a_later_repair_sends_only_the_later_losses(spark, tmp_path):
+    topics, inputs = FolderSink(str(tmp_path)), messages([b"a", b"b", b"b", b"c"])
+    topics.send(table(spark, messages([relayed(inputs[0])])), "fraud", Batch("relay", 0))
+
+    def repair(count):
+        resent = resend_lost(table(spark, inputs[:count]), topics.read(spark, "fraud"), topics)
+        return sorted(row.msg_offset for row in resent.collect())
+
+    assert [repair(2), repair(4)] == [[1], [2, 3]]
+    assert delivery.reconcile(table(spark, inputs), topics.read(spark, "fraud")).isEmpty()
+
+
+def test_a_repair_refuses_a_sink_that_changes_message_times(spark):
+    with pytest.raises(ValueError, match="times"):
+        resend_lost(table(spark, [Message()]), table(spark, []), KafkaSink("host:9092"))
+
+
+@pytest.mark.parametrize("runs", [("first", "resubmitted"), ("behind a resubmitted one",)])
+def test_replays_in_a_folder_topic_are_seen_by_audits_and_readers(spark, tmp_path, runs):
+    topics, sent = FolderSink(f"{tmp_path}/topics"), messages([b"a", b"b", None])
+    relayed_once = [message._replace(msg_value=relayed(message)) for message in sent]
+    for run in runs:
+        topics.send(table(spark, relayed_once * (2 // len(runs))), "fraud", Batch(run, 0))
+    inputs, outputs = table(spark, sent), topics.read(spark, "fraud")
+
+    differences = delivery.reconcile(inputs, outputs)
+    assert rows_of(differences, "sent", "delivered", "status") == {(1, 2, "duplicated"): 3}
+    assert delivery.check_order(inputs, outputs).isEmpty()
+    assert consume_json(outputs, f"{tmp_path}/records").count() == 6
+
+
 def test_order_check_equals_a_walk_through_each_partition(spark, faulty_relay):
     inputs, outputs = faulty_relay
     sources = defaultdict(list)

@@ -1,4 +1,7 @@
-"""Reading a dump of published messages back. Rows repeated at one position count once."""
+"""Reading published messages back.
+
+Rows repeated at one position of a dump count once; every row of a folder topic is a message.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,22 +9,23 @@ from pyspark.sql import functions as F
 from topicferry import defaults
 from topicferry.operators import decoding
 from topicferry.operators.catalog import latest_writer_schema
+from topicferry.operators.positions import each_message_once, is_from_folder
 from topicferry.sinks.tables import replace_table
 
 
 def consume_json(dump: DataFrame, output_dir: str) -> DataFrame:
     """Write the records of a JSON topic, and its other messages, in folders by ``status``."""
-    return _store(decoding.read_json(_each_position_once(dump)), output_dir)
+    return _store(decoding.read_json(_messages(dump)), output_dir)
 
 
 def consume_avro(dump: DataFrame, output_dir: str) -> DataFrame:
     """Write the records of a bare Avro topic, and its other messages, in folders by ``status``."""
-    return _store(decoding.read_avro(_each_position_once(dump)), output_dir)
+    return _store(decoding.read_avro(_messages(dump)), output_dir)
 
 
 def consume_framed(dump: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
     """Write the records of a framed topic, and its other messages, in folders by ``status``."""
-    return _store(decoding.read_framed(_each_position_once(dump), catalog), output_dir)
+    return _store(decoding.read_framed(_messages(dump), catalog), output_dir)
 
 
 def migrate_frames(
@@ -29,13 +33,16 @@ def migrate_frames(
 ) -> DataFrame:
     """Write a framed topic anew in the subject's latest schema, in folders by ``status``."""
     target = latest_writer_schema(catalog, subject)
-    migrated = decoding.reframe(_each_position_once(dump), catalog, target)
+    migrated = decoding.reframe(_messages(dump), catalog, target)
     return replace_table(migrated, output_dir, ["status"])
 
 
-def _each_position_once(dump: DataFrame) -> DataFrame:
+def _messages(dump: DataFrame) -> DataFrame:
     """Rows of one position are equal, so a hash aggregation of whole rows does without a sort."""
-    return dump.select("topic", "partition_no", "msg_offset", "msg_time", "msg_value").distinct()
+    columns = ["topic", "partition_no", "msg_offset", "msg_time", "msg_value"]
+    if "run" not in dump.columns:
+        return dump.select(columns).distinct()
+    return each_message_once(dump.withColumn("from_folder", is_from_folder(dump)), columns)
 
 
 def _store(read: DataFrame, output_dir: str) -> DataFrame:

@@ -1,23 +1,45 @@
 """Making up for messages that a finished relay has lost."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicferry import defaults
 from topicferry.operators.delivery import undelivered
-from topicferry.sinks.tables import Batch
-from topicferry.sinks.topics import TopicSink
+from topicferry.paths import checkpointed
+from topicferry.sinks.topics import FolderSink
+from topicferry.sources.tables import PUBLISHED_SCHEMA
+
+REPAIR_RUN = "repair"
 
 
 def resend_lost(
     inputs: DataFrame,
     outputs: DataFrame,
-    sink: TopicSink,
-    repair_id: str,
+    sink: FolderSink,
+    *,
     output_topic: str = defaults.RELAY_OUTPUT_TOPIC,
-) -> None:
-    """Send the prefix relay's output topic the messages that it lacks, and no others.
+) -> DataFrame:
+    """Send the prefix relay's output topic the messages that it lacks, and return just these.
+
+    Replaying the whole input would restore them too, but give consumers everything else twice.
+    Earlier repairs in the sink count as delivered, so running this again sends only new losses.
 
-    Replaying the whole input would restore them too, but give consumers everything else twice. A
-    ``FolderSink`` stores each ``repair_id`` once, however often the repair is run.
+    Messages are recognised by their time. Kafka would give a resent message a new one, and every
+    later repair would send it again; so the sink has to be a folder.
     """
-    sink.send(undelivered(inputs, outputs), output_topic, Batch(repair_id, 0))
+    if not isinstance(sink, FolderSink):
+        raise ValueError(f"A {type(sink).__name__} does not keep the times of messages.")
+    log = sink.log(inputs.sparkSession, output_topic)
+    batch = log.next_batch(REPAIR_RUN)
+    earlier_repairs = log.read(PUBLISHED_SCHEMA, {REPAIR_RUN: range(batch.number)})
+    if "run" in outputs.columns:
+        outputs = outputs.where(~F.col("run").eqNullSafe(REPAIR_RUN))
+
+    delivered = outputs.unionByName(earlier_repairs, allowMissingColumns=True)
+    lost = checkpointed(undelivered(inputs, delivered))
+    if not lost.isEmpty():
+        sink.send(lost, output_topic, batch)
+    for unfinished in log.unannounced():
+        if unfinished.run_id == REPAIR_RUN:
+            log.announce(unfinished)
+    return log.read_batch(batch, PUBLISHED_SCHEMA)

@@ -1,7 +1,7 @@
 """Audits of what a relay has delivered.
 
-Published messages have no key. They are traced to their input by time and bytes, and rows repeated
-at one position of a topic count once.
+Published messages have no key. They are traced to their input by time and bytes. Rows repeated at
+one position of a dump count once; every row of a folder topic counts (see ``positions``).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from topicferry.functions.text import fingerprint
 from topicferry.operators.encoding import encode
 from topicferry.operators.lookup import lookup_join
 from topicferry.operators.numbering import offset_chunk, with_place
+from topicferry.operators.positions import count_messages, each_message_once, is_from_folder
 from topicferry.paths import checkpointed
 
 _IDENTITY = ("msg_time", "msg_value")
@@ -28,13 +29,15 @@ def reconcile(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     ``status`` 'unexpected', 'lost' or 'duplicated'. Both topics are counted in one aggregation
     instead of joined, so equal messages are never paired with each other.
     """
-    is_input, sent, delivered = F.col("is_input"), F.col("sent"), F.col("delivered")
+    sent, delivered = F.col("sent"), F.col("delivered")
     status = F.when(sent == 0, "unexpected").when(delivered < sent, "lost").otherwise("duplicated")
     return (
-        _both_sides(inputs, outputs)
-        .distinct()
+        count_messages(_both_sides(inputs, outputs), [*_MESSAGE, "is_input"])
         .groupBy(*_IDENTITY)
-        .agg(F.count_if(is_input).alias("sent"), F.count_if(~is_input).alias("delivered"))
+        .agg(
+            F.expr("sum(if(is_input, messages, 0)) AS sent"),
+            F.expr("sum(if(is_input, 0, messages)) AS delivered"),
+        )
         .where(sent != delivered)
         .withColumn("status", status)
     )
@@ -48,7 +51,8 @@ def undelivered(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """
     lost = reconcile(inputs, outputs).where(F.col("status") == "lost")
     shortfalls = checkpointed(lost.select(*_IDENTITY, "delivered"))
-    suspects = checkpointed(lookup_join(_expected(inputs), shortfalls, _IDENTITY).distinct())
+    lookalikes = lookup_join(_expected(inputs), shortfalls, _IDENTITY)
+    suspects = checkpointed(each_message_once(lookalikes, [*_MESSAGE, "delivered"]))
     chunk = F.struct("partition_no", offset_chunk(F.col("msg_offset")))
     ranked = with_place(suspects.withColumn("chunk", chunk), _IDENTITY, "msg_offset")
     return ranked.where(F.col("place") >= F.col("delivered")).select(*_MESSAGE)
@@ -109,22 +113,27 @@ def estimate_copy_share(messages: DataFrame) -> DataFrame:
 
 
 def _expected(inputs: DataFrame) -> DataFrame:
-    return encode(inputs, PrefixFormat()).select(*_MESSAGE)
+    return _messages(encode(inputs, PrefixFormat()))
+
+
+def _messages(topic: DataFrame) -> DataFrame:
+    return topic.select(*_MESSAGE, is_from_folder(topic).alias("from_folder"))
 
 
 def _both_sides(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """What the relay should have delivered and what it did, told apart by ``is_input``."""
     expected = _expected(inputs).withColumn("is_input", F.lit(True))
-    return expected.unionByName(outputs.select(*_MESSAGE, F.lit(False).alias("is_input")))
+    return expected.unionByName(_messages(outputs).withColumn("is_input", F.lit(False)))
 
 
 def _unique_matches(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Both positions of the messages that have exactly one position on each side."""
 
     def sole(column: str, side: Column) -> Column:
-        """The only value that a side has in a column; null if it has none or several."""
+        """A column of the side's only message; null if it has none or several."""
         values = F.when(side, F.col(column))
-        return F.when(F.min(values) == F.max(values), F.min(values))
+        is_replayed = F.count_if(side & F.col("from_folder")) > 1
+        return F.when((F.min(values) == F.max(values)) & ~is_replayed, F.min(values))
 
     is_input = F.col("is_input")
     positions = {

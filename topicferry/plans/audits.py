@@ -18,11 +18,10 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_lost_messages(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
-    """Relay again just those messages of 'transactions' that never reached 'fraud'."""
+    """Relay the messages of 'transactions' that neither 'fraud' nor an earlier repair has."""
     work = work_dir or scratch_dir(spark, "resend")
-    topics = FolderSink(f"{work}/topics")
-    resend_lost(*_relay_topics(spark, data_dir), topics, repair_id="resend")
-    return topic_listing(topics.read(spark, defaults.RELAY_OUTPUT_TOPIC), value_text())
+    resent = resend_lost(*_relay_topics(spark, data_dir), FolderSink(f"{work}/topics"))
+    return topic_listing(resent, value_text())
 
 
 def delivery_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
