@@ -5,13 +5,13 @@ from importlib import import_module
 import pytest
 
 from tests.comparison import assert_matches_sql, run_sql
-from topicferry.plans import audits, audits_sql
+from topicferry.plans import audits, audits_sql, upkeep, upkeep_sql
 from topicferry.plans.cli import PLANS
 
 EXACT_PLANS = [
     pytest.param(plan, getattr(import_module(f"{plan.__module__}_sql"), name.upper()), id=name)
     for name, plan in PLANS.items()
-    if plan is not audits.replay_share_estimate
+    if plan not in (audits.replay_share_estimate, upkeep.produce_text_lines)
 ]
 
 
@@ -25,6 +25,13 @@ def test_plan_copes_with_empty_tables(spark, empty_data_dir, plan, statement):
     assert_matches_sql(plan(spark, empty_data_dir), empty_data_dir, statement)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "empty_data_dir"])
+def test_produced_lines_match_their_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    lines = upkeep.produce_text_lines(spark, folder).select("doc_id", "line_no", "value")
+    assert_matches_sql(lines, folder, upkeep_sql.NON_EMPTY_LINES)
+
+
 def test_replay_share_is_close_to_the_exact_count(spark, data_dir):
     exact = run_sql(data_dir, audits_sql.DISTINCT_MESSAGES_PER_DAY).to_pylist()
     estimated = audits.replay_share_estimate(spark, data_dir).collect()

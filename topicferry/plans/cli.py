@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicferry.plans import audits, backfills, consuming, monitoring, publishing, schemas
+from topicferry.plans import audits, backfills, consuming, monitoring, publishing, schemas, upkeep
 from topicferry.sinks.tables import VersionedTable
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (publishing, backfills, schemas, consuming, audits, monitoring)
+    for module in (publishing, backfills, schemas, consuming, audits, monitoring, upkeep)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
