@@ -21,6 +21,7 @@ from tests.samples import (
 from topicferry.batch import backfill, consume
 from topicferry.formats import AvroFormat
 from topicferry.sinks.tables import VersionedTable
+from topicferry.sources.tables import TABLE_SCHEMAS
 
 
 def current(spark, location):
@@ -95,6 +96,31 @@ def test_framed_backfill_uses_each_topics_own_schema(spark, tmp_path, any_join):
     )
 
 
+def test_each_message_gets_the_schema_that_was_latest_at_its_time(spark, tmp_path, any_join):
+    def day(number):
+        return datetime(2025, 3, number)
+
+    versions = [version(1, 7), version(2, 300), version(4, 70_000)]
+    versions += [version(1, 7, subject="a-value")]
+    # Version 2 comes after version 4, version 1 is registered again, and version 9 was withdrawn.
+    days_of_versions = [(1, 2), (1, 6), (4, 4), (4, 4), (2, 5), (9, 3)]
+    log = [("stream-out-value", number, day(n)) for number, n in days_of_versions]
+    inputs = [Message("stream-out", msg_offset=n, msg_time=day(n)) for n in range(1, 7)]
+    inputs += [Message("a", msg_offset=7, msg_time=day(1)), Message("b", msg_offset=8)]
+
+    written = backfill.backfill_framed_as_of(
+        table(spark, inputs),
+        catalog(spark, versions),
+        table(spark, log, TABLE_SCHEMAS["schema_registrations"]),
+        str(tmp_path),
+    )
+
+    assert by_offset(written, "msg_value") == [
+        model.framed_record("text", schema_id, SCHEMAS[schema_id]) if schema_id else b"text"
+        for schema_id in (None, 7, 7, 70_000, 70_000, 70_000, 7, None)
+    ]
+
+
 def test_a_retry_frames_only_what_was_set_aside(spark, tmp_path):
     topics = ["fine", "bad", "new", "never"]
     inputs = table(spark, [m for topic in topics for m in messages([b"\xff", None], topic=topic)])

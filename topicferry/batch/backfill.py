@@ -48,6 +48,14 @@ def backfill_framed(messages: DataFrame, catalog: DataFrame, output_dir: str) ->
     return replace_table(encoded, output_dir, ["status", "topic"])
 
 
+def backfill_framed_as_of(
+    messages: DataFrame, catalog: DataFrame, registrations: DataFrame, output_dir: str
+) -> DataFrame:
+    """Like ``backfill_framed``, but each message gets the schema that was latest at its time."""
+    encoded = encoding.encode_framed_as_of(messages.select(*_MESSAGE), catalog, registrations)
+    return replace_table(encoded, output_dir, ["status", "topic"])
+
+
 def retry_framed(earlier: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:
     """Frame what an ``earlier`` framed backfill set aside, with the schemas that are latest now.
 

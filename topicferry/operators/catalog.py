@@ -1,6 +1,6 @@
 """Questions to the schema catalog, a table of subject, version, schema_id and schema_text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicferry.formats import WriterSchema
@@ -19,6 +19,29 @@ def latest_versions(catalog: DataFrame) -> DataFrame:
     return latest_per_key(catalog, ["subject"], ["version"])
 
 
+def versions_over_time(catalog: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Which version was each subject's highest from ``since`` up to, but without, ``until``.
+
+    A subject's periods cover all time; null is an open end, and before its first version it has a
+    period without a schema. A version counts from its first registration, or from the start if the
+    log has none. One that came after a higher one was never the latest. Registrations of versions
+    that the catalog lacks are ignored.
+    """
+    first = registrations.groupBy("subject", "version").agg(F.min("registered_at").alias("since"))
+    dated = catalog.join(first, ["subject", "version"], "left").unionByName(
+        catalog.select("subject").distinct(), allowMissingColumns=True
+    )
+    newest_first = Window.partitionBy("subject").orderBy(F.desc_nulls_last("version"))
+    # Inside a struct, null counts as the earliest time instead of being skipped.
+    since = F.struct("since")
+    overtaken = F.min(since).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dated.withColumn("overtaken", overtaken)
+        .where(F.isnull("overtaken") | (since < F.col("overtaken")))
+        .select(*catalog.columns, "since", F.col("overtaken.since").alias("until"))
+    )
+
+
 def with_layouts(schemas: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``schema_text`` and, where it is usable, its ``layout``."""
     layout = f"if(verdict = '{USABLE}', {framed_layout('fields', 'schema_id')}, NULL)"

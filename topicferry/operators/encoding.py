@@ -12,8 +12,9 @@ from topicferry.formats import MessageFormat
 from topicferry.functions.avro import avro_record
 from topicferry.functions.sql import identifier, literal
 from topicferry.functions.text import decode_utf8, is_ill_formed
-from topicferry.operators.catalog import latest_versions, with_layouts
+from topicferry.operators.catalog import latest_versions, versions_over_time, with_layouts
 from topicferry.operators.lookup import lookup_join
+from topicferry.paths import checkpointed
 
 POSITION = ("topic", "partition_no", "msg_offset")
 
@@ -80,7 +81,29 @@ def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame
     pass enough for any number of topics.
     """
     schemas = with_layouts(latest_versions(catalog)).select("subject", "schema_id", "layout")
+    return _framed(_with_subject(messages, schemas), messages.columns)
+
+
+def encode_framed_as_of(
+    messages: DataFrame, catalog: DataFrame, registrations: DataFrame
+) -> DataFrame:
+    """Like ``encode_framed_by_topic``, with the schema that was latest at each ``msg_time``.
+
+    This gives the bytes of a publisher that followed its subject while the messages were made. Each
+    message lies in exactly one period of its subject, so the join neither adds nor drops a row.
+    """
+    periods = with_layouts(versions_over_time(catalog, registrations))
+    periods = checkpointed(periods.select("subject", "since", "until", "schema_id", "layout"))
+    in_period = "(msg_time < since OR msg_time >= until) IS NOT TRUE"
+    return _framed(_with_subject(messages, periods).where(in_period), messages.columns)
+
+
+def _with_subject(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     addressed = messages.withColumn("subject", F.concat("topic", F.lit("-value")))
+    return lookup_join(addressed, schemas, ["subject"], "left")
+
+
+def _framed(addressed: DataFrame, columns: list[str]) -> DataFrame:
     status = f"""CASE
         WHEN schema_id IS NULL THEN 'no_subject'
         WHEN layout IS NULL THEN 'unusable_schema'
@@ -88,8 +111,8 @@ def encode_framed_by_topic(messages: DataFrame, catalog: DataFrame) -> DataFrame
         ELSE '{PUBLISHED}' END"""
     framed = avro_record("text", literal(defaults.FRAMED_JOB_NAME), "layout")
     return (
-        with_text(lookup_join(addressed, schemas, ["subject"], "left"))
+        with_text(addressed)
         .withColumn("status", F.expr(status))
         .withColumn("msg_value", F.expr(f"if(status = '{PUBLISHED}', {framed}, msg_value)"))
-        .select(*messages.columns, "schema_id", "status")
+        .select(*columns, "schema_id", "status")
     )

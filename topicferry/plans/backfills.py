@@ -63,6 +63,18 @@ def backfill_framed_by_topic(
     return written.select(*POSITION, "schema_id", "status", value_hex(PUBLISHED))
 
 
+def backfill_framed_as_of(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
+    """Frame every message with the schema that its topic's subject had at the message's time."""
+    work = work_dir or scratch_dir(spark, "framed-as-of")
+    written = backfill.backfill_framed_as_of(
+        read_table(spark, data_dir, "topic_messages"),
+        read_table(spark, data_dir, "schema_versions"),
+        read_table(spark, data_dir, "schema_registrations"),
+        work,
+    )
+    return written.select(*POSITION, "schema_id", "status", value_hex(PUBLISHED))
+
+
 def publish_documents_avro(spark: SparkSession, data_dir: str, *, work_dir: str = "") -> DataFrame:
     """Publish the whole text of every document as a bare Avro record."""
     work = work_dir or scratch_dir(spark, "documents")

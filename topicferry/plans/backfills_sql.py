@@ -41,17 +41,35 @@ SELECT topic, partition_no, msg_offset, if(text IS NULL, 'null_refused', 'publis
 FROM texts
 """
 
-BACKFILL_FRAMED_BY_TOPIC = f"""
-WITH {sql.TEXTS}, {sql.SCHEMAS}
+_FRAMED_OR_WHY_NOT = f"""
 SELECT topic, partition_no, msg_offset, schema_id,
     CASE WHEN subject IS NULL THEN 'no_subject'
         WHEN verdict <> 'usable' THEN 'unusable_schema'
         WHEN text IS NULL AND NOT name_nullable THEN 'null_refused'
         ELSE 'published' END AS status,
     CASE WHEN status = 'published' THEN {sql.framed_record("schemas", "text")} END AS value_hex
+"""
+
+BACKFILL_FRAMED_BY_TOPIC = f"""
+WITH {sql.TEXTS}, {sql.SCHEMAS}
+{_FRAMED_OR_WHY_NOT}
 FROM texts LEFT JOIN schemas ON subject = topic || '-value' AND is_latest
 """
 
+BACKFILL_FRAMED_AS_OF = f"""
+WITH {sql.TEXTS}, {sql.SCHEMAS},
+dated AS (
+    SELECT *, (
+        SELECT max(version)
+        FROM schema_versions LEFT JOIN schema_registrations USING (subject, version)
+        WHERE subject = topic || '-value' AND coalesce(registered_at <= msg_time, true)
+    ) AS latest_then
+    FROM texts
+)
+{_FRAMED_OR_WHY_NOT}
+FROM dated LEFT JOIN schemas ON subject = topic || '-value' AND version = latest_then
+"""
+
 PUBLISH_DOCUMENTS_AVRO = f"""
 SELECT doc_id, {sql.avro_record("text")} AS value_hex FROM documents WHERE text IS NOT NULL
 """

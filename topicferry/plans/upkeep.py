@@ -23,7 +23,8 @@ def archive_input_topics(spark: SparkSession, data_dir: str, *, work_dir: str =
     """Continue the earlier archive with all input topics, keys and headers included."""
     work = work_dir or scratch_dir(spark, "archive")
     archive_dir = f"{work}/archive"
-    archive.import_messages(read_table(spark, data_dir, "archived_messages"), archive_dir, "earlier")
+    earlier = read_table(spark, data_dir, "archived_messages")
+    archive.import_messages(earlier, archive_dir, "earlier")
     catch_up(work, archive.start_archiver, spark, table_source(data_dir), archive_dir)
     return archive.read_archive(spark, archive_dir).select(
         *("topic", "partition_no", "msg_offset", "msg_time", "time_type"),

@@ -61,7 +61,8 @@ class MessageLog:
 
     def announce(self, batch: Batch) -> None:
         """Let streams read a stored batch."""
-        record = {"log": self.location.rpartition("/")[2], "run": batch.run_id, "batch": batch.number}
+        name = self.location.rpartition("/")[2]
+        record = {"log": name, "run": batch.run_id, "batch": batch.number}
         paths.create_json(self.spark, self._commit_file(batch), record)
 
     def announced(self) -> dict[str, int]:

@@ -108,7 +108,7 @@ class BatchLog:
         return list(map(_batch_of, paths.find(self.spark, self.location, f"run={run_id}/batch=*")))
 
     def complete(self, among: Mapping[str, range] | None = None) -> dict[Batch, str]:
-        """The folder of each complete batch. Given some runs' batches, no others are looked into."""
+        """The folder of each complete batch. Given some runs' batches, no others are opened."""
         if among is None:
             markers = paths.find(self.spark, self.location, f"run=*/batch=*/revision=*/{_MARKER}")
             folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "archived_messages": MESSAGE_SCHEMA,
     "published_messages": PUBLISHED_SCHEMA,
     "schema_versions": CATALOG_SCHEMA,
+    "schema_registrations": "subject string, version int, registered_at timestamp_ntz",
     "schema_requests": (
         "request_id bigint, subject string, schema_text string, requested_at timestamp_ntz"
     ),

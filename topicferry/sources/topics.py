@@ -50,8 +50,8 @@ class KafkaSource:
     """The Kafka cluster at ``location``, read through Spark's Kafka connector.
 
     ``options`` go to the connector, for instance for authentication. Each partition is read by one
-    task, which keeps its order; ``minPartitions`` trades that order for more tasks. Headers are null
-    without ``includeHeaders``.
+    task, which keeps its order; ``minPartitions`` trades that order for more tasks. Headers are
+    null without ``includeHeaders``.
     """
 
     location: str
@@ -169,7 +169,7 @@ def stream_files(
 
 
 def stream_given_files(spark: SparkSession, uris: Sequence[str], topic: str | None) -> DataFrame:
-    """Read the folders of some message files, as ``DataFrame.inputFiles`` names them, as a stream."""
+    """Stream the folders of some message files, given as ``DataFrame.inputFiles`` names them."""
     folders = sorted({unquote(uri).rpartition("/")[0] for uri in uris})
     root = os.path.commonprefix(folders).rpartition("/")[0]
     choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)

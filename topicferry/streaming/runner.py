@@ -51,7 +51,7 @@ def start_subscriber(
 ) -> StreamingQuery:
     """``start_stream`` for the messages of one topic, or of all topics for None.
 
-    ``prepare`` maps and filters them row by row. Unlike what ``handle`` does, that reaches the scan.
+    ``prepare`` maps and filters them row by row. Unlike ``handle``, it is pushed into the scan.
     """
     if not isinstance(source, FolderSource):
         messages = prepare(source.subscribe(spark, topic))
