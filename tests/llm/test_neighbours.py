@@ -39,11 +39,23 @@ def test_candidates_are_the_rows_with_the_longest_prefixes_in_any_tree():
         assert found.tolist() == [n for n, row in enumerate(heights) if min(row) <= reached]
 
 
+def test_the_measured_effort_is_the_least_that_finds_a_row():
+    matrix = clustered(400)
+    forest, query, rows = PrefixForest(matrix, trees=5, seed=0), matrix[:1], np.arange(0, 400, 13)
+    for row, effort in zip(rows, forest.efforts_to_find(query[0], rows)):
+        assert row in next(forest.candidates(query, effort))
+        assert effort == 1 or row not in next(forest.candidates(query, effort - 1))
+
+
 def test_clustered_vectors_need_few_candidates():
     matrix = clustered(8000)
-    forest = PrefixForest(matrix, trees=32, seed=0)
-    effort = forest.effort_for(matrix[::125], 10, 0.95)
-    assert np.mean([len(rows) for rows in forest.candidates(matrix[1::100], effort)]) < 400
+    forest, everything = PrefixForest(matrix, trees=32, seed=0), np.arange(8000)
+    efforts = [
+        forest.efforts_to_find(probe, forest.nearest_among(everything, probe, 10)[0])
+        for probe in matrix[::125]
+    ]
+    sizes = list(map(len, forest.candidates(matrix[1::100], np.quantile(efforts, 0.95), 10)))
+    assert min(sizes) >= 10 and np.mean(sizes) < 400
 
 
 def test_recall_holds_across_shards_and_blocks_for_unequal_lengths(spark, many_tasks):

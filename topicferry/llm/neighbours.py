@@ -6,20 +6,27 @@ descends to its longest prefix match. It then ascends in all trees at the same p
 time, until it has enough candidates, and these are scored exactly.
 
 The vectors are dealt by id into shards of a bounded size, each with its own forest, so that many
-equal vectors burden no single task. The queries visit every shard in blocks.
+equal vectors burden no single task. The queries visit every shard in blocks, and the best of all
+shards are merged.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicferry.llm.tasks import ship_package
+from topicferry.paths import checkpointed
 
 _HASH_BITS = 48
 _MAX_TREES = 2 ** (63 - _HASH_BITS)
 _BIT_VALUES = 2.0 ** np.arange(_HASH_BITS)
-_EFFORT_STEP = 1.2
+_QUERIES_AT_ONCE = 1024
+_HITS = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "effort": pa.int64()}
+)
 
 
 def nearest_neighbours(
@@ -29,9 +36,9 @@ def nearest_neighbours(
     *,
     recall: float = 0.95,
     trees: int = 96,
-    probes: int = 64,
-    shard_size: int = 16_384,
-    block_size: int = 2_048,
+    probes: int = 128,
+    shard_size: int = 32_768,
+    block_size: int = 65_536,
     exclude_self: bool = True,
     seed: int = 0,
     id_col: str = "vec_id",
@@ -43,9 +50,9 @@ def nearest_neighbours(
     smaller id. With fewer than ``k`` vectors, all are returned. ``exclude_self`` leaves out the
     vector that has the query's id.
 
-    Every vector is indexed. How far queries ascend is measured and not fixed: in each task, at most
-    ``probes`` of them are compared with brute force to find the least effort that reaches
-    ``recall``. So clustered vectors need few candidates, and vectors without structure many.
+    Every vector is indexed. How far queries ascend is measured and not fixed: at most ``probes`` of
+    them are first answered by brute force, which gives the least effort that reaches ``recall``.
+    So clustered vectors need few candidates, and vectors without structure many.
 
     Ids are integers. Rows without one take no part, nor do vectors that are null, empty or zero or
     hold a null or non-finite component. A repeated id counts once, with its greatest vector. A
@@ -53,39 +60,67 @@ def nearest_neighbours(
     """
     if k < 1 or probes < 1 or not 0 < recall <= 1 or not 0 < trees < _MAX_TREES:
         raise ValueError("k, probes and trees must be positive, and recall between 0 and 1.")
-    ship_package(vectors.sparkSession)
-    shards, blocks = vectors.count() // shard_size + 1, queries.count() // block_size + 1
+    indexed, asked = (checkpointed(_usable(t, id_col, vector_col)) for t in (vectors, queries))
+
+    def hits(forest, ids, query_id, query, rows) -> tuple:
+        rows = rows[ids[rows] != query_id] if exclude_self else rows
+        return forest.nearest_among(rows, query, k)
+
+    def probe(ids, matrix, query_ids, query_matrix) -> Iterator[tuple]:
+        forest = PrefixForest(matrix, trees, seed)
+        for query_id, query in zip(query_ids, query_matrix):
+            rows, scores = hits(forest, ids, query_id, query, np.arange(len(ids)))
+            yield query_id, ids[rows], scores, forest.efforts_to_find(query, rows)
+
+    sample = asked.orderBy(F.xxhash64(F.lit(seed), "id")).limit(probes)
+    exact = _best_of_all_shards(indexed, sample, probe, k, shard_size, blocks=1)
+    needed = exact.agg(F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY effort)"))
+    effort = int(needed.first()[0] or 1)
+
+    def search(ids, matrix, query_ids, query_matrix) -> Iterator[tuple]:
+        forest = PrefixForest(matrix, trees, seed)
+        candidates = forest.candidates(query_matrix, effort, k + exclude_self)
+        for query_id, query, met in zip(query_ids, query_matrix, candidates):
+            rows, scores = hits(forest, ids, query_id, query, met)
+            yield query_id, ids[rows], scores, effort
+
+    # Blocks copy the shards, so there are only as many as memory, or else idle cores, call for.
+    n_queries, cores = asked.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    for_cores = min(cores * shard_size // (indexed.count() + 1), n_queries // _QUERIES_AT_ONCE)
+    blocks = max(n_queries // block_size, for_cores) + 1
+    return _best_of_all_shards(indexed, asked, search, k, shard_size, blocks).drop("effort")
+
+
+def _best_of_all_shards(
+    indexed: DataFrame, asked: DataFrame, answer: Callable, k: int, shard_size: int, blocks: int
+) -> DataFrame:
+    """Let ``answer`` give the hits of each block of queries in each shard, and rank them."""
+    ship_package(indexed.sparkSession)
+    shards = indexed.count() // shard_size + 1
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
         return (
-            _usable(rows, id_col, vector_col)
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+            rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             .withColumn("width", F.size("vector"))
             .groupBy("shard", "block", "width")
         )
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if shard.num_rows and block.num_rows:
-            (ids, matrix), (query_ids, query_matrix) = _sorted_by_id(shard), _sorted_by_id(block)
-            forest = PrefixForest(matrix, trees, seed)
-            sample = np.random.default_rng(seed).permutation(len(query_ids))[:probes]
-            effort = forest.effort_for(query_matrix[sample], k + exclude_self, recall)
-            candidates = forest.candidates(query_matrix, effort)
-            for query_id, query, rows in zip(query_ids, query_matrix, candidates):
-                rows = rows[ids[rows] != query_id] if exclude_self else rows
-                best, scores = _highest(matrix[rows], query, k)
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores))
-        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+    def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not shard.num_rows or not block.num_rows:
+            return _HITS.empty_table()
+        answers = answer(*_sorted_by_id(shard), *_sorted_by_id(block))
+        columns = zip(*(np.broadcast_arrays(*hits) for hits in answers))
+        return pa.table([*map(np.concatenate, columns)], schema=_HITS)
 
     found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        dealt(indexed, "shard", shards, "block", blocks)
+        .cogroup(dealt(asked, "block", blocks, "shard", shards))
+        .applyInArrow(meet, "query_id long, vec_id long, score double, effort long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "effort")
+    return ranked.where(F.col("rank") <= k)
 
 
 class PrefixForest:
@@ -100,49 +135,80 @@ class PrefixForest:
         scaled = matrix / np.abs(matrix).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
         self._row_keys = self._keys(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
-        order = np.argsort(self._row_keys, axis=None)
-        self._sorted_keys = self._row_keys.ravel()[order]
-        self._sorted_rows = (order // trees).astype(np.int32)
-
-    def candidates(self, queries: np.ndarray, effort: float):
-        """For each query, the ascending rows below the deepest prefixes with ``effort`` entries."""
-        keys = self._query_keys(queries)
-        starts, ends = self._ranges(keys, self._ascend(keys, self._descend(keys), effort))
-        for firsts, lasts in zip(starts.tolist(), ends.tolist()):
-            met = np.zeros(len(self._matrix), bool)
-            met[np.concatenate([self._sorted_rows[a:b] for a, b in zip(firsts, lasts)])] = True
-            yield np.flatnonzero(met)
-
-    def effort_for(self, probes: np.ndarray, k: int, recall: float) -> float:
-        """The least effort at which the probes find that share of their true ``k`` nearest."""
-        keys = self._query_keys(probes)
-        nearest = np.array([_highest(self._matrix, probe, k)[0] for probe in probes])
-        needed = _bit_length(self._row_keys[nearest] ^ keys[:, None, :]).min(axis=2)
-        # A row has one entry per tree, so this effort is sure to reach k different rows.
-        effort, heights = float(k * len(self._planes)), self._descend(keys)
-        while True:
-            heights = self._ascend(keys, heights, effort)
-            if np.mean(needed <= heights[:, None]) >= recall:
-                return effort
-            effort *= _EFFORT_STEP
+        order = np.argsort(self._row_keys.T, axis=1)
+        self._sorted_keys = np.take_along_axis(self._row_keys.T, order, axis=1).ravel()
+        self._sorted_rows = order.ravel()
+        self._rough = (scaled / np.sqrt(squares.max())).astype(np.float32)
+
+    def candidates(self, queries: np.ndarray, effort: int, least: int = 1) -> Iterator[np.ndarray]:
+        """For each query, the ascending rows below its deepest prefixes with ``effort`` entries.
+
+        A row can be an entry of every tree. If that leaves fewer than ``least`` rows, the query
+        ascends further.
+        """
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            portion = queries[first : first + _QUERIES_AT_ONCE]
+            keys = self._query_keys(portion)
+            starts, ends = self._ranges(keys, self._ascend(keys, self._descend(keys), effort))
+            for query, firsts, lasts in zip(portion, starts.tolist(), ends.tolist()):
+                entries = np.concatenate([self._sorted_rows[a:b] for a, b in zip(firsts, lasts)])
+                met = np.zeros(len(self._matrix), bool)
+                met[entries] = True
+                rows = np.flatnonzero(met)
+                if len(rows) < min(least, len(met)):
+                    rows = next(self.candidates(query[None], 2 * len(entries) + least, least))
+                yield rows
+
+    def nearest_among(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple:
+        """The ``k`` rows with the largest inner products, the earlier on a tie, and these products.
+
+        Single precision first rules out the rows that lag by more than its rounding can explain.
+        """
+        if len(rows) > k:
+            scaled = query / np.abs(query).max()
+            rough = self._rough.take(rows, axis=0) @ scaled.astype(np.float32)
+            rounding = 2 * (len(query) + 2) * np.finfo(np.float32).eps * np.linalg.norm(scaled)
+            rows = rows[rough >= np.partition(rough, -k)[-k] - rounding]
+        # Unlike a BLAS product, einsum rounds every row alike, so that equal vectors tie.
+        scores = np.einsum("ij,j->i", self._matrix[rows], query)
+        best = np.argsort(-scores, kind="stable")[:k]
+        return rows[best], scores[best]
+
+    def efforts_to_find(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each of the rows, the least effort at which it is a candidate of the query."""
+        keys = self._query_keys(query[None])
+        heights = _bit_length(self._row_keys[rows] ^ keys).min(axis=1)
+        starts, ends = self._ranges(keys, np.maximum(heights - 1, 0))
+        return np.where(heights > 0, (ends - starts).sum(axis=1), 0) + 1
 
     def _descend(self, keys: np.ndarray) -> np.ndarray:
         """Each query's height at its longest prefix match: how many trailing bits to ignore."""
-        after = np.searchsorted(self._sorted_keys, keys)
-        beside = self._sorted_keys.take(np.stack([after - 1, after]), mode="clip")
-        return _bit_length(beside ^ keys).min(axis=(0, 2))
+        places = self._places(keys)
+        return self._next_height(keys, places, places)
 
     def _ascend(self, keys: np.ndarray, heights: np.ndarray, effort: float) -> np.ndarray:
         heights, rising = heights.copy(), np.arange(len(keys))
         while len(rising):
             starts, ends = self._ranges(keys[rising], heights[rising])
-            rising = rising[((ends - starts).sum(axis=1) < effort) & (heights[rising] < _HASH_BITS)]
-            heights[rising] += 1
+            lacks = ((ends - starts).sum(axis=1) < effort) & (heights[rising] < _HASH_BITS)
+            rising = rising[lacks]
+            heights[rising] = self._next_height(keys[rising], starts[lacks], ends[lacks])
         return heights
 
-    def _ranges(self, keys: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    def _next_height(self, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The lowest height at which a query's range grows in any tree."""
+        beside = np.stack([starts - 1, ends])
+        heights = _bit_length(self._sorted_keys.take(beside, mode="clip") ^ keys)
+        exists = (beside >= 0) & (beside < len(self._sorted_keys))
+        return heights.min(axis=(0, 2), where=exists, initial=_HASH_BITS)
+
+    def _ranges(self, keys: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         width = (np.int64(1) << heights)[:, None]
-        return np.searchsorted(self._sorted_keys, [keys & -width, (keys & -width) + width])
+        return self._places(keys & -width), self._places((keys & -width) + width)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Binary search, one tree after another so that each stays in the processor's cache."""
+        return np.searchsorted(self._sorted_keys, keys.T.copy()).T
 
     def _query_keys(self, queries: np.ndarray) -> np.ndarray:
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
@@ -150,8 +216,10 @@ class PrefixForest:
 
     def _keys(self, points: np.ndarray) -> np.ndarray:
         points = points.astype(np.float32)
-        strings = np.column_stack([(points @ planes > 0) @ _BIT_VALUES for planes in self._planes])
-        return strings.astype(np.int64) | np.arange(len(self._planes), dtype=np.int64) << _HASH_BITS
+        keys = np.empty((len(self._planes), len(points)), np.int64)
+        for tree, planes in enumerate(self._planes):
+            keys[tree] = ((points @ planes > 0) @ _BIT_VALUES).astype(np.int64) | tree << _HASH_BITS
+        return keys.T
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -173,18 +241,6 @@ def _sorted_by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), components.astype(np.float64).reshape(rows.num_rows, -1)
 
 
-def _highest(matrix: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the largest inner products, the earlier on a tie, and these products."""
-    # Unlike a BLAS product, einsum rounds every row alike, so that equal vectors tie.
-    scores = np.nan_to_num(
-        np.einsum("ij,j->i", matrix, query), nan=-np.inf, posinf=np.inf, neginf=-np.inf
-    )
-    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    rows = np.flatnonzero(scores >= least)
-    best = rows[np.argsort(-scores[rows], kind="stable")[:k]]
-    return best, scores[best]
-
-
 def _bit_length(differences: np.ndarray) -> np.ndarray:
     """The place of the highest set bit; keys of different trees differ above all hash bits."""
     return np.frexp(differences.astype(np.float64))[1].astype(np.int64)
