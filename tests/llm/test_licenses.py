@@ -38,7 +38,8 @@ def brute_force(words, notice):
 def misspelt(phrase, edits, chance):
     for _ in range(edits):
         at = chance.randrange(len(phrase) + 1)
-        phrase = phrase[:at] + chance.choice(["", "x", "é", " "]) + phrase[at + chance.randrange(2) :]
+        rest = phrase[at + chance.randrange(2) :]
+        phrase = phrase[:at] + chance.choice(["", "x", "é", " "]) + rest
     return phrase
 
 

@@ -45,7 +45,7 @@ def assert_meets_targets(usage):
 def rows():
     """Documents whose words name their document and place; one source holds half of them."""
     chance = random.Random(6)
-    sources = ["hot"] * 6 + ["B", "a", "", "￿", "😀", None]
+    sources = ["hot"] * 6 + ["B", "a", "", "\uffff", "😀", None]
     texts = (" ".join(f"{n}:{at}" for at in range(chance.randrange(60))) for n in range(700))
     return [(n, text, chance.choice(sources)) for n, text in enumerate(texts)]
 

@@ -13,8 +13,9 @@ from topicferry.llm import runs, token_counts
 from topicferry.llm.token_counts import count_tokens
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = ["<|endoftext|>", "<|", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "　", "'s", "'S"]
-PARTS += ["'ll", "'", "word", "É", "12", "²", "日本", "😀", "Ġ", "́", "\xad", "!?", "x" * 70]
+PARTS = ["<|endoftext|>", "<|", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000"]
+PARTS += ["'s", "'S", "'ll", "'", "word", "É", "12", "²", "日本", "😀", "Ġ", "\u0301", "\xad"]
+PARTS += ["!?", "x" * 70]
 
 
 def tokenizer_file(name=FILES[0]):
@@ -78,7 +79,7 @@ def test_odd_rows_and_an_empty_table(spark):
 
 def test_ill_formed_bytes_count_as_replacement_characters(spark):
     damaged = spark.sql("SELECT string(X'61FF62') AS text")
-    assert [count_tokens(damaged).select("n_tokens").first()[0]] == library_counts(["a�b"])
+    assert [count_tokens(damaged).select("n_tokens").first()[0]] == library_counts(["a\ufffdb"])
 
 
 def test_a_tokenizer_without_fixed_counts_is_refused(spark, tmp_path):

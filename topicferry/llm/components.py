@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import stored
 from topicferry.llm.tasks import in_portions, ship_package
+from topicferry.paths import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node")
-        stars = stored(dealt.mapInArrow(_merge_into_stars, "node long, root long"), "stars")
+        stars = checkpointed(dealt.mapInArrow(_merge_into_stars, "node long, root long"))
         if _are_final(stars):
             return stars.distinct()
         parents = stars.groupBy("node").agg(F.min("root")).toDF("root", "parent")

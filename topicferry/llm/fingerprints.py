@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes.
 
-Entry i of a text's prefix array is the sum of ``(code point + 1) * base ** position`` over its first
-i code points, modulo a prime. Two entries give the hash of any span, so spans are compared in
+Entry i of a text's prefix array is the sum of ``(code point + 1) * base ** position`` over its
+first i code points, modulo a prime. Two entries give the hash of any span, so spans are compared in
 constant time, and binary search finds how far two texts agree from any two positions.
 
 Two moduli make a chance agreement about as likely as 1 in 2 ** 64. The bases are fixed, so that
@@ -98,8 +98,8 @@ def fingerprint_texts(
 
     ``compare_with`` maps the name of a new column to the column of another text. The new column
     holds that text's ``fingerprint``, the lengths of the common ``prefix`` and of the common
-    ``suffix`` after it, and ``likeness``: the share of the longer text that these two cover. It is 1
-    for equal texts only, empty ones included.
+    ``suffix`` after it, and ``likeness``: the share of the longer text that these two cover. It is
+    1 for equal texts only, empty ones included.
     """
     others = dict(compare_with or {})
 
@@ -121,8 +121,8 @@ def extend_matches(
     """Add ``matches``: the longest common passage of two texts around each anchor.
 
     An anchor is an array of a position in the text and one in the other text. Its match has
-    ``start``, ``other_start``, ``length`` and the passage's ``fingerprint``. An anchor that is null,
-    holds null or lies outside a text gives a null match, and null anchors give no matches.
+    ``start``, ``other_start``, ``length`` and the passage's ``fingerprint``. An anchor that is
+    null, holds null or lies outside a text gives a null match, and null anchors give no matches.
     """
 
     def extend(text: str, other_text: str, anchors: list | None) -> tuple:

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicferry import paths
-
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -16,14 +14,6 @@ def word_count(text_col: str = "text") -> Column:
     return F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, as Parquet in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = f"{paths.scratch_dir(spark, label)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -45,7 +35,7 @@ def with_running_total(
     The order follows from the unique ``key`` and the number of rows, not from the partitioning.
     With n rows, every group is cut into the square root of n chunks, so that no window sees much
     more than that many rows, even if one group holds them all. The rows are evaluated three times
-    and should be ``stored``; ``group`` must not be null.
+    and should be checkpointed; ``group`` must not be null.
     """
     chunks = math.isqrt(rows.count()) + 1
     lot = F.xxhash64(F.lit(seed), *key)

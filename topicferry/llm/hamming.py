@@ -85,8 +85,8 @@ class VantageTree:
 def close_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int = 32_768) -> DataFrame:
     """Every pair ``low`` < ``high`` that differs in at most ``max_distance`` bits, once.
 
-    ``fingerprints`` has one column of distinct longs and is evaluated three times. Shards hold up to
-    about ``shard_size`` of them, until the sample reaches its bound of a million.
+    ``fingerprints`` has one column of distinct longs and is evaluated three times. Shards hold up
+    to about ``shard_size`` of them, until the sample reaches its bound of a million.
     """
     spark = fingerprints.sparkSession
     ship_package(spark)

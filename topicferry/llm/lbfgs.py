@@ -11,7 +11,7 @@ _TOLERANCE = 1e-4
 
 
 def minimize(objective: Callable, point: np.ndarray) -> np.ndarray:
-    """The point with the least loss, from a start. ``objective`` gives the loss and its gradient."""
+    """Descend from a point to the least loss. ``objective`` gives the loss and its gradient."""
     loss, gradient = objective(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):

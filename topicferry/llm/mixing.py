@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import WORD, document_key, stored, with_running_total, word_count
+from topicferry.llm.frames import WORD, document_key, with_running_total, word_count
+from topicferry.paths import checkpointed
 
 _SHUFFLE_ROUNDS = 24
 _TICKETS_PER_ROW = 4096
@@ -26,9 +27,9 @@ class Mix:
     """A drawn mix.
 
     ``sources`` has each ``source`` with its ``source_size``, ``weight`` and ``target`` in tokens.
-    ``segments`` says what fills each ``shard`` and ``slot``: from ``position`` on, ``length`` tokens
-    of the document ``key``, beginning with its token ``start``. It also names the ``source``, the
-    ``block`` and the ``epoch``.
+    ``segments`` says what fills each ``shard`` and ``slot``: from ``position`` on, ``length``
+    tokens of the document ``key``, beginning with its token ``start``. It also names the
+    ``source``, the ``block`` and the ``epoch``.
     """
 
     sources: DataFrame
@@ -114,9 +115,9 @@ def mix_sources(
     key = document_key(id_col, source_col, text_col).alias("key")
     # Joins take a struct that holds null for a value, so the null source needs no special case.
     pool = F.struct(F.col(source_col).cast("string").alias("source")).alias("pool")
-    sizes = stored(docs.select(key, pool, word_count(text_col).alias("size")).distinct(), "sizes")
+    sizes = checkpointed(docs.select(key, pool, word_count(text_col).alias("size")).distinct())
 
-    sources = stored(_with_targets(sizes, weight, total_share, max_epochs), "sources")
+    sources = checkpointed(_with_targets(sizes, weight, total_share, max_epochs))
     quotas = sources.selectExpr(
         "struct(source) as pool", "source_size", "cast(round(target) as long) as quota"
     ).where("quota > 0")

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import document_key, stored, with_running_total
+from topicferry.llm.frames import document_key, with_running_total
+from topicferry.paths import checkpointed
 
 MAX_LENGTH = 2048
 
@@ -43,7 +44,7 @@ def pack_batches(
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("Packing needs a bucket, and a budget that holds the longest sequence.")
     length = F.col(length) if isinstance(length, str) else length
-    pieces = stored(_cut_into_pieces(docs, id_col, length, max_length), "pieces")
+    pieces = checkpointed(_cut_into_pieces(docs, id_col, length, max_length))
     histogram = dict(pieces.where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, buckets) or [max_length]
 
@@ -83,7 +84,7 @@ def fill_batches(
     """
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
     rows = docs.select(F.col(id_col).alias("id"), tokens.alias("tokens"))
-    rows = stored(rows.select(document_key("id", "tokens").alias("key"), "tokens"), "tokens")
+    rows = checkpointed(rows.select(document_key("id", "tokens").alias("key"), "tokens"))
     plan = pack_batches(rows, F.array_size("tokens"), id_col="key", **limits)
 
     step = limits.get("max_length", MAX_LENGTH)

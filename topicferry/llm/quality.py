@@ -121,7 +121,7 @@ def select_by_quality(
     min_probability: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """The unchanged rows whose chance of ``min_grade`` or better is at least ``min_probability``."""
+    """The unchanged rows whose chance of ``min_grade`` or better reaches ``min_probability``."""
     rows = docs.select(F.struct("*").alias("row"))
     scored = score_quality(rows, model, min_grade, text_col=f"row.{text_col}")
     return scored.where(F.col("tail_probability") >= min_probability).select("row.*")

@@ -78,7 +78,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir))
     scored = toxicity.score_toxicity(docs, model)
-    return scored.select(*_verdict("toxicity"), F.array_join("toxic_terms", ",").alias("terms"))
+    return scored.select(*_prediction("toxicity"), F.array_join("toxic_terms", ",").alias("terms"))
 
 
 def mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being well-formed, and its expected grade."""
     docs = read_corpus(spark, data_dir, "documents")
     scored = quality.score_quality(docs, quality_model(spark, data_dir), WELL_FORMED)
-    return scored.select(*_verdict("tail_probability"), "expected_grade")
+    return scored.select(*_prediction("tail_probability"), "expected_grade")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -138,7 +138,7 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "labels").where(~held_out())
 
 
-def _verdict(score_col: str) -> list[Column]:
+def _prediction(score_col: str) -> list[Column]:
     score = F.col(score_col)
     predicted = (score >= 0.5).cast("int").alias("predicted")
     return [F.col("doc_id"), held_out().alias("held_out"), score.alias("score"), predicted]

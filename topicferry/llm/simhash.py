@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from topicferry.llm.components import connected_components
-from topicferry.llm.frames import document_key, stored
+from topicferry.llm.frames import document_key
 from topicferry.llm.hamming import close_pairs
 from topicferry.llm.tasks import with_text_fields
 from topicferry.operators.lookup import lookup_join
+from topicferry.paths import checkpointed
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -64,9 +65,9 @@ def near_duplicate_groups(
     and an empty table gives an empty one.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    members = stored(with_simhash(texts, shingle_words).drop("text"), "simhashes")
+    members = checkpointed(with_simhash(texts, shingle_words).drop("text"))
     copies = members.groupBy("simhash").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
-    classes = stored(copies, "classes")
+    classes = checkpointed(copies)
 
     pairs = close_pairs(classes.select("simhash"), max_distance, shard_size)
     stars = connected_components(pairs)
@@ -76,7 +77,7 @@ def near_duplicate_groups(
         .where("rows > 1 or root is not null")
         .select("simhash", "first", F.coalesce("root", "simhash").alias("root"))
     )
-    shared = stored(shared, "shared")
+    shared = checkpointed(shared)
     names = shared.groupBy("root").agg(F.min("first").alias("name"))
     named = lookup_join(shared, names, ["root"], spread_by="simhash").select("simhash", "name")
     return lookup_join(members, named, ["simhash"], "left", spread_by="id").select(

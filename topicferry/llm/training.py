@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import stored
 from topicferry.llm.tasks import whole_text
+from topicferry.paths import checkpointed
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
@@ -37,7 +37,7 @@ def labelled_sample(
         .limit(max_examples)
     )
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
-    return stored(examples.agg(F.max(whole_text(text_col)).alias("text")), "examples")
+    return checkpointed(examples.agg(F.max(whole_text(text_col)).alias("text")))
 
 
 def flat_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
