@@ -122,7 +122,8 @@ def mix_sources(
         "struct(source) as pool", "source_size", "cast(round(target) as long) as quota"
     ).where("quota > 0")
     counts = _draw_shard_counts(quotas, block_length, blocks_per_shard, seed)
-    slots = _fill_slots(counts, block_length, seed)
+    # Spark would judge the slots by the few sources that they stem from, and broadcast them.
+    slots = _fill_slots(counts, block_length, seed).hint("merge")
     segments = (
         slots.join(_cut_into_blocks(sizes, block_length, seed), ["pool", "block"])
         .where("position < room")
