@@ -5,7 +5,10 @@ import re
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
@@ -36,7 +39,7 @@ DISGUISES = {
     "1oser": "loser",
     "(m*ron)": "(moron)",
     "iddiot": "idiot",
-    "mo​ron": "moron",
+    "mo\u200bron": "moron",
     "ｌｏｓｅｒ": "loser",
     "mоrоn": "moron",
     "a l o s e r": "a loser",
@@ -79,6 +82,14 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, core):
     assert restorer.cheapest_path(lattice(core))[0] == pytest.approx(cheapest)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("a1$ .*!о\n\u200b") | st.text(), min_size=1, max_size=4))
+def test_any_text_is_restored_the_same_whatever_stands_beside_it(model, texts):
+    restorer = Restorer(model.spelling)
+    alone = [restorer.restore(pa.array([text]))[0] for text in texts]
+    assert list(restorer.restore(pa.array(texts))) == alone
+
+
 def test_disguises_are_undone_and_ordinary_text_is_not(spark, model):
     ordinary = "good coffee, (little) street! it's 2024: 3.14 + 7 % 2 green-river"
     texts = [f"The {disguised}\nwalks" for disguised in DISGUISES] + [ordinary, None]

@@ -14,11 +14,13 @@ from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.tasks import count_in_tasks, whole_text, with_text_fields
+from topicferry.llm.tasks import sum_by_term, totals, whole_text, with_bulk_fields
 
 # Digits, signs, and Cyrillic and Greek letters, with the Latin letters that they can stand for.
 LOOKALIKES = {
@@ -44,13 +46,20 @@ _TRUST = 0.9
 _UNSEEN_LETTER = 1e-3
 _BEAM = 14.0
 _LONGEST_WORD = 40
-_CACHE_SIZE = 2**17
+_CACHE_SIZE = 2**18
 
 _OPENING, _CLOSING = "\"'[{<«“‘¿¡#%&", "\"')]}>»”’.,;:?#%&*"
-_SPELT_OUT = re.compile(r"\s(\S(?: \S){2,}[.,;:!?]*)(?!\S)")
+_ORNAMENTS = tuple(sign * 3 for sign in LOOKALIKES if not sign.isalnum())
+_SPELT_OUT = re.compile(r"\s(\S \S(?: \S)+[.,;:!?]*)(?!\S)")
 _DOUBLED = re.compile(r"(.)\1")
+_JOINER = "\u2060"
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
+# Anything but a Latin letter is doubtful, and so is a doubled one. Arrow has no back references.
+_LATIN = "".join(letter for letter in map(chr, range(0x250)) if letter.isalpha())
+_DOUBTFUL = re.compile(rf"[^{_LATIN}]|(.)\1")
+_DOUBTFUL_IN_BULK = "|".join([f"[^{_LATIN}]", *(letter * 2 for letter in _LATIN)])
+
 
 def learn_spelling(
     docs: DataFrame, *, text_col: str = "text", max_grams: int = 250_000
@@ -61,18 +70,10 @@ def learn_spelling(
     keeps the ``max_grams`` most frequent runs, which bounds what is broadcast; for the others it
     backs off to shorter ones. An empty corpus gives an empty model, to which all letters are alike.
     """
-    tokens = count_in_tasks(docs.select(whole_text(text_col)), lambda text: _folded(text).split())
-    word = F.btrim("term", F.lit(f"{_OPENING}{_CLOSING}(!")).alias("word")
-    words = (
-        tokens.select(word, "count")
-        .where(F.col("word").rlike(rf"^\p{{L}}{{1,{_LONGEST_WORD}}}$"))
-        .groupBy(F.concat(F.lit(_EDGE), "word", F.lit(_EDGE)).alias("word"))
-        .agg(F.sum("count").alias("count"))
-    )
+    longest = sum_by_term(docs.select(whole_text(text_col)), _longest_grams, "count")
     grams = (
-        words.selectExpr("*", "explode(sequence(2, length(word))) as last")
-        .selectExpr("*", f"explode(sequence(1, least(last, {_ORDER}))) as size")
-        .groupBy(F.expr("substring(word, last - size + 1, size)").alias("gram"))
+        longest.selectExpr("*", "explode(sequence(1, length(term))) as size")
+        .groupBy(F.right("term", "size").alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
     kept = grams.orderBy(F.desc("count"), F.length("gram"), "gram").limit(max_grams).toArrow()
@@ -87,35 +88,15 @@ def restore_texts(
     Null and blank texts become empty, and repeated rows stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(dict(spelling))
-    return with_text_fields(
-        docs,
-        "restored string",
-        lambda text: (" ".join(map(_restore_in_worker(model), segments(text))),),
-        text_col,
+    return with_bulk_fields(
+        docs, "restored string", lambda texts: [restorer_of_worker(model).restore(texts)], text_col
     )
 
 
-def segments(text: str) -> list[str]:
-    """The pieces that are decoded one by one: tokens, and runs of three or more lone characters."""
-    found = []
-    for place, part in enumerate(_SPELT_OUT.split(f" {_folded(text)}")):
-        found += [part] if place % 2 else part.split()
-    return found
-
-
-def remembered(work):
-    """Cache a function of one segment, for a bounded number of segments of bounded length."""
-
-    class Results(dict):
-        def __missing__(self, segment: str):
-            result = work(segment)
-            if len(self) >= 4 * _CACHE_SIZE:
-                self.clear()
-            if len(segment) <= _LONGEST_WORD:
-                self[segment] = result
-            return result
-
-    return Results().__getitem__
+@lru_cache(maxsize=1)
+def restorer_of_worker(spelling: Broadcast) -> "Restorer":
+    """One decoder for all tasks of a Python worker, so that they share what it remembers."""
+    return Restorer(spelling.value)
 
 
 class Restorer:
@@ -125,13 +106,34 @@ class Restorer:
         self._counts = spelling
         self._total = sum(count for gram, count in spelling.items() if len(gram) == 1)
         self._surprise = lru_cache(_CACHE_SIZE)(lambda gram: -math.log(self._probability(gram)))
-
-    def restore(self, segment: str) -> str:
-        """The most likely original of a segment. One without any letter, such as a number, stays."""
+        self._remembered = lru_cache(_CACHE_SIZE)(self._restore_segment)
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """The most likely originals. Only the distinct doubtful segments are decoded."""
+        segments = _segments(texts)
+        encoded = segments.flatten().dictionary_encode()
+        distinct = encoded.dictionary
+        doubtful = pc.match_substring_regex(_without_punctuation(distinct), _DOUBTFUL_IN_BULK)
+        decoded = [
+            (self._remembered if len(segment) <= _LONGEST_WORD else self._restore_segment)(segment)
+            for segment in distinct.filter(doubtful).to_pylist()
+        ]
+        restored = pc.replace_with_mask(distinct, doubtful, pa.array(decoded, pa.string()))
+        in_place = pa.ListArray.from_arrays(segments.offsets, restored.take(encoded.indices))
+        return pc.binary_join(in_place, " ")
+
+    def _restore_segment(self, segment: str) -> str:
+        """A segment without any letter, such as a number, stays as it is."""
+        segment = segment.replace(_JOINER, " ")
         core = segment.lstrip(_OPENING).rstrip(_CLOSING)
+        if core.endswith(_ORNAMENTS):
+            core = core.rstrip(core[-1] + _CLOSING)
         if self._is_plain(core) or not any(map(str.isalpha, core)):
             return segment
-        return segment.replace(core, self.cheapest_path(lattice(core))[1], 1)
+        # Up to the first doubtful character there is one path, of which only the state matters.
+        settled = max(_DOUBTFUL.search(core).start() + 1 - _ORDER, 0)
+        _, decoded = self.cheapest_path(lattice(core[settled:]))
+        return segment.replace(core, core[:settled] + decoded, 1)
 
     def cheapest_path(self, columns: Iterator[list[tuple[str, float]]]) -> tuple[float, str]:
         """Viterbi decoding: the cost and text of the best choice of one reading per column.
@@ -168,6 +170,8 @@ class Restorer:
 
     def _is_plain(self, word: str) -> bool:
         """Whether it is all letters of one alphabet, doubled only where the corpus does so."""
+        if not _DOUBTFUL.search(word):
+            return True
         if not word.isalpha():
             return False
         if not word.isascii() and min(word) <= "z" and not LOOKALIKES.keys().isdisjoint(word):
@@ -217,6 +221,30 @@ def _folded(text: str) -> str:
     return text.lower()
 
 
-@lru_cache(maxsize=1)
-def _restore_in_worker(model: Broadcast):
-    return remembered(Restorer(model.value).restore)
+def _segments(texts: pa.Array) -> pa.ListArray:
+    """The pieces that are decoded one by one: tokens, and runs of three or more lone characters."""
+
+    def joined(run: re.Match) -> str:
+        return " " + run[1].replace(" ", _JOINER)
+
+    marked = [_SPELT_OUT.sub(joined, f" {_folded(text)}").strip() for text in texts.to_pylist()]
+    return pc.utf8_split_whitespace(pa.array(marked, pa.string()))
+
+
+def _without_punctuation(tokens: pa.Array) -> pa.Array:
+    return pc.utf8_rtrim(pc.utf8_ltrim(tokens, _OPENING), _CLOSING)
+
+
+def _longest_grams(texts: pa.Array) -> pa.Table:
+    """Counts of the longest run that ends at each character of a word. Shorter ones follow."""
+    folded = pa.array(map(_folded, texts.to_pylist()), pa.string())
+    tokens, counts = pc.value_counts(pc.utf8_split_whitespace(folded).flatten()).flatten()
+    words = pc.utf8_trim(tokens, f"{_OPENING}{_CLOSING}(!")
+    is_word = pc.and_(pc.utf8_is_alpha(words), pc.less_equal(pc.utf8_length(words), _LONGEST_WORD))
+    edged = pc.binary_join_element_wise(_EDGE, words, _EDGE, "")
+    left, grams = totals(pa.table({"term": edged, "count": counts}).filter(is_word)), []
+    for end in range(2, _LONGEST_WORD + 3):
+        left = left.filter(pc.greater_equal(pc.utf8_length(left["term"]), end))
+        ending_here = pc.utf8_slice_codeunits(left["term"], max(end - _ORDER, 0), end)
+        grams.append(totals(left.set_column(0, "term", ending_here)))
+    return pa.concat_tables(grams)

@@ -2,13 +2,13 @@
 
 import io
 import zipfile
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from importlib import resources
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,7 +19,7 @@ from topicferry.llm.frames import unused_name
 
 _PACKAGE = "topicferry"
 _ROWS_AT_ONCE = 256
-_TERMS_AT_ONCE = 400_000
+_BYTES_AT_ONCE = 8 * 2**20
 
 
 def with_text_fields(
@@ -34,42 +34,51 @@ def with_text_fields(
     Only the texts travel to Python, and after them the ``also`` columns. A null text arrives as an
     empty one.
     """
-    ship_package(docs.sparkSession)
-    schema = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(schema)
+    arrow_type = to_arrow_type(StructType.fromDDL(fields))
 
-    @F.arrow_udf(schema)
-    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in python_rows(batch.flatten()):
-                yield pa.array([describe(*texts) for texts in rows], arrow_type)
+    def describe_rows(*columns: pa.Array) -> Iterator[pa.Array]:
+        for rows in python_rows(columns):
+            yield pa.array([describe(*row) for row in rows], arrow_type)
 
     inputs = [*map(whole_text, text_cols), *map(F.col, also)]
-    texts = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))
-    result = unused_name(docs, "described")
-    # Spark would otherwise evaluate the function once more for a filter on its result.
-    described = docs.withColumn(result, describe_texts.asNondeterministic()(texts))
-    return described.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+    return _with_fields(docs, fields, describe_rows, inputs)
 
 
-def count_in_tasks(rows: DataFrame, terms_of: Callable[..., Iterable[str]]) -> DataFrame:
-    """Partial counts (``term``, ``count``) of the terms of all rows, still to be summed."""
+def with_bulk_fields(
+    docs: DataFrame, fields: str, describe: Callable[[pa.Array], Sequence], text_col: str
+) -> DataFrame:
+    """Like ``with_text_fields``, for a function from an array of texts to one array per field."""
+    arrow_type = to_arrow_type(StructType.fromDDL(fields))
+
+    def describe_portions(texts: pa.Array) -> Iterator[pa.Array]:
+        for portion in _portions_by_size(texts):
+            yield pa.StructArray.from_arrays(describe(texts[portion]), fields=list(arrow_type))
+
+    return _with_fields(docs, fields, describe_portions, [whole_text(text_col)])
+
+
+def sum_by_term(rows: DataFrame, count: Callable[..., pa.Table], *counters: str) -> DataFrame:
+    """The totals of the tables (``term``, counters) that ``count`` makes of portions of the rows.
+
+    The rows' first column is a text. ``count`` takes one array per column.
+    """
     ship_package(rows.sparkSession)
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
-        return pa.record_batch(columns, ["term", "count"])
+    def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [count(*batch[portion].columns) for portion in _portions_by_size(batch[0])]
+            yield from totals(pa.concat_tables(parts)).to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for row in each_row(batches):
-            counts.update(terms_of(*row))
-            if len(counts) >= _TERMS_AT_ONCE:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
+    schema = ", ".join(["term string", *(f"{name} long" for name in counters)])
+    counted = rows.mapInArrow(count_portions, schema)
+    return counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counters))
 
-    return rows.mapInArrow(count, "term string, count long")
+
+def totals(counts: pa.Table) -> pa.Table:
+    """One row per value of the first column, with the sums of the others."""
+    key, *counters = counts.column_names
+    summed = counts.group_by(key, use_threads=False).aggregate([(name, "sum") for name in counters])
+    return pa.table({key: summed[key]} | {name: summed[f"{name}_sum"] for name in counters})
 
 
 def whole_text(text_col: str) -> Column:
@@ -77,7 +86,7 @@ def whole_text(text_col: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
 
 
-def python_rows(columns: list[pa.Array]) -> Iterator[list[tuple]]:
+def python_rows(columns: Sequence[pa.Array]) -> Iterator[list[tuple]]:
     """The rows of a batch in small portions, as Python's strings can be four times as large."""
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield list(zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns)))
@@ -116,6 +125,28 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
 
 
+def _with_fields(docs: DataFrame, fields: str, describe: Callable, inputs: list) -> DataFrame:
+    ship_package(docs.sparkSession)
+    schema = StructType.fromDDL(fields)
+
+    @F.arrow_udf(schema)
+    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from describe(*batch.flatten())
+
+    given = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))
+    result = unused_name(docs, "described")
+    # Spark would otherwise evaluate the function once more for a filter on its result.
+    described = docs.withColumn(result, describe_texts.asNondeterministic()(given))
+    return described.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+
+
+def _portions_by_size(texts: pa.Array) -> list[slice]:
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
+
+
 @lru_cache(maxsize=1)
 def _zipped_source() -> bytes:
     buffer = io.BytesIO()

@@ -6,22 +6,20 @@ few insults mark a text however long it is, and harmless words never outweigh th
 """
 
 import math
-import re
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.deobfuscation import Restorer, learn_spelling, remembered, segments
+from topicferry.llm.deobfuscation import learn_spelling, restorer_of_worker
 from topicferry.llm.lbfgs import minimize
-from topicferry.llm.tasks import count_in_tasks, with_text_fields
-from topicferry.llm.training import flat_lists, labelled_sample
+from topicferry.llm.tasks import sum_by_term, with_bulk_fields
+from topicferry.llm.training import labelled_sample
 
-_WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 
 # A suspect term closes this share of the gap between the usual rate of toxic texts and certainty.
@@ -57,22 +55,20 @@ def fit_toxicity(
     ``max_terms`` terms most tied to toxic texts are fitted together, so that the words which merely
     accompany insults lose their chance. Without toxic examples, the model finds nothing toxic.
     """
-    context = docs.sparkSession.sparkContext
     spelling = learn_spelling(docs, text_col=text_col)
-    shared_spelling = context.broadcast(spelling)
+    shared_spelling = docs.sparkSession.sparkContext.broadcast(spelling)
     examples = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     examples = examples.withColumn("label", (F.col("label") > 0).cast("int"))
 
     suspects = _suspect_terms(examples, shared_spelling, max_terms)
-    numbers = context.broadcast({term: number for number, term in enumerate(suspects)})
 
-    def number_terms(text: str) -> tuple:
-        return ([numbers.value[term] for term in _known_terms(text, shared_spelling, numbers)],)
+    def number_terms(texts: pa.Array) -> list:
+        return [_find_terms(texts, shared_spelling, pa.array(suspects, pa.string()))[1]]
 
-    numbered = with_text_fields(examples, "terms array<int>", number_terms, "text")
+    numbered = with_bulk_fields(examples, "terms array<int>", number_terms, "text")
     table = numbered.select("id", "label", "terms").toArrow().sort_by("id")
-    sizes, terms = flat_lists(table["terms"])
-    chances, leak = _fit_noisy_or(table["label"].to_numpy(), sizes, terms, len(suspects))
+    found = table["terms"].combine_chunks()
+    chances, leak = _fit_noisy_or(table["label"].to_numpy(), found, len(suspects))
     kept = {term: chance for term, chance in zip(suspects, chances.tolist()) if chance > _FAINTEST}
     return ToxicityModel(spelling, kept, leak)
 
@@ -83,34 +79,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     The score depends on the whole text and on nothing else, so equal texts tie. Null and empty
     texts get the model's ``leak``. Repeated rows stay, and an empty table gives an empty one.
     """
-    context = docs.sparkSession.sparkContext
-    spelling, chances = context.broadcast(model.spelling), context.broadcast(model.chances)
-    leak = model.leak
+    spelling = docs.sparkSession.sparkContext.broadcast(model.spelling)
+    terms = sorted(model.chances)
+    rates = -np.log1p(-np.array([model.chances[term] for term in terms]))
+    base_rate = -math.log1p(-model.leak)
 
-    def score(text: str) -> tuple:
-        terms = _known_terms(text, spelling, chances)
-        harmless = 1 - leak
-        for term in terms:
-            harmless *= 1 - chances.value[term]
-        return 1 - harmless, terms
+    def score(texts: pa.Array) -> list:
+        known, found = _find_terms(texts, spelling, pa.array(terms, pa.string()))
+        text_of, numbers = pc.list_parent_indices(found).to_numpy(), found.flatten()
+        rate = np.bincount(text_of, rates[numbers.to_numpy()], len(texts)) + base_rate
+        named = pa.ListArray.from_arrays(found.offsets, known.take(numbers))
+        return [pa.array(-np.expm1(-rate)), named]
 
-    return with_text_fields(docs, "toxicity double, toxic_terms array<string>", score, text_col)
+    return with_bulk_fields(docs, "toxicity double, toxic_terms array<string>", score, text_col)
 
 
 def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) -> list[str]:
     """The terms whose texts are toxic far more often than others, by their likelihood ratio."""
 
-    def labelled_terms(label: int, text: str) -> list[str]:
-        restored = " ".join(map(_words_in_worker(spelling), set(segments(text))))
-        return [f"{label}{term}" for term in _terms(restored)]
+    def count(texts: pa.Array, labels: pa.Array) -> pa.Table:
+        terms, found = _find_terms(texts, spelling)
+        groups = {"texts": found, "toxic": found.filter(pc.equal(labels, 1))}
+        counts = (np.bincount(lists.flatten(), minlength=len(terms)) for lists in groups.values())
+        return pa.table([terms, *counts], ["term", *groups])
 
     share = examples.agg(F.expr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)")).first()[0]
-    counts = (
-        count_in_tasks(examples.select("label", "text"), labelled_terms)
-        .selectExpr("substring(term, 2) as term", "int(left(term, 1)) * count as toxic", "count")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("count").alias("texts"))
-    )
+    counts = sum_by_term(examples.select("text", "label"), count, "texts", "toxic")
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     rate = (toxic + share) / (F.col("texts") + 1)
     evidence = toxic * F.log(rate / share) + clean * F.log((1 - rate) / (1 - share))
@@ -119,15 +113,15 @@ def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) ->
     return [row.term for row in suspects.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
-def _fit_noisy_or(labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, n_terms: int) -> tuple:
+def _fit_noisy_or(labels: np.ndarray, found: pa.ListArray, n_terms: int) -> tuple:
     """The terms' chances and the leak of the highest likelihood.
 
-    A chance is ``1 - exp(-rate)``, so the rates of a text's terms add up. Each rate is the square of
-    a free parameter. Every clean text costs its terms their whole rate, which takes to 0 any word
-    that only accompanies insults, however many copies of a toxic text there are. A ridge shares the
-    rest among insults that come together.
+    A chance is ``1 - exp(-rate)``, so the rates of a text's terms add up. Each rate is the square
+    of a free parameter. Every clean text costs its terms their whole rate, which takes to 0 any
+    word that only accompanies insults, however many copies of a toxic text there are. A ridge
+    shares the rest among insults that come together.
     """
-    text_of = np.repeat(np.arange(len(labels)), sizes)
+    text_of, terms = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
 
     def objective(roots: np.ndarray) -> tuple[float, np.ndarray]:
         rates = roots**2
@@ -142,31 +136,37 @@ def _fit_noisy_or(labels: np.ndarray, sizes: np.ndarray, terms: np.ndarray, n_te
     return -np.expm1(-rates[:-1]), float(-np.expm1(-rates[-1] - _FAINTEST))
 
 
-def _terms(restored: str) -> set[str]:
-    """Words, and their beginnings marked with a hyphen, which also catch unseen inflections."""
-    words = set(restored.split())
-    return words | {f"{word[:n]}-" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-
-
-def _known_terms(text: str, spelling: Broadcast, known: Broadcast) -> list[str]:
-    found = filter(None, map(_terms_in_worker(spelling, known), segments(text)))
-    return sorted(set(chain.from_iterable(found)))
-
-
-def _restored_words(restorer: Restorer, segment: str) -> str:
-    return " ".join(_WORD.findall(restorer.restore(segment)))
-
-
-@lru_cache(maxsize=1)
-def _words_in_worker(spelling: Broadcast):
-    restorer = Restorer(spelling.value)
-    return remembered(lambda segment: _restored_words(restorer, segment))
-
-
-@lru_cache(maxsize=1)
-def _terms_in_worker(spelling: Broadcast, known: Broadcast):
-    _words_in_worker.cache_clear()
-    restorer, is_known = Restorer(spelling.value), known.value.__contains__
-    return remembered(
-        lambda segment: tuple(filter(is_known, _terms(_restored_words(restorer, segment))))
-    )
+def _find_terms(
+    texts: pa.Array, spelling: Broadcast, terms: pa.Array | None = None
+) -> tuple[pa.Array, pa.ListArray]:
+    """The given terms, or else all, and for each restored text the ascending numbers of its own."""
+    restored = restorer_of_worker(spelling).restore(texts)
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(restored, r"[^\pL\pM ]+", " "))
+    encoded = words.flatten().dictionary_encode()
+    forms = _forms(encoded.dictionary)
+    if terms is None:
+        terms = pc.unique(forms).drop_null()
+
+    text_of, word_of = pc.list_parent_indices(words).to_numpy(), encoded.indices.to_numpy()
+    numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    pairs = []
+    for of_word in numbers.reshape(len(_STEM_LENGTHS) + 1, -1):
+        term_of = of_word[word_of]
+        pairs.append(text_of[term_of >= 0] << 32 | term_of[term_of >= 0])
+    pairs = np.sort(np.concatenate(pairs))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+    return terms, pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
+
+
+def _forms(words: pa.Array) -> pa.Array:
+    """The words, then their beginnings of each length, which also catch unseen inflections.
+
+    A beginning is marked with a hyphen. It is null if the word is shorter, as is an empty word.
+    """
+    lengths = pc.utf8_length(words)
+    forms = [pc.if_else(pc.greater(lengths, 0), words, None)]
+    for length in _STEM_LENGTHS:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "")
+        forms.append(pc.if_else(pc.greater_equal(lengths, length), marked, None))
+    return pa.concat_arrays(forms)
