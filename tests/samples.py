@@ -105,6 +105,10 @@ def by_offset(frame, *columns):
     return [row[1] if len(columns) == 1 else row[1:] for row in rows]
 
 
+def plan_of(frame):
+    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """An SQL expression over the column ``x``, for each of the values."""
     frame = table(spark, list(enumerate(values)), f"msg_offset bigint, x {data_type}")

@@ -8,10 +8,10 @@ from unittest.mock import Mock
 import pytest
 
 from tests import model
-from tests.samples import add_file, by_offset, messages
-from topicferry import cli
+from tests.samples import add_file, by_offset, messages, table
+from topicferry import cli, compact
 from topicferry.plans import cli as plans_cli
-from topicferry.sinks.tables import VersionedTable
+from topicferry.sinks.tables import Batch, VersionedTable
 from topicferry.sinks.topics import FolderSink, KafkaSink
 from topicferry.sources.topics import FolderSource, KafkaSource, TableSource
 from topicferry.streaming import publishers
@@ -67,3 +67,10 @@ def test_connector_options_and_batch_sizes_reach_the_job(monkeypatch, options, s
     _, _, given_source, _, given_sink, _ = start.call_args.args
     assert given_source == source
     assert given_sink == KafkaSink("broker:9092", {"kafka.client.id": "a=b"})
+
+
+def test_merging_prints_what_it_has_replaced_and_removes_nothing(spark, tmp_path, capsys):
+    FolderSink(str(tmp_path)).send(table(spark, messages([b"a"])), "t", Batch("r", 0))
+    compact.main([str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path}/topic=t/run=r/batch=0\n"
+    assert (tmp_path / "topic=t/run=r/batch=0").exists()

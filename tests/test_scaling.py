@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import rows_of
+from tests.samples import plan_of, rows_of
 from topicferry import defaults, formats, settings
 from topicferry.operators import decoding, encoding, profiling, sizing
 from topicferry.operators.catalog import latest_writer_schema
@@ -15,10 +15,6 @@ from topicferry.operators.numbering import offset_chunk, with_place
 from topicferry.sources.tables import read_table, read_topic
 
 
-def plan_of(frame):
-    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-
-
 def largest_task_share(frame):
     sizes = [row["count"] for row in frame.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)

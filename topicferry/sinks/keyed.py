@@ -41,7 +41,7 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of just the keys that occur in ``only``."""
-        steps = _steps_in_force(self._last_step())
+        steps = _steps_in_force(self._last_written or self._last_step())
         if not steps:
             return empty_table(self.spark, self.schema)
         rows = self._read_steps(steps)

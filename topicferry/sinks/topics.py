@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicferry import paths
-from topicferry.sinks.log import MessageLog
+from topicferry.sinks.log import ALL_TOPICS, MessageLog
 from topicferry.sinks.tables import Batch
 from topicferry.sources.tables import PUBLISHED_SCHEMA
 
@@ -72,7 +72,7 @@ class FolderSink:
     def compact(self, spark: SparkSession) -> list[str]:
         """Merge the batches of every topic into few files. Returns what may now be removed."""
         superseded = []
-        for folder in paths.find(spark, self.location, "topic=*"):
+        for folder in paths.find(spark, self.location, f"{{topic=*,{ALL_TOPICS}}}"):
             log = MessageLog(spark, f"{self.location}/{folder}")
             log.compact()
             superseded += log.superseded()
