@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_only_adds, by_id, documents, odd_documents, prose, sql_rows
+from tests.samples import plan_of
 from topicferry.llm import runs, token_counts
 from topicferry.llm.token_counts import count_tokens
 
@@ -55,7 +56,7 @@ def test_counts_do_not_depend_on_the_tiers(spark, tiers):
     texts = [prose(chance) + "".join(chance.choices(PARTS, k=12)) for _ in range(40)]
     counted = count_tokens(documents(spark, texts), **tiers)
     assert by_id(counted, "n_tokens") == library_counts(texts)
-    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(counted)
 
 
 def test_only_misses_are_encoded_and_each_just_once():

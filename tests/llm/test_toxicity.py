@@ -36,6 +36,7 @@ DISGUISES = {
     "worthle$$": "worthless",
     "wooorthlessss": "worthless",
     "l 0 s 3 r": "loser",
+    "l  o  s\te\nr": "loser",
     "1oser": "loser",
     "(m*ron)": "(moron)",
     "iddiot": "idiot",

@@ -50,7 +50,7 @@ _CACHE_SIZE = 2**18
 
 _OPENING, _CLOSING = "\"'[{<«“‘¿¡#%&", "\"')]}>»”’.,;:?#%&*"
 _ORNAMENTS = tuple(sign * 3 for sign in LOOKALIKES if not sign.isalnum())
-_SPELT_OUT = re.compile(r"\s(\S \S(?: \S)+[.,;:!?]*)(?!\S)")
+_SPELT_OUT = re.compile(r"\s(\S\s+\S(?:\s+\S)+[.,;:!?]*)(?!\S)")
 _DOUBLED = re.compile(r"(.)\1")
 _JOINER = "\u2060"
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
@@ -225,7 +225,7 @@ def _segments(texts: pa.Array) -> pa.ListArray:
     """The pieces that are decoded one by one: tokens, and runs of three or more lone characters."""
 
     def joined(run: re.Match) -> str:
-        return " " + run[1].replace(" ", _JOINER)
+        return " " + _JOINER.join(run[1].split())
 
     marked = [_SPELT_OUT.sub(joined, f" {_folded(text)}").strip() for text in texts.to_pylist()]
     return pc.utf8_split_whitespace(pa.array(marked, pa.string()))

@@ -1,9 +1,10 @@
 """Running Python over texts inside Spark's tasks, in Arrow batches."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from contextlib import closing
 from importlib import resources
 
 import numpy as np
@@ -18,6 +19,7 @@ from topicferry import paths
 from topicferry.llm.frames import unused_name
 
 _PACKAGE = "topicferry"
+_SHIPPING = threading.Lock()
 _ROWS_AT_ONCE = 256
 _BYTES_AT_ONCE = 8 * 2**20
 
@@ -115,13 +117,12 @@ def in_portions(arrays: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]
 def ship_package(spark: SparkSession) -> None:
     """Send this library's source to the executors, so that it need not be installed there."""
     name = f"{_PACKAGE}-source.zip"
-    if not any(file.endswith(name) for file in spark.sparkContext.listFiles):
+    with _SHIPPING:
+        if any(file.endswith(name) for file in spark.sparkContext.listFiles):
+            return
         file_system, path = paths.hadoop_path(spark, f"{paths.scratch_dir(spark, 'code')}/{name}")
-        stream = file_system.create(path)
-        try:
+        with closing(file_system.create(path)) as stream:
             stream.write(_zipped_source())
-        finally:
-            stream.close()
         spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
 
 
@@ -147,7 +148,6 @@ def _portions_by_size(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
-@lru_cache(maxsize=1)
 def _zipped_source() -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
