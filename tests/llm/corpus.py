@@ -1,10 +1,11 @@
 """Documents for the tests. All of them are made up."""
 
 import random
+import re
 
 import duckdb
 
-from tests.samples import table
+from tests.samples import plan_of, table
 from topicferry.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -69,6 +70,18 @@ def assert_only_adds(found, *names):
     return rows
 
 
+def shuffles_of_whole_rows(frame):
+    """How often the plan shuffles the input's rows if it may broadcast nothing."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    frame.sparkSession.conf.set(setting, -1)
+    try:
+        plan = plan_of(frame.select("*"))
+    finally:
+        frame.sparkSession.conf.unset(setting)
+    # While repeats are being dropped, a row travels in the buffer of first(), beside its valueSet.
+    return len(re.findall(r"Exchange\nInput .*\b(row|valueSet)#", plan))
+
+
 def sql_rows(data_dir, statement):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings", "labels"):

@@ -6,8 +6,15 @@ from statistics import mean, pvariance
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, documents, odd_documents, odd_rows, sql_rows
-from tests.samples import rows_of, table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    documents,
+    odd_documents,
+    odd_rows,
+    shuffles_of_whole_rows,
+    sql_rows,
+)
+from tests.samples import plan_of, rows_of, table
 from topicferry.llm import runs, runs_sql
 from topicferry.llm.mixing import mix_sources, named_weights, permuted, repeating_weights
 
@@ -99,6 +106,14 @@ def test_source_counts_of_shards_vary_as_multinomial_draws_do(mix):
     assert pvariance(counts) == pytest.approx(40 * share * (1 - share), rel=0.4)
 
 
+def test_texts_are_shuffled_once_and_only_if_they_are_asked_for(mix):
+    assert list(map(shuffles_of_whole_rows, (mix.usage(), mix.documents()))) == [0, 1]
+
+
+def test_the_slots_are_never_broadcast(mix):
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[2\]: .*block#", plan_of(mix.segments))
+
+
 def test_no_step_runs_python(spark, data_dir, monkeypatch):
     plans, write = [], type(spark.range(1).write).parquet
 
@@ -110,8 +125,7 @@ def test_no_step_runs_python(spark, data_dir, monkeypatch):
     mix = runs.standard_mix(runs.read_corpus(spark, data_dir, "documents"))
     assert plans
     for frame in (*plans, mix.usage(), mix.documents(), mix.blocks()):
-        plan = frame._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan)
+        assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan_of(frame))
 
 
 def test_sources_without_weight_are_left_out_and_caps_bound_the_total(spark):

@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     odd_documents,
     odd_rows,
     prose,
+    shuffles_of_whole_rows,
     sql_rows,
 )
 from tests.samples import rows_of, table
@@ -118,6 +119,7 @@ def test_one_of_each_group_of_copies_and_near_copies_stays(spark, any_join):
     texts = [*others, f"{original} more", *[original] * 30, original.upper(), others[3]]
     kept = drop_near_duplicates(documents(spark, texts))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(21))
+    assert shuffles_of_whole_rows(kept) == 1
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,9 +23,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def document_key(id_col: str, *content_cols: str) -> Column:
+def document_key(docs: DataFrame, id_col: str, *content_cols: str) -> Column:
     """A join key that is never null, sorts by ``id``, and tells rows apart that share an id."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content_cols).alias("content"))
+    # With the nullable fields of a stored key, a join needs no cast and can reuse a partitioning.
+    stored = StructType().add("id", docs.select(id_col).schema[0].dataType).add("content", "long")
+    return F.struct(id_col, F.xxhash64(*content_cols)).cast(stored).alias("key")
 
 
 def with_running_total(

@@ -112,7 +112,7 @@ def mix_sources(
     """
     if min(max_epochs, block_length, blocks_per_shard) < 1 or total_share < 0:
         raise ValueError("Epochs, block length and shard size must be positive; no share negative.")
-    key = document_key(id_col, source_col, text_col).alias("key")
+    key = document_key(docs, id_col, source_col, text_col)
     # Joins take a struct that holds null for a value, so the null source needs no special case.
     pool = F.struct(F.col(source_col).cast("string").alias("source")).alias("pool")
     sizes = checkpointed(docs.select(key, pool, word_count(text_col).alias("size")).distinct())

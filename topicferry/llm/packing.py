@@ -84,7 +84,7 @@ def fill_batches(
     """
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
     rows = docs.select(F.col(id_col).alias("id"), tokens.alias("tokens"))
-    rows = checkpointed(rows.select(document_key("id", "tokens").alias("key"), "tokens"))
+    rows = checkpointed(rows.select(document_key(rows, "id", "tokens"), "tokens"))
     plan = pack_batches(rows, F.array_size("tokens"), id_col="key", **limits)
 
     step = limits.get("max_length", MAX_LENGTH)

@@ -97,7 +97,7 @@ def drop_near_duplicates(
 
     That also holds if rows are repeated or different texts share an id.
     """
-    rows = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(document_key(docs, id_col, text_col), F.struct("*").alias("row"))
     groups = near_duplicate_groups(
         rows.select("key", F.col("row")[text_col].alias("text")),
         shingle_words=shingle_words,
