@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry.llm.ordinal import Examples, fit_cumulative_logit, sigmoid
 from topicferry.llm.tasks import with_text_fields
-from topicferry.llm.training import flat_lists, labelled_sample
+from topicferry.llm.training import labelled_sample
 
 _FEATURE_BITS = 15
 _N_FEATURES = 2**_FEATURE_BITS
@@ -79,13 +80,7 @@ def fit_quality(
         only = grades.astype(float) if len(grades) else np.array([np.nan])
         return QualityModel(only, np.empty(0), np.zeros(_N_FEATURES))
 
-    # A fixed order of the examples makes the sums, and so the model, the same in every run.
-    order, blocks = np.argsort(table["id"].to_numpy()), []
-    for start in range(0, len(order), _EXAMPLES_PER_BLOCK):
-        block = table.take(order[start : start + _EXAMPLES_PER_BLOCK])
-        ranks = np.searchsorted(grades, block["label"].to_numpy())
-        values = flat_lists(block["values"])[1]
-        blocks.append(Examples(ranks, *flat_lists(block["features"]), values))
+    blocks = _example_blocks(table, grades)
     weights, thresholds = fit_cumulative_logit(blocks, _N_FEATURES, len(grades), penalty)
     return QualityModel(grades.astype(float), thresholds, weights)
 
@@ -158,6 +153,22 @@ def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return features.astype(np.int16), np.bincount(places, np.concatenate(values)).astype(np.float32)
 
 
+def _example_blocks(table: pa.Table, grades: np.ndarray) -> list[Examples]:
+    """In the order of their ids, so that the sums, and with them the model, are always the same."""
+    ranks = np.searchsorted(grades, table["label"].to_numpy())
+    features, values = ([row.values.to_numpy() for row in table[c]] for c in ("features", "values"))
+    order = np.argsort(table["id"].to_numpy())
+    return [
+        Examples(
+            ranks[rows],
+            np.array([len(features[row]) for row in rows]),
+            np.concatenate([features[row] for row in rows]),
+            np.concatenate([values[row] for row in rows]),
+        )
+        for rows in np.array_split(order, len(order) // _EXAMPLES_PER_BLOCK + 1)
+    ]
+
+
 def _hashes(tokens: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, tokens), np.uint32, len(tokens))
 

@@ -1,7 +1,5 @@
 """Choosing the labelled examples that a classifier learns from."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +36,3 @@ def labelled_sample(
     )
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
     return checkpointed(examples.agg(F.max(whole_text(text_col)).alias("text")))
-
-
-def flat_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths of a column's lists, and all their elements in one array."""
-    whole = lists.combine_chunks()
-    return whole.value_lengths().to_numpy(), whole.flatten().to_numpy()
