@@ -11,6 +11,9 @@ import numpy as np
 
 from topicferry.llm.lbfgs import minimize
 
+# Rough sizes of one example's curvature and of a gap between thresholds. They affect speed only.
+_TYPICAL_CURVATURE, _TYPICAL_GAP = 0.005, 10
+
 
 class Examples(NamedTuple):
     """A block of sparse examples. Each has ``sizes`` entries, at least one, and a rank from 0."""
@@ -29,9 +32,32 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_cumulative_logit(
     blocks: Sequence[Examples], n_features: int, n_ranks: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the ``n_ranks`` - 1 thresholds of the highest penalised likelihood."""
-    start = np.zeros(n_features + n_ranks - 1)
-    best = minimize(lambda point: penalised_loss(point, blocks, n_features, penalty), start)
+    """The weights and the ``n_ranks`` - 1 thresholds of the highest penalised likelihood.
+
+    The search moves as if the features were centred and scaled. That leaves the optimum where it
+    is, and reaches it in a fraction of the steps when some features are in every example.
+    """
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive.")
+    count = sum(len(block.ranks) for block in blocks)
+    mean, mean_square = (
+        sum(np.bincount(part.features, part.values**power, n_features) for part in blocks) / count
+        for power in (1, 2)
+    )
+    spread = np.concatenate([mean_square - mean**2, [1], np.full(n_ranks - 2, _TYPICAL_GAP**2)])
+    scale = 1 / np.sqrt(penalty + _TYPICAL_CURVATURE * count * np.abs(spread))
+
+    def unscaled(position: np.ndarray) -> np.ndarray:
+        point = position * scale
+        point[n_features] += mean @ point[:n_features]
+        return point
+
+    def objective(position: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = penalised_loss(unscaled(position), blocks, n_features, penalty)
+        gradient[:n_features] += mean * gradient[n_features]
+        return loss, gradient * scale
+
+    best = unscaled(minimize(objective, np.zeros(len(scale))))
     return best[:n_features], _thresholds(best[n_features:])
 
 
