@@ -101,9 +101,16 @@ def test_disguises_are_undone_and_ordinary_text_is_not(spark, model):
     ]
 
 
+def test_a_letter_stretched_without_measure_costs_few_columns(model):
+    stretched = "idi" + "o" * 4000 + "t"
+    assert len(list(lattice(stretched))) == 9
+    restored = Restorer(model.spelling).restore(pa.array([stretched, "12" * 9000]))
+    assert restored.to_pylist() == ["idiot", "12" * 9000]
+
+
 def test_disguised_insults_score_like_plain_ones_in_texts_of_any_length(spark, model):
     clean = prose(random.Random(1), 3000)
-    texts = ["stupid loser", "5tup1d l o s e r", f"{clean} stuuupid l0ser", clean, "z" * 50_000]
+    texts = ["stupid loser", "5tup1d l o s e r", f"{clean} stuuupid l0ser", clean, "z" * 2_000_000]
     scores = by_id(score_toxicity(documents(spark, texts), model), "toxicity")
     assert scores[0] == scores[1] == scores[2] > 0.9
     assert max(scores[3:]) < 0.05

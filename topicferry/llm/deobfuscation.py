@@ -46,6 +46,7 @@ _TRUST = 0.9
 _UNSEEN_LETTER = 1e-3
 _BEAM = 14.0
 _LONGEST_WORD = 40
+_LONGEST_LATTICE = 4096
 _CACHE_SIZE = 2**18
 
 _OPENING, _CLOSING = "\"'[{<«“‘¿¡#%&", "\"')]}>»”’.,;:?#%&*"
@@ -123,7 +124,10 @@ class Restorer:
         return pc.binary_join(in_place, " ")
 
     def _restore_segment(self, segment: str) -> str:
-        """A segment without any letter, such as a number, stays as it is."""
+        """One without any letter, such as a number, stays. A huge one is decoded part by part."""
+        if len(segment) > _LONGEST_LATTICE:
+            middle = len(segment) // 2
+            return self._restore_segment(segment[:middle]) + self._restore_segment(segment[middle:])
         segment = segment.replace(_JOINER, " ")
         core = segment.lstrip(_OPENING).rstrip(_CLOSING)
         if core.endswith(_ORNAMENTS):
@@ -208,7 +212,8 @@ def lattice(core: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
         repeatable = character.isalnum() or inside
         dropped = [("", _COST_DOUBLED if length == 2 else _COST_STRETCHED)] if repeatable else []
-        yield from [readings + dropped] * (length - 1)
+        # The model cannot tell a run longer than its order from one that is just as long.
+        yield from [readings + dropped] * (min(length, _ORDER if repeatable else length) - 1)
         place += length
 
 
