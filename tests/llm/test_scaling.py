@@ -16,11 +16,18 @@ from topicferry.llm.frames import with_running_total
 
 @pytest.mark.parametrize("run", [runs.license_report, runs.pii_report])
 def test_a_filtered_scan_reads_two_columns_and_calls_python_once(spark, data_dir, run):
-    plan = plan_of(run(spark, data_dir).where("score > 0"))
+    plan = plan_of(run(spark, data_dir).where("score > 0 and doc_id > 5"))
+    assert "GreaterThan(doc_id,5)" in plan
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"]
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and "Exchange" not in plan
 
 
+def test_a_text_that_lambdas_compute_can_be_described(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "transform(array(id), n -> n * 50)[0] AS text")
+    described = tasks.with_text_fields(docs, "length long", lambda text: (len(text),), "text")
+    assert by_id(described.groupBy("doc_id", "length").count(), "length") == [1, 2, 3]
+
+
 def test_running_totals_of_one_huge_group_are_exact_and_spread_over_tasks(spark, many_tasks):
     rows = spark.range(20_000).selectExpr("id", "'hot' AS pool", "id % 7 + 1 AS size")
     placed = with_running_total(rows, "pool", ["id"], F.col("size"), seed=0)

@@ -137,8 +137,8 @@ def _with_fields(docs: DataFrame, fields: str, describe: Callable, inputs: list)
 
     given = F.struct(*(column.alias(f"input{n}") for n, column in enumerate(inputs)))
     result = unused_name(docs, "described")
-    # Spark would otherwise evaluate the function once more for a filter on its result.
-    described = docs.withColumn(result, describe_texts.asNondeterministic()(given))
+    # Spark would call the function once more for a filter on its result, but not past a generator.
+    described = docs.withColumn(result, F.explode(F.array(describe_texts(given))))
     return described.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
