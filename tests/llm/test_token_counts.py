@@ -1,50 +1,59 @@
 import json
 import os
 import random
+from functools import cache
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_only_adds, by_id, documents, odd_documents, prose, sql_rows
 from tests.samples import plan_of
 from topicferry.llm import runs, token_counts
+from topicferry.llm.encoders import load_encoder
 from topicferry.llm.token_counts import count_tokens
 
-FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 PARTS = ["<|endoftext|>", "<|", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000"]
 PARTS += ["'s", "'S", "'ll", "'", "word", "É", "12", "²", "日本", "😀", "Ġ", "\u0301", "\xad"]
-PARTS += ["!?", "x" * 70]
+PARTS += ["!?", "x" * 70, "<s>", "<0x41>", "\u2581", " " * 37]
 
 
 def tokenizer_file(name=FILES[0]):
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
-def library_counts(texts, name=FILES[0]):
+@cache
+def library_encoding(name):
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=str(tokenizer_file(name))).encode
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    return lambda text: tokenizer.encode(text, add_special_tokens=False)
+
+
+def library_counts(texts, name=FILES[0]):
+    return [len(library_encoding(name)(text or "")) for text in texts]
 
 
-@pytest.fixture(scope="module", params=FILES)
-def both_ways(request):
-    definition = tokenizer_file(request.param).read_text(encoding="utf-8")
-    return token_counts._Encoder(definition), Tokenizer.from_str(definition)
+@cache
+def encoder_of(name):
+    return load_encoder(name, tokenizer_file(name).read_bytes())
 
 
+@pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join))
-def test_pre_token_lengths_add_up_to_the_librarys_count(both_ways, text):
-    encoder, tokenizer = both_ways
+def test_pre_token_lengths_add_up_to_the_librarys_count(name, text):
+    encoder = encoder_of(name)
     pre_tokens, specials = encoder.split(text)
-    expected = len(tokenizer.encode(text, add_special_tokens=False))
-    assert sum(map(encoder.length, pre_tokens)) + specials == expected
+    assert [sum(map(encoder.length, pre_tokens)) + specials] == library_counts([text], name)
 
 
 def test_latin_and_newly_assigned_characters_are_cut_as_the_library_does():
-    encoder = token_counts._Encoder(tokenizer_file().read_text(encoding="utf-8"))
+    encoder = encoder_of(FILES[0])
     for code in [*range(0x250), *range(0x10900, 0x10E00), *range(0x323A0, 0x323C0)]:
         text = "a{0}'s 1{0} !{0}\n\n{0} {0}".format(chr(code))
         assert encoder.split(text)[0] == encoder._cut_at_library_offsets(text), hex(code)
@@ -91,6 +100,23 @@ def test_a_tokenizer_without_fixed_counts_is_refused(spark, tmp_path):
         count_tokens(documents(spark, ["a"]), "random.json", tokenizer_dir=str(tmp_path))
 
 
+def test_a_sentencepiece_model_counts_documents_and_odd_rows(spark, data_dir):
+    texts = runs.read_corpus(spark, data_dir, "documents").select("text")
+    counted = count_tokens(texts.union(odd_documents(spark).select("text")), FILES[2]).collect()
+    texts, counts = zip(*counted)
+    assert list(counts) == library_counts(texts, FILES[2])
+
+
+def test_tokens_across_words_and_unknown_kinds_of_file_are_refused():
+    # One more piece for the vocabulary, made up for the test, as a protocol buffer field.
+    piece = "of\u2581the".encode()
+    entry = bytes([0x0A, len(piece) + 2, 0x0A, len(piece)]) + piece
+    with pytest.raises(ValueError, match="across words"):
+        load_encoder(FILES[2], tokenizer_file(FILES[2]).read_bytes() + entry)
+    with pytest.raises(ValueError, match="neither"):
+        load_encoder("ranks.tiktoken", b"")
+
+
 def test_run_equals_the_library_on_the_documents(spark, data_dir):
     ids, texts = zip(*sql_rows(data_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
     assert sorted(runs.document_token_counts(spark, data_dir).collect()) == [

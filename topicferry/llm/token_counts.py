@@ -6,32 +6,19 @@ Their lengths are broadcast as a hash table. The others are encoded where they a
 a cache that outlives the task. No pre-token is ever shuffled.
 """
 
-import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
+from topicferry.llm.encoders import Encoder, load_encoder
 from topicferry.llm.tasks import each_row, ship_package, whole_text, with_text_fields
 
-# How byte-level BPE tokenizers cut a text into pre-tokens.
-_BYTE_LEVEL_SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
-_BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
-
-# Their vocabularies spell the unprintable bytes, in order, with the characters from U+0100 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
-
 _LONGEST_KEPT = 48
 _SAMPLE_TASKS = 4
 
@@ -46,19 +33,21 @@ def count_tokens(
     cache_size: int = 2**18,
     sample_docs: int = 8_000,
 ) -> DataFrame:
-    """Add ``n_tokens``: what the ``tokenizers`` library gives for the whole text.
+    """Add ``n_tokens``: what the tokenizer's own library gives for the whole text.
 
-    Nothing is added, truncated or padded; a special string inside a text is one token. Null and
-    empty texts have 0 tokens, repeated rows stay, and an empty table gives an empty one.
+    That is ``tokenizers`` for a .json file, where a special string inside a text is one token, and
+    ``sentencepiece`` for a .model file. Nothing is added, truncated or padded. Null and empty texts
+    have 0 tokens, repeated rows stay, and an empty table gives an empty one.
 
-    The tokenizer's JSON file is read from ``tokenizer_dir`` (default: ``$TOKENIZER_DIR``) where the
-    job is submitted. The broadcast table holds the ``table_size`` most frequent pre-tokens of about
+    The file is read from ``tokenizer_dir`` (default: ``$TOKENIZER_DIR``) where the job is
+    submitted. The broadcast table holds the ``table_size`` most frequent pre-tokens of about
     ``sample_docs`` documents, and each worker caches ``cache_size`` more, all of at most 48
     characters. These three numbers change the speed only, never a count.
     """
     folder = os.environ.get("TOKENIZER_DIR", "") if tokenizer_dir is None else tokenizer_dir
-    definition = Path(folder, tokenizer_file).read_text(encoding="utf-8")
-    _check_countable(json.loads(definition))
+    definition = tokenizer_file, Path(folder, tokenizer_file).read_bytes()
+    # An unsuitable tokenizer is refused here and not in every task.
+    load_encoder(*definition)
     context = docs.sparkSession.sparkContext
     tokenizer = context.broadcast(definition)
     texts = docs.select(whole_text(text_col))
@@ -72,16 +61,6 @@ def count_tokens(
     return with_text_fields(docs, "n_tokens long", count, text_col)
 
 
-def _check_countable(settings: dict) -> None:
-    if settings["model"].get("dropout"):
-        raise ValueError("A tokenizer with dropout has no fixed token counts.")
-    if "Metaspace" in json.dumps(settings["pre_tokenizer"]):
-        raise ValueError("Metaspace pre-tokenizers are not supported.")
-    for token in settings["added_tokens"]:
-        if any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized")):
-            raise ValueError(f"The added token {token['content']!r} depends on its surroundings.")
-
-
 def _frequent_lengths(
     texts: DataFrame, tokenizer: Broadcast, table_size: int, sample_docs: int
 ) -> dict[str, int]:
@@ -107,64 +86,10 @@ def _frequent_lengths(
     return dict(zip(top["piece"].to_pylist(), top["length"].to_pylist()))
 
 
-class _Encoder:
-    """The two halves of a tokenizer: cutting into pre-tokens, and encoding one of them."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        cutter = tokenizer.pre_tokenizer
-        self._plain_byte_level = (
-            tokenizer.normalizer is None
-            and getattr(cutter, "use_regex", False)
-            and not cutter.add_prefix_space
-        )
-        self._cuts_alike = lru_cache(maxsize=2**16)(self._probe)
-
-    def split(self, text: str) -> tuple[list[str], int]:
-        """The pre-tokens of a text, and the number of special strings between them."""
-        cut = self._cut_byte_level if self._plain_byte_level else self._cut_by_library
-        first, *others = self._specials.split(text)
-        pre_tokens = cut(first)
-        for part in others:
-            pre_tokens += cut(part)
-        return pre_tokens, len(others)
-
-    def length(self, pre_token: str) -> int:
-        """The number of tokens in one pre-token."""
-        if self._plain_byte_level:
-            pre_token = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return len(self._tokenizer.model.tokenize(pre_token))
-
-    def _cut_byte_level(self, text: str) -> list[str]:
-        """Cut with the faster pattern, unless its Unicode version disagrees about a character."""
-        if all(map(self._cuts_alike, set(_BEYOND_LATIN.findall(text)))):
-            return _BYTE_LEVEL_SPLIT.findall(text, concurrent=False)
-        return self._cut_at_library_offsets(text)
-
-    def _probe(self, character: str) -> bool:
-        probe = f"a{character}1{character}!{character}"
-        return _BYTE_LEVEL_SPLIT.findall(probe) == self._cut_at_library_offsets(probe)
-
-    def _cut_at_library_offsets(self, text: str) -> list[str]:
-        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        return [text[start:end] for _, (start, end) in pieces]
-
-    def _cut_by_library(self, text: str) -> list[str]:
-        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if normalizer is not None:
-            text = normalizer.normalize_str(text)
-        if not text:
-            return []
-        return [text] if cutter is None else [piece for piece, _ in cutter.pre_tokenize_str(text)]
-
-
 class _TwoTiers(dict):
     """Pre-token lengths: the broadcast table, and behind it the worker's cache of misses."""
 
-    def __init__(self, table: dict[str, int], encoder: _Encoder, cache_size: int):
+    def __init__(self, table: dict[str, int], encoder: Encoder, cache_size: int):
         super().__init__(table)
         self.encoder = encoder
         self._cached_length = lru_cache(maxsize=cache_size)(encoder.length)
@@ -176,8 +101,8 @@ class _TwoTiers(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder_of_worker(tokenizer: Broadcast) -> _Encoder:
-    return _Encoder(tokenizer.value)
+def _encoder_of_worker(tokenizer: Broadcast) -> Encoder:
+    return load_encoder(*tokenizer.value)
 
 
 @lru_cache(maxsize=1)
