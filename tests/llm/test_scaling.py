@@ -1,6 +1,7 @@
 """What keeps the corpus operators fast on large inputs."""
 
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -10,8 +11,21 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents
 from tests.samples import plan_of, rows_of
-from topicferry.llm import runs, tasks
-from topicferry.llm.frames import with_running_total
+from topicferry.llm import components, runs, tasks
+from topicferry.llm.frames import repeat_rows, with_running_total
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plans joins as Spark does when both of their sides are large."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.unset(setting)
+
+
+def rows_of_fullest_task(frame):
+    return max(rows_of(frame, F.spark_partition_id()).values())
 
 
 @pytest.mark.parametrize("run", [runs.license_report, runs.pii_report])
@@ -34,7 +48,34 @@ def test_running_totals_of_one_huge_group_are_exact_and_spread_over_tasks(spark,
 
     starts, sizes = zip(*sorted(placed.select("before", "size").collect()))
     assert starts == (0, *accumulate(sizes[:-1]))
-    assert max(rows_of(placed, F.spark_partition_id()).values()) < 5_000
+    assert rows_of_fullest_task(placed) < 5_000
+
+
+def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    counts = spark.sql("SELECT * FROM VALUES ('hot', 200001L), (NULL, 1L) AS counts(first, n)")
+    repeated = repeat_rows(counts, "n", "turn")
+
+    expected = [(None, 0), *(("hot", turn) for turn in range(200_001))]
+    assert rows_of(repeated, "first", "turn") == dict.fromkeys(expected, 1)
+    assert rows_of_fullest_task(repeated) < 60_000
+
+
+@pytest.mark.usefixtures("any_join", "many_tasks", "no_automatic_broadcast")
+def test_the_links_to_one_root_skip_ahead_in_many_tasks(spark):
+    stars = spark.range(1, 20_001, 1, 8).selectExpr("id AS node", "bigint(id > 1) AS root")
+    skipped = components._skip_ahead(stars)
+
+    assert rows_of(skipped) == {(node, 0): 1 for node in range(1, 20_001)}
+    assert rows_of_fullest_task(skipped) < 6_000
+
+
+@pytest.mark.usefixtures("any_join", "many_tasks", "no_automatic_broadcast")
+def test_the_usage_of_one_huge_source_is_reported_by_many_tasks(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "'a b' AS text", "string(NULL) AS source")
+    usage = runs.standard_mix(docs).usage().withColumn("task", F.spark_partition_id()).collect()
+
+    assert len(usage) == 4_000 and sum(row.taken for row in usage) == 12_000
+    assert max(Counter(row.task for row in usage).values()) < 1_200
 
 
 def test_long_texts_reach_a_bulk_function_in_bounded_portions(spark):

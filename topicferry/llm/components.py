@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicferry.llm.tasks import in_portions, ship_package
+from topicferry.operators.lookup import lookup_join
 from topicferry.paths import checkpointed
 
 
@@ -17,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of longs. In every round, tasks merge bounded portions of the links
     into stars, and each link then skips ahead to the parent of its parent. Both steps keep the
     components and shorten all paths, until every component is one star. Links are dealt by their
-    larger end, so the many links to the root of a huge component are never gathered in one task.
-    Every round is written to the shared folder.
+    larger end and look up their parents by a salted join, so the many links to the root of a huge
+    component are never gathered in one task. Every round is written to the shared folder.
     """
     ship_package(links.sparkSession)
     first, second = links.columns
@@ -30,9 +31,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = checkpointed(dealt.mapInArrow(_merge_into_stars, "node long, root long"))
         if _are_final(stars):
             return stars.distinct()
-        parents = stars.groupBy("node").agg(F.min("root")).toDF("root", "parent")
-        skipped = F.coalesce("parent", "root").alias("root")
-        links = stars.join(parents, "root", "left").select("node", skipped)
+        links = _skip_ahead(stars)
+
+
+def _skip_ahead(stars: DataFrame) -> DataFrame:
+    """Move each link on to the smallest root that its own root is linked to."""
+    parents = stars.groupBy("node").agg(F.min("root")).toDF("root", "parent")
+    joined = lookup_join(stars, parents, ["root"], "left", spread_by="node")
+    return joined.select("node", F.coalesce("parent", "root").alias("root"))
 
 
 def _are_final(stars: DataFrame) -> bool:

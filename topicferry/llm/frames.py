@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_NUMBERS_AT_ONCE = 4096
+
 
 def word_count(text_col: str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for a null text."""
@@ -30,6 +32,23 @@ def document_key(docs: DataFrame, id_col: str, *content_cols: str) -> Column:
     return F.struct(id_col, F.xxhash64(*content_cols)).cast(stored).alias("key")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Named before a step that multiplies rows, so that Spark does not merge its small inputs."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def repeat_rows(rows: DataFrame, count_col: str, name: str) -> DataFrame:
+    """Each row as often as its positive ``count_col`` says, numbered from 0 in the column ``name``.
+
+    A huge count is cut into runs, so that it neither fills one array nor occupies one task.
+    """
+    first = unused_name(rows, "first")
+    starts = f"explode(sequence(0, {count_col} - 1, {_NUMBERS_AT_ONCE})) as {first}"
+    last = f"least({first} + {_NUMBERS_AT_ONCE}, {count_col}) - 1"
+    runs = rows.selectExpr("*", starts).repartition(shuffle_partitions(rows), *rows.columns, first)
+    return runs.selectExpr("*", f"explode(sequence({first}, {last})) as {name}").drop(first)
+
+
 def with_running_total(
     rows: DataFrame, group: str, key: Sequence[str], amount: Column, seed: int
 ) -> DataFrame:

@@ -15,11 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import WORD, document_key, with_running_total, word_count
+from topicferry.llm.frames import (
+    WORD,
+    document_key,
+    repeat_rows,
+    shuffle_partitions,
+    with_running_total,
+    word_count,
+)
+from topicferry.operators.lookup import lookup_join
 from topicferry.paths import checkpointed
 
 _SHUFFLE_ROUNDS = 24
-_TICKETS_PER_ROW = 4096
 
 
 @dataclass(frozen=True)
@@ -43,8 +50,8 @@ class Mix:
         """Every document's id, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
         taken = self.segments.groupBy("key").agg(F.sum("length").alias("taken"))
         sources = self.sources.withColumn("pool", F.struct("source"))
-        documents = self._sizes.join(taken, "key", "left").join(sources, "pool")
-        return documents.select(
+        documents = self._sizes.join(taken, "key", "left")
+        return lookup_join(documents, sources, ["pool"], spread_by="key").select(
             F.col("key.id").alias(self._id_col),
             *("size", "source_size", "target"),
             F.coalesce("taken", F.lit(0)).alias("taken"),
@@ -203,17 +210,12 @@ def _draw_shard_counts(
     of_whole_epochs = f"quota div source_size * {_blocks_for('source_size', block_length)}"
     of_last_epoch = _blocks_for("quota % source_size", block_length)
     owed = quotas.withColumn("tickets", F.expr(f"{of_whole_epochs} + {of_last_epoch}"))
-    last_in_row = f"least(first_in_row + {_TICKETS_PER_ROW}, tickets) - 1"
-    tickets = (
-        owed.selectExpr(
-            "*",
-            "sum(tickets) over (order by pool) - tickets as first_ticket",
-            "sum(tickets) over () as all_tickets",
-        )
-        .selectExpr("*", f"explode(sequence(0, tickets - 1, {_TICKETS_PER_ROW})) as first_in_row")
-        .repartition(_shuffle_partitions(quotas), "pool", "first_in_row")
-        .selectExpr("*", f"explode(sequence(first_in_row, {last_in_row})) as ticket")
+    in_line = owed.selectExpr(
+        "*",
+        "sum(tickets) over (order by pool) - tickets as first_ticket",
+        "sum(tickets) over () as all_tickets",
     )
+    tickets = repeat_rows(in_line, "tickets", "ticket")
     place = permuted(F.col("first_ticket") + F.col("ticket"), F.col("all_tickets"), F.lit(seed))
     shard = F.expr(f"place div {blocks_per_shard}").alias("shard")
     return tickets.withColumn("place", place).groupBy(*quotas.columns, shard).count()
@@ -227,7 +229,7 @@ def _fill_slots(counts: DataFrame, block_length: int, seed: int) -> DataFrame:
     blocks = _blocks_for("source_size", block_length)
     draws = (
         counts.selectExpr("*", "sum(count) over (partition by pool order by shard) as drawn")
-        .repartition(_shuffle_partitions(counts), "shard")
+        .repartition(shuffle_partitions(counts), "shard")
         .selectExpr("*", "explode(sequence(drawn - count, drawn - 1)) as draw")
         .selectExpr("*", f"draw div {blocks} as epoch", f"draw % {blocks} as turn")
     )
@@ -262,11 +264,6 @@ def _blocks_for(tokens: str, block_length: int) -> str:
     return f"(({tokens} + {block_length - 1}) div {block_length})"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Named before a step that multiplies rows, so that Spark does not merge its small inputs."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where lambdas in ``use`` would compute the value anew for every element."""
     return F.transform(F.array(value), use)[0]

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.frames import document_key, with_running_total
+from topicferry.llm.frames import document_key, repeat_rows, with_running_total
 from topicferry.paths import checkpointed
 
 MAX_LENGTH = 2048
@@ -147,11 +147,11 @@ def _cut_into_pieces(docs: DataFrame, id_col: str, length: Column, max_length: i
     tokens = F.greatest(length.cast("long"), F.lit(0))
     rows = docs.select(F.col(id_col).alias("id"), tokens.alias("length"))
     last_piece = f"greatest(length - 1, 0) div {max_length}"
+    earlier = "sum(count) over (partition by id order by length desc) - count as earlier"
+    alike = rows.groupBy("id", "length").count().selectExpr("*", earlier)
     return (
-        rows.groupBy("id", "length")
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", "sum(copies) over (partition by id order by length desc) as so_far")
-        .selectExpr("id", "length", "explode(sequence(so_far - copies, so_far - 1)) as copy")
+        repeat_rows(alike, "count", "turn")
+        .selectExpr("id", "length", "earlier + turn as copy")
         .selectExpr("*", f"explode(sequence(0, {last_piece})) as piece")
         .selectExpr("*", f"piece * {max_length} as start")
         .selectExpr("*", f"least(length - start, {max_length}) as n_tokens")
