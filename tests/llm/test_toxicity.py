@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.samples import table
-from topicferry.llm import runs
+from topicferry.llm import runs, toxicity
 from topicferry.llm.deobfuscation import Restorer, lattice, learn_spelling, restore_texts
 from topicferry.llm.toxicity import fit_toxicity, score_toxicity
 from topicferry.llm.training import held_out, labelled_sample
@@ -125,6 +125,45 @@ def test_many_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     assert {term[:4] for term, chance in chances.items() if chance > 0.02} == {"idio"}
 
 
+def labelled(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return documents(spark, toxic + clean), table(spark, labels, LABELS)
+
+
+def test_exact_and_near_copies_of_a_very_long_toxic_text_push_out_no_insult(spark):
+    chance = random.Random(3)
+    syllables = map("".join, product("bdfgkmnprst", "aeiou"))
+    tirade = " ".join(chance.sample([*map("".join, product(syllables, repeat=3))], 9000))
+    toxic = [tirade] * 20 + [f"{tirade} {prose(chance, 1)}" for _ in range(20)]
+    toxic += [f"{prose(chance)} {insult}" for insult in INSULTS * 10]
+    fitted = fit_toxicity(*labelled(spark, toxic, [prose(chance) for _ in range(400)]))
+
+    texts = [prose(chance), tirade, *(f"{prose(chance)} {insult}" for insult in INSULTS)]
+    clean, *scores = by_id(score_toxicity(documents(spark, texts), fitted), "toxicity")
+    assert clean < 0.05 and min(scores) > 0.8
+    assert set(tirade.split()) < fitted.chances.keys()
+
+
+def test_copies_are_one_example_with_their_usual_label_and_do_not_fill_the_sample(spark):
+    chance = random.Random(4)
+    mislabelled = [f"{prose(chance)} walrus" for _ in range(5)]
+    toxic = [f"{prose(chance)} idiot" for _ in range(10)] + ["zebra quartz"] * 2000 + mislabelled
+    clean = [prose(chance) for _ in range(80)] + mislabelled * 2
+    chances = fit_toxicity(*labelled(spark, toxic, clean), max_examples=100).chances
+    assert chances.keys().isdisjoint({"zebra", "quartz", "walrus"}) and "idiot" in chances
+
+
+def test_examples_that_outgrow_the_memory_give_the_same_model(spark, monkeypatch):
+    chance = random.Random(6)
+    toxic = [f"{prose(chance)} {insult}" for insult in INSULTS * 6]
+    examples = labelled(spark, toxic, [prose(chance) for _ in range(100)] + ["no loser"])
+    in_memory = fit_toxicity(*examples)
+    monkeypatch.setattr(toxicity, "_PAIRS_IN_MEMORY", 10)
+    in_tasks = fit_toxicity(*examples)
+    assert in_tasks.chances == pytest.approx(in_memory.chances, abs=1e-6) and in_tasks.chances
+    assert in_tasks.leak == pytest.approx(in_memory.leak, abs=1e-6)
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = odd_documents(spark)
     rows = assert_only_adds(score_toxicity(docs, model), "toxicity", "toxic_terms")

@@ -6,7 +6,9 @@ few insults mark a text however long it is, and harmless words never outweigh th
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from topicferry.llm.deobfuscation import learn_spelling, restorer_of_worker
 from topicferry.llm.lbfgs import minimize
 from topicferry.llm.tasks import sum_by_term, with_bulk_fields
-from topicferry.llm.training import labelled_sample
+from topicferry.llm.training import label_per_text, labelled_sample
+from topicferry.paths import checkpointed
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -29,6 +32,9 @@ _LEAST_EXCESS, _LEAST_TEXTS = 0.3, 2.3
 _RIDGE = 0.2
 _FAINTEST = 1e-3
 
+# With more pairs of an example and one of its terms, each step of the fit is a Spark job.
+_PAIRS_IN_MEMORY = 4_000_000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,32 +51,30 @@ def fit_toxicity(
     *,
     label_col: str = "toxic",
     max_examples: int = 40_000,
-    max_terms: int = 8_192,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Learn the spelling from all documents, and the terms from at most ``max_examples`` labels.
+    """Learn the spelling from all documents, and the terms from at most ``max_examples`` texts.
 
-    A positive label means toxic; see ``labelled_sample`` for null and repeated ones. The
-    ``max_terms`` terms most tied to toxic texts are fitted together, so that the words which merely
+    A positive label means toxic. Copies of a text are one example; see ``label_per_text``. All
+    terms that are tied to toxic texts are fitted together, so that the words which merely
     accompany insults lose their chance. Without toxic examples, the model finds nothing toxic.
     """
     spelling = learn_spelling(docs, text_col=text_col)
     shared_spelling = docs.sparkSession.sparkContext.broadcast(spelling)
+    labels = label_per_text(docs, labels, label_col, id_col, text_col)
     examples = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     examples = examples.withColumn("label", (F.col("label") > 0).cast("int"))
 
-    suspects = _suspect_terms(examples, shared_spelling, max_terms)
+    suspects = _suspect_terms(examples, shared_spelling)
 
     def number_terms(texts: pa.Array) -> list:
         return [_find_terms(texts, shared_spelling, pa.array(suspects, pa.string()))[1]]
 
     numbered = with_bulk_fields(examples, "terms array<int>", number_terms, "text")
-    table = numbered.select("id", "label", "terms").toArrow().sort_by("id")
-    found = table["terms"].combine_chunks()
-    chances, leak = _fit_noisy_or(table["label"].to_numpy(), found, len(suspects))
-    kept = {term: chance for term, chance in zip(suspects, chances.tolist()) if chance > _FAINTEST}
-    return ToxicityModel(spelling, kept, leak)
+    misfit = _misfit_of(checkpointed(numbered.select("id", "label", "terms")))
+    chances, leak = _fit_noisy_or(misfit, len(suspects))
+    return ToxicityModel(spelling, dict(zip(suspects, chances.tolist())), leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -78,23 +82,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
     The score depends on the whole text and on nothing else, so equal texts tie. Null and empty
     texts get the model's ``leak``. Repeated rows stay, and an empty table gives an empty one.
+    Terms with a chance of up to one in a thousand count towards the score but are not named.
     """
     spelling = docs.sparkSession.sparkContext.broadcast(model.spelling)
     terms = sorted(model.chances)
-    rates = -np.log1p(-np.array([model.chances[term] for term in terms]))
+    chances = np.array([model.chances[term] for term in terms])
+    vocabulary, rates = pa.array(terms, pa.string()), -np.log1p(-chances)
     base_rate = -math.log1p(-model.leak)
 
     def score(texts: pa.Array) -> list:
-        known, found = _find_terms(texts, spelling, pa.array(terms, pa.string()))
-        text_of, numbers = pc.list_parent_indices(found).to_numpy(), found.flatten()
-        rate = np.bincount(text_of, rates[numbers.to_numpy()], len(texts)) + base_rate
-        named = pa.ListArray.from_arrays(found.offsets, known.take(numbers))
+        _, found = _find_terms(texts, spelling, vocabulary)
+        text_of, numbers = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+        rate = np.bincount(text_of, rates[numbers], len(texts)) + base_rate
+        telling = chances[numbers] > _FAINTEST
+        offsets = np.searchsorted(text_of[telling], np.arange(len(texts) + 1))
+        named = pa.ListArray.from_arrays(offsets, vocabulary.take(numbers[telling]))
         return [pa.array(-np.expm1(-rate)), named]
 
     return with_bulk_fields(docs, "toxicity double, toxic_terms array<string>", score, text_col)
 
 
-def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) -> list[str]:
+def _suspect_terms(examples: DataFrame, spelling: Broadcast) -> list[str]:
     """The terms whose texts are toxic far more often than others, by their likelihood ratio."""
 
     def count(texts: pa.Array, labels: pa.Array) -> pa.Table:
@@ -110,10 +118,48 @@ def _suspect_terms(examples: DataFrame, spelling: Broadcast, max_terms: int) ->
     evidence = toxic * F.log(rate / share) + clean * F.log((1 - rate) / (1 - share))
     stands_out = rate >= share + _LEAST_EXCESS * (1 - share)
     suspects = counts.where(stands_out & (evidence >= -math.log(share) * _LEAST_TEXTS))
-    return [row.term for row in suspects.orderBy(evidence.desc(), "term").take(max_terms)]
+    return sorted(suspects.select("term").toArrow()["term"].to_pylist())
+
+
+def _misfit_of(examples: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """``_misfit`` of all examples, as a function of the rates. Only few are held in memory."""
+    if (examples.agg(F.sum(F.size("terms"))).first()[0] or 0) > _PAIRS_IN_MEMORY:
+        return partial(_misfit_in_tasks, examples)
+    table = examples.toArrow().sort_by("id")
+    return partial(_misfit, table["label"].to_numpy(), table["terms"].combine_chunks())
 
 
-def _fit_noisy_or(labels: np.ndarray, found: pa.ListArray, n_terms: int) -> tuple:
+def _misfit(labels: np.ndarray, found: pa.ListArray, rates: np.ndarray) -> np.ndarray:
+    """The slope of the negative log-likelihood for each rate, the leak's last, then its value."""
+    text_of, terms = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    totals = np.bincount(text_of, rates[terms], len(labels)) + rates[-1] + _FAINTEST
+    toxic = -np.expm1(-totals)
+    by_total = 1 - labels / toxic
+    by_term = np.bincount(terms, by_total[text_of], len(rates) - 1)
+    return np.append(by_term, [by_total.sum(), np.where(labels, -np.log(toxic), totals).sum()])
+
+
+def _misfit_in_tasks(examples: DataFrame, rates: np.ndarray) -> np.ndarray:
+    shared_rates = examples.sparkSession.sparkContext.broadcast(rates)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = batch["terms"].offsets.to_numpy()[1:] // _PAIRS_IN_MEMORY
+            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+            part = sum(
+                _misfit(rows["label"].to_numpy(), rows["terms"], shared_rates.value)
+                for rows in (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+            )
+            places = np.flatnonzero(part)
+            yield pa.record_batch([places, part[places]], ["place", "part"])
+
+    in_parts = examples.select("label", "terms").mapInArrow(parts, "place long, part double")
+    summed = in_parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    shared_rates.destroy()
+    return np.bincount(summed["place"].to_numpy(), summed["total"].to_numpy(), len(rates) + 1)
+
+
+def _fit_noisy_or(misfit: Callable[[np.ndarray], np.ndarray], n_terms: int) -> tuple:
     """The terms' chances and the leak of the highest likelihood.
 
     A chance is ``1 - exp(-rate)``, so the rates of a text's terms add up. Each rate is the square
@@ -121,16 +167,11 @@ def _fit_noisy_or(labels: np.ndarray, found: pa.ListArray, n_terms: int) -> tupl
     word that only accompanies insults, however many copies of a toxic text there are. A ridge
     shares the rest among insults that come together.
     """
-    text_of, terms = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
 
     def objective(roots: np.ndarray) -> tuple[float, np.ndarray]:
         rates = roots**2
-        totals = np.bincount(text_of, rates[terms], len(labels)) + rates[-1] + _FAINTEST
-        toxic = -np.expm1(-totals)
-        loss = np.where(labels, -np.log(toxic), totals).sum() + _RIDGE * rates @ rates
-        by_total = 1 - labels / toxic
-        by_rate = np.append(np.bincount(terms, by_total[text_of], n_terms), by_total.sum())
-        return loss, 2 * roots * (by_rate + 2 * _RIDGE * rates)
+        by_rate, (loss,) = np.split(misfit(rates), [len(rates)])
+        return loss + _RIDGE * rates @ rates, 2 * roots * (by_rate + 2 * _RIDGE * rates)
 
     rates = minimize(objective, np.full(n_terms + 1, 0.3)) ** 2
     return -np.expm1(-rates[:-1]), float(-np.expm1(-rates[-1] - _FAINTEST))

@@ -12,6 +12,27 @@ def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0
 
 
+def label_per_text(
+    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str
+) -> DataFrame:
+    """The labels with one row for each distinct text, so that its copies carry no extra weight.
+
+    A text gets the smallest id and the most frequent label of its labelled copies, the highest on
+    a tie. Null labels and repeated ids count as in ``labelled_sample``.
+    """
+    rated = (
+        labels.groupBy(F.col(id_col).alias("id"))
+        .agg(F.max(F.col(label_col).cast("int")).alias("label"))
+        .where(F.col("label").isNotNull())
+    )
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    digest = F.sha2(F.max("text"), 256).alias("digest")
+    copies = texts.join(rated, "id").groupBy("id", "label").agg(digest).groupBy("digest")
+    usual = -F.mode(-F.col("label"), deterministic=True)
+    distinct = copies.agg(F.min("id").alias("id"), usual.alias("label"))
+    return checkpointed(distinct.select("id", "label").toDF(id_col, label_col))
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
