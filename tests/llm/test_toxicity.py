@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import pyarrow as pa
@@ -64,8 +65,34 @@ def test_spelling_counts_every_run_of_characters_in_all_words(spark):
         for end in range(2, len(word) + 1)
         for start in range(max(end - 5, 0), end)
     )
-    assert learn_spelling(documents(spark, texts).repartition(3)) == expected
-    assert learn_spelling(documents(spark, texts), max_grams=3) == {"a": 6, "b": 6, " ": 5}
+    assert learn_spelling(documents(spark, texts).repartition(3)).frequent == expected
+    spelling = learn_spelling(documents(spark, texts), cached_grams=3)
+    assert spelling.frequent == {"a": 6, "b": 6, " ": 5}
+    assert Counter(spelling.frequent) + Counter(dict(spelling.rare.collect())) == expected
+
+
+@pytest.mark.parametrize("cached_grams", [3, 300])
+def test_texts_are_restored_alike_however_few_counts_are_broadcast(spark, cached_grams):
+    corpus = documents(spark, [prose(random.Random(2), 200), " ".join(INSULTS), "kaakkuri tyhmä"])
+    texts = ["kaakkuri", "k44kkur1", "7yhhhmä", *DISGUISES, "1d10t-" * 900, "", None, "k44kkur1"]
+    docs, spelling = documents(spark, texts), learn_spelling(corpus, cached_grams=cached_grams)
+
+    restored = by_id(restore_texts(docs.withColumn("digest", F.lit(1)), spelling), "restored")
+    assert restored[:3] == ["kaakkuri", "kaakkuri", "tyhmä"]
+    assert restored == by_id(restore_texts(docs, learn_spelling(corpus)), "restored")
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("idotlser10$ .*-!") | st.text(), min_size=1), st.integers(0, 600))
+def test_corrections_make_up_for_all_counts_that_a_decoder_lacks(model, texts, kept):
+    counts, texts = model.spelling.frequent, pa.array(texts)
+    ranked = sorted(counts.items(), key=lambda entry: (-entry[1], len(entry[0])))
+    restorer = Restorer(replace(model.spelling, frequent=dict(ranked[:kept])))
+    corrections = restorer.corrections(
+        (piece, [(gram, counts[gram]) for gram in restorer.lacking_grams(piece) if gram in counts])
+        for piece in restorer.doubtful_pieces(texts).flatten().to_pylist()
+    )
+    assert restorer.restore(texts, corrections.items()) == Restorer(model.spelling).restore(texts)
 
 
 @pytest.mark.parametrize("core", ["1d10t", "m o r 0 n", "gooood", "l!tt1e", "r*v*r", "x9q.z"])

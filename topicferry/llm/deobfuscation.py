@@ -5,22 +5,38 @@ readings, each at a cost: a look-alike may stand for a letter, a separator or a
 nothing. The Viterbi algorithm finds the path through this lattice that is cheapest together with a
 character language model of the corpus's spelling. ``1d10t``, ``i d i o t`` and ``idiooot`` all
 become ``idiot`` if the corpus knows that word.
+
+The model grows with the corpus, so only its frequent counts are broadcast. If there are others, the
+distinct doubtful pieces are joined to those that their lattices need, and the pieces that then read
+differently go back to their texts as corrections. The result is always that of the whole model.
 """
 
 import math
 import re
 import unicodedata
-from collections.abc import Iterator, Mapping
+import weakref
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.tasks import sum_by_term, totals, whole_text, with_bulk_fields
+from topicferry.llm.frames import shuffle_partitions, unused_name
+from topicferry.llm.tasks import (
+    each_row,
+    sum_by_term,
+    totals,
+    whole_text,
+    with_bulk_fields,
+    with_text_fields,
+)
+from topicferry.paths import checkpointed
 
 # Digits, signs, and Cyrillic and Greek letters, with the Latin letters that they can stand for.
 LOOKALIKES = {
@@ -62,82 +78,210 @@ _DOUBTFUL = re.compile(rf"[^{_LATIN}]|(.)\1")
 _DOUBTFUL_IN_BULK = "|".join([f"[^{_LATIN}]", *(letter * 2 for letter in _LATIN)])
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """The counts of runs of characters, and the ``total`` of those of single characters.
+
+    ``rare`` (gram, count) holds all that ``frequent`` does not, and is None if there are none. It
+    lasts as long as the Spark application.
+    """
+
+    frequent: dict[str, int]
+    total: int
+    rare: DataFrame | None = None
+
+
 def learn_spelling(
-    docs: DataFrame, *, text_col: str = "text", max_grams: int = 250_000
-) -> dict[str, int]:
+    docs: DataFrame, *, text_col: str = "text", cached_grams: int = 250_000
+) -> Spelling:
     """The language model: how often each run of 1 to 5 characters occurs in the corpus's words.
 
-    All documents are counted. A word is up to 40 letters, and a blank marks its edges. The model
-    keeps the ``max_grams`` most frequent runs, which bounds what is broadcast; for the others it
-    backs off to shorter ones. An empty corpus gives an empty model, to which all letters are alike.
+    All documents are counted and all counts are kept. A word is up to 40 letters, and a blank marks
+    its edges. ``cached_grams`` bounds what is broadcast and changes no result. An empty corpus
+    gives an empty model, to which all letters are alike.
     """
     longest = sum_by_term(docs.select(whole_text(text_col)), _longest_grams, "count")
-    grams = (
+    grams = checkpointed(
         longest.selectExpr("*", "explode(sequence(1, length(term))) as size")
         .groupBy(F.right("term", "size").alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    kept = grams.orderBy(F.desc("count"), F.length("gram"), "gram").limit(max_grams).toArrow()
-    return dict(zip(kept["gram"].to_pylist(), kept["count"].to_pylist()))
-
-
-def restore_texts(
-    docs: DataFrame, spelling: Mapping[str, int], *, text_col: str = "text"
-) -> DataFrame:
+    of_single = F.when(F.length("gram") == 1, F.col("count"))
+    n_grams, total = grams.agg(F.count("*"), F.sum(of_single)).first()
+    rare = None
+    if n_grams > cached_grams:
+        top = grams.orderBy(F.desc("count"), F.length("gram"), "gram").limit(cached_grams)
+        top = checkpointed(top)
+        grams, rare = top, checkpointed(grams.join(top, "gram", "left_anti"))
+    frequent = dict(zip(*grams.toArrow().to_pydict().values()))
+    return Spelling(frequent, total or 0, rare)
+
+
+def restore_texts(docs: DataFrame, spelling: Spelling, *, text_col: str = "text") -> DataFrame:
     """Add ``restored``: the whole text without disguises, in lower case and with single blanks.
 
     Null and blank texts become empty, and repeated rows stay.
     """
-    model = docs.sparkSession.sparkContext.broadcast(dict(spelling))
-    return with_bulk_fields(
-        docs, "restored string", lambda texts: [restorer_of_worker(model).restore(texts)], text_col
+    return with_restored_fields(docs, spelling, "restored string", lambda texts: [texts], text_col)
+
+
+def with_restored_fields(
+    docs: DataFrame,
+    spelling: Spelling,
+    fields: str,
+    describe: Callable[[pa.Array], Sequence],
+    text_col: str,
+) -> DataFrame:
+    """``with_bulk_fields`` for the restored texts. It needs a join only if there are rare runs."""
+    cache = docs.sparkSession.sparkContext.broadcast(replace(spelling, rare=None))
+
+    def describe_restored(texts: pa.Array, corrections: pa.ListArray | None = None) -> Sequence:
+        columns = [] if corrections is None else corrections.flatten().flatten()
+        pairs = zip(*(column.to_pylist() for column in columns))
+        return describe(_restorer_of_worker(cache).restore(texts, pairs))
+
+    if spelling.rare is None:
+        return with_bulk_fields(docs, fields, describe_restored, text_col)
+    key, name = unused_name(docs, "digest"), unused_name(docs, "corrections")
+    texts = docs.select(whole_text(text_col).alias("text"))
+    by_text = _corrections_by_text(texts, cache, spelling.rare).toDF(key, name)
+    digest = F.sha2(whole_text(text_col), 256)
+    # Short marks set apart the few texts with corrections, so that the others skip their join.
+    marks = checkpointed(by_text.select(F.xxhash64(key).alias(key)))
+    marked = F.xxhash64(digest) == F.col(key)
+    joined = docs.join(marks, marked, "left_semi").join(by_text, digest == F.col(key), "left")
+    joined = joined.unionByName(docs.join(marks, marked, "left_anti"), allowMissingColumns=True)
+    return with_bulk_fields(joined, fields, describe_restored, text_col, [name]).drop(key, name)
+
+
+def _corrections_by_text(texts: DataFrame, cache: Broadcast, rare: DataFrame) -> DataFrame:
+    """By a text's digest, its pieces that the rare counts restore differently, and how."""
+
+    def find_pieces(portion: pa.Array) -> list:
+        return [_restorer_of_worker(cache).doubtful_pieces(portion)]
+
+    def find_grams(piece: str) -> tuple:
+        return (_restorer_of_worker(cache).lacking_grams(piece),)
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if changed := _restorer_of_worker(cache).corrections(each_row([batch])):
+                yield pa.record_batch([[*changed], [*changed.values()]], ["piece", "restored"])
+
+    found = with_bulk_fields(texts, "pieces array<string>", find_pieces, "text")
+    found = found.selectExpr("sha2(text, 256) as digest", "array_distinct(pieces) as pieces")
+    found = checkpointed(found.where(F.size("pieces") > 0))
+    uses = found.select("digest", F.explode("pieces").alias("piece"))
+    distinct = uses.select("piece").distinct().repartition(shuffle_partitions(texts), "piece")
+    # A piece can be long, so a number stands for it beside each of its runs.
+    pieces = checkpointed(distinct.withColumn("number", F.monotonically_increasing_id()))
+    counts = (
+        with_text_fields(pieces, "grams array<string>", find_grams, "piece")
+        .select("number", F.explode("grams").alias("gram"))
+        .join(rare, "gram")
+        .groupBy("number")
+        .agg(F.map_from_entries(F.collect_list(F.struct("gram", "count"))).alias("counts"))
     )
+    informed = pieces.join(counts.hint("merge"), "number").select("piece", "counts")
+    corrected = checkpointed(informed.mapInArrow(correct, "piece string, restored string"))
+    corrections = F.collect_set(F.struct("piece", "restored")).alias("corrections")
+    return checkpointed(uses.join(corrected, "piece").groupBy("digest").agg(corrections))
 
 
 @lru_cache(maxsize=1)
-def restorer_of_worker(spelling: Broadcast) -> "Restorer":
+def _restorer_of_worker(spelling: Broadcast) -> "Restorer":
     """One decoder for all tasks of a Python worker, so that they share what it remembers."""
     return Restorer(spelling.value)
 
 
 class Restorer:
-    """The decoder for one language model."""
+    """The decoder for the frequent counts of a language model."""
 
-    def __init__(self, spelling: Mapping[str, int]):
-        self._counts = spelling
-        self._total = sum(count for gram, count in spelling.items() if len(gram) == 1)
-        self._surprise = lru_cache(_CACHE_SIZE)(lambda gram: -math.log(self._probability(gram)))
-        self._remembered = lru_cache(_CACHE_SIZE)(self._restore_segment)
+    def __init__(self, spelling: Spelling):
+        self._counts, self._total = spelling.frequent, spelling.total
+        # Without a cycle through its caches, their memory is freed as soon as a decoder is dropped.
+        own = weakref.proxy(self)
+        self._surprise = lru_cache(_CACHE_SIZE)(lambda gram: -math.log(own._probability(gram)))
+        self._remembered = lru_cache(_CACHE_SIZE)(lambda piece: own._restore_piece(piece))
 
-    def restore(self, texts: pa.Array) -> pa.Array:
+    def restore(self, texts: pa.Array, corrections: Iterable[tuple[str, str]] = ()) -> pa.Array:
         """The most likely originals. Only the distinct doubtful segments are decoded."""
-        segments = _segments(texts)
-        encoded = segments.flatten().dictionary_encode()
+        corrected = dict(corrections)
+
+        def decode(piece: str) -> str:
+            if piece in corrected:
+                return corrected[piece]
+            return (self._remembered if len(piece) <= _LONGEST_WORD else self._restore_piece)(piece)
+
+        offsets, encoded, doubtful = _encoded_segments(texts)
         distinct = encoded.dictionary
-        doubtful = pc.match_substring_regex(_without_punctuation(distinct), _DOUBTFUL_IN_BULK)
-        decoded = [
-            (self._remembered if len(segment) <= _LONGEST_WORD else self._restore_segment)(segment)
-            for segment in distinct.filter(doubtful).to_pylist()
-        ]
+        segments = distinct.filter(doubtful).to_pylist()
+        decoded = ["".join(map(decode, _pieces(segment))) for segment in segments]
         restored = pc.replace_with_mask(distinct, doubtful, pa.array(decoded, pa.string()))
-        in_place = pa.ListArray.from_arrays(segments.offsets, restored.take(encoded.indices))
+        in_place = pa.ListArray.from_arrays(offsets, restored.take(encoded.indices))
         return pc.binary_join(in_place, " ")
 
-    def _restore_segment(self, segment: str) -> str:
-        """One without any letter, such as a number, stays. A huge one is decoded part by part."""
-        if len(segment) > _LONGEST_LATTICE:
-            middle = len(segment) // 2
-            return self._restore_segment(segment[:middle]) + self._restore_segment(segment[middle:])
-        segment = segment.replace(_JOINER, " ")
-        core = segment.lstrip(_OPENING).rstrip(_CLOSING)
+    def doubtful_pieces(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the pieces that go through a lattice. More counts never add any."""
+        offsets, encoded, doubtful = _encoded_segments(texts)
+        segments = encoded.dictionary.filter(doubtful).to_pylist()
+        pieces = [[*filter(self._doubtful_core, _pieces(segment))] for segment in segments]
+        flags = doubtful.to_numpy(zero_copy_only=False)
+        places = pa.array(np.cumsum(flags) - 1, pa.int32(), mask=~flags).take(encoded.indices)
+        in_place = pa.array(pieces, pa.list_(pa.string())).take(places)
+        return pa.ListArray.from_arrays(in_place.offsets.take(offsets), in_place.values)
+
+    def lacking_grams(self, piece: str) -> list[str]:
+        """The runs without a count here that any reading of a doubtful piece may look up."""
+        core = self._doubtful_core(piece)
+        longest, states = {_EDGE, *(_word_grams(core) if core.isalpha() else ())}, {_EDGE}
+        for readings in (*lattice(core[_settled(core) :]), [(_EDGE, 0.0)]):
+            reached = set()
+            for reading, _ in readings:
+                if reading.isalpha():
+                    grams = [state + reading for state in states]
+                    longest.update(grams)
+                    reached.update([gram[1 - _ORDER :] for gram in grams])
+                elif reading:
+                    longest.update([state + _EDGE for state in states])
+                    reached.add(_EDGE)
+                else:
+                    reached |= states
+            states = reached
+        lacking = set()
+        for gram in longest:
+            # The endings of a frequent run are frequent too.
+            while gram and gram not in self._counts and gram not in lacking:
+                lacking.add(gram)
+                gram = gram[1:]
+        return list(lacking)
+
+    def corrections(self, pieces: Iterable[tuple[str, list[tuple[str, int]]]]) -> dict[str, str]:
+        """The originals that change when each piece comes with the counts of its lacking runs."""
+        counts, changed = dict(self._counts), {}
+        informed = Restorer(Spelling(counts, self._total))
+        for piece, rare in pieces:
+            counts.update(rare)
+            if (restored := informed._restore_piece(piece)) != self._restore_piece(piece):
+                changed[piece] = restored
+            for gram, _ in rare:
+                del counts[gram]
+        return changed
+
+    def _restore_piece(self, piece: str) -> str:
+        core, piece = self._doubtful_core(piece), piece.replace(_JOINER, " ")
+        if not core:
+            return piece
+        settled = _settled(core)
+        _, decoded = self.cheapest_path(lattice(core[settled:]))
+        return piece.replace(core, core[:settled] + decoded, 1)
+
+    def _doubtful_core(self, piece: str) -> str:
+        """The part to decode. A plain word has none, nor has a piece without any letter."""
+        core = piece.replace(_JOINER, " ").lstrip(_OPENING).rstrip(_CLOSING)
         if core.endswith(_ORNAMENTS):
             core = core.rstrip(core[-1] + _CLOSING)
-        if self._is_plain(core) or not any(map(str.isalpha, core)):
-            return segment
-        # Up to the first doubtful character there is one path, of which only the state matters.
-        settled = max(_DOUBTFUL.search(core).start() + 1 - _ORDER, 0)
-        _, decoded = self.cheapest_path(lattice(core[settled:]))
-        return segment.replace(core, core[:settled] + decoded, 1)
+        return "" if self._is_plain(core) or not any(map(str.isalpha, core)) else core
 
     def cheapest_path(self, columns: Iterator[list[tuple[str, float]]]) -> tuple[float, str]:
         """Viterbi decoding: the cost and text of the best choice of one reading per column.
@@ -182,9 +326,7 @@ class Restorer:
             return False
         if not _DOUBLED.search(word):
             return True
-        edged = f"{_EDGE}{word}{_EDGE}"
-        starts = range(max(len(edged) - _ORDER, 0) + 1)
-        return all(edged[start : start + _ORDER] in self._counts for start in starts)
+        return all(gram in self._counts for gram in _word_grams(word))
 
     def _probability(self, gram: str) -> float:
         """Of the last character after the others, interpolated with ever shorter contexts."""
@@ -217,6 +359,24 @@ def lattice(core: str) -> Iterator[list[tuple[str, float]]]:
         place += length
 
 
+def _settled(core: str) -> int:
+    """Up to the first doubtful character there is one path, of which only the state matters."""
+    return max(_DOUBTFUL.search(core).start() + 1 - _ORDER, 0)
+
+
+def _word_grams(word: str) -> list[str]:
+    edged = f"{_EDGE}{word}{_EDGE}"
+    return [edged[start : start + _ORDER] for start in range(max(len(edged) - _ORDER, 0) + 1)]
+
+
+def _pieces(segment: str) -> list[str]:
+    """The segment itself, or the parts in which a huge one is decoded."""
+    if len(segment) <= _LONGEST_LATTICE:
+        return [segment]
+    middle = len(segment) // 2
+    return _pieces(segment[:middle]) + _pieces(segment[middle:])
+
+
 def _folded(text: str) -> str:
     """Lower case, with styled and full-width letters made plain and invisible characters gone."""
     if not text.isascii():
@@ -236,6 +396,14 @@ def _segments(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(pa.array(marked, pa.string()))
 
 
+def _encoded_segments(texts: pa.Array) -> tuple[pa.Array, pa.DictionaryArray, pa.Array]:
+    """Where each text's segments start, all segments, and which distinct ones are doubtful."""
+    segments = _segments(texts)
+    encoded = segments.flatten().dictionary_encode()
+    bare = _without_punctuation(encoded.dictionary)
+    return segments.offsets, encoded, pc.match_substring_regex(bare, _DOUBTFUL_IN_BULK)
+
+
 def _without_punctuation(tokens: pa.Array) -> pa.Array:
     return pc.utf8_rtrim(pc.utf8_ltrim(tokens, _OPENING), _CLOSING)
 

@@ -47,16 +47,21 @@ def with_text_fields(
 
 
 def with_bulk_fields(
-    docs: DataFrame, fields: str, describe: Callable[[pa.Array], Sequence], text_col: str
+    docs: DataFrame,
+    fields: str,
+    describe: Callable[..., Sequence],
+    text_col: str,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Like ``with_text_fields``, for a function from an array of texts to one array per field."""
     arrow_type = to_arrow_type(StructType.fromDDL(fields))
 
-    def describe_portions(texts: pa.Array) -> Iterator[pa.Array]:
-        for portion in _portions_by_size(texts):
-            yield pa.StructArray.from_arrays(describe(texts[portion]), fields=list(arrow_type))
+    def describe_portions(*columns: pa.Array) -> Iterator[pa.Array]:
+        for portion in _portions_by_size(columns[0]):
+            described = describe(*(column[portion] for column in columns))
+            yield pa.StructArray.from_arrays(described, fields=list(arrow_type))
 
-    return _with_fields(docs, fields, describe_portions, [whole_text(text_col)])
+    return _with_fields(docs, fields, describe_portions, [whole_text(text_col), *map(F.col, also)])
 
 
 def sum_by_term(rows: DataFrame, count: Callable[..., pa.Table], *counters: str) -> DataFrame:

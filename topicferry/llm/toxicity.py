@@ -13,11 +13,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicferry.llm.deobfuscation import learn_spelling, restorer_of_worker
+from topicferry.llm.deobfuscation import (
+    Spelling,
+    learn_spelling,
+    restore_texts,
+    with_restored_fields,
+)
 from topicferry.llm.lbfgs import minimize
 from topicferry.llm.tasks import sum_by_term, with_bulk_fields
 from topicferry.llm.training import label_per_text, labelled_sample
@@ -40,7 +44,7 @@ _PAIRS_IN_MEMORY = 4_000_000
 class ToxicityModel:
     """The language model, each term's chance, and ``leak``: the score of a text without terms."""
 
-    spelling: dict[str, int]
+    spelling: Spelling
     chances: dict[str, float]
     leak: float
 
@@ -61,15 +65,15 @@ def fit_toxicity(
     accompany insults lose their chance. Without toxic examples, the model finds nothing toxic.
     """
     spelling = learn_spelling(docs, text_col=text_col)
-    shared_spelling = docs.sparkSession.sparkContext.broadcast(spelling)
     labels = label_per_text(docs, labels, label_col, id_col, text_col)
     examples = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
-    examples = examples.withColumn("label", (F.col("label") > 0).cast("int"))
+    label, text = (F.col("label") > 0).cast("int").alias("label"), F.col("restored").alias("text")
+    examples = checkpointed(restore_texts(examples, spelling).select("id", label, text))
 
-    suspects = _suspect_terms(examples, shared_spelling)
+    suspects = _suspect_terms(examples)
 
     def number_terms(texts: pa.Array) -> list:
-        return [_find_terms(texts, shared_spelling, pa.array(suspects, pa.string()))[1]]
+        return [_find_terms(texts, pa.array(suspects, pa.string()))[1]]
 
     numbered = with_bulk_fields(examples, "terms array<int>", number_terms, "text")
     misfit = _misfit_of(checkpointed(numbered.select("id", "label", "terms")))
@@ -78,20 +82,19 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, and the sorted ``toxic_terms`` behind it, without a shuffle.
+    """Add ``toxicity``, from 0 to 1, and the sorted ``toxic_terms`` behind it.
 
     The score depends on the whole text and on nothing else, so equal texts tie. Null and empty
     texts get the model's ``leak``. Repeated rows stay, and an empty table gives an empty one.
     Terms with a chance of up to one in a thousand count towards the score but are not named.
     """
-    spelling = docs.sparkSession.sparkContext.broadcast(model.spelling)
     terms = sorted(model.chances)
     chances = np.array([model.chances[term] for term in terms])
     vocabulary, rates = pa.array(terms, pa.string()), -np.log1p(-chances)
     base_rate = -math.log1p(-model.leak)
 
     def score(texts: pa.Array) -> list:
-        _, found = _find_terms(texts, spelling, vocabulary)
+        _, found = _find_terms(texts, vocabulary)
         text_of, numbers = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
         rate = np.bincount(text_of, rates[numbers], len(texts)) + base_rate
         telling = chances[numbers] > _FAINTEST
@@ -99,14 +102,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
         named = pa.ListArray.from_arrays(offsets, vocabulary.take(numbers[telling]))
         return [pa.array(-np.expm1(-rate)), named]
 
-    return with_bulk_fields(docs, "toxicity double, toxic_terms array<string>", score, text_col)
+    fields = "toxicity double, toxic_terms array<string>"
+    return with_restored_fields(docs, model.spelling, fields, score, text_col)
 
 
-def _suspect_terms(examples: DataFrame, spelling: Broadcast) -> list[str]:
+def _suspect_terms(examples: DataFrame) -> list[str]:
     """The terms whose texts are toxic far more often than others, by their likelihood ratio."""
 
     def count(texts: pa.Array, labels: pa.Array) -> pa.Table:
-        terms, found = _find_terms(texts, spelling)
+        terms, found = _find_terms(texts)
         groups = {"texts": found, "toxic": found.filter(pc.equal(labels, 1))}
         counts = (np.bincount(lists.flatten(), minlength=len(terms)) for lists in groups.values())
         return pa.table([terms, *counts], ["term", *groups])
@@ -177,11 +181,8 @@ def _fit_noisy_or(misfit: Callable[[np.ndarray], np.ndarray], n_terms: int) -> t
     return -np.expm1(-rates[:-1]), float(-np.expm1(-rates[-1] - _FAINTEST))
 
 
-def _find_terms(
-    texts: pa.Array, spelling: Broadcast, terms: pa.Array | None = None
-) -> tuple[pa.Array, pa.ListArray]:
+def _find_terms(restored: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
     """The given terms, or else all, and for each restored text the ascending numbers of its own."""
-    restored = restorer_of_worker(spelling).restore(texts)
     words = pc.ascii_split_whitespace(pc.replace_substring_regex(restored, r"[^\pL\pM ]+", " "))
     encoded = words.flatten().dictionary_encode()
     forms = _forms(encoded.dictionary)
@@ -196,7 +197,7 @@ def _find_terms(
         pairs.append(text_of[term_of >= 0] << 32 | term_of[term_of >= 0])
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+    offsets = np.searchsorted(pairs, np.arange(len(restored) + 1) << 32)
     return terms, pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
 
 
