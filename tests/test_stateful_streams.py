@@ -21,8 +21,8 @@ from tests.samples import (
     table,
     version,
 )
-from topicferry.sinks.keyed import KeyedTable
-from topicferry.sinks.tables import BatchLog
+from topicferry.sinks.log import MessageLog
+from topicferry.sinks.tables import Batch, BatchLog
 from topicferry.sources.schemas import CatalogTable
 from topicferry.sources.tables import CATALOG_SCHEMA
 from topicferry.sources.topics import DeliverySource, FolderSource, TableSource
@@ -210,10 +210,24 @@ def test_archive_keeps_the_first_message_of_each_position_whole(spark, tmp_path)
     assert found == sorted(earlier + MESSAGES[40:] + dense)
 
 
+def test_archive_knows_its_positions_from_its_messages_alone(spark, tmp_path):
+    stored = [*messages([b"first"] * 3, 10), Message(topic=None), Message(msg_offset=None)]
+    log = archive.archive_log(spark, str(tmp_path))
+    log.append(table(spark, stored), Batch("restored", 0))
+    new = [Message(msg_offset=9), Message(partition_no=1, msg_offset=11)]
+    again = [message._replace(msg_value=b"again") for message in stored]
+
+    archive.import_messages(table(spark, again + new), str(tmp_path), "later")
+
+    columns = ("topic", "partition_no", "msg_offset", "msg_value")
+    assert rows_of(log.read(), *columns) == rows_of(table(spark, stored + new), *columns)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["all-topics"]
+
+
 def test_archive_finishes_a_broken_off_batch_and_feeds_other_jobs(spark, tmp_path, monkeypatch):
     add_file(tmp_path / "inbox", MESSAGES)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(KeyedTable, "upsert", Mock(side_effect=OSError("made-up outage")))
+        patch.setattr(MessageLog, "announce", Mock(side_effect=OSError("made-up outage")))
         run(spark, archive.start_archiver, tmp_path)
     run(spark, archive.start_archiver, tmp_path, progress="fresh")
     archive.archive_log(spark, f"{tmp_path}/out").compact()

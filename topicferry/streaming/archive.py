@@ -4,30 +4,23 @@ The archive holds each position (topic, partition, offset) once, with key and he
 changes what it has. Jobs subscribe to it as ``FolderSource(archive_dir)``. It has one writer at a
 time.
 
-An index with one bit per position says what the archive has, so a batch is checked against one row
-for every 64 offsets and never against the messages. The index belongs to the archive and not to a
-stream's progress: a topic that is read again from its start adds nothing.
+A batch is checked against the archive's own position columns, within the batch's topics and offsets.
+This does not depend on a stream's progress: a topic that is read again from its start adds nothing.
 """
 
 from dataclasses import replace
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicferry.operators.encoding import POSITION
-from topicferry.sinks.keyed import KeyedTable
 from topicferry.sinks.log import ALL_TOPICS, MessageLog
 from topicferry.sinks.tables import Batch
 from topicferry.sources.topics import STREAM_COLUMNS, KafkaSource, TopicSource
 from topicferry.streaming.runner import start_subscriber
 
-_INDEX_SCHEMA = "topic string, partition_no int, word bigint, bits bigint, messages int"
-_PARTITION = ("topic", "partition_no")
-_INDEX_KEY = [*_PARTITION, "word"]
-_WORD = "shiftright(msg_offset, 6) AS word"
-_BIT = "shiftleft(1L, int(msg_offset & 63))"
-
 
 def start_archiver(
     spark: SparkSession,
@@ -71,26 +64,35 @@ def archive_log(spark: SparkSession, archive_dir: str) -> MessageLog:
 
 
 class _Writer:
-    """A batch is stored, indexed and then announced; a new writer finishes what an earlier left."""
+    """Appends what the archive lacks. A new writer announces what an earlier one only stored."""
 
     def __init__(self, spark: SparkSession, archive_dir: str):
         self.log = archive_log(spark, archive_dir)
-        index_dir = f"{archive_dir}/positions"
-        self._index = KeyedTable(spark, index_dir, _INDEX_SCHEMA, _INDEX_KEY, ["messages"])
         for batch in self.log.unannounced():
-            self._finish(batch)
+            self.log.announce(batch)
 
     def add(self, messages: DataFrame, batch: Batch) -> None:
-        arrived = messages.selectExpr("*", _WORD)
-        known = self._index.read(only=arrived).drop("messages")
-        distinct = arrived.dropDuplicates(list(POSITION))
-        new = distinct.join(known, _INDEX_KEY, "left").where(f"(coalesce(bits, 0) & {_BIT}) = 0")
-        self.log.store(new.select(*STREAM_COLUMNS), batch)
-        self._finish(batch)
-
-    def _finish(self, batch: Batch) -> None:
-        added = self.log.read_batch(batch).selectExpr(*_PARTITION, _WORD, f"{_BIT} AS bits")
-        words = added.unionByName(self._index.read(only=added).drop("messages")).groupBy(_INDEX_KEY)
-        bits = F.bit_or("bits")
-        self._index.upsert(words.agg(bits.alias("bits"), F.bit_count(bits).alias("messages")))
-        self.log.announce(batch)
+        known = self._positions_near(messages).toDF(*(f"known_{name}" for name in POSITION))
+        same = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in POSITION]
+        new = messages.join(known, same, "left_anti").dropDuplicates(list(POSITION))
+        self.log.append(new.select(*STREAM_COLUMNS), batch)
+
+    def _positions_near(self, messages: DataFrame) -> DataFrame:
+        """The archived positions within the offsets that the messages span in each partition."""
+        topic, partition, offset = map(F.col, POSITION)
+        spans = messages.groupBy(topic.alias("of_topic"), partition.alias("of_partition"))
+        spans = spans.agg(F.min(offset).alias("low"), F.max(offset).alias("high")).toArrow()
+        low, high = pc.min(spans["low"]).as_py(), pc.max(spans["high"]).as_py()
+        # Unlike the join, these filters reach the Parquet reader, which then skips row groups.
+        stored = (
+            self.log.read()
+            .where(topic.isin(pc.unique(spans["of_topic"]).drop_null().tolist()) | topic.isNull())
+            .where(offset.between(low, high) | offset.isNull())
+        )
+        within = [
+            topic.eqNullSafe(F.col("of_topic")),
+            partition.eqNullSafe(F.col("of_partition")),
+            offset.between(F.col("low"), F.col("high")) | offset.isNull(),
+        ]
+        wanted = F.broadcast(self.log.spark.createDataFrame(spans))
+        return stored.select(*POSITION).join(wanted, within, "left_semi")
