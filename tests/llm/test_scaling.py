@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents
 from tests.samples import plan_of, rows_of
-from topicferry.llm import components, runs, tasks
+from topicferry.llm import components, runs, tasks, training
 from topicferry.llm.frames import repeat_rows, with_running_total
+from topicferry.paths import checkpointed
 
 
 @pytest.fixture
@@ -28,6 +29,23 @@ def rows_of_fullest_task(frame):
     return max(rows_of(frame, F.spark_partition_id()).values())
 
 
+def checkpoint_plans(monkeypatch, module):
+    """A list that gets the plan of every table that the module checkpoints from now on."""
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(module, "checkpointed", recorded)
+    return plans
+
+
+def columns_entering(operator, plans):
+    inputs = re.findall(rf"\) {operator}\nInput \[\d+\]: (.*)", "".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize("run", [runs.license_report, runs.pii_report])
 def test_a_filtered_scan_reads_two_columns_and_calls_python_once(spark, data_dir, run):
     plan = plan_of(run(spark, data_dir).where("score > 0 and doc_id > 5"))
@@ -78,6 +96,19 @@ def test_the_usage_of_one_huge_source_is_reported_by_many_tasks(spark):
     assert max(Counter(row.task for row in usage).values()) < 1_200
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_labelled_copies_are_found_without_shuffling_texts(spark, monkeypatch):
+    docs = spark.range(200).selectExpr("id % 100 AS doc_id", "string(id % 10) AS text")
+    labels = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    plans = checkpoint_plans(monkeypatch, training)
+    distinct = training.label_per_text(docs, labels, "toxic", "doc_id", "text")
+
+    assert rows_of(distinct) == {(n, n % 2): 1 for n in range(10)}
+    shuffled = set().union(*columns_entering("Exchange", plans))
+    assert "digest" in shuffled and "text" not in shuffled
+    assert not columns_entering("BroadcastExchange", plans)
+
+
 def test_long_texts_reach_a_bulk_function_in_bounded_portions(spark):
     def measure(texts):
         return [pc.utf8_length(texts), pa.repeat(len(texts), len(texts))]

@@ -25,7 +25,7 @@ from tests.samples import table
 from topicferry.llm import runs, toxicity
 from topicferry.llm.deobfuscation import Restorer, lattice, learn_spelling, restore_texts
 from topicferry.llm.toxicity import fit_toxicity, score_toxicity
-from topicferry.llm.training import held_out, labelled_sample
+from topicferry.llm.training import held_out, label_per_text, labelled_sample
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "moron"]
 LABELS = "doc_id bigint, toxic int"
@@ -204,6 +204,27 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def labels_per_text(spark, docs, labels):
+    docs, labels = table(spark, docs, "doc_id bigint, text string"), table(spark, labels, LABELS)
+    return sorted(label_per_text(docs, labels, "toxic", "doc_id", "text").collect())
+
+
+def test_null_and_repeated_rows_get_one_label_per_text(spark):
+    docs = [(0, None), (1, ""), (2, "a"), (2, "a"), (2, "a"), (3, "a"), (4, "a"), (None, "a")]
+    docs += [(5, "b"), (6, "c"), (7, "d")]
+    labels = [(0, 0), (1, 1), (2, 1), (3, 0), (4, 0), (None, 1), (5, None), (6, 0), (6, 1), (9, 1)]
+    assert labels_per_text(spark, docs, labels) == [(0, 1), (2, 0), (6, 1)]
+    assert labels_per_text(spark, [], labels) == labels_per_text(spark, docs, []) == []
+
+
+def test_an_id_with_differing_texts_is_a_copy_of_its_greatest(spark):
+    docs = [(n, text) for n in range(20) for text in (None, f"{n} a", f"{n} c", f"{n} b")]
+    docs += [(100 + n, f"{n} c") for n in range(20)] + [(200 + n, f"{n} a") for n in range(20)]
+    labels = [(n, int(100 <= n < 200)) for n in range(300)]
+    expected = [(n, 1) for n in range(20)] + [(200 + n, 0) for n in range(20)]
+    assert labels_per_text(spark, docs, labels) == expected
+
+
 def test_the_labelled_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, map(str, range(50)))
     labels = table(spark, [(n, n % 2) for n in range(500)] * 2, LABELS)

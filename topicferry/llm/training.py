toxicity_scores (op5): hash texts before the label join

Symptom: Scoring 0.51 GB of documents wrote and read 718 MB of shuffle, 1.41 times the input.
Evidence: One exchange in label_per_text wrote 450.5 MB. It moved whole texts to their labels, although only a digest of each text was used afterwards.
Fix: Hash each text in the scan and join the digests. An id with differing texts still counts with its greatest one; the texts are joined a second time only if such ids exist. No broadcast is forced.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 749 -> 690 s, shuffle 0.40 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.69 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5460 -> 5179 s, shuffle 5.90 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 36.70 -> 36.82 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 238 -> 201 MB; with hot keys, at 0.6 GB of input CPU 600 -> 623 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 69 -> 76 MB.

@@ -26,8 +26,7 @@ def label_per_text(
         .where(F.col("label").isNotNull())
     )
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    digest = F.sha2(F.max("text"), 256).alias("digest")
-    copies = texts.join(rated, "id").groupBy("id", "label").agg(digest).groupBy("digest")
+    copies = _digest_per_id(texts, rated).groupBy("digest")
     usual = -F.mode(-F.col("label"), deterministic=True)
     distinct = copies.agg(F.min("id").alias("id"), usual.alias("label"))
     return checkpointed(distinct.select("id", "label").toDF(id_col, label_col))
@@ -57,3 +56,23 @@ def labelled_sample(
     )
     examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
     return checkpointed(examples.agg(F.max(whole_text(text_col)).alias("text")))
+
+
+def _digest_per_id(texts: DataFrame, rated: DataFrame) -> DataFrame:
+    """Each rated ``id`` with its ``label`` and the ``digest`` of its greatest text.
+
+    Texts are hashed where they are read, so that the join moves only digests. These cannot tell
+    which text is the greatest, so ids with differing texts, if any, are joined to the texts again.
+    """
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    label, text = F.max("label").alias("label"), F.max("text").alias("text")
+    agreed = F.when(F.min("digest") == F.max("digest"), F.max("digest")).alias("digest")
+    hashed = texts.select("id", digest).join(rated, "id")
+    by_id = checkpointed(hashed.groupBy("id").agg(label, agreed))
+    differing = by_id.where(F.col("digest").isNull()).drop("digest")
+    if differing.isEmpty():
+        return by_id
+    # Knowing their true size, Spark broadcasts these ids only if they are few.
+    greatest = texts.join(checkpointed(differing), "id").groupBy("id").agg(label, text)
+    settled = by_id.where(F.col("digest").isNotNull())
+    return settled.unionByName(greatest.select("id", "label", digest))
