@@ -109,6 +109,17 @@ def test_labelled_copies_are_found_without_shuffling_texts(spark, monkeypatch):
     assert not columns_entering("BroadcastExchange", plans)
 
 
+def test_a_sample_of_unique_ids_needs_no_shuffle_of_texts_and_few_tasks(spark, monkeypatch):
+    docs = spark.range(0, 400, 1, 40).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(400).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    plans = checkpoint_plans(monkeypatch, training)
+    examples = training.labelled_sample(docs, labels, "toxic", 200, "doc_id", "text")
+
+    with_texts = [plan for plan in plans if "text#" in plan]
+    assert with_texts and not columns_entering("Exchange", with_texts)
+    assert examples.count() == rows_of_fullest_task(examples) == 200
+
+
 def test_long_texts_reach_a_bulk_function_in_bounded_portions(spark):
     def measure(texts):
         return [pc.utf8_length(texts), pa.repeat(len(texts), len(texts))]

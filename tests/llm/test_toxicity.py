@@ -235,6 +235,24 @@ def test_the_labelled_sample_is_bounded_and_repeatable(spark):
     assert first == second and len(first) == 20
 
 
+@pytest.mark.parametrize("repeated", [[], [(2, "b"), (2, "a"), (2, None)]])
+def test_the_labelled_sample_has_one_example_per_labelled_id(spark, repeated):
+    docs = [(0, None), (1, ""), (2, "b"), (3, "c"), (4, "d"), (None, "e"), *repeated]
+    labels = table(spark, [(0, 1), (1, 0), (2, 0), (2, 1), (3, None), (None, 1), (9, 1)], LABELS)
+    docs = table(spark, docs, "doc_id bigint, text string")
+    examples = labelled_sample(docs, labels, "toxic", 3, "doc_id", "text")
+    assert sorted(examples.collect()) == [(0, 1, ""), (1, 0, ""), (2, 1, "b")]
+    assert labelled_sample(docs.limit(0), labels, "toxic", 3, "doc_id", "text").collect() == []
+
+
+@pytest.mark.parametrize("id_type", ["int", "bigint"])
+def test_the_labelled_sample_follows_the_hashes_of_the_labels_ids(spark, id_type):
+    labels = table(spark, [(n, 1) for n in range(50)], f"doc_id {id_type}, toxic int")
+    examples = labelled_sample(documents(spark, ["a"] * 50), labels, "toxic", 9, "doc_id", "text")
+    first = labels.orderBy(F.xxhash64("doc_id")).limit(9)
+    assert {row.id for row in examples.collect()} == {row.doc_id for row in first.collect()}
+
+
 def test_run_is_accurate_on_held_out_labels_that_it_cannot_see(spark, data_dir, tmp_path):
     labels = runs.read_corpus(spark, data_dir, "labels")
     misleading = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))

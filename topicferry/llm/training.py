toxicity_scores (op5): sample texts without shuffling them

Symptom: Scoring 0.51 GB of documents still shuffled 273 MB, a third of it the texts of the training sample.
Evidence: labelled_sample sorted and shuffled its 40,000 chosen texts (89.4 MB) to leave one per id, even when no id was repeated.
Fix: Count each id's documents in the aggregation that finds its label, which also replaces a semi join, and group the texts only if a chosen id is repeated. The sample is the same, and the number of tasks that read it follows its size.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 749 -> 690 s, shuffle 0.40 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.69 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5460 -> 5179 s, shuffle 5.90 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 36.70 -> 36.82 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 238 -> 201 MB; with hot keys, at 0.6 GB of input CPU 600 -> 623 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 69 -> 76 MB.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from topicferry.llm.tasks import whole_text
 from topicferry.paths import checkpointed
 
+_BYTES_PER_TASK = 4 * 2**20
+
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     """Whether a row is in the fold that is kept for evaluation. This depends on its id alone."""
@@ -43,19 +45,27 @@ def labelled_sample(
     """At most ``max_examples`` rows of ``id``, ``label`` and whole ``text``, the same in each run.
 
     Null labels and labels without a document are left out. A repeated id gives one example, with
-    its highest label and its greatest text. Only the chosen texts are shuffled.
+    its highest label and its greatest text. The chosen texts are shuffled only if one of their ids
+    is repeated, and the others never.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_col)
-    chosen = (
-        labels.groupBy(F.col(id_col).alias("id"))
-        .agg(F.max(F.col(label_col).cast("int")).alias("label"))
-        .where(F.col("label").isNotNull())
-        .join(texts, "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
+    rated = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen = checkpointed(
+        rated.unionByName(texts.select("id", F.lit(1).alias("copies")), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("label").alias("label"), F.sum("copies").alias("copies"))
+        .dropna()
+        .orderBy(F.xxhash64(F.col("id").cast(rated.schema["id"].dataType)), "id")
         .limit(max_examples)
     )
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
-    return checkpointed(examples.agg(F.max(whole_text(text_col)).alias("text")))
+    text = whole_text(text_col).alias("text")
+    examples = texts.join(F.broadcast(chosen), "id").select("id", "label", text)
+    if not chosen.where(F.col("copies") > 1).isEmpty():
+        return checkpointed(examples.groupBy("id", "label").agg(F.max("text").alias("text")))
+    # Each task of the scan leaves a small file. The tasks that read them follow the sample's size.
+    examples = checkpointed(examples)
+    size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return examples.coalesce(size // _BYTES_PER_TASK + 1)
 
 
 def _digest_per_id(texts: DataFrame, rated: DataFrame) -> DataFrame:
