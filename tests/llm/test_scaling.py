@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents
 from tests.samples import plan_of, rows_of
-from topicferry.llm import components, runs, tasks, training
+from topicferry.llm import components, deobfuscation, runs, tasks, training
 from topicferry.llm.frames import repeat_rows, with_running_total
 from topicferry.paths import checkpointed
 
@@ -120,6 +120,16 @@ def test_a_sample_of_unique_ids_needs_no_shuffle_of_texts_and_few_tasks(spark, m
     assert examples.count() == rows_of_fullest_task(examples) == 200
 
 
+def test_rare_runs_of_characters_are_looked_up_without_a_broadcast(spark, monkeypatch):
+    spelling = deobfuscation.learn_spelling(documents(spark, ["river stone"]), cached_grams=3)
+    plans = checkpoint_plans(monkeypatch, deobfuscation)
+    # The disguised words are made up for the test.
+    restored = deobfuscation.restore_texts(documents(spark, ["r1v3r st0ne", None]), spelling)
+
+    assert by_id(restored, "restored") == ["river stone", ""]
+    assert "gram" not in set().union(*columns_entering("BroadcastExchange", plans))
+
+
 def test_long_texts_reach_a_bulk_function_in_bounded_portions(spark):
     def measure(texts):
         return [pc.utf8_length(texts), pa.repeat(len(texts), len(texts))]

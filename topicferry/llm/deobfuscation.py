toxicity_scores (op5): stop broadcasting character runs

Symptom: Scoring 0.51 GB of documents broadcast a table of 50 MB, although the broadcast threshold was 256 kB.
Evidence: Spark took the 441,340 exploded character runs to be as small as the 22,419 doubtful pieces they come from, and broadcast them to the rare counts.
Fix: Join the runs to the rare counts with a sort-merge join, since both sides grow with the texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 749 -> 690 s, shuffle 0.40 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.69 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5460 -> 5179 s, shuffle 5.90 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 36.70 -> 36.82 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 238 -> 201 MB; with hot keys, at 0.6 GB of input CPU 600 -> 623 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 69 -> 76 MB.

@@ -175,10 +175,11 @@ def _corrections_by_text(texts: DataFrame, cache: Broadcast, rare: DataFrame) ->
     distinct = uses.select("piece").distinct().repartition(shuffle_partitions(texts), "piece")
     # A piece can be long, so a number stands for it beside each of its runs.
     pieces = checkpointed(distinct.withColumn("number", F.monotonically_increasing_id()))
+    # Both sides grow with the corpus, and Spark takes the runs to be as small as their pieces.
     counts = (
         with_text_fields(pieces, "grams array<string>", find_grams, "piece")
         .select("number", F.explode("grams").alias("gram"))
-        .join(rare, "gram")
+        .join(rare.hint("merge"), "gram")
         .groupBy("number")
         .agg(F.map_from_entries(F.collect_list(F.struct("gram", "count"))).alias("counts"))
     )
